@@ -12,7 +12,7 @@ from deedwatch.domain import (
     SYNCED,
     UNKNOWN_ERROR_REMARK,
 )
-from deedwatch.functions.strict_json import is_json_object
+from deedwatch.functions.strict_json import is_json_object, json_object
 from deedwatch.operators.joins import lookup, skewed_lookup
 from deedwatch.operators.keyed import first_per_key
 from deedwatch.sources.tables import DOCUMENT_COLUMNS
@@ -44,6 +44,12 @@ def error_text() -> Column:
     return F.coalesce("message", F.lit(UNKNOWN_ERROR_REMARK))
 
 
+def with_error_code(attempts: DataFrame) -> DataFrame:
+    """Add `error_code`, the code in the source's JSON error body; null for any other body."""
+    errors = attempts.withColumn("error", json_object(F.col("body"), "code string"))
+    return errors.withColumn("error_code", F.col("error.code")).drop("error")
+
+
 def settled_by_attempts(
     due: DataFrame, attempts: DataFrame, payloads: DataFrame, synced_at: Column
 ) -> DataFrame:

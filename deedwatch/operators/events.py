@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from deedwatch.domain import DELETED, DUE, EVENT_TYPES, HTTP_OK, REMOVED, UNKNOWN_TYPE
 from deedwatch.functions.strict_json import json_object
 from deedwatch.operators.joins import lookup
-from deedwatch.operators.keyed import first_per_key
+from deedwatch.operators.keyed import first_per_key, top
 from deedwatch.sources.tables import EVENT_SCHEMA
 
 PAGE_SCHEMA = f"events array<struct<{EVENT_SCHEMA}>>"
@@ -52,6 +52,27 @@ def first_page_events(events: DataFrame) -> DataFrame:
     return first_per_key(events.where(F.col("seq").isNotNull()), ["seq"], F.struct("page_id", "event_pos"))
 
 
+def leading_events(deliveries: DataFrame, count: int, order: Column) -> DataFrame:
+    """The first deliveries of the `count` leading sequence numbers in `order`, with their `position` from 1.
+
+    The numbers are chosen on their own column first, so whole rows are shuffled only for the chosen ones.
+    """
+    chosen = top(deliveries.select("seq").dropna().distinct(), count, [order], "position")
+    return first_deliveries(deliveries.join(chosen, "seq"))
+
+
+def summarise_feed(deliveries: DataFrame) -> DataFrame:
+    """One row with the number of deliveries and events, and the first, last and next sequence number."""
+    return deliveries.agg(
+        F.count("*").alias("n_deliveries"),
+        F.count_if(F.col("seq").isNull()).alias("without_seq"),
+        F.count_distinct("seq").alias("n_events"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        F.try_add(F.zeroifnull(F.max("seq")), F.lit(1)).alias("next_seq"),
+    )
+
+
 def not_in_ledger(events: DataFrame, ledger: DataFrame) -> DataFrame:
     """The events, one per sequence number, that the ledger does not hold yet."""
     return lookup(events, ledger.select("seq"), ["seq"], "left_anti")

@@ -38,15 +38,27 @@ def follow_to_end(links: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
 
 
 def linked_groups(pairs: DataFrame, member: str, link: str) -> DataFrame:
-    """Add `group_id` to `pairs`: the lowest member reachable through chains of shared links.
+    """Group the members that are connected through chains of shared links; a null link ties nothing.
 
-    A null link ties nothing. Each member is tied only to the lowest member of each of its links, so a link
-    with n members costs n edges, not n squared. `pairs` is read several times.
+    Returns one row per member with `group_id`, the lowest member of its group, and the group's `n_members` and
+    `n_links`. A member is tied only to the lowest member of each of its links, so a link with n members costs
+    n edges, not n squared.
     """
+    pairs = materialise(pairs.select(member, link).distinct())
     ties = pairs.where(F.col(link).isNotNull())
     hubs = ties.groupBy(link).agg(F.min(member).alias("low"))
     edges = skewed_lookup(ties, hubs, [link], "inner").select("low", F.col(member).alias("high"))
-    return _relabel(pairs.withColumn("group_id", F.col(member)), "group_id", _lowest_reachable(edges))
+
+    # Each link is counted once, at its lowest member.
+    members = (
+        hubs.select(F.col("low").alias(member), link)
+        .unionByName(pairs.select(member), allowMissingColumns=True)
+        .groupBy(member)
+        .agg(F.count(link).alias("n_links"))
+    )
+    grouped = materialise(_relabel(members.withColumn("group_id", F.col(member)), "group_id", _lowest_reachable(edges)))
+    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("n_members"), F.sum("n_links").alias("n_links"))
+    return skewed_lookup(grouped.select(member, "group_id"), sizes, ["group_id"], "inner")
 
 
 def _lowest_reachable(edges: DataFrame) -> DataFrame:

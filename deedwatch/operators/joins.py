@@ -24,13 +24,16 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, keys_of: DataFrame | None = None
+) -> DataFrame:
     """Join `rows`, whose keys are evenly spread, to `table`; `how` is left, inner, left_semi or left_anti.
 
     Spark cannot broadcast the left side of a left join and would shuffle all of a large table for a small
-    batch. So the keys of a small batch first filter the table where it is read.
+    batch. So the keys of a small batch first filter the table where it is read. The planner cannot
+    size the result of a join; for such `rows`, pass the batch that they came from as `keys_of`.
     """
-    wanted = rows.select(*keys)
+    wanted = (rows if keys_of is None else keys_of).select(*keys)
     if not is_small(table) and is_small(wanted):
         table = table.join(wanted.distinct(), list(keys), "left_semi")
     return rows.join(table, list(keys), how)

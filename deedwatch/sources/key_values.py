@@ -14,6 +14,11 @@ class InvalidCursor(ValueError):
     """The stored cursor is no 64-bit integer. Guessing one could skip events, so the job stops."""
 
 
+def create_key_values(transaction: Transaction) -> None:
+    """Start the table anew, with nothing but a cursor at the beginning of the feed."""
+    transaction.replace("sync_state", _entry(transaction.store, CURSOR_KEY, str(FIRST_CURSOR)))
+
+
 def get_value(store: Store, key: str, default: str | None = None) -> str:
     """The value of `key`. An absent key gives `default`, or a KeyError if there is none."""
     found = store.read("sync_state").where(F.col("state_key") == key).select("state_value").first()

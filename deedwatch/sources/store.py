@@ -127,6 +127,13 @@ class Store:
             raise CommitConflict(f"Version {self.version + 1} of {self.root} already exists") from taken
         self.version, self.tables, self.marks = self.version + 1, tables, marks
 
+    def create_if_missing(self, **schemas: str) -> None:
+        """Create, empty and with the given DDL schemas, those of the named tables that do not exist."""
+        if missing := [name for name in schemas if not self.has(name)]:
+            with self.transaction() as transaction:
+                for name in missing:
+                    transaction.clear(name, schemas[name])
+
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/commits/{version:012d}.json"
 
@@ -164,9 +171,13 @@ class Transaction:
         self.tables[name] = Table(_schema_of(rows), [folder])
         return self._write(rows, folder)
 
-    def clear(self, name: str) -> None:
-        """Empty a table and keep its schema. A landed table that does not exist yet is created."""
-        self.tables[name] = Table(self.store.describe(name).schema)
+    def clear(self, name: str, schema: str | None = None) -> None:
+        """Make the table exist without rows. It keeps its schema unless another DDL `schema` is given."""
+        self.tables[name] = Table(schema or self.store.describe(name).schema)
+
+    def keep_as(self, name: str, source: str) -> None:
+        """Let `name` go on showing what the table `source` holds now. No rows are copied."""
+        self.tables[name] = self.store.describe(source)
 
     def append(self, name: str, rows: DataFrame) -> Future[DataFrame]:
         """Add `rows`. Columns that the table lacks are only visible through the returned rows."""
@@ -189,11 +200,16 @@ class Transaction:
         layer = layer.withColumn("_version", F.lit(self.store.version + 1).cast("bigint"))
         return self._add_layer(name, self._table(name, rows), layer, list(key))
 
-    def export(self, name: str, write: Callable[[str], None]) -> None:
+    def export(self, name: str, write: Callable[[str], None]) -> Future[str]:
         """Have `write` fill a new folder, in any format, that takes the place of the earlier export."""
         folder = self._new_folder(name)
         self.tables[name] = Table(schema="", base=[folder])
-        self._start(lambda: write(folder))
+
+        def write_and_name() -> str:
+            write(folder)
+            return folder
+
+        return self._start(write_and_name)
 
     def mark(self, name: str, value: Any) -> None:
         """Record how far a job has come, as a small JSON value that is committed with the tables."""
