@@ -11,6 +11,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from deedwatch import plans, streaming
+from deedwatch.session import QUICK_PLANNING
 from deedwatch.sources.master_database import MasterDatabase
 from deedwatch.sources.remote import HttpSource, Source
 from deedwatch.streaming.runner import Arrivals, Follow, Replay
@@ -98,7 +99,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and write or show its result."""
     arguments = vars(build_parser().parse_args(argv))
     job, output = arguments.pop("job"), arguments.pop("output")
-    result = job(SparkSession.builder.appName(f"deedwatch {job.__name__}").getOrCreate(), **arguments)
+    spark = SparkSession.builder.appName(f"deedwatch {job.__name__}").config(map=QUICK_PLANNING).getOrCreate()
+    result = job(spark, **arguments)
     if output:
         result.write.parquet(output)
     else:

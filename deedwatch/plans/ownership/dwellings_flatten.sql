@@ -8,5 +8,8 @@ WITH buildings AS (
     FROM (SELECT *, json_extract(building, '$.dwellings[*]') AS list FROM buildings)
 )
 SELECT unit_id, building_pos::INTEGER AS building_pos, dwelling_pos::INTEGER AS dwelling_pos, municipality,
-       building ->> '$.building_no' AS building_no, dwelling ->> '$.dwelling_no' AS dwelling_no
+       CASE WHEN json_type(building, '$.building_no') IN ('VARCHAR', 'BIGINT', 'UBIGINT')
+            THEN building ->> '$.building_no' END AS building_no,
+       CASE WHEN json_type(dwelling, '$.dwelling_no') IN ('VARCHAR', 'BIGINT', 'UBIGINT')
+            THEN dwelling ->> '$.dwelling_no' END AS dwelling_no
 FROM buildings LEFT JOIN dwellings USING (unit_id, building_pos)

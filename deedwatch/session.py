@@ -5,6 +5,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The jobs run many short plans. These settings stop PySpark from recording a call site for every column
+# expression, and keep generated code for the next batch. They only take effect when a session starts.
+QUICK_PLANNING = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Let JSON objects repeat a member name, the last one counting; by default Spark rejects the text."""
@@ -21,6 +28,7 @@ def local_session(cores: int, extra: Mapping[str, str] | None = None) -> SparkSe
         "spark.driver.bindAddress": "127.0.0.1",
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": str(cores),
+        **QUICK_PLANNING,
         **(extra or {}),
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("deedwatch")
