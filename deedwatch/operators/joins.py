@@ -1,10 +1,12 @@
 """Joins against large tables that stay cheap for small batches and even for hot keys."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedwatch.operators.keyed import most_frequent
 from deedwatch.session import shuffle_partitions
 from deedwatch.sources.workspace import materialise
 
@@ -12,6 +14,9 @@ from deedwatch.sources.workspace import materialise
 # adaptive execution splits their partitions where that is still too much.
 MAX_HOT_KEYS = 1000
 
+# Pieces land on tasks by hash, so it takes several per task for the load to even out.
+PIECES_PER_TASK = 16
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's estimate of the size of `rows`, from file sizes; no job is run."""
@@ -44,8 +49,8 @@ def skewed_lookup(
 ) -> DataFrame:
     """Like `lookup`, for rows of which any share may have the same key, null included.
 
-    If neither side is small, one pass with bounded memory finds the frequent keys. Their rows are dealt over
-    all tasks by a hash of their content, and only their few partners in `table` are copied to each task.
+    If neither side is small, one pass with bounded memory finds the frequent keys. Their rows are dealt into
+    pieces by a hash of their content, and only their few partners in `table` are copied to each piece.
     Set `stage` if `rows` are costly to compute, as that pass would compute them a second time.
     """
     if is_small(table):
@@ -55,10 +60,20 @@ def skewed_lookup(
     if is_small(rows):
         return lookup(rows, table, keys, how)
 
-    tasks = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*keys)
-    hot_share = 1 / min(4 * tasks, MAX_HOT_KEYS)
-    is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], hot_share).first()[0])
-    dealt = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), tasks)).otherwise(0))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))
-    return dealt.join(table.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how).drop("_salt")
+    hot = _salts_of_hot_keys(rows, key_hash)
+    if not hot:
+        return rows.join(table, list(keys), how)
+    salts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    n_salts = F.when(key_hash.isin(*hot), salts_by_key[key_hash]).otherwise(1)
+    dealt = rows.withColumn("_salt", F.when(n_salts > 1, F.pmod(F.hash(*rows.columns), n_salts)).otherwise(0))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+    """For each key with more rows than one piece should hold, the number of pieces to cut it into."""
+    pieces = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    n_keys = min(pieces, MAX_HOT_KEYS)
+    frequent, total = rows.agg(most_frequent(key_hash, n_keys, counters=16 * n_keys), F.count("*")).first()
+    return {key: math.ceil(count * pieces / total) for key, count in frequent if count * pieces > total}

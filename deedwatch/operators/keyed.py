@@ -1,4 +1,4 @@
-"""Pick rows by order without sorting a whole group in one task."""
+"""Pick rows by order or frequency without sorting a whole group in one task."""
 
 from collections.abc import Callable, Sequence
 
@@ -34,3 +34,12 @@ def top(rows: DataFrame, count: int, order: Sequence[Column | str], position: st
     Each task keeps only its own first rows, and only the winners reach the window that numbers them.
     """
     return rows.orderBy(*order).limit(count).withColumn(position, F.row_number().over(Window.orderBy(*order)))
+
+
+def most_frequent(value: Column, count: int, counters: int) -> Column:
+    """An aggregate: up to `count` of the most frequent values with their estimated counts, highest first.
+
+    It keeps only `counters` values in memory. An estimate is never too low, and too high by at most 3.5 rows
+    in `counters`.
+    """
+    return F.call_function("approx_top_k", value, F.lit(count), F.lit(counters))

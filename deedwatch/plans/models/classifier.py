@@ -18,7 +18,7 @@ HASHED_FEATURES = 4096
 
 
 def train_and_score(
-    store: Store, name: str, examples: DataFrame, features: Sequence[str], penalty: float
+    store: Store, name: str, examples: DataFrame, features: Sequence[str], penalty: float = 0.001
 ) -> DataFrame:
     """Fit a logistic regression to the `examples` that have a `label` and are not `held_out`; score them all.
 

@@ -53,5 +53,5 @@ def drift_risk_model(spark: SparkSession, data_dir: str, store_dir: str | None =
     )
     drifting = current_drift(store).select("unit_id").distinct().withColumn("label", F.lit(True))
     examples = described.join(drifting, "unit_id", "left").fillna({"label": False})
-    scores = train_and_score(store, "drift_risk", examples, list(features), penalty=0.001)
+    scores = train_and_score(store, "drift_risk", examples, list(features))
     return scores.selectExpr("unit_id", "held_out", "label AS drifted", "chance AS risk")

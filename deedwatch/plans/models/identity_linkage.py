@@ -24,8 +24,7 @@ MAX_TYPING_ERRORS = 2
 # How often each sign is expected in a pair that is one person, and in a pair that is two. These beliefs count
 # as much as PRIOR_PAIRS observed pairs: they tell the two classes apart, and the data decides the rest.
 SIGNS = {
-    "spelled_alike": (0.9, 0.01),
-    "swapped_repeatedly": (0.2, 0.01),
+    "closely_tied": (0.9, 0.01),
     "one_unlisted": (0.8, 0.1),
     "one_confined": (0.95, 0.5),
     "classes_conflict": (0.01, 0.3),
@@ -62,7 +61,11 @@ def candidate_pairs(differences: DataFrame) -> DataFrame:
 
 
 def with_signs(pairs: DataFrame, reported: DataFrame, master: DataFrame, identities: DataFrame) -> DataFrame:
-    """Add the `SIGNS` to candidate pairs. A number is confined if only one register has it as an owner."""
+    """Add the `SIGNS` to candidate pairs, and the `tie` that could make two numbers out of one.
+
+    A number is confined if only one register has it as an owner. The kinds of tie exclude each other, so they
+    make one sign: as separate signs, the absence of one would count against the presence of another.
+    """
     mentions = (
         reported.selectExpr("nr", "true AS in_source")
         .unionByName(master.selectExpr("nr", "false AS in_source"))
@@ -76,12 +79,16 @@ def with_signs(pairs: DataFrame, reported: DataFrame, master: DataFrame, identit
     for nr, side in zip(PAIR, ("a", "b")):
         pairs = skewed_lookup(pairs, profiles.toDF(nr, side), [nr], stage=True)
     unlisted = (F.array_size("a.classes") == 0) | (F.array_size("b.classes") == 0)
-    reformatted = F.coalesce(_bare("reported_nr") == _bare("master_nr"), F.lit(False))
+    tie = (
+        F.when(_bare("reported_nr") == _bare("master_nr"), "reformatted")
+        .when(F.levenshtein(*PAIR, MAX_TYPING_ERRORS) >= 0, "mistyped")
+        .when((F.col("n_units") > 1) & F.col("a.confined") & F.col("b.confined"), "replaced_throughout")
+    )
     return pairs.select(
         *PAIR,
         "n_units",
-        (reformatted | (F.levenshtein(*PAIR, MAX_TYPING_ERRORS) >= 0)).alias("spelled_alike"),
-        (F.col("n_units") > 1).alias("swapped_repeatedly"),
+        tie.alias("tie"),
+        tie.isNotNull().alias("closely_tied"),
         unlisted.alias("one_unlisted"),
         (F.col("a.confined") | F.col("b.confined")).alias("one_confined"),
         (~unlisted & ~F.arrays_overlap("a.classes", "b.classes")).alias("classes_conflict"),

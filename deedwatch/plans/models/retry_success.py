@@ -49,5 +49,5 @@ def retry_success_model(
         label=last_before(F.col("succeeded")),
     )
     failures = labelled.where("NOT succeeded").drop("event_id", "succeeded")
-    scores = train_and_score(store, "retry_success", failures, list(features), penalty=0.001)
+    scores = train_and_score(store, "retry_success", failures, list(features))
     return scores.selectExpr("attempt_id", "held_out", "label AS next_succeeded", "chance AS success_chance")

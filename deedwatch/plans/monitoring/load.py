@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedwatch.operators.keyed import most_frequent
 from deedwatch.plans.feed.paging import every_copy
 from deedwatch.sources.store import Store
 
@@ -42,16 +43,12 @@ def hot_units_approx(
 ) -> DataFrame:
     """Spot the units that have at least one in `one_in` of all deliveries, in one pass without a count per unit.
 
-    A frequent-items sketch never undercounts, and overcounts by at most 3.5 deliveries in as many as it has
-    counters. With ten counters per `one_in`, no hot unit is missed and none below 65 percent of the limit shows.
+    With ten counters per `one_in`, the sketch misses no hot unit and shows none below 65 percent of the limit.
     """
     deliveries = Store(spark, data_dir, store_dir).read("feed_events").where("unit_id IS NOT NULL")
-    candidates, counters = math.ceil(one_in / 0.65), 10 * one_in
     summary = deliveries.agg(
-        F.call_function("approx_top_k", F.col("unit_id"), F.lit(candidates), F.lit(counters)).alias("frequent"),
+        most_frequent(F.col("unit_id"), math.ceil(one_in / 0.65), counters=10 * one_in).alias("frequent"),
         F.count("*").alias("total_deliveries"),
     )
-    return (
-        summary.select(F.inline("frequent").alias("unit_id", "est_deliveries"), "total_deliveries")
-        .where(F.col("est_deliveries") * one_in >= F.col("total_deliveries"))
-    )
+    estimates = summary.select(F.inline("frequent").alias("unit_id", "est_deliveries"), "total_deliveries")
+    return estimates.where(F.col("est_deliveries") * one_in >= F.col("total_deliveries"))

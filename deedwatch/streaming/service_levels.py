@@ -64,8 +64,9 @@ def stream_event_payload_join(
 ) -> DataFrame:
     """Keep `delivery_service`: for each delivery that needs a payload, whether it was fetched within an hour.
 
-    A delivery is written once: when its payload arrives, or when both streams have passed its deadline. At the
-    end of a replay no payload can come any more, so those still waiting are written as not served.
+    A delivery is written once: when its payload arrives, or when both streams have brought rows past its
+    deadline since the job was started. At the end of a replay no payload can come any more, so those still
+    waiting are written as not served.
     """
     store = Store(spark, data_dir, store_dir)
     store.create_if_missing(delivery_service=_SERVICE_SCHEMA)

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from collections.abc import Sequence
 from datetime import timedelta
 from pathlib import Path
 
@@ -30,11 +31,11 @@ NOTHING_IS_SMALL = {
 class Site:
     """A folder of landed tables with a store beside it."""
 
-    def __init__(self, spark: SparkSession, folder: Path):
+    def __init__(self, spark: SparkSession, folder: Path, without: Sequence[str] = ()):
         self.spark = spark
         self.data_dir, self.store_dir = str(folder / "landed"), str(folder / "store")
         self._n_files = 0
-        for table in SCHEMAS:
+        for table in SCHEMAS.keys() - without:
             Path(landed_path(self.data_dir, table)).mkdir(parents=True)
 
     def land(self, **tables: list[dict]) -> "Site":

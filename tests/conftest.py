@@ -1,9 +1,12 @@
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from deedwatch.session import local_session, settings
+from deedwatch.sources.files import Files
 from tests.builders import NOTHING_IS_SMALL, Site
 
 
@@ -31,3 +34,25 @@ def as_if_large(spark):
 def site(spark, tmp_path) -> Site:
     """Empty landed tables and a store of the test's own."""
     return Site(spark, tmp_path)
+
+
+@pytest.fixture
+def stopped_at_commit(monkeypatch):
+    """A block in which the job must die at its n-th commit `mentioning` a text, before or after publishing it."""
+
+    @contextmanager
+    def stopping(number: int, *, published: bool = False, mentioning: str = ""):
+        publish, commits = Files.publish_text, count(1)
+
+        def publish_or_die(files, path, text):
+            dies = mentioning in text and next(commits) == number
+            if published or not dies:
+                publish(files, path, text)
+            if dies:
+                raise RuntimeError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Files, "publish_text", publish_or_die)
+            yield
+
+    return stopping
