@@ -3,38 +3,75 @@
 `from_json` does neither. It ignores whatever follows the first value, turns any value into text on request,
 and drops a whole array for one element of the wrong shape. Here the text is parsed once into a variant, cut
 down to the declared members, and each leaf is then kept only if it has the declared JSON type.
+
+The text is always parsed as the first element of a list that ends in a mark, so that anything after its first
+value either breaks the list or displaces the mark.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deedwatch.functions.text import parse_date_time
+from deedwatch.functions.text import ISO_DATE_TIME
 
-LeafReader = Callable[[Column], Column]
+_END_MARK = "deedwatch_end_of_text"
 
-_END_MARK = "deedwatch: end of text"
+# SQL that turns the variant `{leaf}` into each declared type. Integers beyond 64 bits come as decimals.
+_READERS = {
+    T.StringType(): """if(
+        schema_of_variant({leaf}) IN ('STRING', 'BIGINT') OR schema_of_variant({leaf}) RLIKE '^DECIMAL.(19|[23].),0',
+        try_cast({leaf} AS string), NULL)""",
+    T.LongType(): "if(schema_of_variant({leaf}) = 'BIGINT', try_cast({leaf} AS bigint), NULL)",
+    T.BooleanType(): "if(schema_of_variant({leaf}) = 'BOOLEAN', try_cast({leaf} AS boolean), NULL)",
+    T.TimestampNTZType(): (
+        rf"try_cast(regexp_substr(try_cast({{leaf}} AS string), r'\A{ISO_DATE_TIME}\z') AS timestamp_ntz)"
+    ),
+}
 
-# A variant holds integers beyond 64 bits as decimals without fraction.
-_TEXT_TYPES = r"^(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))$"
 
+def computed_once(value: Column) -> Column:
+    """`value` as a generator of exactly one row, which the optimizer cannot copy into later filters."""
+    return F.explode(F.array(value))
 
-def _text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value).rlike(_TEXT_TYPES), value.try_cast("string"))
 
+def is_json_object(text: Column) -> Column:
+    """Whether `text` is a well-formed JSON object; never null. The members are checked but not built."""
+    strictly = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
+    items = F.from_json(listed, f"array<struct<{_END_MARK} boolean>>", strictly)
+    return items.eqNullSafe(F.expr(f"array(struct(NULL AS {_END_MARK}), struct(true AS {_END_MARK}))"))
 
-def _exactly(type_name: str) -> LeafReader:
-    return lambda value: F.when(F.schema_of_variant(value) == type_name, value.try_cast(type_name))
 
+def with_members(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
+    """Add `name`: the members that the DDL `schema` declares; null unless `text` is a well-formed object.
 
-_READERS: dict[T.DataType, LeafReader] = {
-    T.StringType(): _text,
-    T.LongType(): _exactly("BIGINT"),
-    T.BooleanType(): _exactly("BOOLEAN"),
-    T.TimestampNTZType(): lambda value: parse_date_time(value.try_cast("string")),
-}
+    The leaves are still variants. To flatten an array, explode it first and apply `typed` to the elements,
+    which keeps all the work in generated code.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    members = F.when(
+        F.try_variant_get(name, "$[1]", "string") == _END_MARK,
+        F.try_variant_get(name, "$[0]", _with_variant_leaves(T.DataType.fromDDL(schema))),
+    )
+    return rows.withColumn(name, computed_once(items)).withColumn(name, computed_once(members))
+
+
+def typed(members: str, schema: str, readers: Mapping[str, str] | None = None) -> Column:
+    """The column `members`, a struct from `with_members`, with the leaf types that `schema` declares.
+
+    A member that is absent, null or of another type is null and leaves the others intact. Text members also
+    take integers, as their digits. `readers` gives other SQL over `{leaf}` for the members it names.
+    """
+    return F.expr(_conversion(members, T.DataType.fromDDL(schema), readers or {}))
+
+
+def with_object(
+    rows: DataFrame, name: str, text: Column, schema: str, readers: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Add `name`: the JSON object in `text` as a `typed` struct; null unless it is a well-formed object."""
+    return with_members(rows, name, text, schema).withColumn(name, typed(name, schema, readers))
 
 
 def _with_variant_leaves(data_type: T.DataType) -> str:
@@ -46,49 +83,13 @@ def _with_variant_leaves(data_type: T.DataType) -> str:
     return "variant"
 
 
-def _typed(value: Column, data_type: T.DataType, readers: Mapping[str, LeafReader]) -> Column:
+def _conversion(value: str, data_type: T.DataType, readers: Mapping[str, str], name: str = "") -> str:
     if isinstance(data_type, T.ArrayType):
-        return F.transform(value, lambda element: _typed(element, data_type.elementType, readers))
-    if not isinstance(data_type, T.StructType):
-        return _READERS[data_type](value)
-
-    def member(field: T.StructField) -> Column:
-        if field.name in readers:
-            return readers[field.name](value[field.name])
-        return _typed(value[field.name], field.dataType, readers)
-
-    return F.when(value.isNotNull(), F.struct(*(member(field).alias(field.name) for field in data_type)))
-
-
-def _root_object(text: Column, shape: str) -> Column:
-    """A one-element array holding the object in `text` cast to `shape`, or null.
-
-    The text is parsed as the first element of a list that ends in a mark, so that anything after its first
-    value either breaks the list or displaces the mark.
-    """
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return F.transform(
-        F.array(parsed),
-        lambda items: F.when(
-            F.try_variant_get(items, "$[1]", "string") == _END_MARK, F.try_variant_get(items, "$[0]", shape)
-        ),
-    )
-
-
-def json_object(text: Column, schema: str, readers: Mapping[str, LeafReader] | None = None) -> Column:
-    """The JSON object in `text` as a struct of the DDL `schema`; null unless it is a well-formed object.
-
-    A member that is absent, null or of another type is null and leaves the others intact. Text members also
-    take integers, as their digits. `readers` replaces these rules for the members it names.
-
-    The result is a generator of exactly one row, so it stands alone in a `select` or `withColumn`. That stops
-    the optimizer from copying the parse into every later filter and projection.
-    """
-    declared = T.DataType.fromDDL(schema)
-    root = _root_object(text, _with_variant_leaves(declared))
-    return F.explode(_typed(root, T.ArrayType(declared), readers or {}))
-
-
-def is_json_object(text: Column) -> Column:
-    """Whether `text` is a well-formed JSON object; never null."""
-    return _root_object(text, "struct<any_member: variant>")[0].isNotNull()
+        return f"transform({value}, element -> {_conversion('element', data_type.elementType, readers)})"
+    if isinstance(data_type, T.StructType):
+        members = (
+            f"{_conversion(f'{value}.`{field.name}`', field.dataType, readers, field.name)} AS `{field.name}`"
+            for field in data_type
+        )
+        return f"if({value} IS NULL, NULL, struct({', '.join(members)}))"
+    return readers.get(name, _READERS[data_type]).replace("{leaf}", value)

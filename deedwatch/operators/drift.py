@@ -61,16 +61,11 @@ def find_drift(documents: DataFrame, master_owners: DataFrame, identities: DataF
     return drifting.select(*OWNERSHIP, "diff_type", F.explode_outer("classes").alias("person_class"))
 
 
-def with_document(drift: DataFrame, documents: DataFrame, *columns: str) -> DataFrame:
-    """Add columns of each unit's document, null for a unit without one."""
-    return skewed_lookup(drift, documents.select("unit_id", *columns), ["unit_id"], stage=True)
+def with_document(drift: DataFrame, documents: DataFrame, *columns: str, stored: bool = False) -> DataFrame:
+    """Add columns of each unit's document, null for a unit without one. Only `stored` drift is cheap to read twice."""
+    return skewed_lookup(drift, documents.select("unit_id", *columns), ["unit_id"], stage=not stored)
 
 
 def past_grace(now: datetime, grace: timedelta) -> Column:
     """Whether the master register has had time to catch up with `updated_at`, or there is no document."""
     return F.coalesce(F.col("updated_at") < timestamp(now - grace), F.lit(True))
-
-
-def lasting(drift: DataFrame, documents: DataFrame, now: datetime, grace: timedelta) -> DataFrame:
-    """The drift that has outlasted the grace period, with its document's `updated_at`."""
-    return with_document(drift, documents, "updated_at").where(past_grace(now, grace))

@@ -12,9 +12,10 @@ from deedwatch.domain import (
     SYNCED,
     UNKNOWN_ERROR_REMARK,
 )
-from deedwatch.functions.strict_json import is_json_object, json_object
-from deedwatch.operators.joins import lookup, skewed_lookup
+from deedwatch.functions.strict_json import is_json_object, with_object
+from deedwatch.operators.joins import lookup, narrowed, skewed_lookup
 from deedwatch.operators.keyed import first_per_key
+from deedwatch.operators.sizing import measured
 from deedwatch.sources.tables import DOCUMENT_COLUMNS
 
 SUCCESS = "success"
@@ -46,7 +47,7 @@ def error_text() -> Column:
 
 def with_error_code(attempts: DataFrame) -> DataFrame:
     """Add `error_code`, the code in the source's JSON error body; null for any other body."""
-    errors = attempts.withColumn("error", json_object(F.col("body"), "code string"))
+    errors = with_object(attempts, "error", F.col("body"), "code string")
     return errors.withColumn("error_code", F.col("error.code")).drop("error")
 
 
@@ -60,9 +61,11 @@ def settled_by_attempts(
     """
     due = due.where(F.col("event_id").isNotNull())
     ended = fetch_outcomes(attempts.where(attempt_outcome().isNotNull()))
-    awaited = lookup(ended, due.select("event_id").distinct(), ["event_id"], "left_semi")
+    # Few of all fetches are awaited. Knowing how few spares the payloads a shuffle.
+    awaited = measured(lookup(ended, due.select("event_id").distinct(), ["event_id"], "left_semi"))
     usable = (F.col("outcome") == SUCCESS) & is_json_object(F.col("payload"))
-    results = lookup(awaited, payloads.select("event_id", "payload"), ["event_id"]).select(
+    landed = narrowed(payloads.select("event_id", "payload"), awaited, ["event_id"])
+    results = awaited.join(landed, "event_id", "left").select(
         "event_id", "attempt_id", "started_at", "message", F.when(usable, F.col("payload")).alias("fetched")
     )
     failed = F.col("fetched").isNull()

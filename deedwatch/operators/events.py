@@ -4,41 +4,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedwatch.domain import DELETED, DUE, EVENT_TYPES, HTTP_OK, REMOVED, UNKNOWN_TYPE
-from deedwatch.functions.strict_json import json_object
+from deedwatch.functions.strict_json import computed_once, typed, with_members
 from deedwatch.operators.joins import lookup
 from deedwatch.operators.keyed import first_per_key, top
+from deedwatch.operators.sizing import spread
 from deedwatch.sources.tables import EVENT_SCHEMA
 
 PAGE_SCHEMA = f"events array<struct<{EVENT_SCHEMA}>>"
 
 
+def _with_answer(pages: DataFrame, schema: str) -> DataFrame:
+    return with_members(spread(pages), "answer", F.when(F.col("http_status") == HTTP_OK, F.col("body")), schema)
+
+
 def decode_pages(pages: DataFrame) -> DataFrame:
-    """Add `readable` and the typed `events` array to raw pages. Only unreadable pages keep their body.
+    """One row per typed `event` of the raw pages, at `event_pos`, and one row for each page without events.
 
-    A page is readable if it is a successful answer with a well-formed JSON object. A cut-off page yields
-    nothing, since its leading events would move the cursor on the strength of a broken answer.
+    A page is `readable` if it is a successful answer with a well-formed JSON object, and keeps its body only
+    if it is not. A cut-off page yields no events, since its leading ones would move the cursor on the strength
+    of a broken answer.
     """
-    answer = json_object(F.when(F.col("http_status") == HTTP_OK, F.col("body")), PAGE_SCHEMA)
     readable = F.col("answer").isNotNull()
-    decoded = {"readable": readable, "events": F.col("answer.events"), "body": F.when(~readable, F.col("body"))}
-    return pages.withColumn("answer", answer).withColumns(decoded).drop("answer")
+    return (
+        _with_answer(pages, PAGE_SCHEMA)
+        .withColumns({"readable": readable, "body": F.when(~readable, F.col("body"))})
+        .select(*pages.columns, "readable", F.posexplode_outer("answer.events").alias("event_pos", "event"))
+        .withColumn("event", typed("event", EVENT_SCHEMA))
+    )
 
 
 def page_events(decoded: DataFrame) -> DataFrame:
-    """One row per event of the decoded pages, with `page_id` and its place `event_pos` in the page."""
-    placed = decoded.select("page_id", F.posexplode("events").alias("event_pos", "event"))
-    return placed.select("page_id", "event_pos", "event.*")
+    """The events of the decoded pages, with `page_id` and their place `event_pos` in the page."""
+    return decoded.where("event_pos IS NOT NULL").select("page_id", "event_pos", "event.*")
 
 
 def page_outlines(pages: DataFrame) -> DataFrame:
     """Per raw page, what the cursor needs to know: `readable`, `n_events` and `highest_seq`."""
-    body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
-    return pages.withColumn("answer", json_object(body, "events array<struct<seq bigint>>")).select(
+    seqs_only = "events array<struct<seq bigint>>"
+    return _with_answer(pages, seqs_only).select(
         "page_id",
         "from_seq",
         F.col("answer").isNotNull().alias("readable"),
         F.zeroifnull(F.array_size("answer.events")).alias("n_events"),
-        F.array_max("answer.events.seq").alias("highest_seq"),
+        computed_once(F.array_max(typed("answer", seqs_only)["events"]["seq"])).alias("highest_seq"),
     )
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedwatch.operators.keyed import most_frequent
+from deedwatch.operators.sizing import is_small, measured
 from deedwatch.session import shuffle_partitions
-from deedwatch.sources.workspace import materialise
 
 # No more keys than this are salted. Each of the others then holds under a thousandth of the rows, and
 # adaptive execution splits their partitions where that is still too much.
@@ -18,32 +18,26 @@ MAX_HOT_KEYS = 1000
 PIECES_PER_TASK = 16
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate of the size of `rows`, from file sizes; no job is run."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether `rows` are within the session's limit for a broadcast, so that a join needs no shuffle."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, keys_of: DataFrame | None = None
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, whose keys are evenly spread, to `table`; `how` is left, inner, left_semi or left_anti.
 
     Spark cannot broadcast the left side of a left join and would shuffle all of a large table for a small
-    batch. So the keys of a small batch first filter the table where it is read. The planner cannot
-    size the result of a join; for such `rows`, pass the batch that they came from as `keys_of`.
+    batch. So the keys of a small batch first filter the table where it is read.
     """
-    wanted = (rows if keys_of is None else keys_of).select(*keys)
-    if not is_small(table) and is_small(wanted):
-        table = table.join(wanted.distinct(), list(keys), "left_semi")
+    if how != "inner" and is_small(rows.select(*keys)):
+        table = narrowed(table, rows, keys)
     return rows.join(table, list(keys), how)
 
 
+def narrowed(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`table`, ready to be joined to `wanted`: if it is large, without the rows that have no partner there.
+
+    Use it on tables of heavy rows. Spark applies the filter by broadcast for few keys, and within the buckets
+    of a bucketed table for any number, so that only the rows with a partner are shuffled.
+    """
+    return table if is_small(table) else table.join(wanted.select(*keys), list(keys), "left_semi")
+
+
 def skewed_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, stage: bool = False
 ) -> DataFrame:
@@ -55,8 +49,8 @@ def skewed_lookup(
     """
     if is_small(table):
         return rows.join(table, list(keys), how)
-    if stage and not is_small(rows):
-        rows = materialise(rows)
+    if stage:
+        rows = measured(rows)
     if is_small(rows):
         return lookup(rows, table, keys, how)
 

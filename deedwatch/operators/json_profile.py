@@ -14,6 +14,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedwatch.operators.sizing import spread
+
 # The functions below travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -26,7 +28,7 @@ def profile_json(rows: DataFrame, text: str, seen_at: str) -> DataFrame:
 
     Paths look like `$.owners[].person`. Texts that are no well-formed JSON object are skipped.
     """
-    sums = rows.where(F.col(text).isNotNull()).select(text, seen_at).mapInArrow(_sum_batches, _SUMS_SCHEMA)
+    sums = spread(rows.where(F.col(text).isNotNull())).select(text, seen_at).mapInArrow(_sum_batches, _SUMS_SCHEMA)
     return sums.groupBy("json_path", "json_type").agg(
         F.sum("n_values").alias("n_values"),
         F.sum("n_payloads").alias("n_payloads"),

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 def _pick(
     choose: Callable, rows: DataFrame, key: Sequence[str], order: Column | str, extras: Sequence[Column]
 ) -> DataFrame:
-    picked = [choose(name, order).alias(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*picked, *extras)
+    picked = rows.groupBy(*key).agg(choose(F.struct(*rows.drop(*key).columns), order).alias("_row"), *extras)
+    return picked.select(*("_row.*" if name == "_row" else name for name in picked.columns))
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | str, *extras: Column) -> DataFrame:
     """The row with the lowest `order` per key, plus the aggregates in `extras`.
 
     Rows that tie in `order` must be copies; rows where it is null are never picked. As an aggregate this
-    sends one row per key and task through the shuffle, however often the key occurs, and only the columns
-    that are used later.
+    sends one row per key and task through the shuffle, however often the key occurs. The row travels whole,
+    so select the needed columns first.
     """
     return _pick(F.min_by, rows, key, order, extras)
 

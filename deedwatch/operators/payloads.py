@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedwatch.domain import DELETED, ID_KINDS, LEVEL_CODES, SERIAL_NO
-from deedwatch.functions.strict_json import json_object
+from deedwatch.functions.strict_json import computed_once, typed, with_members, with_object
+from deedwatch.operators.sizing import spread
 
 _PERSON = """person struct<
     national_id string, temp_id string, org_id string, serial_no string, unknown_owner boolean>"""
@@ -29,10 +30,11 @@ PAYLOAD_SCHEMA = f"""
 """
 
 # The part of a payload that says who holds which right.
-OWNERS_SCHEMA = f"owners array<struct<{_PERSON}, ownership struct<level string>>>"
+_ENTRY_SCHEMA = f"{_PERSON}, ownership struct<level string>"
+OWNERS_SCHEMA = f"owners array<struct<{_ENTRY_SCHEMA}>>"
 
 # The source sends this flag as a boolean or as text.
-_READERS = {"unknown_owner": lambda flag: flag.try_cast("string") == "true"}
+_READERS = {"unknown_owner": "try_cast({leaf} AS string) = 'true'"}
 
 
 def with_content(rows: DataFrame, schema: str) -> DataFrame:
@@ -40,7 +42,26 @@ def with_content(rows: DataFrame, schema: str) -> DataFrame:
 
     Pass the part of `PAYLOAD_SCHEMA` that the job uses; only declared members are converted.
     """
-    return rows.withColumn("content", json_object(F.col("payload"), schema, _READERS))
+    return with_object(spread(rows), "content", F.col("payload"), schema, _READERS)
+
+
+def with_entries(rows: DataFrame, schema: str = _ENTRY_SCHEMA) -> DataFrame:
+    """One row per element of the payload's `owners`, as the `entry` read by `schema`.
+
+    A payload without any has one row, with a null `entry` and the reason in `no_entries`.
+    """
+    listed = with_members(spread(rows), "content", F.col("payload"), f"owners array<struct<{schema}>>")
+    no_entries = (
+        F.when(F.col("payload").isNull(), "no_payload")
+        .when(F.col("content").isNull(), "unreadable")
+        .when(F.col("content.owners").isNull(), "no_owner_list")
+        .when(F.array_size("content.owners") == 0, "no_owners")
+    )
+    return (
+        listed.withColumn("no_entries", no_entries)
+        .withColumn("entry", F.explode_outer("content.owners"))
+        .select(*rows.columns, "no_entries", typed("entry", schema, _READERS).alias("entry"))
+    )
 
 
 def live(documents: DataFrame) -> DataFrame:
@@ -67,15 +88,15 @@ def read_owner(entry: Column) -> Column:
     return F.struct(nr.alias("nr"), code.alias("level_code"), id_kind.alias("id_kind"), flaw.alias("flaw"))
 
 
-def named_owners() -> Column:
-    """The array of the flawless owner entries in `content`, repeats included."""
-    return F.filter(F.transform("content.owners", read_owner), lambda owner: owner["flaw"].isNull())
+def judged_entries(documents: DataFrame) -> DataFrame:
+    """The live documents `with_entries`, each entry also as the `owner` that `read_owner` makes of it."""
+    return with_entries(live(documents)).withColumn("owner", computed_once(read_owner(F.col("entry"))))
 
 
 def owner_entries(documents: DataFrame) -> DataFrame:
     """One row per named owner of a live document, repeats included."""
-    owners = with_content(live(documents), OWNERS_SCHEMA).withColumn("owner", F.explode(named_owners()))
-    return owners.select("unit_id", "municipality", "owner.nr", "owner.level_code", "owner.id_kind")
+    named = judged_entries(documents).where("owner.flaw IS NULL")
+    return named.select("unit_id", "municipality", "owner.nr", "owner.level_code", "owner.id_kind")
 
 
 def reported_owners(documents: DataFrame) -> DataFrame:
@@ -85,5 +106,7 @@ def reported_owners(documents: DataFrame) -> DataFrame:
 
 def owner_versions(payloads: DataFrame) -> DataFrame:
     """The fetched payloads that state a list of owners, even an empty one, with their named `owners`."""
-    stated = with_content(payloads, OWNERS_SCHEMA).where(F.col("content.owners").isNotNull())
-    return stated.select("unit_id", "seq", "event_id", named_owners().alias("owners"))
+    listed = with_members(spread(payloads), "content", F.col("payload"), OWNERS_SCHEMA)
+    owners = F.transform(typed("content", OWNERS_SCHEMA, _READERS)["owners"], read_owner)
+    named = F.filter(owners, lambda owner: owner["flaw"].isNull())
+    return listed.where("content.owners IS NOT NULL").select("unit_id", "seq", "event_id", named.alias("owners"))

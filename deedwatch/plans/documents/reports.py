@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from deedwatch.domain import DELETED, REMOVED, STATUSES
 from deedwatch.operators.documents import latest_events
-from deedwatch.operators.joins import lookup
+from deedwatch.operators.joins import narrowed
 from deedwatch.operators.payloads import with_content
 from deedwatch.sources.store import Store
 
@@ -19,7 +19,7 @@ def document_lookup(
     """
     store = Store(spark, data_dir, store_dir)
     units = store.read(units_of).select("unit_id").dropna().distinct()
-    found = lookup(units, store.read("unit_documents"), ["unit_id"])
+    found = units.join(narrowed(store.read("unit_documents"), units, ["unit_id"]), "unit_id", "left")
     return with_content(found, "wealth struct<asset_type string>, owners array<struct<>>").select(
         "unit_id",
         F.col("status").isNotNull().alias("has_document"),
@@ -65,7 +65,8 @@ def oldest_documents_by_status(
 def ledger_document_audit(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """List the units whose stored document is not what a replay of the ledger would leave."""
     store = Store(spark, data_dir, store_dir)
-    expected = latest_events(store.read("event_ledger")).selectExpr("unit_id", "seq AS ledger_seq", "event_type")
+    ledger = store.read("event_ledger").select("unit_id", "seq", "event_type")
+    expected = latest_events(ledger).withColumnRenamed("seq", "ledger_seq")
     stored = store.read("unit_documents").selectExpr("unit_id", "seq AS document_seq", "status")
     ledger_seq, document_seq = F.col("ledger_seq"), F.col("document_seq")
     problem = (

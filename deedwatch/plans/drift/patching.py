@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from deedwatch.domain import DEFAULT_NOW, GRACE_PERIOD
 from deedwatch.operators.compare import presence, two_way_diff
-from deedwatch.operators.drift import OWNERSHIP, apply_identity_rule, lasting, ownership_rows
+from deedwatch.operators.drift import OWNERSHIP, apply_identity_rule, ownership_rows, past_grace, with_document
 from deedwatch.operators.payloads import reported_owners
-from deedwatch.plans.drift.refresh import current_drift
+from deedwatch.plans.drift.refresh import lasting_drift
 from deedwatch.sources.extracts import read_csv, write_csv
 from deedwatch.sources.store import Store
 from deedwatch.sources.workspace import materialise
@@ -32,7 +32,7 @@ def drift_extract_csv(
     The export `drift_extract` replaces the earlier one as a whole. Returns the rows as read back from it.
     """
     store = Store(spark, data_dir, store_dir)
-    drift = lasting(current_drift(store), store.read("unit_documents"), now, grace)
+    drift = lasting_drift(store, now, grace)
     with store.transaction() as transaction:
         transaction.export("drift_extract", lambda folder: write_csv(drift, folder))
     return read_csv(spark, store.folder("drift_extract"), drift.schema.toNullable().toDDL())
@@ -61,7 +61,7 @@ def drift_patch_apply(
 
     def patch_for(ownerships: DataFrame) -> DataFrame:
         drift = apply_identity_rule(two_way_diff(reported, ownerships, OWNERSHIP), store.read("person_identities"))
-        return lasting(drift.drop("classes"), documents, now, grace)
+        return with_document(drift.drop("classes"), documents, "updated_at").where(past_grace(now, grace))
 
     outcome = F.when(~F.col("in_right"), "kept").when(F.col("in_left"), "removed").otherwise("added")
     outcomes = presence(master, patch_for(master), OWNERSHIP).select(*OWNERSHIP, outcome.alias("outcome"))

@@ -1,6 +1,6 @@
 """Snapshot the master register and publish the drift table."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from deedwatch.operators.drift import (
     distinct_identities,
     find_drift,
     master_ownerships,
+    past_grace,
+    with_document,
 )
 from deedwatch.operators.joins import skewed_lookup
 from deedwatch.plans.documents.enrichment import enrich_documents
@@ -51,6 +53,16 @@ def current_drift(store: Store) -> DataFrame:
     return find_drift(store.read("unit_documents"), store.read("master_owners"), store.read("person_identities"))
 
 
+def documented_drift(store: Store, *columns: str) -> DataFrame:
+    """The `current_drift` with the given columns of each unit's document."""
+    return with_document(current_drift(store), store.read("unit_documents"), *columns, stored=store.has("drift"))
+
+
+def lasting_drift(store: Store, now: datetime, grace: timedelta) -> DataFrame:
+    """The drift that has outlasted the grace period, with its document's `updated_at`."""
+    return documented_drift(store, "updated_at").where(past_grace(now, grace))
+
+
 def master_snapshot(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Replace `master_snapshot`, the local copy of the master register's distinct ownerships, and return it."""
     store = Store(spark, data_dir, store_dir)

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedwatch.domain import DEFAULT_NOW, EXTRA, GRACE_PERIOD, MISSING, PERSON_CLASSES
-from deedwatch.operators.drift import OWNERSHIP, lasting, past_grace, with_document
+from deedwatch.operators.drift import OWNERSHIP, past_grace
 from deedwatch.operators.joins import lookup
 from deedwatch.operators.keyed import top
 from deedwatch.operators.running import sum_before, with_running
-from deedwatch.plans.drift.refresh import current_drift
+from deedwatch.plans.drift.refresh import current_drift, documented_drift, lasting_drift
 from deedwatch.sources.store import Store
 from deedwatch.sources.workspace import materialise
 
@@ -49,8 +49,7 @@ def drift_report(
         .when(F.col("person_class").isNull(), "no_class")
         .when(~F.col("person_class").isin(*PERSON_CLASSES), "unknown_class")
     )
-    drift = lasting(current_drift(store), store.read("unit_documents"), now, grace)
-    report = materialise(drift.drop("updated_at").withColumn("reject_reason", reason))
+    report = materialise(lasting_drift(store, now, grace).drop("updated_at").withColumn("reject_reason", reason))
     rejects = report.where("reject_reason IS NOT NULL")
     if strict and (reject := rejects.first()):
         raise UndecodableDrift(f"A drift row of unit {reject.unit_id} is rejected: {reject.reject_reason}")
@@ -68,10 +67,9 @@ def drift_counts(
     grace: timedelta = GRACE_PERIOD,
 ) -> DataFrame:
     """Count drift by direction, class and level: all rows, and the rows and units past the grace period."""
-    store = Store(spark, data_dir, store_dir)
     counted = past_grace(now, grace)
     return (
-        with_document(current_drift(store), store.read("unit_documents"), "updated_at")
+        documented_drift(Store(spark, data_dir, store_dir), "updated_at")
         .groupBy("diff_type", "person_class", "level_code")
         .agg(
             F.count("*").alias("drift_rows"),
@@ -156,10 +154,9 @@ def drift_top_owners(
     grace: timedelta = GRACE_PERIOD,
 ) -> DataFrame:
     """Name the `count` owners with lasting drift in the most units, where one correction helps most."""
-    store = Store(spark, data_dir, store_dir)
-    drift = current_drift(store).dropna(subset=["unit_id", "nr"])
     owners = (
-        lasting(drift, store.read("unit_documents"), now, grace)
+        lasting_drift(Store(spark, data_dir, store_dir), now, grace)
+        .dropna(subset=["unit_id", "nr"])
         .groupBy("nr", "unit_id")
         .agg(F.bool_or(_goes(MISSING)).alias("missing"), F.bool_or(_goes(EXTRA)).alias("extra"))
         .groupBy("nr")

@@ -67,7 +67,7 @@ def event_lifecycle_anomalies(spark: SparkSession, data_dir: str, store_dir: str
     """
     copies = every_copy(Store(spark, data_dir, store_dir)).where("seq IS NOT NULL")
     ledger_first = F.coalesce("delivery_id", F.lit(-(2**63)))
-    events = applicable(first_per_key(copies, ["seq"], ledger_first)).select("seq", "unit_id", "event_type")
+    firsts = first_per_key(copies.select("seq", "unit_id", "event_type", "delivery_id"), ["seq"], ledger_first)
     kind, previous = F.col("event_type"), F.col("previous_type")
     anomaly = (
         F.when(previous.isNull() & (kind != NEW), "never_created")
@@ -76,7 +76,7 @@ def event_lifecycle_anomalies(spark: SparkSession, data_dir: str, store_dir: str
         .when((previous == REMOVED) & (kind == REMOVED), "deleted_again")
     )
     in_order = with_running(
-        events,
+        applicable(firsts).drop("delivery_id"),
         group_by=["unit_id"],
         order_by=["seq"],
         previous_seq=last_before(F.col("seq")),

@@ -40,20 +40,31 @@ def quarantine_deliveries(transaction: Transaction, deliveries: DataFrame) -> No
 
 
 def accept_pages(transaction: Transaction, pages: DataFrame) -> DataFrame:
-    """Decode raw pages once, quarantine unreadable pages and unnumbered events, and return all events."""
+    """Decode raw pages once, quarantine unreadable pages and unnumbered events, and return the decoded pages."""
     decoded = materialise(decode_pages(pages), transaction.store.spark)
-    events = page_events(decoded)
     unreadable = decoded.where(~F.col("readable")).select(columns_of("feed_pages"))
+    unnumbered = page_events(decoded).where("seq IS NULL")
     transaction.insert_missing("quarantined_pages", unreadable, ["page_id"])
-    transaction.insert_missing("quarantined_events", events.where("seq IS NULL"), ["page_id", "event_pos"])
-    return events
+    transaction.insert_missing("quarantined_events", unnumbered, ["page_id", "event_pos"])
+    return decoded
 
 
 def ingest_pages(transaction: Transaction, now: datetime) -> int:
-    """Take in the events of the landed pages that lie beyond the cursor; return the new cursor."""
-    cursor = read_cursor(transaction.store)
-    unread = accept_pages(transaction, transaction.store.read("feed_pages")).where(F.col("seq") > cursor)
-    return _advance(transaction, cursor, unread, first_page_events(unread), now)
+    """Take in the events of the landed pages that lie beyond the cursor; return the new cursor.
+
+    The pages of an earlier run hold nothing beyond the cursor that it left. They are read again only if the
+    cursor has been set back since.
+    """
+    store = transaction.store
+    cursor, pages = read_cursor(store), store.read("feed_pages")
+    taken = store.marks.get("pages_taken")
+    if taken and cursor >= taken["cursor"]:
+        pages = pages.where(F.col("page_id") > taken["page_id"])
+    decoded = accept_pages(transaction, pages)
+    last_page, highest = decoded.agg(F.max("page_id"), F.greatest(F.max("event.seq"), F.lit(cursor))).first()
+    if last_page is not None:
+        transaction.mark("pages_taken", {"page_id": last_page, "cursor": highest})
+    return _advance(transaction, first_page_events(page_events(decoded)), cursor, highest, now)
 
 
 def ingest_deliveries(transaction: Transaction, now: datetime) -> int:
@@ -61,18 +72,17 @@ def ingest_deliveries(transaction: Transaction, now: datetime) -> int:
     cursor = read_cursor(transaction.store)
     deliveries = transaction.store.read("feed_events")
     quarantine_deliveries(transaction, deliveries)
-    unread = deliveries.where(F.col("seq") > cursor)
-    return _advance(transaction, cursor, unread, first_deliveries(unread), now)
-
-
-def _advance(transaction: Transaction, cursor: int, unread: DataFrame, firsts: DataFrame, now: datetime) -> int:
-    highest = unread.agg(F.max("seq")).first()[0]
-    if highest is None:
-        return cursor
-    write_cursor(transaction, highest)
-    # Normally the ledger ends at the cursor, and file statistics answer this filter without a scan.
-    ledger_ahead = transaction.store.read("event_ledger").where(F.col("seq") > cursor)
-    record_events(transaction, not_in_ledger(firsts.select(EVENT_COLUMNS), ledger_ahead), timestamp(now))
+    highest = deliveries.agg(F.greatest(F.max("seq"), F.lit(cursor))).first()[0]
+    return _advance(transaction, first_deliveries(deliveries.drop("received_at")), cursor, highest, now)
+
+
+def _advance(transaction: Transaction, events: DataFrame, cursor: int, highest: int, now: datetime) -> int:
+    if highest > cursor:
+        write_cursor(transaction, highest)
+        # Normally the ledger ends at the cursor, and file statistics answer this filter without a scan.
+        ahead = F.col("seq") > cursor
+        ledger = transaction.store.read("event_ledger").where(ahead)
+        record_events(transaction, not_in_ledger(events.where(ahead).select(EVENT_COLUMNS), ledger), timestamp(now))
     return highest
 
 
@@ -98,8 +108,8 @@ def feed_page_parse(spark: SparkSession, data_dir: str, store_dir: str | None =
     """
     store = Store(spark, data_dir, store_dir)
     with store.transaction() as transaction:
-        events = accept_pages(transaction, store.read("feed_pages"))
-    return events
+        decoded = accept_pages(transaction, store.read("feed_pages"))
+    return page_events(decoded)
 
 
 def ledger_append(

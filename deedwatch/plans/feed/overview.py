@@ -15,8 +15,8 @@ def feed_summary(spark: SparkSession, data_dir: str, store_dir: str | None = Non
 
 def event_type_counts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Count the feed's events by their exact type, each sequence number once."""
-    events = first_deliveries(Store(spark, data_dir, store_dir).read("feed_events"))
-    return events.groupBy(type_or_unknown()).agg(F.count("*").alias("n_events"))
+    deliveries = Store(spark, data_dir, store_dir).read("feed_events").select("seq", "delivery_id", "event_type")
+    return first_deliveries(deliveries).groupBy(type_or_unknown()).agg(F.count("*").alias("n_events"))
 
 
 def feed_recent_events(

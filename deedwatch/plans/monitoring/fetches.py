@@ -54,7 +54,8 @@ def enrichment_backlog_timeline(
         hours = F.ceil(F.ceil(seconds_between(timestamp(start), F.col(moment))) / _HOUR.total_seconds())
         return F.greatest(hours, F.lit(0))
 
-    events = applicable(first_deliveries(store.read("feed_events"))).select(
+    deliveries = store.read("feed_events").drop("tax_unit_id", "registered_at", "municipality")
+    events = applicable(first_deliveries(deliveries)).select(
         "unit_id",
         first_hour_from("received_at").alias("hour"),
         "seq",

@@ -1,17 +1,10 @@
 """Owners and buildings as the live documents report them now."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedwatch.domain import FREEHOLD, SERIAL_NO
-from deedwatch.operators.payloads import (
-    OWNERS_SCHEMA,
-    live,
-    owner_entries,
-    read_owner,
-    reported_owners,
-    with_content,
-)
+from deedwatch.operators.payloads import judged_entries, live, owner_entries, reported_owners, with_content
 from deedwatch.sources.store import Store
 
 _BUILDINGS_SCHEMA = """
@@ -32,28 +25,13 @@ def owner_exclusions(spark: SparkSession, data_dir: str, store_dir: str | None =
 
     `n_entries` counts the owner entries left out, and is 0 where the whole document names no owners.
     """
-    documents = with_content(live(Store(spark, data_dir, store_dir).read("unit_documents")), OWNERS_SCHEMA)
-    owners = F.col("content.owners")
-    of_document = (
-        F.when(F.col("payload").isNull(), "no_payload")
-        .when(F.col("content").isNull(), "unreadable")
-        .when(owners.isNull(), "no_owner_list")
-        .when(F.array_size(owners) == 0, "no_owners")
-    )
-
-    def of_entry(owner: Column) -> Column:
-        return F.coalesce(owner["flaw"], F.when(owner["id_kind"] == SERIAL_NO, SERIAL_NO))
-
-    reasons = documents.select(
-        "unit_id",
-        of_document.alias("of_document"),
-        F.explode_outer(F.transform(F.transform(owners, read_owner), of_entry)).alias("of_entry"),
-    )
+    reason = F.coalesce("no_entries", "owner.flaw", F.when(F.col("owner.id_kind") == SERIAL_NO, SERIAL_NO))
     return (
-        reasons.withColumn("reason", F.coalesce("of_document", "of_entry"))
+        judged_entries(Store(spark, data_dir, store_dir).read("unit_documents"))
+        .withColumn("reason", reason)
         .where("reason IS NOT NULL")
         .groupBy("unit_id", "reason")
-        .agg(F.count("of_entry").alias("n_entries"))
+        .agg(F.count_if(F.col("no_entries").isNull()).alias("n_entries"))
     )
 
 

@@ -4,16 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedwatch.domain import SYNCED
-from deedwatch.operators.payloads import level_code, live, with_content
+from deedwatch.operators.payloads import level_code, live, with_content, with_entries
 from deedwatch.sources.store import Store
 
 _IDENTITY_SCHEMA = """
     identifier struct<unit_id bigint>, event_id string, property struct<parcel struct<municipality string>>,
     owner_missing boolean, owners array<struct<>>
 """
-_SHARES_SCHEMA = """
-    owners array<struct<ownership struct<level string, share struct<numerator bigint, denominator bigint>>>>
-"""
+_SHARE_SCHEMA = "ownership struct<level string, share struct<numerator bigint, denominator bigint>>"
 
 # Sums of fractions within these bounds count as one.
 WHOLE_SHARE = (0.999999, 1.000001)
@@ -38,9 +36,9 @@ def ownership_share_check(spark: SparkSession, data_dir: str, store_dir: str | N
 
     The verdict is "incomplete" where a share is absent or no proper number, since the sum then proves nothing.
     """
-    documents = with_content(live(Store(spark, data_dir, store_dir).read("unit_documents")), _SHARES_SCHEMA)
+    entries = with_entries(live(Store(spark, data_dir, store_dir).read("unit_documents")), _SHARE_SCHEMA)
     numerator, denominator = F.col("share.numerator"), F.col("share.denominator")
-    shares = documents.select("unit_id", F.inline("content.owners.ownership")).select(
+    shares = entries.select("unit_id", "entry.ownership.*").select(
         "unit_id",
         level_code(F.col("level")).alias("level_code"),
         F.when((numerator >= 0) & (denominator >= 1), numerator / denominator).alias("fraction"),

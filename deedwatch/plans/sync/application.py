@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedwatch.domain import DEFAULT_NOW, FIRST_CURSOR, GRACE_PERIOD
-from deedwatch.operators.drift import past_grace, with_document
+from deedwatch.operators.drift import past_grace
 from deedwatch.plans.documents.enrichment import enrich_documents
-from deedwatch.plans.drift.refresh import refresh_drift
+from deedwatch.plans.drift.refresh import documented_drift, refresh_drift
 from deedwatch.plans.feed.ingest import ingest_deliveries, ingest_pages
 from deedwatch.plans.sync.health import publish_gauges
 from deedwatch.sources.key_values import create_key_values, read_cursor, write_cursor
 from deedwatch.sources.store import Store, Transaction
+from deedwatch.sources.workspace import materialise
 
 STATE_TABLES = ("event_ledger", "unit_documents", "sync_state")
 RELOADED_TABLES = ("event_ledger", "unit_documents", "unit_payloads")
@@ -80,12 +81,13 @@ def register_sync_run(
         with store.transaction() as transaction:
             stage(transaction)
             transaction.mark("unfinished_run", {"run": run, "done": number})
+
+    drift = documented_drift(store, "status", "updated_at")
+    drift = materialise(drift.withColumn("counted", past_grace(now, GRACE_PERIOD)))
     with store.transaction() as transaction:
-        publish_gauges(transaction, now)
+        publish_gauges(transaction, drift.where("counted"), now)
         transaction.mark("unfinished_run", None)
-
-    drift = with_document(store.read("drift"), store.read("unit_documents"), "status", "updated_at")
-    return drift.withColumn("counted", past_grace(now, GRACE_PERIOD))
+    return drift
 
 
 def state_reset(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

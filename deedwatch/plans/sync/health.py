@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from deedwatch.domain import CURSOR_KEY, DEFAULT_NOW, DUE, FAILED, GRACE_PERIOD
 from deedwatch.functions.text import parse_integer
 from deedwatch.functions.times import timestamp
-from deedwatch.operators.drift import lasting
-from deedwatch.plans.drift.refresh import current_drift
+from deedwatch.plans.drift.refresh import lasting_drift
 from deedwatch.sources.store import Store, Transaction
 
 # The value of a gauge that could not be read.
@@ -22,20 +21,19 @@ def _side_by_side(*single_rows: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
-def measure(store: Store, now: datetime) -> DataFrame:
-    """The gauges of one version of the store, as one row."""
+def measure(store: Store, lasting: DataFrame, now: datetime) -> DataFrame:
+    """The gauges of one version of the store and of its `lasting` drift, as one row."""
     midnight = timestamp(datetime.combine(now.date(), time.min))
     todays_events = store.read("feed_events").where(F.col("registered_at") >= midnight)
     cursor = store.read("sync_state").where(F.col("state_key") == CURSOR_KEY)
-    documents = store.read("unit_documents")
     return _side_by_side(
         todays_events.agg(F.zeroifnull(F.min("seq")).alias("start_today")),
         cursor.agg(F.coalesce(F.max(parse_integer(F.col("state_value"))), F.lit(UNREADABLE)).alias("feed_cursor")),
-        documents.agg(
+        store.read("unit_documents").agg(
             F.count_if(F.col("status") == DUE).alias("due_documents"),
             F.count_if(F.col("status") == FAILED).alias("failed_documents"),
         ),
-        lasting(current_drift(store), documents, now, GRACE_PERIOD).agg(F.count("*").alias("drift_count")),
+        lasting.agg(F.count("*").alias("drift_count")),
     ).select(
         "start_today",
         "feed_cursor",
@@ -46,9 +44,9 @@ def measure(store: Store, now: datetime) -> DataFrame:
     )
 
 
-def publish_gauges(transaction: Transaction, now: datetime) -> None:
+def publish_gauges(transaction: Transaction, lasting: DataFrame, now: datetime) -> None:
     """Record the gauges in the table `gauges`, which has one row per time of measurement."""
-    measured = measure(transaction.store, now).withColumn("measured_at", timestamp(now))
+    measured = measure(transaction.store, lasting, now).withColumn("measured_at", timestamp(now))
     transaction.merge("gauges", measured, ["measured_at"])
 
 
@@ -60,4 +58,5 @@ def sync_gauges(
     `feed_lag` is the distance from the cursor to today's first event, so it is negative once the sync has
     reached today. A cursor that is absent or no integer shows as -99 instead of failing the other figures.
     """
-    return measure(Store(spark, data_dir, store_dir), now)
+    store = Store(spark, data_dir, store_dir)
+    return measure(store, lasting_drift(store, now, GRACE_PERIOD), now)

@@ -1,5 +1,6 @@
 """Housekeeping: compact the store, and fill a trial store with invented data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,28 +8,48 @@ from pyspark.sql import functions as F
 
 from deedwatch.domain import HTTP_OK
 from deedwatch.operators.events import summarise_feed
+from deedwatch.operators.sizing import estimated_bytes
+from deedwatch.session import shuffle_partitions
 from deedwatch.sources.store import Store
 from deedwatch.sources.synthetic import synthetic_events, synthetic_payload
 from deedwatch.sources.tables import SCHEMAS, columns_of
 
+# The two tables that carry payloads, and the keys that they are joined on.
+BUCKET_KEYS = {"unit_documents": "unit_id", "unit_payloads": "event_id"}
+BUCKET_BYTES = 128 * 2**20
+
 
 def compact_store(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, tables: Sequence[str] = ()
 ) -> DataFrame:
-    """Rewrite the named `tables`, by default all with layers, as single folders ordered by their first column.
+    """Rewrite `tables` as single folders, laid out for the way that they are read.
 
-    Reads then no longer merge layers, and file statistics serve filters on that column. Run it between syncs
-    once a table's layers have grown to a noticeable share of it. Returns the layers folded per table.
+    Documents and payloads are bucketed by their key, after which a sync shuffles only those that it needs,
+    however large its batch. Other tables are ordered by their first column, so that file statistics serve
+    filters on it. By default the job takes every table that has layers or lacks its buckets. Run it after the
+    first load, and again once layers have grown to a noticeable share of a table. Returns each new layout.
     """
     store = Store(spark, data_dir, store_dir)
-    names = tables or [name for name, table in store.tables.items() if table.layers]
-    folded = [(name, len(store.describe(name).layers)) for name in names]
+    before = {name: store.describe(name) for name in tables or _untidy_tables(store)}
     with store.transaction() as transaction:
-        for name in names:
+        for name in before:
             rows = store.read(name)
-            spread = rows.repartitionByRange(rows.columns[0], F.hash(*rows.columns))
-            transaction.replace(name, spread.sortWithinPartitions(rows.columns[0]))
-    return spark.createDataFrame(folded, "table_name string, layers_folded int")
+            if name in BUCKET_KEYS:
+                n_buckets = max(math.ceil(estimated_bytes(rows) / BUCKET_BYTES), shuffle_partitions(spark))
+                transaction.replace_bucketed(name, rows, BUCKET_KEYS[name], n_buckets)
+            else:
+                ordered = rows.repartitionByRange(rows.columns[0], F.hash(*rows.columns))
+                transaction.replace(name, ordered.sortWithinPartitions(rows.columns[0]))
+    layouts = [
+        (name, store.read(name).count(), len(table.layers), store.describe(name).n_buckets)
+        for name, table in before.items()
+    ]
+    return spark.createDataFrame(layouts, "table_name string, n_rows bigint, layers_folded int, n_buckets int")
+
+
+def _untidy_tables(store: Store) -> list[str]:
+    layered = {name for name, table in store.tables.items() if table.layers}
+    return sorted(layered | {name for name in BUCKET_KEYS if store.has(name) and not store.describe(name).n_buckets})
 
 
 def generate_feed(

@@ -9,13 +9,18 @@ class Files:
     """Lists folders and reads and writes small text files. It never removes or overwrites anything."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark._jvm
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
 
     def _locate(self, path: str):
-        located = self._jvm.org.apache.hadoop.fs.Path(path)
+        located = self._path(path)
         return located.getFileSystem(self._configuration), located
 
+    def qualified(self, path: str) -> str:
+        """`path` made absolute, with the scheme of its file system."""
+        system, located = self._locate(path)
+        return system.makeQualified(located).toString()
+
     def exists(self, path: str) -> bool:
         system, located = self._locate(path)
         return system.exists(located)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from deedwatch.operators.keyed import last_per_key
 from deedwatch.session import prepare
+from deedwatch.sources.buckets import read_bucketed, write_bucketed
 from deedwatch.sources.files import Files
 from deedwatch.sources.tables import SCHEMAS, landed_path
 from deedwatch.sources.workspace import fresh_folder
@@ -39,12 +40,17 @@ class CommitConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """Where a table's rows lie. Layers add rows or, if the table has a key, replace and delete them."""
+    """Where a table's rows lie. Layers add rows or, if the table has a key, replace and delete them.
+
+    A base with `n_buckets` is bucketed by `bucket_by`, which is never null.
+    """
 
     schema: str
     base: list[str] = field(default_factory=list)
     layers: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    bucket_by: str | None = None
+    n_buckets: int = 0
 
 
 class Store:
@@ -54,9 +60,7 @@ class Store:
     newest version unless `version` names an earlier one.
     """
 
-    def __init__(
-        self, spark: SparkSession, data_dir: str, store_dir: str | None = None, version: int | None = None
-    ):
+    def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None = None, version: int | None = None):
         self.spark = prepare(spark)
         self.files = Files(spark)
         self.data_dir = data_dir
@@ -72,7 +76,7 @@ class Store:
     @cached_property
     def root(self) -> str:
         """The folder that holds everything the store writes."""
-        return self._store_dir or fresh_folder(self.spark, "store")
+        return self.files.qualified(self._store_dir or fresh_folder(self.spark, "store"))
 
     def at(self, version: int) -> Store:
         """The store as an earlier commit left it."""
@@ -97,19 +101,25 @@ class Store:
     def read(self, name: str) -> DataFrame:
         """The table as of this version. Later commits do not change the result."""
         table = self.describe(name)
-        reader = self.spark.read.schema(table.schema)
+        if table.n_buckets:
+            base = read_bucketed(self.spark, table.base[0], table.schema, table.bucket_by, table.n_buckets)
+        else:
+            base = self._scan(table.schema, table.base)
+        if not table.layers:
+            return base
         if not table.key:
-            return reader.parquet(*table.base, *table.layers)
-        base, changes = reader.parquet(*table.base), self.read_layers(table)
-        untouched = base.join(changes, [base[key].eqNullSafe(changes[key]) for key in table.key], "left_anti")
-        return untouched.unionByName(changes.where(~F.col("_deleted")).select(base.columns))
+            return base.unionByName(self.read_layers(table))
+        changed = self._scan(table.schema, table.layers)
+        # Keys may be null, but only plain equality lets the join run within the buckets.
+        same_key = table.key if table.n_buckets else [base[key].eqNullSafe(changed[key]) for key in table.key]
+        current = self.read_layers(table).where(~F.col("_deleted")).select(base.columns)
+        return base.join(changed, same_key, "left_anti").unionByName(current)
 
     def read_layers(self, table: Table) -> DataFrame:
         """What a table's layers amount to: all their rows or, with a key, the last change per key."""
         if not table.key:
-            return self.spark.read.schema(table.schema).parquet(*table.layers)
-        schema = f"{table.schema}, _version bigint, _deleted boolean"
-        changes = self.spark.read.schema(schema).parquet(*table.layers)
+            return self._scan(table.schema, table.layers)
+        changes = self._scan(f"{table.schema}, _version bigint, _deleted boolean", table.layers)
         return last_per_key(changes, table.key, "_version") if len(table.layers) > 1 else changes
 
     @contextmanager
@@ -134,6 +144,9 @@ class Store:
                 for name in missing:
                     transaction.clear(name, schemas[name])
 
+    def _scan(self, schema: str, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders)
+
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/commits/{version:012d}.json"
 
@@ -171,6 +184,12 @@ class Transaction:
         self.tables[name] = Table(_schema_of(rows), [folder])
         return self._write(rows, folder)
 
+    def replace_bucketed(self, name: str, rows: DataFrame, key: str, n_buckets: int) -> None:
+        """Make `rows` the whole table, bucketed by a `key` that is never null."""
+        folder = self._new_folder(name)
+        self.tables[name] = Table(_schema_of(rows), [folder], bucket_by=key, n_buckets=n_buckets)
+        self._start(lambda: write_bucketed(rows, folder, key, n_buckets))
+
     def clear(self, name: str, schema: str | None = None) -> None:
         """Make the table exist without rows. It keeps its schema unless another DDL `schema` is given."""
         self.tables[name] = Table(schema or self.store.describe(name).schema)

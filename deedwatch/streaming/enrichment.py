@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from deedwatch.domain import DUE, NEW, SYNCED
 from deedwatch.functions.strict_json import is_json_object
 from deedwatch.operators.enrichment import settled_by_attempts
-from deedwatch.operators.joins import lookup
+from deedwatch.operators.joins import lookup, narrowed
 from deedwatch.operators.keyed import last_per_key
 from deedwatch.plans.drift.refresh import refresh_drift, update_drift
 from deedwatch.sources.store import Store, Transaction
@@ -46,8 +46,8 @@ def _apply_payloads(transaction: Transaction, payloads: DataFrame) -> None:
 
     applied = store.read("applied_payloads").withColumnRenamed("version", "applied")
     unseen = lookup(offers, applied, ["unit_id"]).where("applied IS NULL OR version > applied")
-    documents = store.read("unit_documents").drop("payload")
-    current = lookup(unseen, documents, ["unit_id"], keys_of=offers).where("seq IS NULL OR version.seq >= seq")
+    documents = narrowed(store.read("unit_documents").drop("payload"), offers, ["unit_id"])
+    current = unseen.join(documents, "unit_id", "left").where("seq IS NULL OR version.seq >= seq")
 
     is_new = F.col("seq").isNull()
     afterwards = {

@@ -7,7 +7,7 @@ The ledger itself is that memory.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedwatch.operators.events import first_deliveries, first_page_events, not_in_ledger
+from deedwatch.operators.events import first_deliveries, first_page_events, not_in_ledger, page_events
 from deedwatch.plans.feed.ingest import accept_pages, quarantine_deliveries, record_events
 from deedwatch.sources.store import Store, Transaction
 from deedwatch.streaming.runner import Arrivals, Replay, run_stream, within_range
@@ -33,7 +33,7 @@ def feed_sync_stream(
 
 
 def _append_pages(transaction: Transaction, pages: DataFrame) -> None:
-    events = accept_pages(transaction, pages)
+    events = page_events(accept_pages(transaction, pages))
     ledger = within_range(transaction.store.read("event_ledger"), events, "seq")
     appended = transaction.append("event_ledger", not_in_ledger(first_page_events(events), ledger)).result()
     transaction.append("ledger_origins", appended.select("seq", "page_id"))

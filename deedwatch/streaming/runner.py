@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedwatch.operators.joins import estimated_bytes
+from deedwatch.operators.sizing import estimated_bytes
 from deedwatch.session import settings, shuffle_partitions
 from deedwatch.sources.store import Store, Transaction
 from deedwatch.sources.tables import SCHEMAS, landed_path

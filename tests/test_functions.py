@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from deedwatch.functions.strict_json import is_json_object, json_object
+from deedwatch.functions.strict_json import is_json_object, with_object
 from deedwatch.functions.text import name_based_uuid
 from deedwatch.functions.times import hour_start, shortest_iso_text
 from deedwatch.operators.json_profile import profile_json
@@ -16,15 +16,22 @@ def applied(spark, expression, cases, data_type="string"):
     return dict(values.select("value", expression(F.col("value"))).collect())
 
 
+def objects_in(spark, texts, schema):
+    values = spark.createDataFrame([(text,) for text in texts], "value string")
+    return dict(with_object(values, "object", F.col("value"), schema).collect())
+
+
 # The broken JSON in this file is made up for the tests.
 OBJECTS = ["{}", ' {"a": 1}\r\n', '{"a": 1, "a": 2}', '{"a": 1e999}', '{"a": "\\u0000"}']
 NO_OBJECTS = [None, "", "null", "[{}]", '"{}"', "{} x", "{}{}", "{},{}", "{}]", "{}}", "{'a': 1}", '{"a": 1,}']
+NO_OBJECTS += ['""', "7", "true", '{"a": "\\x"}', '{"a": [1}}', '{"a": {"b" 1}}', '{"a": tru}', "{} // note"]
 NO_OBJECTS += ['{"a": NaN}', '{"a": 01}', '{"a": "line\nbreak"}', '{"a": [1, 2', '{"a": "cut']
 
 
 def test_only_one_whole_well_formed_object_is_readable(spark):
     verdicts = applied(spark, is_json_object, OBJECTS + NO_OBJECTS)
     assert verdicts == dict.fromkeys(OBJECTS, True) | dict.fromkeys(NO_OBJECTS, False)
+    assert {text: read is not None for text, read in objects_in(spark, verdicts, "a bigint").items()} == verdicts
 
 
 def test_an_unfit_member_is_null_and_spares_the_others(spark):
@@ -36,12 +43,12 @@ def test_an_unfit_member_is_null_and_spares_the_others(spark):
         '{"n": [1], "t": {"a": 1}, "b": false, "other": 1}': (None, None, False),
         '{"n": 1, "n": 2, "t": "", "B": true}': (2, "", None),
     }
-    assert applied(spark, lambda text: json_object(text, "n bigint, t string, b boolean"), cases) == cases
+    assert objects_in(spark, cases, "n bigint, t string, b boolean") == cases
 
 
 def test_an_unfit_element_keeps_its_place_in_the_array(spark):
     text = '{"items": [7, {"n": 1}, null, "{\\"n\\": 2}", [], {"n": 3}]}'
-    read = applied(spark, lambda value: json_object(value, "items array<struct<n bigint>>"), [text])
+    read = objects_in(spark, [text], "items array<struct<n bigint>>")
     assert read[text]["items"] == [None, (1,), None, None, None, (3,)]
 
 

@@ -1,14 +1,18 @@
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from deedwatch.operators.documents import changed_by_events, latest_events
+from deedwatch.plans.feed.ingest import feed_sync
 from deedwatch.plans.sync.upkeep import compact_store
 from deedwatch.sources import store as store_module
 from deedwatch.sources.key_values import delete_value, get_value, set_value
 from deedwatch.sources.store import CommitConflict, Store
 from deedwatch.sources.workspace import shared_root
-from tests.builders import cursor, event, rows_of
+from tests.builders import cursor, document, event, page, rows_of
 
 
 def pairs(spark, *rows):
@@ -81,11 +85,38 @@ def test_merges_read_the_same_before_and_after_folding_and_compaction(spark, sit
         expected = {key: value for key, value in (expected | dict(upserts)).items() if key not in deletes}
         assert sorted(site.table("pairs"), key=str) == sorted(expected.items(), key=str)
         assert len(store.describe("pairs").layers) <= 2
-    assert rows_of(site.run(compact_store)) == [("pairs", 2)]
+    assert rows_of(site.run(compact_store).where("n_buckets = 0")) == [("pairs", len(expected), 2, 0)]
     assert dict(site.table("pairs")) == expected
     assert site.store.describe("pairs").layers == []
 
 
+def joins_before_any_shuffle(frame, scan):
+    """The types of the joins that the rows of the plan's `scan` pass before they are first shuffled."""
+    path = []
+    for line in frame._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        path = [step for step in path if step[0] < depth] + [(depth, line)]
+        if scan in line:
+            unshuffled = " ".join(text for _, text in path).rpartition("Exchange")[2]
+            return re.findall(r"Left\w+", unshuffled)
+    raise LookupError(scan)
+
+
+def test_after_compaction_a_sync_shuffles_only_the_documents_it_changes(site, as_if_large):
+    site.land(unit_documents=[document(unit_id) for unit_id in range(1, 21)]).run(compact_store)
+    site.land(feed_pages=[page(1, event(50, unit_id=3), event(51, unit_id=30))]).run(feed_sync)
+    site.land(feed_pages=[page(2, event(52, unit_id=3), event(53, unit_id=4))]).run(feed_sync)
+    expected = {unit_id: unit_id for unit_id in range(1, 21)} | {3: 52, 4: 53, 30: 51}
+    assert site.table("unit_documents", "unit_id", "seq") == list(expected.items())
+
+    documents, events = site.store.read("unit_documents"), site.store.read("event_ledger")
+    changed = changed_by_events(documents, latest_events(events), F.col("registered_at"))
+    assert joins_before_any_shuffle(changed, "Bucketed: true") == ["LeftSemi", "LeftAnti"]
+    layouts = site.run(compact_store).where("n_rows > 0")
+    assert rows_of(layouts) == [("event_ledger", 4, 2, 0), ("sync_state", 1, 2, 0), ("unit_documents", 21, 2, 4)]
+    assert site.table("unit_documents", "unit_id", "seq") == list(expected.items())
+
+
 def test_appended_and_keyed_layers_do_not_mix(spark, site):
     store = site.store
     with store.transaction() as transaction:
