@@ -52,6 +52,7 @@ MAX_ATTEMPTS = len(BACKOFF_SECONDS) + 1
 CURSOR_KEY = "seq"
 FIRST_CURSOR = 1
 PAGE_SIZE = 1000
+PARALLEL_CALLS = 10
 POLL_PAUSE_SECONDS = 60
 GRACE_PERIOD = timedelta(days=1)
 

@@ -33,11 +33,6 @@ def parse_date(text: Column) -> Column:
     return F.when(matches_whole(text, ISO_DATE), text.try_cast("date"))
 
 
-def parse_date_time(text: Column) -> Column:
-    """An ISO date and time without zone."""
-    return F.when(matches_whole(text, ISO_DATE_TIME), text.try_cast("timestamp_ntz"))
-
-
 def name_based_uuid(name: Column) -> Column:
     """The version 3 UUID of `name`: its MD5 digest with the version and variant bits of RFC 4122."""
     digest = F.md5(name)

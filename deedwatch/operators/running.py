@@ -8,6 +8,8 @@ a table with one row per slice.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,7 +68,7 @@ def with_running(
     # Slice borders come from a random sample, so both readers below must see one and the same result.
     sliced = materialise(_run_within_slices(rows, group_by, order_by, measures))
     handed_on = _handed_on(sliced, group_by, measures)
-    continues = F.col("_group") == F.struct(*group_by)
+    continues = reduce(and_, (F.col("_group")[name].eqNullSafe(F.col(name)) for name in group_by))
     return sliced.join(F.broadcast(handed_on), "_slice", "left").select(
         *rows.columns,
         *(

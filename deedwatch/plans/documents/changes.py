@@ -18,7 +18,7 @@ from deedwatch.operators.events import first_deliveries, status_after_event
 from deedwatch.operators.joins import lookup
 from deedwatch.operators.keyed import last_per_key
 from deedwatch.sources.store import Store
-from deedwatch.sources.tables import EVENT_COLUMNS
+from deedwatch.sources.tables import DOCUMENT_COLUMNS, EVENT_COLUMNS
 from deedwatch.sources.workspace import materialise
 
 
@@ -32,7 +32,8 @@ def document_upsert(
     """
     store = Store(spark, data_dir, store_dir)
     documents = store.read("unit_documents")
-    latest = materialise(latest_events(first_deliveries(store.read("feed_events")).select(EVENT_COLUMNS)))
+    events = first_deliveries(store.read("feed_events").drop("received_at"))
+    latest = materialise(latest_events(events.select(EVENT_COLUMNS)))
     with store.transaction() as transaction:
         transaction.merge("unit_documents", changed_by_events(documents, latest, timestamp(now)), ["unit_id"])
 
@@ -55,6 +56,22 @@ def document_upsert(
     )
 
 
+def document_repair(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, now: datetime = DEFAULT_NOW
+) -> DataFrame:
+    """Replay the ledger into the documents that are absent or behind it, instead of reloading everything.
+
+    The sync cannot do this itself, as it never applies an event that the ledger already has. Documents that are
+    ahead of the ledger, and statuses set by hand, are left alone. Returns the repaired documents.
+    """
+    store = Store(spark, data_dir, store_dir)
+    latest = materialise(latest_events(store.read("event_ledger")))
+    with store.transaction() as transaction:
+        changed = changed_by_events(store.read("unit_documents"), latest, timestamp(now))
+        repaired = transaction.merge("unit_documents", changed, ["unit_id"])
+    return repaired.result().select(DOCUMENT_COLUMNS)
+
+
 def document_patch_apply(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply the operators' status and remark patches in one commit; per unit and kind the last valid one wins.
 

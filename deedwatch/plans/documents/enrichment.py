@@ -22,13 +22,22 @@ from deedwatch.sources.store import Store, Transaction
 from deedwatch.sources.workspace import materialise
 
 
+def standing_attempts(store: Store, attempts: DataFrame) -> DataFrame:
+    """The `attempts` that still count, which those that had run out before a requeue do not."""
+    if not store.has("requeued_fetches"):
+        return attempts
+    marked = skewed_lookup(attempts, store.read("requeued_fetches"), ["event_id"])
+    return marked.where("exhausted_id IS NULL OR attempt_id > exhausted_id").select(attempts.columns)
+
+
 def enrich_documents(transaction: Transaction, now: datetime, units: DataFrame | None = None) -> DataFrame:
     """Settle the due documents, or those of `units`, by the landed fetch results; return the changed ones."""
     store = transaction.store
     due = store.read("unit_documents").where(F.col("status") == DUE)
     if units is not None:
         due = materialise(due.join(units, "unit_id", "left_semi"))
-    changed = changed_by_fetches(due, store.read("fetch_attempts"), store.read("unit_payloads"), timestamp(now))
+    attempts = standing_attempts(store, store.read("fetch_attempts"))
+    changed = changed_by_fetches(due, attempts, store.read("unit_payloads"), timestamp(now))
     return transaction.merge("unit_documents", changed, ["unit_id"]).result()
 
 
@@ -111,18 +120,23 @@ def failed_document_requeue(
 ) -> DataFrame:
     """After an outage, make the documents due again that failed only because their attempts ran out.
 
-    Final refusals stay failed. Returns every document that was failed, with the cause and its state afterwards.
+    Those attempts are noted in `requeued_fetches`, so that only later ones can settle the documents. Final
+    refusals stay failed. Returns every document that was failed, with the cause and its state afterwards.
     """
     store = Store(spark, data_dir, store_dir)
     failed = store.read("unit_documents").where(F.col("status") == FAILED)
-    outcomes = fetch_outcomes(store.read("fetch_attempts")).select("event_id", "outcome")
+    attempts = standing_attempts(store, store.read("fetch_attempts").drop("started_at", "message"))
+    outcomes = fetch_outcomes(attempts).selectExpr("event_id", "outcome", "attempt_id AS exhausted_id")
     cause = F.when(F.col("event_id").isNull(), "no_event_id").otherwise(F.coalesce("outcome", F.lit("no_attempts")))
     requeued = F.col("cause") == EXHAUSTED
     afterwards = {
         "status": F.when(requeued, DUE).otherwise(F.col("status")),
         "updated_at": F.when(requeued, timestamp(now)).otherwise(F.col("updated_at")),
     }
-    judged = skewed_lookup(failed, outcomes, ["event_id"]).withColumn("cause", cause).withColumns(afterwards)
+    explained = skewed_lookup(failed, outcomes, ["event_id"]).withColumn("cause", cause)
+    judged = materialise(explained.withColumns(afterwards))
     with store.transaction() as transaction:
         transaction.merge("unit_documents", judged.where(requeued).select(failed.columns), ["unit_id"])
+        closed = judged.where(requeued).select("event_id", "exhausted_id").distinct()
+        transaction.merge("requeued_fetches", closed, ["event_id"])
     return judged.select("unit_id", "cause", "status", "remark", "updated_at")

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedwatch.domain import CHANGED, NEW, REMOVED
+from deedwatch.domain import PAGE_SIZE
 from deedwatch.functions.times import seconds_between
-from deedwatch.operators.events import applicable, first_deliveries
-from deedwatch.operators.keyed import first_per_key
-from deedwatch.operators.running import last_before, max_before, with_running
+from deedwatch.operators.events import first_deliveries
+from deedwatch.operators.joins import skewed_lookup
+from deedwatch.operators.running import max_before, with_running
+from deedwatch.operators.sizing import measured
 from deedwatch.plans.feed.paging import every_copy
 from deedwatch.sources.store import Store
 from deedwatch.sources.tables import EVENT_COLUMNS
@@ -37,12 +38,37 @@ def feed_gaps(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     )
 
 
+def gap_refetch_plan(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """Bundle the feed's gaps into stretches to poll again, so that one call serves all the gaps on its page.
+
+    Gaps that begin within the same `page_size` numbers share a stretch, which runs from the cursor `from_seq`
+    through `to_seq` and takes at most `max_calls` calls.
+    """
+    stretches = (
+        feed_gaps(spark, data_dir, store_dir)
+        .groupBy((F.col("gap_start") - F.pmod("gap_start", page_size)).alias("block"))
+        .agg(
+            (F.min("gap_start") - 1).alias("from_seq"),
+            F.max("gap_end").alias("to_seq"),
+            F.count("*").alias("n_gaps"),
+            F.try_sum("n_absent").alias("n_absent"),
+        )
+    )
+    max_calls = F.expr(f"try_subtract(to_seq - 1, from_seq) div {page_size:d} + 1")
+    return stretches.drop("block").withColumn("max_calls", max_calls)
+
+
 def feed_redelivery_conflicts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Find the sequence numbers whose copies disagree, and in which columns.
 
     The ledger keeps the first copy without a word, so a correction by the source would otherwise go unseen.
+    Few numbers come twice. They are found on their own column, so that only their rows are compared.
     """
-    variants = every_copy(Store(spark, data_dir, store_dir)).where("seq IS NOT NULL").groupBy(EVENT_COLUMNS).count()
+    copies = every_copy(Store(spark, data_dir, store_dir)).where("seq IS NOT NULL")
+    repeated = measured(copies.groupBy("seq").count().where("count > 1").select("seq"))
+    variants = skewed_lookup(copies, repeated, ["seq"], "left_semi").groupBy(EVENT_COLUMNS).count()
 
     def varies(name: str) -> Column:
         sometimes_null = F.count(name).between(1, F.count("*") - 1)
@@ -60,31 +86,6 @@ def feed_redelivery_conflicts(spark: SparkSession, data_dir: str, store_dir: str
     )
 
 
-def event_lifecycle_anomalies(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Find the events that cannot follow their unit's previous one.
-
-    A unit is created, changed any number of times and deleted, after which it may be created anew.
-    """
-    copies = every_copy(Store(spark, data_dir, store_dir)).where("seq IS NOT NULL")
-    ledger_first = F.coalesce("delivery_id", F.lit(-(2**63)))
-    firsts = first_per_key(copies.select("seq", "unit_id", "event_type", "delivery_id"), ["seq"], ledger_first)
-    kind, previous = F.col("event_type"), F.col("previous_type")
-    anomaly = (
-        F.when(previous.isNull() & (kind != NEW), "never_created")
-        .when((previous != REMOVED) & (kind == NEW), "created_again")
-        .when((previous == REMOVED) & (kind == CHANGED), "changed_after_delete")
-        .when((previous == REMOVED) & (kind == REMOVED), "deleted_again")
-    )
-    in_order = with_running(
-        applicable(firsts).drop("delivery_id"),
-        group_by=["unit_id"],
-        order_by=["seq"],
-        previous_seq=last_before(F.col("seq")),
-        previous_type=last_before(kind),
-    )
-    return in_order.withColumn("anomaly", anomaly).where("anomaly IS NOT NULL")
-
-
 def feed_lateness(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Per day of arrival, count repeats, events overtaken by a higher number, and events over an hour late."""
     deliveries = Store(spark, data_dir, store_dir).read("feed_events").where("seq IS NOT NULL")

@@ -1,10 +1,7 @@
--- uses: every_copy
-WITH events AS (
-    SELECT * FROM every_copy WHERE seq IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY seq ORDER BY delivery_id NULLS FIRST) = 1
-), ordered AS (
+-- uses: unit_events
+WITH ordered AS (
     SELECT seq, unit_id, event_type, lag(seq) OVER w AS previous_seq, lag(event_type) OVER w AS previous_type
-    FROM events WHERE unit_id IS NOT NULL AND event_type IN ('ny', 'endret', 'slettet')
+    FROM unit_events
     WINDOW w AS (PARTITION BY unit_id ORDER BY seq)
 )
 SELECT *, CASE WHEN previous_type IS NULL AND event_type <> 'ny' THEN 'never_created'

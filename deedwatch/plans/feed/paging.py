@@ -13,6 +13,7 @@ from deedwatch.operators.running import count_before, last_before, min_before, s
 from deedwatch.sources.key_values import read_cursor
 from deedwatch.sources.store import Store
 from deedwatch.sources.tables import EVENT_COLUMNS
+from deedwatch.sources.workspace import materialise
 
 
 def every_copy(store: Store) -> DataFrame:
@@ -116,6 +117,7 @@ def ledger_page_export(
         F.count("*").cast("int").alias("n_events"),
         F.to_json(F.struct(events), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}).alias("body"),
     )
+    pages = materialise(pages)
     with store.transaction() as transaction:
         transaction.export("ledger_pages", pages.select("body").write.text)
     return pages

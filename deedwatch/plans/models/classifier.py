@@ -27,7 +27,9 @@ def train_and_score(
     the held-out examples in `<name>_quality`. With nothing to learn from, every chance is one half.
     """
     examples = materialise(examples)
-    training = examples.where("label IS NOT NULL AND NOT held_out").withColumn("target", F.col("label").cast("double"))
+    # Equal examples become one weighted row, so the fit iterates over the kinds of example, not over all.
+    labelled = examples.where("label IS NOT NULL AND NOT held_out")
+    training = materialise(labelled.groupBy(*features, F.col("label").cast("double").alias("target")).count())
     with store.transaction() as transaction:
         if training.isEmpty():
             scored = examples.withColumn("chance", F.lit(0.5))
@@ -43,7 +45,7 @@ def train_and_score(
 def _pipeline(features: Sequence[str], penalty: float) -> Pipeline:
     # Without standardisation the penalty weighs most on rare categories, which have the least evidence.
     regression = LogisticRegression(
-        labelCol="target", family="binomial", regParam=penalty, standardization=False, maxIter=25
+        labelCol="target", weightCol="count", family="binomial", regParam=penalty, standardization=False, maxIter=25
     )
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
     return Pipeline(stages=[hasher, regression])
@@ -53,10 +55,10 @@ def quality(scores: DataFrame) -> DataFrame:
     """One row with the number of examples, their share of positives, the Brier score and the exact ROC area."""
     tiers = scores.groupBy("chance").agg(F.count_if("label").alias("yes"), F.count_if(~F.col("label")).alias("no"))
     yes, no, chance = F.col("yes"), F.col("no"), F.col("chance")
-    n_examples = F.sum(yes + no)
+    n_examples, n_pairs = F.sum(yes + no), F.sum(yes).cast("double") * F.sum(no)
     return with_running(tiers, order_by=["chance"], no_below=sum_before(no)).agg(
         F.zeroifnull(n_examples).alias("n_examples"),
         F.try_divide(F.sum(yes), n_examples).alias("positive_share"),
         F.try_divide(F.sum(yes * (1 - chance) ** 2 + no * chance**2), n_examples).alias("brier_score"),
-        F.try_divide(F.sum(yes * (F.col("no_below") + no / 2)), F.sum(yes).cast("double") * F.sum(no)).alias("roc_area"),
+        F.try_divide(F.sum(yes * (F.col("no_below") + no / 2)), n_pairs).alias("roc_area"),
     )

@@ -1,11 +1,11 @@
-"""Why payload fetches fail, and how many units are waiting for one."""
+"""Why payload fetches fail, how long events wait for theirs, and how many units are waiting."""
 
 from datetime import datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deedwatch.domain import DEFAULT_NOW, HTTP_OK, REMOVED
+from deedwatch.domain import DEFAULT_NOW, GRACE_PERIOD, HTTP_OK, REMOVED
 from deedwatch.functions.times import seconds_between, timestamp
 from deedwatch.operators.enrichment import with_error_code
 from deedwatch.operators.events import applicable, first_deliveries
@@ -32,6 +32,33 @@ def fetch_error_breakdown(spark: SparkSession, data_dir: str, store_dir: str | N
     return answers.withColumn("day_share", day_share).where(~F.col("http_status").eqNullSafe(HTTP_OK))
 
 
+def sync_freshness(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, grace: timedelta = GRACE_PERIOD
+) -> DataFrame:
+    """Per day of registration, tell how soon the events that need a payload had it fetched.
+
+    The drift reports assume that the local copy is current well within the grace period. `n_overdue` counts the
+    events whose payload took longer, and `n_delivered_late` those that the feed alone held up for that long.
+    """
+    store = Store(spark, data_dir, store_dir)
+    events = applicable(first_deliveries(store.read("feed_events").drop("tax_unit_id", "municipality")))
+    awaiting = events.where(F.col("event_type") != REMOVED).select("event_id", "registered_at", "received_at").dropna()
+    fetches = store.read("unit_payloads").select("event_id", "fetched_at")
+    registered_at = F.col("registered_at")
+    wait = F.col("fetched_at") - registered_at
+    return (
+        skewed_lookup(awaiting, fetches, ["event_id"], stage=True)
+        .groupBy(registered_at.cast("date").alias("event_date"))
+        .agg(
+            F.count("*").alias("n_events"),
+            F.count("fetched_at").alias("n_fetched"),
+            F.count_if(wait <= F.lit(_HOUR)).alias("n_within_hour"),
+            F.count_if(wait > F.lit(grace)).alias("n_overdue"),
+            F.count_if(F.col("received_at") - registered_at > F.lit(grace)).alias("n_delivered_late"),
+        )
+    )
+
+
 def enrichment_backlog_timeline(
     spark: SparkSession,
     data_dir: str,

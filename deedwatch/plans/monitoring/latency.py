@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedwatch.domain import PARALLEL_CALLS
+from deedwatch.functions.times import as_instant, hour_start
 from deedwatch.operators.joins import skewed_lookup
 from deedwatch.operators.requests import once, source_failed, timed
 from deedwatch.operators.running import sum_before, with_running
@@ -74,6 +76,34 @@ def latency_percentiles_approx(spark: SparkSession, data_dir: str, store_dir: st
     return daily.withColumns({name: F.col("estimates")[at] for at, name in enumerate(PERCENTILES)}).drop("estimates")
 
 
+def request_concurrency(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, limit: int = PARALLEL_CALLS
+) -> DataFrame:
+    """Per service and hour, give the most calls in flight as one began, and the calls that began above `limit`.
+
+    Each call adds one at its start and takes one away at its end, so a running sum replaces a comparison of
+    every call with those that it overlaps. A call that ends as another begins does not overlap it.
+    """
+    calls = once(timed(Store(spark, data_dir, store_dir).read("request_log")), "service", "started_at", "duration_ms")
+    start = F.unix_micros(as_instant(F.col("started_at")))
+    length = F.greatest(F.col("duration_ms") * 1000, F.lit(1)).try_cast("bigint")
+    turns = F.array(
+        F.struct(start.alias("at"), F.lit(1).alias("step")),
+        F.struct(F.try_add(start, length).alias("at"), F.lit(-1).alias("step")),
+    )
+    starts = with_running(
+        calls.select("service", "request_id", hour_start(F.col("started_at")).alias("hour_start"), F.inline(turns)),
+        group_by=["service"],
+        order_by=[F.asc_nulls_last("at"), "step", "request_id"],
+        in_flight=sum_before(F.col("step")),
+    ).where("step = 1")
+    return starts.groupBy("service", "hour_start").agg(
+        F.count("*").alias("n_requests"),
+        (F.max("in_flight") + 1).alias("peak_in_flight"),
+        F.count_if(F.col("in_flight") >= limit).alias("n_over_limit"),
+    )
+
+
 def service_outage_periods(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, min_failures: int = 3
 ) -> DataFrame:

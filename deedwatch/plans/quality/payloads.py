@@ -1,9 +1,9 @@
-"""Check that stored payloads make sense."""
+"""Check that stored payloads make sense, and agree with the log of their fetches."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedwatch.domain import SYNCED
+from deedwatch.domain import HTTP_OK, MAX_ATTEMPTS, SYNCED
 from deedwatch.operators.payloads import level_code, live, with_content, with_entries
 from deedwatch.sources.store import Store
 
@@ -17,6 +17,11 @@ _SHARE_SCHEMA = "ownership struct<level string, share struct<numerator bigint, d
 WHOLE_SHARE = (0.999999, 1.000001)
 
 
+def _each_that_holds(problems: dict[str, Column]) -> Column:
+    found = F.array_compact(F.array(*(F.when(holds, problem) for problem, holds in problems.items())))
+    return F.explode(found).alias("problem")
+
+
 def payload_consistency_check(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """List synced documents whose payload is unreadable, is about something else, or contradicts itself."""
     synced = Store(spark, data_dir, store_dir).read("unit_documents").where(F.col("status") == SYNCED)
@@ -27,8 +32,37 @@ def payload_consistency_check(spark: SparkSession, data_dir: str, store_dir: str
         "municipality_differs": F.col("content.property.parcel.municipality") != F.col("municipality"),
         "owner_flag_wrong": F.col("content.owner_missing") == (F.zeroifnull(F.array_size("content.owners")) > 0),
     }
-    found = F.array_compact(F.array(*(F.when(holds, problem) for problem, holds in problems.items())))
-    return with_content(synced, _IDENTITY_SCHEMA).select("unit_id", F.explode(found).alias("problem"))
+    return with_content(synced, _IDENTITY_SCHEMA).select("unit_id", _each_that_holds(problems))
+
+
+def fetch_log_audit(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """List the events whose logged attempts and landed payload do not add up, with each problem.
+
+    The enrichment trusts both tables. A lost payload fails its document although the source answered, and a
+    payload without a logged success is never applied. The other problems point at a fetcher that misbehaves.
+    """
+    store = Store(spark, data_dir, store_dir)
+    success_id = F.when(F.col("http_status") == HTTP_OK, F.col("attempt_id"))
+    events = (
+        store.read("fetch_attempts")
+        .unionByName(store.read("unit_payloads"), allowMissingColumns=True)
+        .groupBy("event_id")
+        .agg(
+            (F.count(success_id) > 0).alias("succeeded"),
+            (F.count("fetched_at") > 0).alias("landed"),
+            (F.min(success_id) < F.max(success_id)).alias("fetched_again"),
+            (F.min("unit_id") < F.max("unit_id")).alias("several_units"),
+            F.max("attempt").alias("last_attempt"),
+        )
+    )
+    problems = {
+        "payload_lost": F.col("succeeded") & ~F.col("landed"),
+        "success_not_logged": F.col("landed") & ~F.col("succeeded"),
+        "fetched_again": F.col("fetched_again"),
+        "several_units": F.col("several_units"),
+        "too_many_attempts": F.col("last_attempt") > MAX_ATTEMPTS,
+    }
+    return events.select("event_id", _each_that_holds(problems))
 
 
 def ownership_share_check(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

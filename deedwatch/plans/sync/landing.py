@@ -5,7 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedwatch.domain import DEFAULT_NOW, DUE, FREEHOLD, HTTP_OK, PAGE_ROUTE, PAGE_SIZE, PAYLOAD_ROUTE, START_ROUTE
+from deedwatch.domain import (
+    DEFAULT_NOW,
+    DUE,
+    FREEHOLD,
+    HTTP_OK,
+    PAGE_ROUTE,
+    PAGE_SIZE,
+    PARALLEL_CALLS,
+    PAYLOAD_ROUTE,
+    START_ROUTE,
+)
 from deedwatch.operators.joins import lookup
 from deedwatch.operators.keyed import first_per_key
 from deedwatch.operators.running import count_before, with_running
@@ -54,7 +64,7 @@ def remote_fetch_landing(
     *,
     source: Source,
     now: datetime = DEFAULT_NOW,
-    parallelism: int = 10,
+    parallelism: int = PARALLEL_CALLS,
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """Poll the feed from the stored cursor and fetch the payloads that due documents lack.

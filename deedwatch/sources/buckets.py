@@ -10,19 +10,22 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deedwatch.sources.files import Files
+
 
 def write_bucketed(rows: DataFrame, folder: str, key: str, n_buckets: int) -> None:
     """Write `rows` into a new folder, as one file per bucket, sorted by `key`."""
     with _catalog_entry(rows.sparkSession) as name:
         writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
-        writer.saveAsTable(name, format="parquet", path=folder)
+        writer.saveAsTable(name, format="parquet", path=Files(rows.sparkSession).qualified(folder))
 
 
 def read_bucketed(spark: SparkSession, folder: str, schema: str, key: str, n_buckets: int) -> DataFrame:
     """Read what `write_bucketed` wrote, in this or any other session."""
     with _catalog_entry(spark) as name:
         layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {n_buckets:d} BUCKETS"
-        spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION :folder", {"folder": folder})
+        location = {"folder": Files(spark).qualified(folder)}
+        spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION :folder", location)
         return spark.table(name)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Files:
-    """Lists folders and reads and writes small text files. It never removes or overwrites anything."""
+    """Lists folders and reads and writes small text files. It never overwrites anything."""
 
     def __init__(self, spark: SparkSession):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -49,7 +49,12 @@ class Files:
         finally:
             stream.close()
         if system.exists(target) or not system.rename(draft, target):
-            raise FileExistsError(path)
+            raise FileExistsError(path) if system.exists(target) else OSError(f"Could not publish {path}")
+
+    def remove_folder(self, folder: str) -> None:
+        """Remove a folder that the caller has made, with all that is in it."""
+        system, located = self._locate(folder)
+        system.delete(located, True)
 
     def set_modified(self, path: str, epoch_seconds: int) -> None:
         """Set a file's modification time; raise OSError where the file system ignores the request."""

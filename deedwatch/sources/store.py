@@ -30,25 +30,27 @@ from deedwatch.sources.files import Files
 from deedwatch.sources.tables import SCHEMAS, landed_path
 from deedwatch.sources.workspace import fresh_folder
 
-# A table's layers are folded into one when it has this many, which keeps the file listing short.
+# A table's recent layers are folded into one when there are this many, which keeps the file listing short.
 MAX_LAYERS = 32
 
 
 class CommitConflict(RuntimeError):
-    """Another writer committed first. Nothing was published, and the job can be run again."""
+    """Another writer changed the same table first. Nothing was published, and the job can be run again."""
 
 
 @dataclass(frozen=True)
 class Table:
     """Where a table's rows lie. Layers add rows or, if the table has a key, replace and delete them.
 
-    A base with `n_buckets` is bucketed by `bucket_by`, which is never null.
+    The first `n_settled` layers are left alone by later folds. A base with `n_buckets` is bucketed by
+    `bucket_by`, which is never null.
     """
 
     schema: str
     base: list[str] = field(default_factory=list)
     layers: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    n_settled: int = 0
     bucket_by: str | None = None
     n_buckets: int = 0
 
@@ -67,21 +69,23 @@ class Store:
         self._store_dir = store_dir
         self.tables: dict[str, Table] = {}
         self.marks: dict[str, Any] = {}
-        self.version = self._newest_version() if version is None else version
-        if self.version:
-            commit = json.loads(self.files.read_text(self._commit_path(self.version)))
-            self.tables = {name: Table(**table) for name, table in commit["tables"].items()}
-            self.marks = commit["marks"]
+        self.version = 0
+        if store_dir:
+            self._move_to(self._newest_version() if version is None else version)
 
     @cached_property
     def root(self) -> str:
         """The folder that holds everything the store writes."""
-        return self.files.qualified(self._store_dir or fresh_folder(self.spark, "store"))
+        return self._store_dir or fresh_folder(self.spark, "store")
 
     def at(self, version: int) -> Store:
         """The store as an earlier commit left it."""
         return Store(self.spark, self.data_dir, self.root, version)
 
+    def refresh(self) -> None:
+        """Move on to what other writers have committed since."""
+        self._move_to(self._newest_version())
+
     def has(self, name: str) -> bool:
         """Whether the table exists, committed or landed."""
         return name in self.tables or (name in SCHEMAS and self.files.exists(landed_path(self.data_dir, name)))
@@ -124,18 +128,15 @@ class Store:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Collect changes and publish them when the block ends, provided it and all its writes succeed."""
+        """Collect changes and publish them when the block ends, provided it and all its writes succeed.
+
+        Other jobs may commit meanwhile, as long as they change other tables.
+        """
         with ThreadPoolExecutor(thread_name_prefix="store-write") as pool:
             transaction = Transaction(self, pool)
             yield transaction
             transaction.wait()
-        tables, marks = self.tables | transaction.tables, self.marks | transaction.marks
-        commit = {"tables": {name: asdict(table) for name, table in tables.items()}, "marks": marks}
-        try:
-            self.files.publish_text(self._commit_path(self.version + 1), json.dumps(commit, indent=1))
-        except FileExistsError as taken:
-            raise CommitConflict(f"Version {self.version + 1} of {self.root} already exists") from taken
-        self.version, self.tables, self.marks = self.version + 1, tables, marks
+        self._publish(transaction)
 
     def create_if_missing(self, **schemas: str) -> None:
         """Create, empty and with the given DDL schemas, those of the named tables that do not exist."""
@@ -147,14 +148,35 @@ class Store:
     def _scan(self, schema: str, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def _publish(self, transaction: Transaction) -> None:
+        def touched() -> list:
+            return [*map(self.tables.get, transaction.tables), *map(self.marks.get, transaction.marks)]
+
+        began_with = touched()
+        while touched() == began_with:
+            tables, marks = self.tables | transaction.tables, self.marks | transaction.marks
+            commit = {"tables": {name: asdict(table) for name, table in tables.items()}, "marks": marks}
+            try:
+                self.files.publish_text(self._commit_path(self.version + 1), json.dumps(commit, indent=1))
+            except FileExistsError:
+                self.refresh()
+            else:
+                self.version, self.tables, self.marks = self.version + 1, tables, marks
+                return
+        raise CommitConflict(f"Another job has changed some of {[*transaction.tables, *transaction.marks]}")
+
+    def _move_to(self, version: int) -> None:
+        if version != self.version:
+            commit = json.loads(self.files.read_text(self._commit_path(version)))
+            self.tables = {name: Table(**table) for name, table in commit["tables"].items()}
+            self.version, self.marks = version, commit["marks"]
+
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/commits/{version:012d}.json"
 
     def _newest_version(self) -> int:
         """Versions have no gaps, so doubling and halving a step finds the last without listing them all."""
-        if self._store_dir is None:
-            return 0
-        version, step = 0, 1
+        version, step = self.version, 1
         while step:
             if self.files.exists(self._commit_path(version + step)):
                 version, step = version + step, step * 2
@@ -247,14 +269,19 @@ class Transaction:
     def _add_layer(self, name: str, table: Table, layer: DataFrame, key: list[str]) -> Future[DataFrame]:
         if table.layers and table.key != key:
             raise ValueError(f"{name} has changes keyed by {table.key}; compact it before keying by {key}")
-        layers = table.layers
-        if len(layers) >= MAX_LAYERS:
-            layers = [self._new_folder(name)]
-            self._write(self.store.read_layers(table), layers[0])
+        if len(table.layers) - table.n_settled >= MAX_LAYERS:
+            table = self._folded(name, table)
         folder = self._new_folder(name)
-        self.tables[name] = replace(table, layers=[*layers, folder], key=key)
+        self.tables[name] = replace(table, layers=[*table.layers, folder], key=key)
         return self._write(layer, folder)
 
+    def _folded(self, name: str, table: Table) -> Table:
+        settled, recent = table.layers[: table.n_settled], table.layers[table.n_settled :]
+        layers = [*settled, self._new_folder(name)]
+        self._write(self.store.read_layers(replace(table, layers=recent)), layers[-1])
+        # Appended rows never shrink by being folded again.
+        return replace(table, layers=layers, n_settled=0 if table.key else len(layers))
+
     def _new_folder(self, name: str) -> str:
         return f"{self.store.root}/tables/{name}/{self.store.version + 1:012d}-{uuid4().hex}"
 

@@ -1,10 +1,17 @@
 """Scratch space that every executor can reach and that outlives any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deedwatch.sources.files import Files
+
+_passing_stages: ContextVar[list[str]] = ContextVar("passing_stages")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may do without one."""
@@ -32,4 +39,18 @@ def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     folder = fresh_folder(spark, "stage")
     rows.write.parquet(folder)
+    _passing_stages.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def passing_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `materialise` wrote within the block, so that an endless job fills no disk."""
+    made: list[str] = []
+    token = _passing_stages.set(made)
+    try:
+        yield
+    finally:
+        _passing_stages.reset(token)
+        for folder in made:
+            Files(spark).remove_folder(folder)

@@ -8,6 +8,7 @@ from deedwatch.functions.strict_json import is_json_object
 from deedwatch.operators.enrichment import settled_by_attempts
 from deedwatch.operators.joins import lookup, narrowed
 from deedwatch.operators.keyed import last_per_key
+from deedwatch.plans.documents.enrichment import standing_attempts
 from deedwatch.plans.drift.refresh import refresh_drift, update_drift
 from deedwatch.sources.store import Store, Transaction
 from deedwatch.sources.tables import DOCUMENT_COLUMNS
@@ -18,7 +19,8 @@ from deedwatch.streaming.runner import Arrivals, Replay, run_stream
 def _settle(transaction: Transaction, attempts: DataFrame) -> None:
     store = transaction.store
     due = store.read("unit_documents").where(F.col("status") == DUE)
-    settled = settled_by_attempts(due, attempts, store.read("unit_payloads"), F.col("started_at"))
+    standing = standing_attempts(store, attempts)
+    settled = settled_by_attempts(due, standing, store.read("unit_payloads"), F.col("started_at"))
     written = transaction.merge("unit_documents", settled, ["unit_id"]).result()
     transaction.merge("deciding_attempts", written.select("unit_id", "attempt_id"), ["unit_id"])
 

@@ -18,10 +18,9 @@ BURST_GAP = timedelta(minutes=30)
 
 # The longest accepted delay, plus the hour by which an event time may have been rounded down.
 _WATERMARK_DELAY = "25 hours"
+_DISTINCT_EVENTS = {"state_of": "feed_events", "output_mode": "update"}
 
-_BURSTS_SCHEMA = (
-    "unit_id bigint, burst_start timestamp_ntz, burst_end timestamp_ntz, n_events bigint, last_seq bigint"
-)
+_BURSTS_SCHEMA = "unit_id bigint, burst_start timestamp_ntz, burst_end timestamp_ntz, n_events bigint, last_seq bigint"
 
 
 def _reason_to_set_aside() -> Column:
@@ -32,24 +31,32 @@ def _reason_to_set_aside() -> Column:
     )
 
 
-def _without_repeats(rows: DataFrame, deliveries: DataFrame, event_time: Column, key: list[str]) -> DataFrame:
-    """Let each `key` and `event_time` of `rows` through once, remembering it only while a copy can still come.
+def _distinct(rows: DataFrame, deliveries: DataFrame, event_time: Column) -> DataFrame:
+    """Let each distinct row through once, in update mode, remembering it only while a copy can still come.
 
-    A watermark on event time alone could be pushed ahead by one event dated in the future, and would then drop
+    Unlike `dropDuplicates`, an aggregate merges copies before the shuffle, so a flood of them reaches no single
+    task. A row is new in the batch that is both its first and its last.
+
+    A watermark on `event_time` alone could be pushed ahead by one event dated in the future, and would then drop
     good rows. Spark follows the lowest of a query's watermarks, so a second one on the arrival times of all
     `deliveries`, which contributes no rows, holds it back.
     """
     timed = rows.withColumn("event_time", as_instant(event_time)).withWatermark("event_time", _WATERMARK_DELAY)
     arrival = deliveries.select(as_instant(F.col("received_at")).alias("event_time"))
     clock = arrival.withWatermark("event_time", _WATERMARK_DELAY).where("event_time IS NULL")
-    return timed.unionByName(clock, allowMissingColumns=True).dropDuplicates([*key, "event_time"]).drop("event_time")
+    return (
+        timed.unionByName(clock, allowMissingColumns=True)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(timed.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select(rows.columns)
+    )
 
 
 def _count_hours(transaction: Transaction, rows: DataFrame) -> None:
-    aside = rows.where("reason IS NOT NULL").select("delivery_id", "received_at", "seq", "registered_at", "reason")
-    transaction.append("uncounted_deliveries", aside)
-    hours = rows.where("reason IS NULL").withColumn("hour_start", hour_start(F.col("registered_at")))
-    counts = hours.groupBy("hour_start", "event_type").agg(F.count("*").alias("n_events"))
+    transaction.append("uncounted_deliveries", rows.where("aside IS NOT NULL").select("aside.*"))
+    counts = rows.where("aside IS NULL").groupBy("hour_start", "event_type").agg(F.count("*").alias("n_events"))
     add_to_totals(transaction, "hourly_event_counts", counts, ["hour_start", "event_type"])
 
 
@@ -64,14 +71,17 @@ def stream_hourly_event_counts(
     store.create_if_missing(hourly_event_counts="hour_start timestamp_ntz, event_type string, n_events bigint")
     columns = ["delivery_id", "received_at", "seq", "registered_at", "event_type"]
     deliveries = arrivals.read(store, "feed_events", "received_at", columns)
-    judged = deliveries.withColumns({"reason": _reason_to_set_aside(), "event_type": type_or_unknown()})
-
-    # A delivery that is set aside passes as no one's repeat, and under its arrival time so as not to be late.
-    counted = F.col("reason").isNull()
-    keyed = judged.withColumn("aside_id", F.when(~counted, F.col("delivery_id")))
-    event_time = F.when(counted, hour_start(F.col("registered_at"))).otherwise(F.col("received_at"))
-    firsts = _without_repeats(keyed, deliveries, event_time, ["seq", "event_type", "aside_id"])
-    run_stream(store, "hourly_event_counts", firsts, _count_hours, arrivals, stateful=True)
+
+    # A delivery that is set aside passes as no one's repeat, and in its hour of arrival so as not to be late.
+    reason = _reason_to_set_aside().alias("reason")
+    keyed = deliveries.select(
+        "seq",
+        type_or_unknown(),
+        hour_start(F.nvl2(reason, "received_at", "registered_at")).alias("hour_start"),
+        F.when(reason.isNotNull(), F.struct(*columns, reason)).alias("aside"),
+    )
+    firsts = _distinct(keyed, deliveries, F.col("hour_start"))
+    run_stream(store, "hourly_event_counts", firsts, _count_hours, arrivals, **_DISTINCT_EVENTS)
     return store.read("hourly_event_counts")
 
 
@@ -122,6 +132,6 @@ def stream_unit_bursts(
     store.create_if_missing(unit_bursts=_BURSTS_SCHEMA)
     deliveries = arrivals.read(store, "feed_events", "received_at", ["received_at", "seq", "registered_at", "unit_id"])
     usable = deliveries.where(_reason_to_set_aside().isNull() & F.col("unit_id").isNotNull()).drop("received_at")
-    events = _without_repeats(usable, deliveries, F.col("registered_at"), ["unit_id", "seq"])
-    run_stream(store, "unit_bursts", events, _extend_bursts, arrivals, stateful=True)
+    events = _distinct(usable, deliveries, F.col("registered_at"))
+    run_stream(store, "unit_bursts", events, _extend_bursts, arrivals, **_DISTINCT_EVENTS)
     return store.read("unit_bursts")

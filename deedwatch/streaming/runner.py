@@ -3,6 +3,7 @@
 import math
 import time
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,18 +11,21 @@ from pyspark.sql import functions as F
 
 from deedwatch.operators.sizing import estimated_bytes
 from deedwatch.session import settings, shuffle_partitions
-from deedwatch.sources.store import Store, Transaction
+from deedwatch.sources.store import CommitConflict, Store, Transaction
 from deedwatch.sources.tables import SCHEMAS, landed_path
-from deedwatch.sources.workspace import materialise
+from deedwatch.sources.workspace import materialise, passing_stages
 
-_SMALL_FILE_BYTES = 2 * 2**20
+_SMALL_FILE_BYTES = 256 * 2**10
 _LARGE_FILE_BYTES = 256 * 2**20
 
+# State lives off the heap, in one store per task, and only its changes are uploaded with each batch.
 _ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -38,11 +42,15 @@ class Replay:
     def trigger(self) -> dict:
         return {"availableNow": True}
 
+    def tasks(self, store: Store, table: str) -> int:
+        """As many tasks as one batch of the table can keep busy."""
+        wanted = estimated_bytes(store.read(table)) // (self.batches * _SMALL_FILE_BYTES) + 1
+        return min(wanted, shuffle_partitions(store.spark))
+
     def read(self, store: Store, table: str, order_by: str, columns: Sequence[str] = ("*",)) -> DataFrame:
         rows = store.read(table).select(*columns)
-        size = estimated_bytes(rows)
-        per_batch = min(size // (self.batches * _SMALL_FILE_BYTES) + 1, shuffle_partitions(store.spark))
-        n_files = max(self.batches * per_batch, math.ceil(size / _LARGE_FILE_BYTES))
+        per_batch = self.tasks(store, table)
+        n_files = max(self.batches * per_batch, math.ceil(estimated_bytes(rows) / _LARGE_FILE_BYTES))
 
         def write_in_order(folder: str) -> None:
             rows.repartitionByRange(n_files, order_by, F.hash(*rows.columns)).write.parquet(folder)
@@ -73,6 +81,10 @@ class Follow:
     def trigger(self) -> dict:
         return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
+    def tasks(self, store: Store, table: str) -> int:
+        """The session's own number, since nobody knows how much will arrive."""
+        return shuffle_partitions(store.spark)
+
     def read(self, store: Store, table: str, order_by: str, columns: Sequence[str] = ("*",)) -> DataFrame:
         reader = store.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(landed_path(store.data_dir, table)).select(*columns)
@@ -88,28 +100,29 @@ def run_stream(
     apply_batch: Callable[[Transaction, DataFrame], None],
     arrivals: Arrivals,
     *,
-    stateful: bool = False,
+    state_of: str | None = None,
     output_mode: str = "append",
 ) -> None:
     """Run `stream`, passing each micro-batch to `apply_batch` within one transaction.
 
     The batch number is committed with the batch's changes. Spark repeats a batch if it stopped before noting
-    the batch as done; the store then either has all of that batch, and it is skipped, or none of it. The output
-    of a `stateful` stream is stored first, because its state may only be advanced once per batch.
+    the batch as done; the store then either has all of that batch, and it is skipped, or none of it.
+
+    A stream that keeps state names the table whose rows fill it as `state_of`. Its output is stored before it is
+    used, because state may only be advanced once per batch.
     """
-    position = f"{name}.batch"
 
     def commit(batch: DataFrame, number: int) -> None:
-        rows = materialise(batch, store.spark) if stateful else batch
-        if number > store.marks.get(position, -1):
-            with store.transaction() as transaction:
-                apply_batch(transaction, rows)
-                transaction.mark(position, number)
+        with passing_stages(store.spark):
+            rows = materialise(batch, store.spark) if state_of else batch
+            _commit_once(store, f"{name}.batch", number, lambda transaction: apply_batch(transaction, rows))
 
-    writer = stream.writeStream.foreachBatch(commit).outputMode(output_mode).trigger(**arrivals.trigger())
     # A replay has nothing to gain from a last batch without rows, which would only expire state.
-    idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(isinstance(arrivals, Follow))}
-    with settings(store.spark, _ROCKSDB_STATE | idle_batches):
+    options = {"spark.sql.streaming.noDataMicroBatches.enabled": str(isinstance(arrivals, Follow))}
+    if state_of:
+        options |= _ROCKSDB_STATE | {"spark.sql.shuffle.partitions": str(arrivals.tasks(store, state_of))}
+    writer = stream.writeStream.foreachBatch(commit).outputMode(output_mode).trigger(**arrivals.trigger())
+    with settings(store.spark, options):
         query = writer.option("checkpointLocation", f"{store.root}/checkpoints/{name}").start()
     try:
         query.awaitTermination()
@@ -117,6 +130,15 @@ def run_stream(
         query.stop()
 
 
+def _commit_once(store: Store, position: str, number: int, change: Callable[[Transaction], None]) -> None:
+    """Apply a batch to the newest version of the store, and anew whenever another job got there first."""
+    store.refresh()
+    while number > store.marks.get(position, -1):
+        with suppress(CommitConflict), store.transaction() as transaction:
+            change(transaction)
+            transaction.mark(position, number)
+
+
 def within_range(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The rows of `table` between the batch's lowest and highest `column`.
 

@@ -74,9 +74,10 @@ def stream_event_payload_join(
     deliveries = _awaiting_payload(arrivals.read(store, "feed_events", "received_at", columns))
     payloads = arrivals.read(store, "unit_payloads", "fetched_at", ["event_id", "fetched_at"])
     verdicts = _verdicts(_match_within_deadline(deliveries, payloads))
-    run_stream(store, "delivery_service", verdicts, _log_service, arrivals, stateful=True)
+    run_stream(store, "delivery_service", verdicts, _log_service, arrivals, state_of="feed_events")
     if isinstance(arrivals, Replay):
-        unserved = _awaiting_payload(store.read("feed_events")).withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))
+        never = F.lit(None).cast("timestamp_ntz")
+        unserved = _awaiting_payload(store.read("feed_events")).withColumn("fetched_at", never)
         with store.transaction() as transaction:
             transaction.insert_missing("delivery_service", _verdicts(unserved), ["delivery_id"])
     return store.read("delivery_service")

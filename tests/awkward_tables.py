@@ -70,7 +70,8 @@ class AwkwardTables:
 
     def time(self) -> datetime:
         fraction = timedelta(microseconds=self.pick([0, 0, 0, 1, 120_000, 120_300, 7_000_000]))
-        return NOW - timedelta(days=self.pick([0, 0, 0, 1, 1, 20]), minutes=30 * self.random.randrange(-1, 6)) + fraction
+        age = timedelta(days=self.pick([0, 0, 0, 1, 1, 20]), minutes=30 * self.random.randrange(-1, 6))
+        return NOW - age + fraction
 
     def mangled(self, value, odds: int):
         """`value` with some members left out or replaced by values of other types."""

@@ -1,8 +1,15 @@
 from datetime import date, datetime, timedelta
 
 from deedwatch.domain import DELETED, DUE, FAILED, NO_EVENT_ID_REMARK, REMOVED, SYNCED, UNKNOWN_ERROR_REMARK
-from deedwatch.plans.documents.changes import document_patch_apply, document_upsert, documents_as_of, keyvalue_apply
+from deedwatch.plans.documents.changes import (
+    document_patch_apply,
+    document_repair,
+    document_upsert,
+    documents_as_of,
+    keyvalue_apply,
+)
 from deedwatch.plans.documents.enrichment import failed_document_requeue, payload_sync, payload_sync_round
+from deedwatch.plans.documents.reports import ledger_document_audit
 from tests.builders import LONG_AGO, NOW, attempt, cursor, deliveries, document, event, fetched, owner, payload, rows_of
 
 OLD, FRESH = payload(), payload(owner("1"))
@@ -64,6 +71,22 @@ def test_only_documents_that_ran_out_of_attempts_are_queued_again(site):
     ]
 
 
+def test_a_requeued_document_waits_for_new_attempts(site):
+    site.land(unit_documents=[document(1, status=FAILED)], fetch_attempts=[attempt(1, 1, 503, 3)])
+    site.run(failed_document_requeue)
+    assert rows_of(site.run(payload_sync), "status") == [DUE]
+    site.land(fetch_attempts=[attempt(2, 1)], unit_payloads=[fetched(1, FRESH)])
+    assert rows_of(site.run(payload_sync), "status", "payload") == [(SYNCED, FRESH)]
+
+
+def test_after_a_repair_no_document_is_absent_or_behind(site):
+    documents = [document(1, seq=4), document(2, seq=9), document(4, seq=8)]
+    site.land(unit_documents=documents, event_ledger=[event(5, 1), event(6, 2), event(7, 3, REMOVED), event(8, 4)])
+    assert rows_of(site.run(document_repair), "unit_id", "status", "payload") == [(1, DUE, OLD), (3, DELETED, None)]
+    assert rows_of(site.run(ledger_document_audit), "unit_id", "problem") == [(2, "ahead")]
+    assert site.run(document_repair).isEmpty()
+
+
 def test_an_upsert_keeps_payloads_and_other_documents_and_is_skipped_the_second_time(site):
     site.land(unit_documents=[document(1), document(2)], feed_events=deliveries(event(9, 1, REMOVED), event(8, 3)))
     assert rows_of(site.run(document_upsert), "unit_id", "outcome") == [(1, "updated"), (3, "inserted")]

@@ -101,7 +101,7 @@ def test_a_dry_run_shows_the_same_patch_and_writes_nothing(registers):
 
 def test_a_patch_that_leaves_drift_is_not_published(registers, monkeypatch):
     presence = patching.presence
-    monkeypatch.setattr(patching, "presence", lambda rows, patch, keys: presence(rows, patch.where("unit_id > 2"), keys))
+    monkeypatch.setattr(patching, "presence", lambda rows, patch, by: presence(rows, patch.where("unit_id > 2"), by))
     with pytest.raises(PatchIncomplete, match="Unit 2"):
         registers.run(drift_patch_apply)
     assert not registers.store.has("patched_master")

@@ -1,11 +1,11 @@
 import pytest
-from pyspark.sql import functions as F
 
 from deedwatch.domain import DELETED, DUE, NEW, REMOVED, SYNCED
 from deedwatch.operators.events import decode_pages, page_events
 from deedwatch.plans.feed.cursors import feed_cursor_advance
 from deedwatch.plans.feed.ingest import MissingSequenceNumber, event_routing, feed_sync, ledger_append
 from deedwatch.plans.feed.paging import feed_page_read, ledger_page_export
+from deedwatch.plans.sync.application import state_reset
 from deedwatch.sources.key_values import InvalidCursor, read_cursor
 from deedwatch.sources.tables import EVENT_COLUMNS
 from tests.awkward_tables import AwkwardTables
@@ -60,6 +60,14 @@ def test_a_stopped_sync_changes_nothing_and_later_runs_take_each_event_once(site
     assert site.table("event_ledger", "seq", "unit_id") == [(2, 1), (3, 2)]
 
 
+def test_pages_already_taken_are_read_again_once_the_cursor_is_set_back(site):
+    site.land(feed_pages=[page(7, event(2), event(3))]).run(feed_sync)
+    assert site.store.marks == {"pages_taken": {"page_id": 7, "cursor": 3}}
+    site.run(state_reset)
+    assert rows_of(site.run(feed_sync), "seq", "feed_cursor") == [(3, 3)]
+    assert site.table("event_ledger", "seq") == [2, 3]
+
+
 def test_appending_the_same_deliveries_again_adds_nothing(site):
     site.land(event_ledger=[event(1, 1)], feed_events=deliveries(event(1, 9), event(2, None), event(2, 9), event(None)))
     assert rows_of(site.run(ledger_append), "seq", "unit_id", "appended") == [(1, 1, False), (2, None, True)]
@@ -106,5 +114,5 @@ def test_exported_pages_decode_to_exactly_the_ledger(spark, site, as_if_large):
         (3, seqs[59], seqs[60], seqs[69], 10),
     ]
     assert rows_of(spark.read.text(site.store.folder("ledger_pages"))) == rows_of(pages, "body")
-    decoded = page_events(decode_pages(pages.select(F.col("page_no").alias("page_id"), "body", F.lit(200).alias("http_status"))))
+    decoded = page_events(decode_pages(pages.selectExpr("page_no AS page_id", "body", "200 AS http_status")))
     assert [row[2:] for row in rows_of(decoded)] == site.table("event_ledger", *EVENT_COLUMNS)

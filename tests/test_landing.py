@@ -94,8 +94,10 @@ def database(spark, tmp_path):
     url = f"jdbc:derby:memory:{uuid4().hex}"
     statement = spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true").createStatement()
     for sql in (
-        "CREATE TABLE master_owners (unit_id NUMERIC(19), owner_class VARCHAR(9), level_code NUMERIC(5), nr VARCHAR(9))",
-        "INSERT INTO master_owners VALUES (1, 'a', 18, '007'), (2, 'a', 17, '1'), (90, 'a', 23, '9 '), (NULL, 'a', 18, '')",
+        "CREATE TABLE master_owners"
+        " (unit_id NUMERIC(19), owner_class VARCHAR(9), level_code NUMERIC(5), nr VARCHAR(9))",
+        "INSERT INTO master_owners"
+        " VALUES (1, 'a', 18, '007'), (2, 'a', 17, '1'), (90, 'a', 23, '9 '), (NULL, 'a', 18, '')",
         "CREATE TABLE person_identities (nr VARCHAR(9), person_class VARCHAR(9))",
         "INSERT INTO person_identities VALUES ('007', 'a'), ('', 'b'), (NULL, 'c'), ('x', NULL), ('9', 'd')",
     ):

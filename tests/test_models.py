@@ -44,7 +44,8 @@ def chances(site, label, held_out):
 
 
 def test_held_out_labels_have_no_influence(site):
-    assert chances(site, "id IN (0, 3, 4, 9)", "id > 8") == pytest.approx(chances(site, "id IN (0, 3, 4, 11)", "id > 8"))
+    one, other = (chances(site, f"id IN (0, 3, 4, {held_out})", "id > 8") for held_out in (9, 11))
+    assert one == pytest.approx(other)
 
 
 def test_scoring_copes_with_one_sided_or_absent_training_rows(site):

@@ -11,7 +11,7 @@ from deedwatch.plans.sync.upkeep import compact_store
 from deedwatch.sources import store as store_module
 from deedwatch.sources.key_values import delete_value, get_value, set_value
 from deedwatch.sources.store import CommitConflict, Store
-from deedwatch.sources.workspace import shared_root
+from deedwatch.sources.workspace import materialise, passing_stages, shared_root
 from tests.builders import cursor, document, event, page, rows_of
 
 
@@ -60,6 +60,18 @@ def test_the_slower_of_two_writers_is_refused(site):
     assert site.store.marks == {"winner": "first"}
 
 
+def test_writers_of_different_tables_both_commit(spark, site):
+    first, second, third = site.store, site.store, site.store
+    with first.transaction() as transaction:
+        transaction.replace("ones", spark.range(1, 2))
+    with second.transaction() as transaction:
+        transaction.replace("twos", spark.range(2, 3))
+    with pytest.raises(CommitConflict), third.transaction() as transaction:
+        transaction.replace("threes", spark.range(3, 4))
+        transaction.append("ones", spark.range(3, 4))
+    assert (site.table("ones"), site.table("twos"), site.store.has("threes")) == ([1], [2], False)
+
+
 def test_a_store_opens_at_its_newest_version(site):
     writer = site.store
     for version in range(1, 20):
@@ -90,6 +102,17 @@ def test_merges_read_the_same_before_and_after_folding_and_compaction(spark, sit
     assert site.store.describe("pairs").layers == []
 
 
+def test_appended_rows_are_folded_only_once(spark, site, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_LAYERS", 2)
+    store, first_layers = site.store, set()
+    for number in range(6):
+        with store.transaction() as transaction:
+            transaction.append("numbers", spark.range(number, number + 1))
+        first_layers.add(store.describe("numbers").layers[0])
+    assert site.table("numbers") == list(range(6))
+    assert (len(first_layers), len(store.describe("numbers").layers)) == (2, 4)
+
+
 def joins_before_any_shuffle(frame, scan):
     """The types of the joins that the rows of the plan's `scan` pass before they are first shuffled."""
     path = []
@@ -140,3 +163,11 @@ def test_values_can_be_set_read_and_deleted(site):
 def test_without_a_store_folder_changes_go_to_the_shared_scratch_space(spark, site):
     one, other = Store(spark, site.data_dir), Store(spark, site.data_dir)
     assert one.root.startswith(shared_root(spark)) and one.root != other.root
+
+
+def test_only_the_stages_of_a_block_are_removed_with_it(spark, site):
+    lasting = materialise(spark.range(1))
+    with passing_stages(spark):
+        passing = materialise(lasting).inputFiles()
+    assert passing and not any(map(site.store.files.exists, passing))
+    assert rows_of(lasting) == [0]

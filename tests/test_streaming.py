@@ -7,7 +7,7 @@ from deedwatch.specs import spec_sql
 from deedwatch.streaming.enrichment import stream_drift_maintenance, stream_payload_sync
 from deedwatch.streaming.feed_activity import stream_hourly_event_counts, stream_unit_bursts
 from deedwatch.streaming.ingest import feed_sync_stream, stream_ledger_append
-from deedwatch.streaming.runner import Follow, Replay
+from deedwatch.streaming.runner import Follow, Replay, run_stream
 from deedwatch.streaming.service_levels import stream_event_payload_join, stream_latency_slo
 from tests.awkward_tables import AwkwardTables
 from tests.builders import NOW, attempt, bag, deliveries, document, event, fetched, payload, rows_of, sql_engine
@@ -50,6 +50,20 @@ def test_a_followed_feed_takes_in_only_the_files_added_since(site):
     assert site.table("quarantined_deliveries", "delivery_id") == [2]
 
 
+def test_a_batch_is_applied_anew_if_another_job_changed_its_table_meanwhile(spark, site):
+    store, seen = site.land(feed_events=deliveries(event(5))).store, []
+
+    def add_up(transaction, batch):
+        seen.append(site.store.version)
+        if len(seen) == 1:
+            with site.store.transaction() as other:
+                other.append("numbers", spark.range(1).toDF("seq"))
+        transaction.append("numbers", batch.select("seq"))
+
+    run_stream(store, "numbers", DRAIN.read(store, "feed_events", "delivery_id"), add_up, DRAIN)
+    assert (seen, site.table("numbers")) == ([0, 1], [0, 5])
+
+
 def test_a_document_stays_due_until_the_deciding_attempt_arrives(site):
     site.land(unit_documents=[document(1, status=DUE)], unit_payloads=[fetched(1, payload())])
     assert site.land(fetch_attempts=[attempt(1, 1, 503)]).run(stream_payload_sync, arrivals=DRAIN).isEmpty()
