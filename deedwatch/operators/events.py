@@ -52,7 +52,7 @@ def page_outlines(pages: DataFrame) -> DataFrame:
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
     """The first delivery of each sequence number. Later copies never count, whatever they hold."""
-    return first_per_key(deliveries.where(F.col("seq").isNotNull()), ["seq"], "delivery_id")
+    return first_per_key(spread(deliveries.where(F.col("seq").isNotNull()), "seq"), ["seq"], "delivery_id")
 
 
 def first_page_events(events: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedwatch.operators.keyed import most_frequent
-from deedwatch.operators.sizing import is_small, measured
+from deedwatch.operators.sizing import ROW_GROUP_BYTES, estimated_bytes, is_small, measured
 from deedwatch.session import shuffle_partitions
 
 # No more keys than this are salted. Each of the others then holds under a thousandth of the rows, and
@@ -17,6 +17,9 @@ MAX_HOT_KEYS = 1000
 # Pieces land on tasks by hash, so it takes several per task for the load to even out.
 PIECES_PER_TASK = 16
 
+# No more keys than this are written into a filter.
+MAX_LISTED_KEYS = 10_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, whose keys are evenly spread, to `table`; `how` is left, inner, left_semi or left_anti.
@@ -32,10 +35,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def narrowed(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`table`, ready to be joined to `wanted`: if it is large, without the rows that have no partner there.
 
-    Use it on tables of heavy rows. Spark applies the filter by broadcast for few keys, and within the buckets
-    of a bucketed table for any number, so that only the rows with a partner are shuffled.
+    Use it on tables of heavy rows. Fewer keys than the table has row groups go into the scan, which then skips
+    most of a bucketed or ordered table. More are applied by broadcast, or within the buckets of a bucketed
+    table, so that only the rows with a partner are shuffled.
     """
-    return table if is_small(table) else table.join(wanted.select(*keys), list(keys), "left_semi")
+    if is_small(table):
+        return table
+    if limit := min(estimated_bytes(table) // ROW_GROUP_BYTES, MAX_LISTED_KEYS):
+        listed = [row[0] for row in wanted.select(keys[0]).take(limit + 1)]
+        if len(listed) <= limit:
+            table = table.where(F.col(keys[0]).isin(listed))
+    return table.join(wanted.select(*keys), list(keys), "left_semi")
 
 
 def skewed_lookup(

@@ -11,7 +11,7 @@ from deedwatch.sources.workspace import materialise
 _WORTH_SPREADING_BYTES = 256 * 2**10
 
 # Parquet writers end a row group at about this size at the latest.
-_ROW_GROUP_BYTES = 128 * 2**20
+ROW_GROUP_BYTES = 128 * 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -33,13 +33,15 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialise(rows)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Deal `rows` out to all cores before costly work per row, if their files would keep most cores idle.
 
     A Parquet row group is read by one task. A table with enough files or bytes is never shuffled for this.
+    Deal `by` the evenly spread key of an aggregate that follows, and that needs no shuffle of its own.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not _WORTH_SPREADING_BYTES < estimated_bytes(rows) < _ROW_GROUP_BYTES * cores / 2:
+    if not _WORTH_SPREADING_BYTES < estimated_bytes(rows) < ROW_GROUP_BYTES * cores / 2:
         return rows
     files_per_folder = Counter(map(dirname, rows.inputFiles()))
-    return rows.repartition(cores) if any(count < cores / 2 for count in files_per_folder.values()) else rows
+    too_few_files = any(count < cores / 2 for count in files_per_folder.values())
+    return rows.repartition(cores, *by) if too_few_files else rows

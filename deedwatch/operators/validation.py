@@ -118,6 +118,11 @@ def validate(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
 
 
+def passes(fields: Sequence[Field]) -> Column:
+    """Whether a row breaks none of the rules."""
+    return F.coalesce(*(field.evaluate()[1] for field in fields)).isNull()
+
+
 def all_failures(fields: Sequence[Field]) -> Column:
     """An array with the first failure of every failing field, for reports that list all of a row's faults."""
     return F.array_compact(F.array(*(field.evaluate()[1] for field in fields)))

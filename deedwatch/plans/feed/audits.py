@@ -8,8 +8,9 @@ from deedwatch.functions.times import seconds_between
 from deedwatch.operators.events import first_deliveries
 from deedwatch.operators.joins import skewed_lookup
 from deedwatch.operators.running import max_before, with_running
+from deedwatch.operators.seq_index import index_seqs, unpacked
 from deedwatch.operators.sizing import measured
-from deedwatch.plans.feed.paging import every_copy
+from deedwatch.plans.feed.copies import every_copy
 from deedwatch.sources.store import Store
 from deedwatch.sources.tables import EVENT_COLUMNS
 
@@ -17,24 +18,13 @@ LATE_AFTER_SECONDS = 3600
 
 
 def feed_gaps(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """List the ranges of sequence numbers that neither the ledger nor any delivery has, to be read again.
-
-    The numbers present are packed 64 to a word before the shuffle, which also removes the repeats.
-    """
-    seqs = every_copy(Store(spark, data_dir, store_dir)).where("seq IS NOT NULL")
-    words = seqs.groupBy(F.expr("seq & ~63").alias("base")).agg(
-        F.bit_or(F.expr("shiftleft(1L, int(seq & 63))")).alias("bits")
-    )
-    set_bits = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.bit_get("bits", bit) == 1)
-    highest = F.col("base") + (F.length(F.bin("bits")) - 1)
-    ordered = with_running(words, order_by=["base"], previous=max_before(highest))
+    """List the ranges of sequence numbers that neither the ledger nor any delivery has, to be read again."""
+    index = index_seqs(every_copy(Store(spark, data_dir, store_dir)))
     unbroken = (F.col("bits") == -1) & (F.col("previous") + 1).eqNullSafe(F.col("base"))
-    present = ordered.where(~unbroken).withColumn("seqs", F.transform(set_bits, lambda bit: F.col("base") + bit))
-    neighbours = F.arrays_zip(F.array_prepend("seqs", F.col("previous")).alias("below"), F.col("seqs").alias("above"))
     return (
-        present.select(F.inline(neighbours))
-        .where("above > below + 1")
-        .selectExpr("below + 1 AS gap_start", "above - 1 AS gap_end", "try_subtract(above - 1, below) AS n_absent")
+        unpacked(index.where(~unbroken))
+        .where("seq > previous + 1")
+        .selectExpr("previous + 1 AS gap_start", "seq - 1 AS gap_end", "try_subtract(seq - 1, previous) AS n_absent")
     )
 
 

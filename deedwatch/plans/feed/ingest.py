@@ -138,8 +138,7 @@ def event_routing(spark: SparkSession, data_dir: str, store_dir: str | None = No
     """
     store = Store(spark, data_dir, store_dir)
     routed = route(store.read("feed_events"))
-    applies = F.col("routing") == "apply"
     with store.transaction() as transaction:
-        transaction.replace("applied_deliveries", routed.where(applies).drop("routing"))
-        transaction.replace("ignored_deliveries", routed.where(~applies).drop("target_status"))
+        transaction.replace("applied_deliveries", routed.where("routing = 'apply'").drop("routing"))
+        transaction.replace("ignored_deliveries", routed.where("routing != 'apply'").drop("target_status"))
     return routed.select("delivery_id", "seq", "unit_id", "routing", "target_status")

@@ -10,7 +10,8 @@ from deedwatch.domain import CHANGED, NEW, REMOVED
 from deedwatch.operators.events import applicable
 from deedwatch.operators.keyed import first_per_key
 from deedwatch.operators.running import last_before, sum_before, with_running
-from deedwatch.plans.feed.paging import every_copy
+from deedwatch.operators.sizing import spread
+from deedwatch.plans.feed.copies import every_copy
 from deedwatch.sources.store import Store
 
 
@@ -18,7 +19,7 @@ def _unit_events(store: Store, *columns: str) -> DataFrame:
     """The applicable events of ledger and backlog. The ledger's copy counts, or else the first delivered."""
     copies = every_copy(store).where("seq IS NOT NULL").select("seq", "unit_id", "event_type", "delivery_id", *columns)
     ledger_first = F.coalesce("delivery_id", F.lit(-(2**63)))
-    return applicable(first_per_key(copies, ["seq"], ledger_first)).drop("delivery_id")
+    return applicable(first_per_key(spread(copies, "seq"), ["seq"], ledger_first)).drop("delivery_id")
 
 
 def event_lifecycle_anomalies(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -9,18 +9,15 @@ from deedwatch.domain import DEFAULT_NOW, PAGE_SIZE
 from deedwatch.operators.events import leading_events
 from deedwatch.operators.joins import skewed_lookup
 from deedwatch.operators.requests import checked_page_requests
-from deedwatch.operators.running import count_before, last_before, min_before, sum_before, with_running
+from deedwatch.operators.running import min_before, with_running
+from deedwatch.operators.seq_index import index_seqs, unpacked, with_rank
+from deedwatch.plans.feed.copies import every_copy
 from deedwatch.sources.key_values import read_cursor
 from deedwatch.sources.store import Store
 from deedwatch.sources.tables import EVENT_COLUMNS
 from deedwatch.sources.workspace import materialise
 
 
-def every_copy(store: Store) -> DataFrame:
-    """The ledger and all deliveries together. Ledger rows have no `delivery_id`."""
-    return store.read("feed_events").unionByName(store.read("event_ledger"), allowMissingColumns=True)
-
-
 def feed_page_read(
     spark: SparkSession,
     data_dir: str,
@@ -44,33 +41,23 @@ def feed_page_read(
 def feed_request_replay(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Work out the size and the bounds of the page that each valid logged request asks for.
 
-    Requests are sorted in among the sequence numbers, which tells how many events precede each. Both ends of
-    a page are then lookups by position, so the cost does not depend on the page sizes asked for.
+    The rank of a request's cursor tells how many events precede its page. Both ends of the page are then lookups
+    by rank, so the cost does not depend on the page sizes asked for.
     """
     store = Store(spark, data_dir, store_dir)
-    feed = every_copy(store).select("seq").dropna().distinct()
-    requests = checked_page_requests(store.read("request_log")).where("problem IS NULL")
-    cursors = requests.select(F.col("from_seq").alias("seq"), "request_id", "page_limit")
-    is_event = F.col("request_id").isNull()
-    placed = with_running(
-        feed.unionByName(cursors, allowMissingColumns=True),
-        order_by=["seq", F.asc_nulls_first("request_id")],
-        position=sum_before(is_event.cast("int")),
-    )
-    events = placed.where(is_event)
-    n_events = F.least(F.col("page_limit"), events.count() - F.col("position"))
-    pages = placed.where(~is_event).select(
-        "request_id",
-        F.col("seq").alias("from_seq"),
-        "page_limit",
-        n_events.alias("n_events"),
-        F.col("position").alias("first_position"),
-        F.when(n_events > 0, F.col("position") + n_events - 1).alias("last_position"),
+    accepted = checked_page_requests(store.read("request_log")).where("problem IS NULL")
+    requests = materialise(accepted.selectExpr("request_id", "from_seq AS seq", "page_limit"))
+    index = materialise(index_seqs(every_copy(store), probes=requests))
+    feed = materialise(unpacked(index).drop("previous"))
+    n_events = F.least(F.col("page_limit"), feed.count() - F.col("rank"))
+    pages = with_rank(requests, index).withColumnRenamed("seq", "from_seq").withColumn("n_events", n_events)
+    end_ranks = F.when(F.col("n_events") > 0, F.array(F.col("rank") + 1, F.col("rank") + F.col("n_events")))
+    ends = pages.drop("previous").withColumn("rank", F.explode_outer(end_ranks))
+    return (
+        skewed_lookup(ends, feed, ["rank"], stage=True)
+        .groupBy("request_id", "from_seq", "page_limit", "n_events")
+        .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
     )
-    for end in ("first", "last"):
-        seqs = events.select(F.col("position").alias(f"{end}_position"), F.col("seq").alias(f"{end}_seq"))
-        pages = skewed_lookup(pages, seqs, [f"{end}_position"], stage=True)
-    return pages.select("request_id", "from_seq", "page_limit", "n_events", "first_seq", "last_seq")
 
 
 def feed_start_cursors(
@@ -106,11 +93,12 @@ def ledger_page_export(
     The export `ledger_pages` holds one JSON page per line. Returns the pages with the cursor leading to each.
     """
     store = Store(spark, data_dir, store_dir)
-    numbered = with_running(
-        store.read("event_ledger"), order_by=["seq"], position=count_before(), previous=last_before(F.col("seq"))
-    )
+    ledger = store.read("event_ledger")
+    numbered = with_rank(ledger, materialise(index_seqs(ledger)))
     events = F.sort_array(F.collect_list(F.struct(*EVENT_COLUMNS))).alias("events")
-    pages = numbered.groupBy(F.expr(f"position div {page_size:d} + 1").alias("page_no")).agg(
+    # Gathering events shrinks nothing, so it is done after the shuffle only.
+    paged = numbered.withColumn("page_no", F.expr(f"(rank - 1) div {page_size:d} + 1"))
+    pages = paged.repartition("page_no").groupBy("page_no").agg(
         F.zeroifnull(F.min_by("previous", "seq")).alias("from_seq"),
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),

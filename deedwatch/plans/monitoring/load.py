@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedwatch.operators.keyed import most_frequent
-from deedwatch.plans.feed.paging import every_copy
+from deedwatch.plans.feed.copies import every_copy
 from deedwatch.sources.store import Store
 
 # A HyperLogLog sketch of 2**15 registers takes 16 to 32 kilobytes and has a standard error of 0.6 percent.

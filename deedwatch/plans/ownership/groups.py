@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from deedwatch.operators.drift import ownership_rows
 from deedwatch.operators.graph import linked_groups
-from deedwatch.plans.feed.paging import every_copy
+from deedwatch.plans.feed.copies import every_copy
 from deedwatch.sources.store import Store
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from deedwatch.operators.json_profile import profile_json
 from deedwatch.operators.payloads import PAYLOAD_SCHEMA, with_content
 from deedwatch.sources.store import Store
-from deedwatch.sources.workspace import materialise
 
 
 def payload_decode(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -16,13 +15,17 @@ def payload_decode(spark: SparkSession, data_dir: str, store_dir: str | None = N
     every payload, null for the unreadable ones.
     """
     store = Store(spark, data_dir, store_dir)
-    readable = F.col("content").isNotNull()
-    decoded = with_content(store.read("unit_payloads"), PAYLOAD_SCHEMA)
-    decoded = materialise(decoded.withColumn("payload", F.when(~readable, F.col("payload"))))
+    payloads, readable = store.read("unit_payloads"), F.col("content").isNotNull()
+    decoded = with_content(payloads, PAYLOAD_SCHEMA).withColumn("payload", F.when(~readable, F.col("payload")))
     with store.transaction() as transaction:
-        transaction.replace("decoded_payloads", decoded.where(readable).drop("payload"))
-        transaction.replace("quarantined_payloads", decoded.where(~readable).drop("content"))
-    return decoded.select(
+        transaction.split(
+            decoded,
+            F.when(readable, "decoded_payloads").otherwise("quarantined_payloads"),
+            decoded_payloads=decoded.drop("payload").columns,
+            quarantined_payloads=payloads.columns,
+        )
+    written = store.read("decoded_payloads").unionByName(store.read("quarantined_payloads"), allowMissingColumns=True)
+    return written.select(
         "event_id",
         "unit_id",
         readable.alias("readable"),

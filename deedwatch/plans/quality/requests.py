@@ -15,10 +15,11 @@ from deedwatch.sources.store import Store
 
 def _split(store: Store, name: str, checked: DataFrame) -> DataFrame:
     """Write `accepted_<name>` and `rejected_<name>`, and return the rows of both."""
+    accepted, rejected = f"accepted_{name}", f"rejected_{name}"
     with store.transaction() as transaction:
-        accepted = transaction.replace(f"accepted_{name}", checked.where("problem IS NULL"))
-        rejected = transaction.replace(f"rejected_{name}", checked.where("problem IS NOT NULL"))
-    return accepted.result().unionByName(rejected.result())
+        table = F.when(F.col("problem").isNull(), accepted).otherwise(rejected)
+        transaction.split(checked, table, **dict.fromkeys([accepted, rejected], checked.columns))
+    return store.read(accepted).unionByName(store.read(rejected))
 
 
 def page_request_validation(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

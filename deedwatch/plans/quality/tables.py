@@ -9,7 +9,8 @@ from deedwatch.domain import EVENT_TYPES, STATUSES
 from deedwatch.functions.text import UUID
 from deedwatch.operators.documents import SET_STATUS
 from deedwatch.operators.drift import ownership_rows
-from deedwatch.operators.validation import Field, all_failures, matches, one_of
+from deedwatch.operators.sizing import spread
+from deedwatch.operators.validation import Field, all_failures, matches, one_of, passes
 from deedwatch.sources.store import Store
 
 # What the source publishes about its events. Every member is optional.
@@ -26,11 +27,15 @@ def event_contract_check(spark: SparkSession, data_dir: str, store_dir: str | No
     Writes `clean_deliveries`, and `malformed_deliveries` with each faulty delivery once and all its `failures`.
     """
     store = Store(spark, data_dir, store_dir)
-    checked = store.read("feed_events").withColumn("failures", all_failures(EVENT_FIELDS))
-    clean = F.array_size("failures") == 0
+    deliveries = store.read("feed_events")
+    checked = spread(deliveries).withColumn("failures", F.when(~passes(EVENT_FIELDS), all_failures(EVENT_FIELDS)))
     with store.transaction() as transaction:
-        transaction.replace("clean_deliveries", checked.where(clean).drop("failures"))
-        transaction.replace("malformed_deliveries", checked.where(~clean))
+        transaction.split(
+            checked,
+            F.when(F.col("failures").isNull(), "clean_deliveries").otherwise("malformed_deliveries"),
+            clean_deliveries=deliveries.columns,
+            malformed_deliveries=checked.columns,
+        )
     return store.read("malformed_deliveries").select("delivery_id", F.inline("failures")).drop("problem")
 
 

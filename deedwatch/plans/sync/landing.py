@@ -41,7 +41,8 @@ def master_database_pull(
     The copies take the place of the store's `master_owners` and `person_identities`. Returns their sizes.
     """
     store = Store(spark, data_dir, store_dir)
-    owners = database.owners(spark).where(F.col("level_code") >= FREEHOLD)
+    earlier_copy = store.read("master_owners") if store.has("master_owners") else None
+    owners = database.owners(spark, known_units=earlier_copy).where(F.col("level_code") >= FREEHOLD)
     owner_class = F.col("owner_class") if with_owner_class else F.lit(None)
     owners = owners.withColumns(
         {"owner_class": owner_class.cast("string"), "level_code": F.col("level_code").cast("decimal(5,0)")}

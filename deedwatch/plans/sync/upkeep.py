@@ -2,13 +2,14 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedwatch.domain import HTTP_OK
 from deedwatch.operators.events import summarise_feed
-from deedwatch.operators.sizing import estimated_bytes
+from deedwatch.operators.sizing import ROW_GROUP_BYTES, estimated_bytes
 from deedwatch.session import shuffle_partitions
 from deedwatch.sources.store import Store
 from deedwatch.sources.synthetic import synthetic_events, synthetic_payload
@@ -16,7 +17,6 @@ from deedwatch.sources.tables import SCHEMAS, columns_of
 
 # The two tables that carry payloads, and the keys that they are joined on.
 BUCKET_KEYS = {"unit_documents": "unit_id", "unit_payloads": "event_id"}
-BUCKET_BYTES = 128 * 2**20
 
 
 def compact_store(
@@ -30,21 +30,29 @@ def compact_store(
     first load, and again once layers have grown to a noticeable share of a table. Returns each new layout.
     """
     store = Store(spark, data_dir, store_dir)
-    before = {name: store.describe(name) for name in tables or _untidy_tables(store)}
+    before, names = store.at(store.version), tables or _untidy_tables(store)
     with store.transaction() as transaction:
-        for name in before:
+        for name in names:
             rows = store.read(name)
             if name in BUCKET_KEYS:
-                n_buckets = max(math.ceil(estimated_bytes(rows) / BUCKET_BYTES), shuffle_partitions(spark))
-                transaction.replace_bucketed(name, rows, BUCKET_KEYS[name], n_buckets)
+                transaction.replace_bucketed(name, rows, BUCKET_KEYS[name], _n_buckets(rows))
             else:
                 ordered = rows.repartitionByRange(rows.columns[0], F.hash(*rows.columns))
                 transaction.replace(name, ordered.sortWithinPartitions(rows.columns[0]))
-    layouts = [
-        (name, store.read(name).count(), len(table.layers), store.describe(name).n_buckets)
-        for name, table in before.items()
-    ]
-    return spark.createDataFrame(layouts, "table_name string, n_rows bigint, layers_folded int, n_buckets int")
+
+    def layout(name: str) -> DataFrame:
+        return store.read(name).agg(
+            F.lit(name), F.count("*"), F.lit(len(before.describe(name).layers)), F.lit(store.describe(name).n_buckets)
+        )
+
+    report = spark.createDataFrame([], "table_name string, n_rows bigint, layers_folded int, n_buckets int").limit(0)
+    return reduce(DataFrame.union, map(layout, names), report)
+
+
+def _n_buckets(rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    wanted = max(math.ceil(estimated_bytes(rows) / ROW_GROUP_BYTES), shuffle_partitions(spark))
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
 def _untidy_tables(store: Store) -> list[str]:

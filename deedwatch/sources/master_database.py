@@ -1,6 +1,6 @@
 """Parallel reads of the master register's database."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
 
@@ -23,40 +23,49 @@ class MasterDatabase:
     connections: int = 8
     fetch_size: int = 10_000
 
-    def owners(self, spark: SparkSession) -> DataFrame:
-        """The owners view, read in ranges of `unit_id`. Filters and the choice of columns reach the database."""
-        bounds = self._query(spark, f"SELECT MIN(unit_id) AS low, MAX(unit_id) AS high FROM {self.owners_view}")
-        low, high = (int(bound or 0) for bound in bounds.first())
-        view = spark.read.jdbc(
-            self.url, self.owners_view, "unit_id", low, high + 1, self.connections, properties=self._options()
-        )
+    def owners(self, spark: SparkSession, known_units: DataFrame | None = None) -> DataFrame:
+        """The owners view, read in ranges of `unit_id`. Filters and the choice of columns reach the database.
+
+        Ids come in clumps, so the ranges split the `known_units` of an earlier copy evenly. Without any, they are
+        of equal width.
+        """
+        borders = [] if known_units is None else _even_cuts(known_units, "unit_id", self.connections)
+        view = self._in_ranges(spark, self.owners_view, "unit_id", borders or self._equal_widths(spark))
         return view.selectExpr("bigint(unit_id) AS unit_id", "owner_class", "level_code", "string(nr) AS nr")
 
     def identities(self, spark: SparkSession, known_numbers: DataFrame) -> DataFrame:
-        """The identities view, read in ranges of `nr` that split the `known_numbers` evenly.
+        """The identities view, read in ranges of `nr` that split the `known_numbers` evenly."""
+        borders = [f"'{border}'" for border in _digit_borders(known_numbers, self.connections)]
+        view = self._in_ranges(spark, self.identities_view, "nr", borders)
+        return view.selectExpr("string(nr) AS nr", "string(person_class) AS person_class")
 
-        Spark cannot partition a read by a text column itself. The ranges cover every text and null, so the
-        borders decide only how well the work is shared.
-        """
-        borders = [f"'{border}'" for border in _digit_borders(known_numbers, self.connections)] or ["'5'"]
+    def _in_ranges(self, spark: SparkSession, view: str, column: str, borders: Sequence[int | str]) -> DataFrame:
+        """The ranges cover every value and null, so the borders decide only how well the work is shared."""
+        if not borders:
+            return spark.read.jdbc(self.url, view, properties=self._options())
         ranges = [
-            f"nr < {borders[0]} OR nr IS NULL",
-            *(f"nr >= {low} AND nr < {high}" for low, high in pairwise(borders)),
-            f"nr >= {borders[-1]}",
+            f"{column} < {borders[0]} OR {column} IS NULL",
+            *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(borders)),
+            f"{column} >= {borders[-1]}",
         ]
-        view = spark.read.jdbc(self.url, self.identities_view, predicates=ranges, properties=self._options())
-        return view.selectExpr("string(nr) AS nr", "string(person_class) AS person_class")
+        return spark.read.jdbc(self.url, view, predicates=ranges, properties=self._options())
+
+    def _equal_widths(self, spark: SparkSession) -> list[int]:
+        bounds = f"(SELECT MIN(unit_id) AS low, MAX(unit_id) AS high FROM {self.owners_view}) bounds"
+        low, high = (int(bound or 0) for bound in spark.read.jdbc(self.url, bounds, properties=self._options()).first())
+        return sorted({low + (high - low) * part // self.connections for part in range(1, self.connections)})
 
     def _options(self) -> dict[str, str]:
         return {"fetchsize": str(self.fetch_size), **self.properties}
 
-    def _query(self, spark: SparkSession, sql: str) -> DataFrame:
-        return spark.read.jdbc(self.url, f"({sql}) answer", properties=self._options())
+
+def _even_cuts(rows: DataFrame, column: str, parts: int) -> list[int]:
+    starts = rows.approxQuantile(column, [part / parts for part in range(parts)], 0.1 / parts)
+    return sorted(set(map(int, starts[1:])))
 
 
 def _digit_borders(numbers: DataFrame, parts: int, width: int = 12) -> list[str]:
     """Texts of digits that cut the distinct `nr` values into about equal parts, in text order."""
     leading_digits = F.rpad(F.regexp_extract("nr", "^[0-9]*", 0), width, "0").cast("double")
     places = numbers.select(leading_digits.alias("place")).distinct()
-    quantiles = places.approxQuantile("place", [part / parts for part in range(1, parts)], 0.1 / parts)
-    return sorted({f"{int(place):0{width}d}" for place in quantiles})
+    return [f"{place:0{width}d}" for place in _even_cuts(places, "place", parts)]

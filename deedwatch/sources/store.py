@@ -20,7 +20,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedwatch.operators.keyed import last_per_key
@@ -188,9 +188,9 @@ class Store:
 class Transaction:
     """The changes of one commit.
 
-    Writes start at once and run side by side. Each returns a future of the rows it wrote, read back from the
-    new folder, so that a later step can build on them without computing them again. `store` keeps showing
-    the version from before the transaction.
+    Writes start at once. Those that return a future run side by side, and it gives the rows written, read back
+    from the new folder, so that a later step need not compute them again. `store` keeps showing the version
+    from before the transaction.
     """
 
     def __init__(self, store: Store, pool: ThreadPoolExecutor):
@@ -212,6 +212,14 @@ class Transaction:
         self.tables[name] = Table(_schema_of(rows), [folder], bucket_by=key, n_buckets=n_buckets)
         self._start(lambda: write_bucketed(rows, folder, key, n_buckets))
 
+    def split(self, rows: DataFrame, table: Column, **columns: Sequence[str]) -> None:
+        """Replace several tables in one pass. `table` names each row's, and `columns` gives each table its own."""
+        folder = self._new_folder("-".join(columns))
+        rows.withColumn("part", table).write.partitionBy("part").parquet(folder)
+        for name, kept in columns.items():
+            written = filter(self.store.files.exists, [f"{folder}/part={name}"])
+            self.tables[name] = Table(_schema_of(rows.select(*kept)), list(written))
+
     def clear(self, name: str, schema: str | None = None) -> None:
         """Make the table exist without rows. It keeps its schema unless another DDL `schema` is given."""
         self.tables[name] = Table(schema or self.store.describe(name).schema)

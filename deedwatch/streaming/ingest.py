@@ -15,8 +15,11 @@ from deedwatch.streaming.runner import Arrivals, Replay, run_stream, within_rang
 
 def _ingest_deliveries(transaction: Transaction, deliveries: DataFrame) -> None:
     quarantine_deliveries(transaction, deliveries)
-    ledger = within_range(transaction.store.read("event_ledger"), deliveries, "seq")
+    lowest, highest, last_delivery = deliveries.agg(F.min("seq"), F.max("seq"), F.max("delivery_id")).first()
+    ledger = transaction.store.read("event_ledger").where(F.col("seq").between(lowest, highest))
     record_events(transaction, not_in_ledger(first_deliveries(deliveries), ledger), F.col("received_at"))
+    if last_delivery is not None:
+        transaction.mark("feed_position", last_delivery)
 
 
 def feed_sync_stream(
@@ -25,7 +28,8 @@ def feed_sync_stream(
     """Take deliveries into the ledger and the documents as they arrive; return the documents at the end.
 
     A late event still joins the ledger but cannot set a document back, and a repeat changes nothing. A document
-    is stamped with the arrival time of its event.
+    is stamped with the arrival time of its event. The store's mark `feed_position`, the last delivery taken, is
+    committed with the tables.
     """
     store = Store(spark, data_dir, store_dir)
     run_stream(store, "feed_sync", arrivals.read(store, "feed_events", "delivery_id"), _ingest_deliveries, arrivals)

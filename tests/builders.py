@@ -3,7 +3,9 @@
 import json
 from collections import Counter
 from collections.abc import Sequence
+from contextlib import redirect_stdout
 from datetime import timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -65,6 +67,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list:
     return [tuple(row) if len(row) > 1 else row[0] for row in chosen.orderBy(chosen.columns).collect()]
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def bag(rows) -> Counter:
     """Rows in a form that compares without regard to order and to rounding in sums."""
 

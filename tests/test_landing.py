@@ -2,6 +2,7 @@
 
 import io
 import json
+from dataclasses import replace
 from urllib import error, request
 from uuid import uuid4
 
@@ -13,7 +14,7 @@ from deedwatch.plans.feed.ingest import feed_sync
 from deedwatch.plans.sync.landing import master_database_pull, remote_fetch_landing
 from deedwatch.sources.master_database import MasterDatabase
 from deedwatch.sources.remote import Answer, HttpSource, attempts
-from tests.builders import cursor, document, payload, rows_of
+from tests.builders import cursor, document, master, payload, plan_of, rows_of
 
 
 def scripted_source(feed, payload_answers):
@@ -105,13 +106,15 @@ def database(spark, tmp_path):
     return MasterDatabase(url, connections=3)
 
 
-def test_a_pull_copies_every_ownership_and_identity_once(site, database):
-    site.run(master_database_pull, database=database)
+@pytest.mark.parametrize("connections, earlier_units", [(3, []), (3, [1, 1, 90, 2**62]), (1, [5])])
+def test_a_pull_copies_every_ownership_and_identity_once(site, database, connections, earlier_units):
+    site.land(master_owners=[master(unit_id, "1") for unit_id in earlier_units])
+    site.run(master_database_pull, database=replace(database, connections=connections))
     assert site.table("master_owners") == [(None, None, 18, ""), (1, None, 18, "007"), (90, None, 23, "9 ")]
     assert site.table("person_identities") == [(None, "c"), ("", "b"), ("007", "a"), ("9", "d"), ("x", None)]
 
 
 def test_a_pull_is_parallel_and_leaves_filtering_to_the_database(spark, database):
     owners = database.owners(spark).where("level_code >= 18").select("nr")
-    plan = owners._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(owners)
     assert "numPartitions=3" in plan and "*GreaterThanOrEqual(LEVEL_CODE,18)" in plan and "OWNER_CLASS" not in plan

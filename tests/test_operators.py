@@ -11,8 +11,9 @@ from deedwatch.operators.compare import two_way_diff
 from deedwatch.operators.graph import follow_to_end, linked_groups
 from deedwatch.operators.joins import lookup, skewed_lookup
 from deedwatch.operators.running import count_before, last_before, max_before, min_before, sum_before, with_running
+from deedwatch.operators.seq_index import index_seqs, unpacked, with_rank
 from deedwatch.operators.similarity import near_pairs
-from tests.builders import bag, rows_of
+from tests.builders import bag, plan_of, rows_of
 
 
 def largest_task_share(rows):
@@ -45,6 +46,19 @@ def test_running_values_carry_across_slices(spark, as_if_large, group_by):
     assert bag(result.collect()) == bag(brute_force(*row) for row in rows)
 
 
+def test_ranks_from_the_index_equal_those_in_a_sorted_list(spark, as_if_large):
+    seqs = [-(2**63), -65, -64, -1, *range(62, 130), 191, 192, 2**63 - 1]
+    probes = [-(2**63), -100, -2, 0, 63, 64, 130, 191, 5000, 2**63 - 1]
+
+    def placed(seq):
+        return seq, sum(other <= seq for other in seqs), max((other for other in seqs if other < seq), default=None)
+
+    events, cursors = (spark.createDataFrame(zip(values), "seq bigint") for values in ([*seqs, *seqs, None], probes))
+    index = index_seqs(events, cursors)
+    assert rows_of(unpacked(index)) == list(map(placed, seqs))
+    assert rows_of(with_rank(cursors, index)) == list(map(placed, probes))
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_the_plain_join(spark, as_if_large, how):
     rows = spark.range(600).selectExpr("id", "CASE WHEN id < 300 THEN 1 WHEN id < 450 THEN id END AS key")
@@ -60,7 +74,7 @@ def test_a_salted_lookup_spreads_a_hot_key_over_all_tasks(spark, as_if_large):
 def test_a_small_batch_filters_a_large_table_before_any_shuffle(spark):
     table = spark.range(5_000_000).selectExpr("id", "-id AS negated")
     found = lookup(spark.range(-1, 2), table, ["id"])
-    assert "LeftSemi, BuildRight" in found._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi, BuildRight" in plan_of(found)
     assert rows_of(found) == [(-1, None), (0, 0), (1, -1)]
 
 

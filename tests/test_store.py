@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from deedwatch.operators import joins
 from deedwatch.operators.documents import changed_by_events, latest_events
 from deedwatch.plans.feed.ingest import feed_sync
 from deedwatch.plans.sync.upkeep import compact_store
@@ -12,7 +13,7 @@ from deedwatch.sources import store as store_module
 from deedwatch.sources.key_values import delete_value, get_value, set_value
 from deedwatch.sources.store import CommitConflict, Store
 from deedwatch.sources.workspace import materialise, passing_stages, shared_root
-from tests.builders import cursor, document, event, page, rows_of
+from tests.builders import cursor, document, event, page, plan_of, rows_of
 
 
 def pairs(spark, *rows):
@@ -116,7 +117,7 @@ def test_appended_rows_are_folded_only_once(spark, site, monkeypatch):
 def joins_before_any_shuffle(frame, scan):
     """The types of the joins that the rows of the plan's `scan` pass before they are first shuffled."""
     path = []
-    for line in frame._jdf.queryExecution().executedPlan().toString().splitlines():
+    for line in plan_of(frame).splitlines():
         depth = len(line) - len(line.lstrip(" :+-"))
         path = [step for step in path if step[0] < depth] + [(depth, line)]
         if scan in line:
@@ -140,6 +141,24 @@ def test_after_compaction_a_sync_shuffles_only_the_documents_it_changes(site, as
     assert site.table("unit_documents", "unit_id", "seq") == list(expected.items())
 
 
+@pytest.mark.parametrize("n_units, buckets_read", [(1, "1 out of 4"), (3, "4 out of 4")])
+def test_few_keys_are_looked_up_in_their_own_buckets_only(spark, site, as_if_large, monkeypatch, n_units, buckets_read):
+    monkeypatch.setattr(joins, "ROW_GROUP_BYTES", 1)
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", 2)
+    site.land(unit_documents=[document(unit_id) for unit_id in range(20)]).run(compact_store)
+    found = joins.narrowed(site.store.read("unit_documents"), spark.range(n_units).toDF("unit_id"), ["unit_id"])
+    assert f"SelectedBucketsCount: {buckets_read}" in plan_of(found)
+    assert rows_of(found, "unit_id") == list(range(n_units))
+
+
+def test_a_split_replaces_both_tables_even_if_one_gets_no_rows(spark, site):
+    for count, odd in [(3, [(1, -1)]), (1, [])]:
+        with site.store.transaction() as transaction:
+            numbers = spark.range(count).selectExpr("id", "-id AS negated")
+            transaction.split(numbers, F.expr("if(id % 2 = 0, 'even', 'odd')"), even=["id"], odd=numbers.columns)
+        assert (site.table("even"), site.table("odd")) == (list(range(0, count, 2)), odd)
+
+
 def test_appended_and_keyed_layers_do_not_mix(spark, site):
     store = site.store
     with store.transaction() as transaction:

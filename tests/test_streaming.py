@@ -48,6 +48,7 @@ def test_a_followed_feed_takes_in_only_the_files_added_since(site):
     assert rows_of(site.run(feed_sync_stream, arrivals=DRAIN), "unit_id", "seq") == [(1, 5)]
     assert site.table("event_ledger", "seq", "unit_id") == [(4, 1), (5, 1)]
     assert site.table("quarantined_deliveries", "delivery_id") == [2]
+    assert site.store.marks["feed_position"] == 4
 
 
 def test_a_batch_is_applied_anew_if_another_job_changed_its_table_meanwhile(spark, site):
