@@ -9,7 +9,6 @@ from deedwatch.domain import EXTRA, FREEHOLD, OTHER_PERSON
 from deedwatch.functions.times import timestamp
 from deedwatch.operators.compare import two_way_diff
 from deedwatch.operators.joins import skewed_lookup
-from deedwatch.operators.payloads import reported_owners
 
 # An ownership is one owner's right at one level in one unit.
 OWNERSHIP = ["unit_id", "nr", "level_code"]
@@ -32,9 +31,9 @@ def distinct_identities(identities: DataFrame) -> DataFrame:
     return identities.select("nr", "person_class").distinct()
 
 
-def owner_differences(documents: DataFrame, master_owners: DataFrame) -> DataFrame:
+def owner_differences(reported: DataFrame, master_owners: DataFrame) -> DataFrame:
     """The ownerships that only one register has, before any rule about intended differences."""
-    return two_way_diff(reported_owners(documents), ownership_rows(master_owners), OWNERSHIP)
+    return two_way_diff(reported, ownership_rows(master_owners), OWNERSHIP)
 
 
 def apply_identity_rule(differences: DataFrame, identities: DataFrame) -> DataFrame:
@@ -55,9 +54,9 @@ def apply_identity_rule(differences: DataFrame, identities: DataFrame) -> DataFr
     )
 
 
-def find_drift(documents: DataFrame, master_owners: DataFrame, identities: DataFrame) -> DataFrame:
+def find_drift(reported: DataFrame, master_owners: DataFrame, identities: DataFrame) -> DataFrame:
     """One row per drifting ownership and class of its owner; the class is null for an unlisted number."""
-    drifting = apply_identity_rule(owner_differences(documents, master_owners), identities)
+    drifting = apply_identity_rule(owner_differences(reported, master_owners), identities)
     return drifting.select(*OWNERSHIP, "diff_type", F.explode_outer("classes").alias("person_class"))
 
 

@@ -1,12 +1,15 @@
 """Feed pages, deliveries and the events in them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedwatch.domain import DELETED, DUE, EVENT_TYPES, HTTP_OK, REMOVED, UNKNOWN_TYPE
 from deedwatch.functions.strict_json import computed_once, typed, with_members
-from deedwatch.operators.joins import lookup
+from deedwatch.operators.joins import lookup, within_range
 from deedwatch.operators.keyed import first_per_key, top
+from deedwatch.operators.seq_index import count_seqs, leading_seqs
 from deedwatch.operators.sizing import spread
 from deedwatch.sources.tables import EVENT_SCHEMA
 
@@ -60,25 +63,19 @@ def first_page_events(events: DataFrame) -> DataFrame:
     return first_per_key(events.where(F.col("seq").isNotNull()), ["seq"], F.struct("page_id", "event_pos"))
 
 
-def leading_events(deliveries: DataFrame, count: int, order: Column) -> DataFrame:
+def leading_events(deliveries: DataFrame, count: int, order: Callable[[str], Column]) -> DataFrame:
     """The first deliveries of the `count` leading sequence numbers in `order`, with their `position` from 1.
 
-    The numbers are chosen on their own column first, so whole rows are shuffled only for the chosen ones.
+    The numbers are chosen on their own column first, so whole rows are read only from the files that hold them.
     """
-    chosen = top(deliveries.select("seq").dropna().distinct(), count, [order], "position")
-    return first_deliveries(deliveries.join(chosen, "seq"))
+    chosen = within_range(deliveries, leading_seqs(deliveries, count, order), "seq")
+    return top(first_deliveries(chosen), count, [order("seq")], "position")
 
 
 def summarise_feed(deliveries: DataFrame) -> DataFrame:
     """One row with the number of deliveries and events, and the first, last and next sequence number."""
-    return deliveries.agg(
-        F.count("*").alias("n_deliveries"),
-        F.count_if(F.col("seq").isNull()).alias("without_seq"),
-        F.count_distinct("seq").alias("n_events"),
-        F.min("seq").alias("first_seq"),
-        F.max("seq").alias("last_seq"),
-        F.try_add(F.zeroifnull(F.max("seq")), F.lit(1)).alias("next_seq"),
-    )
+    counts = count_seqs(deliveries).withColumnsRenamed({"n_rows": "n_deliveries", "n_distinct": "n_events"})
+    return counts.withColumn("next_seq", F.try_add(F.zeroifnull("last_seq"), F.lit(1)))
 
 
 def not_in_ledger(events: DataFrame, ledger: DataFrame) -> DataFrame:

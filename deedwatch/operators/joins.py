@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedwatch.operators.keyed import most_frequent
@@ -48,6 +48,15 @@ def narrowed(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return table.join(wanted.select(*keys), list(keys), "left_semi")
 
 
+def within_range(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The rows of `table` between the batch's lowest and highest `column`.
+
+    Tables that grow in the order of that column are then read only where the batch can have partners.
+    """
+    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
+    return table.where(F.col(column).between(lowest, highest))
+
+
 def skewed_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, stage: bool = False
 ) -> DataFrame:
@@ -63,21 +72,26 @@ def skewed_lookup(
         rows = measured(rows)
     if is_small(rows):
         return lookup(rows, table, keys, how)
-
-    key_hash = F.xxhash64(*keys)
-    hot = _salts_of_hot_keys(rows, key_hash)
-    if not hot:
-        return rows.join(table, list(keys), how)
-    salts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    n_salts = F.when(key_hash.isin(*hot), salts_by_key[key_hash]).otherwise(1)
-    dealt = rows.withColumn("_salt", F.when(n_salts > 1, F.pmod(F.hash(*rows.columns), n_salts)).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    if hot := hot_keys(rows, keys):
+        dealt, copied = salted(rows, table, keys, hot)
+        return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return rows.join(table, list(keys), how)
 
 
-def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """For each key with more rows than one piece should hold, the number of pieces to cut it into."""
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
+    """The hash of each key with more rows than one piece should hold, and the number of pieces to cut it into."""
     pieces = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
     n_keys = min(pieces, MAX_HOT_KEYS)
-    frequent, total = rows.agg(most_frequent(key_hash, n_keys, counters=16 * n_keys), F.count("*")).first()
-    return {key: math.ceil(count * pieces / total) for key, count in frequent if count * pieces > total}
+    frequent, total = rows.agg(most_frequent(F.xxhash64(*keys), n_keys, counters=16 * n_keys), F.count("*")).first()
+    return [(key, math.ceil(count * pieces / total)) for key, count in frequent if count * pieces > total]
+
+
+def salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Sequence[tuple[int, int]]
+) -> tuple[DataFrame, DataFrame]:
+    """Add a `_salt` to join on: `rows` with a `hot` key are dealt into its pieces, and their partners copied."""
+    key_hash, pieces = F.xxhash64(*keys), dict(hot)
+    pieces_by_key = F.map_from_arrays(F.lit(list(pieces)), F.lit(list(pieces.values())))
+    n_salts = F.when(key_hash.isin(*pieces), pieces_by_key[key_hash]).otherwise(1) if pieces else F.lit(1)
+    dealt = rows.withColumn("_salt", F.when(n_salts > 1, F.pmod(F.hash(*rows.columns), n_salts)).otherwise(0))
+    return dealt, table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))

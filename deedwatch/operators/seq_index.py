@@ -4,6 +4,8 @@ The numbers are packed 64 to a word before the shuffle, which also removes the r
 in order, and a number's place within its word is found by counting bits.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +22,7 @@ def index_seqs(events: DataFrame, probes: DataFrame | None = None) -> DataFrame:
     A word has a bit in `bits` for each number from `base` on. `n_before` numbers lie below it, the highest of
     which is `previous`.
     """
-    numbers = events.selectExpr(f"{_BASE} AS base", f"{_BIT} AS bits")
-    if probes is not None:
-        numbers = numbers.union(probes.selectExpr(_BASE, "0L"))
-    words = numbers.dropna().groupBy("base").agg(F.bit_or("bits").alias("bits"))
+    words = _packed(events, probes)
     return with_running(
         words, order_by=["base"], n_before=sum_before(F.bit_count("bits")), previous=max_before(_highest(F.col("bits")))
     )
@@ -36,8 +35,38 @@ def with_rank(rows: DataFrame, index: DataFrame) -> DataFrame:
 
 def unpacked(index: DataFrame) -> DataFrame:
     """The indexed values as rows of `seq`, with `rank` and `previous` as in `with_rank`."""
-    candidates = index.withColumn("seq", F.explode(F.sequence("base", F.col("base") + 63)))
-    return candidates.where(f"bits & {_BIT} != 0").select("seq", *_placing())
+    return _members(index).select("seq", *_placing())
+
+
+def leading_seqs(events: DataFrame, count: int, order: Callable[[str], Column]) -> DataFrame:
+    """The first `count` distinct values of `seq` in `order`. They all lie in that many leading words."""
+    words = _packed(events).orderBy(order("base")).limit(count)
+    return _members(words).select("seq").orderBy(order("seq")).limit(count)
+
+
+def count_seqs(events: DataFrame) -> DataFrame:
+    """One row with the numbers of rows, of rows `without_seq` and of distinct values, and the first and last."""
+    words = events.groupBy(F.expr(_BASE).alias("base")).agg(
+        F.count("*").alias("n_rows"), F.bit_or(F.expr(_BIT)).alias("bits"), F.min("seq").alias("first_seq")
+    )
+    return words.agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum(F.when(F.col("base").isNull(), F.col("n_rows"))).alias("without_seq"),
+        F.sum(F.bit_count("bits")).alias("n_distinct"),
+        F.min("first_seq").alias("first_seq"),
+        F.max(_highest(F.col("bits"))).alias("last_seq"),
+    ).fillna(0, ["n_rows", "without_seq", "n_distinct"])
+
+
+def _packed(events: DataFrame, probes: DataFrame | None = None) -> DataFrame:
+    numbers = events.selectExpr(f"{_BASE} AS base", f"{_BIT} AS bits")
+    if probes is not None:
+        numbers = numbers.union(probes.selectExpr(_BASE, "0L"))
+    return numbers.dropna().groupBy("base").agg(F.bit_or("bits").alias("bits"))
+
+
+def _members(words: DataFrame) -> DataFrame:
+    return words.withColumn("seq", F.explode(F.sequence("base", F.col("base") + 63))).where(f"bits & {_BIT} != 0")
 
 
 def _placing() -> tuple[Column, Column]:

@@ -4,16 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deedwatch.domain import DELETED, EXTRA, MISSING, SYNCED
-from deedwatch.operators.drift import (
-    OWNERSHIP,
-    apply_identity_rule,
-    owner_differences,
-    ownership_rows,
-    with_document,
-)
+from deedwatch.operators.drift import OWNERSHIP, apply_identity_rule, owner_differences, ownership_rows, with_document
 from deedwatch.operators.joins import skewed_lookup
-from deedwatch.operators.payloads import reported_owners
 from deedwatch.operators.similarity import near_pairs
+from deedwatch.plans.ownership.reported import current_reported
 from deedwatch.sources.store import Store
 from deedwatch.sources.workspace import materialise
 
@@ -26,7 +20,7 @@ SKETCH_SIZE_LOG2 = 17
 def owner_two_way_diff(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """List every ownership that only one of the registers has, before the identity rule and the grace period."""
     store = Store(spark, data_dir, store_dir)
-    return owner_differences(store.read("unit_documents"), store.read("master_owners"))
+    return owner_differences(current_reported(store), store.read("master_owners"))
 
 
 def drift_causes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -36,7 +30,7 @@ def drift_causes(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     an owner's level, on who holds a level, or with nothing on the other side to match.
     """
     store = Store(spark, data_dir, store_dir)
-    differences = materialise(owner_differences(store.read("unit_documents"), store.read("master_owners")))
+    differences = materialise(owner_differences(current_reported(store), store.read("master_owners")))
     missing = F.col("diff_type") == MISSING
     contested = differences.groupBy(RIGHT).agg((F.max(missing) & ~F.min(missing)).alias("owner_replaced"))
     # Differences are distinct, so this window holds at most one row per ownership level.
@@ -85,7 +79,7 @@ def drift_size_estimate(spark: SparkSession, data_dir: str, store_dir: str | Non
         return ownerships.agg(F.theta_sketch_agg(F.to_json(F.struct(*OWNERSHIP)), SKETCH_SIZE_LOG2).alias(name))
 
     with store.transaction() as transaction:
-        transaction.replace("reported_sketch", sketch(reported_owners(store.read("unit_documents")), "reported"))
+        transaction.replace("reported_sketch", sketch(current_reported(store), "reported"))
         transaction.replace("master_sketch", sketch(ownership_rows(store.read("master_owners")), "master"))
 
     def stored(name: str) -> Column:

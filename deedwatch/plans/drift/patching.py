@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from deedwatch.domain import DEFAULT_NOW, GRACE_PERIOD
 from deedwatch.operators.compare import presence, two_way_diff
 from deedwatch.operators.drift import OWNERSHIP, apply_identity_rule, ownership_rows, past_grace, with_document
-from deedwatch.operators.payloads import reported_owners
 from deedwatch.plans.drift.refresh import lasting_drift
+from deedwatch.plans.ownership.reported import current_reported
 from deedwatch.sources.extracts import read_csv, write_csv
 from deedwatch.sources.store import Store
 from deedwatch.sources.workspace import materialise
@@ -55,7 +55,7 @@ def drift_patch_apply(
     """
     store = Store(spark, data_dir, store_dir)
     documents, master = store.read("unit_documents"), ownership_rows(store.read("master_owners"))
-    reported = reported_owners(documents).select(OWNERSHIP)
+    reported = current_reported(store).select(OWNERSHIP)
     if not dry_run:
         reported = materialise(reported)
 

@@ -17,7 +17,9 @@ from deedwatch.operators.drift import (
     with_document,
 )
 from deedwatch.operators.joins import skewed_lookup
+from deedwatch.operators.payloads import reported_owners
 from deedwatch.plans.documents.enrichment import enrich_documents
+from deedwatch.plans.ownership.reported import current_reported
 from deedwatch.sources.store import Store, Transaction
 from deedwatch.sources.workspace import materialise
 
@@ -27,7 +29,7 @@ def refresh_drift(transaction: Transaction) -> None:
     store = transaction.store
     identities = transaction.replace("identity_snapshot", distinct_identities(store.read("person_identities")))
     master = transaction.replace("master_snapshot", master_ownerships(store.read("master_owners")))
-    transaction.replace("drift", find_drift(store.read("unit_documents"), master.result(), identities.result()))
+    transaction.replace("drift", find_drift(current_reported(store), master.result(), identities.result()))
 
 
 def update_drift(transaction: Transaction, changed_documents: DataFrame) -> None:
@@ -40,7 +42,8 @@ def update_drift(transaction: Transaction, changed_documents: DataFrame) -> None
     def of_changed_units(table: str) -> DataFrame:
         return skewed_lookup(store.read(table), changed_documents.select("unit_id"), ["unit_id"], "left_semi")
 
-    fresh = find_drift(changed_documents, of_changed_units("master_snapshot"), store.read("identity_snapshot"))
+    reported = reported_owners(changed_documents)
+    fresh = find_drift(reported, of_changed_units("master_snapshot"), store.read("identity_snapshot"))
     moved = materialise(presence(of_changed_units("drift"), fresh, DRIFT_COLUMNS).where("in_left != in_right"))
     opened, closed = moved.where("in_right").select(DRIFT_COLUMNS), moved.where("in_left")
     transaction.merge("drift", opened, DRIFT_COLUMNS, deletes=closed)
@@ -50,7 +53,7 @@ def current_drift(store: Store) -> DataFrame:
     """The published drift table or, in a store that has none, the same rows computed on the spot."""
     if store.has("drift"):
         return store.read("drift")
-    return find_drift(store.read("unit_documents"), store.read("master_owners"), store.read("person_identities"))
+    return find_drift(current_reported(store), store.read("master_owners"), store.read("person_identities"))
 
 
 def documented_drift(store: Store, *columns: str) -> DataFrame:

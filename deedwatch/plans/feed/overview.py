@@ -26,7 +26,7 @@ def feed_recent_events(
 
     Events without an id cannot be looked up at the source. They keep their place but are not shown.
     """
-    newest = leading_events(Store(spark, data_dir, store_dir).read("feed_events"), count, F.desc("seq"))
+    newest = leading_events(Store(spark, data_dir, store_dir).read("feed_events"), count, F.desc)
     return newest.where("event_id IS NOT NULL").select(
         "seq",
         F.col("position").alias("recency"),

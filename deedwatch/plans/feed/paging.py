@@ -34,7 +34,7 @@ def feed_page_read(
     store = Store(spark, data_dir, store_dir)
     cursor = read_cursor(store) if cursor is None else cursor
     unread = store.read("feed_events").where(F.col("seq") >= cursor if inclusive else F.col("seq") > cursor)
-    page = leading_events(unread, page_size, F.asc("seq"))
+    page = leading_events(unread, page_size, F.asc)
     return page.select((F.col("position") - 1).alias("event_pos"), *EVENT_COLUMNS)
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from deedwatch.operators.compare import two_way_diff
 from deedwatch.operators.drift import OWNERSHIP, ownership_rows
 from deedwatch.operators.joins import skewed_lookup
-from deedwatch.operators.payloads import reported_owners
 from deedwatch.operators.similarity import near_pairs
 from deedwatch.plans.drift.analysis import RIGHT, unmatched_numbers
+from deedwatch.plans.ownership.reported import current_reported
 from deedwatch.sources.store import Store
 from deedwatch.sources.workspace import materialise
 
@@ -120,7 +120,7 @@ def owner_identity_linkage(
     Writes and returns `owner_links`.
     """
     store = Store(spark, data_dir, store_dir)
-    reported = materialise(reported_owners(store.read("unit_documents")).select(OWNERSHIP))
+    reported = materialise(current_reported(store).select(OWNERSHIP))
     master = ownership_rows(store.read("master_owners"))
     candidates = materialise(candidate_pairs(materialise(two_way_diff(reported, master, OWNERSHIP))))
     pairs = materialise(with_signs(candidates, reported, master, store.read("person_identities")))

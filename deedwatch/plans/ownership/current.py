@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedwatch.domain import FREEHOLD, SERIAL_NO
-from deedwatch.operators.payloads import judged_entries, live, owner_entries, reported_owners, with_content
+from deedwatch.operators.payloads import judged_entries, live, owner_entries, with_content
+from deedwatch.plans.ownership.reported import current_reported
 from deedwatch.sources.store import Store
 
 _BUILDINGS_SCHEMA = """
@@ -41,7 +42,7 @@ def owner_portfolios(spark: SparkSession, data_dir: str, store_dir: str | None =
     It narrows from units to municipalities to owners, so that an owner of millions of units is summed by many
     tasks.
     """
-    owners = reported_owners(Store(spark, data_dir, store_dir).read("unit_documents"))
+    owners = current_reported(Store(spark, data_dir, store_dir))
     per_unit = owners.groupBy("nr", "municipality", "unit_id").agg(
         F.bool_or(F.col("level_code") == FREEHOLD).alias("freehold"),
         F.bool_or(F.col("level_code") > FREEHOLD).alias("leased"),

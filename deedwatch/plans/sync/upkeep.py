@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from deedwatch.domain import HTTP_OK
 from deedwatch.operators.events import summarise_feed
 from deedwatch.operators.sizing import ROW_GROUP_BYTES, estimated_bytes
+from deedwatch.plans.ownership.reported import parse_compacted_owners
 from deedwatch.session import shuffle_partitions
 from deedwatch.sources.store import Store
 from deedwatch.sources.synthetic import synthetic_events, synthetic_payload
@@ -24,10 +25,11 @@ def compact_store(
 ) -> DataFrame:
     """Rewrite `tables` as single folders, laid out for the way that they are read.
 
-    Documents and payloads are bucketed by their key, after which a sync shuffles only those that it needs,
-    however large its batch. Other tables are ordered by their first column, so that file statistics serve
-    filters on it. By default the job takes every table that has layers or lacks its buckets. Run it after the
-    first load, and again once layers have grown to a noticeable share of a table. Returns each new layout.
+    Documents and payloads are bucketed by their key, after which a sync shuffles only those that it needs, and a
+    drift refresh parses only the documents changed since. Other tables are ordered by their first column, so that
+    file statistics serve filters on it. By default the job takes every table that has layers or lacks its buckets.
+    Run it after the first load, and again once layers have grown to a noticeable share of a table. Returns each
+    new layout.
     """
     store = Store(spark, data_dir, store_dir)
     before, names = store.at(store.version), tables or _untidy_tables(store)
@@ -39,6 +41,9 @@ def compact_store(
             else:
                 ordered = rows.repartitionByRange(rows.columns[0], F.hash(*rows.columns))
                 transaction.replace(name, ordered.sortWithinPartitions(rows.columns[0]))
+    if "unit_documents" in names:
+        with store.transaction() as transaction:
+            parse_compacted_owners(transaction)
 
     def layout(name: str) -> DataFrame:
         return store.read(name).agg(

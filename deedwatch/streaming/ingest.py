@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedwatch.operators.events import first_deliveries, first_page_events, not_in_ledger, page_events
+from deedwatch.operators.joins import within_range
 from deedwatch.plans.feed.ingest import accept_pages, quarantine_deliveries, record_events
 from deedwatch.sources.store import Store, Transaction
-from deedwatch.streaming.runner import Arrivals, Replay, run_stream, within_range
+from deedwatch.streaming.runner import Arrivals, Replay, run_stream
 
 
 def _ingest_deliveries(transaction: Transaction, deliveries: DataFrame) -> None:

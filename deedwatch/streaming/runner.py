@@ -53,7 +53,8 @@ class Replay:
         n_files = max(self.batches * per_batch, math.ceil(estimated_bytes(rows) / _LARGE_FILE_BYTES))
 
         def write_in_order(folder: str) -> None:
-            rows.repartitionByRange(n_files, order_by, F.hash(*rows.columns)).write.parquet(folder)
+            # A row's place in the scanned files breaks ties, so that even a flood of copies is cut evenly.
+            rows.repartitionByRange(n_files, order_by, F.monotonically_increasing_id()).write.parquet(folder)
             # The file source takes files in the order of their modification times.
             files = store.files.data_files(folder)
             for modified, path in enumerate(files, start=int(time.time()) - len(files)):
@@ -137,12 +138,3 @@ def _commit_once(store: Store, position: str, number: int, change: Callable[[Tra
         with suppress(CommitConflict), store.transaction() as transaction:
             change(transaction)
             transaction.mark(position, number)
-
-
-def within_range(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The rows of `table` between the batch's lowest and highest `column`.
-
-    Tables that grow in the order of that column are then read only where the batch can have partners.
-    """
-    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
-    return table.where(F.col(column).between(lowest, highest))

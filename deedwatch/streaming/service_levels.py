@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedwatch.domain import CHANGED, NEW
-from deedwatch.functions.times import as_instant, slot_number
-from deedwatch.operators.joins import lookup
+from deedwatch.functions.times import as_instant
+from deedwatch.operators.joins import hot_keys, lookup, salted, within_range
 from deedwatch.operators.requests import source_failed
 from deedwatch.sources.store import Store, Transaction
-from deedwatch.streaming.runner import Arrivals, Replay, run_stream, within_range
+from deedwatch.streaming.runner import Arrivals, Replay, run_stream
 from deedwatch.streaming.totals import add_to_totals
 
 SERVICE_DEADLINE = timedelta(hours=1)
@@ -30,29 +30,14 @@ def _verdicts(matched: DataFrame) -> DataFrame:
     return matched.selectExpr("delivery_id", "event_id", "unit_id", "fetched_at IS NOT NULL AS served", "fetched_at")
 
 
-def _match_within_deadline(deliveries: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Left join of the two streams, whose state is bounded by the deadline.
-
-    The hour of arrival is part of the join key, which spreads an event id that is delivered again and again
-    over many tasks. A payload is offered to the two hours whose deliveries it can serve.
-    """
-    received_at, fetched_at = F.col("received_at"), F.col("fetched_at")
-    waiting = deliveries.withColumns(
-        {"arrived": as_instant(received_at), "slot": slot_number(received_at, SERVICE_DEADLINE)}
-    )
-    fetch_slot = slot_number(fetched_at, SERVICE_DEADLINE)
-    offered = payloads.select(
-        F.col("event_id").alias("fetched_id"),
-        fetched_at,
-        as_instant(fetched_at).alias("fetched"),
-        F.explode(F.array(fetch_slot - 1, fetch_slot)).alias("served_slot"),
-    )
+def _match_within_deadline(deliveries: DataFrame, payloads: DataFrame, hot_ids: list[tuple[int, int]]) -> DataFrame:
+    """Left join of the two streams, whose state is bounded by the deadline."""
+    waiting, offered = salted(deliveries, payloads, ["event_id"], hot_ids)
+    waiting = waiting.withColumn("arrived", as_instant(F.col("received_at"))).withWatermark("arrived", _DISORDER)
+    offered = offered.withColumn("fetched", as_instant(F.col("fetched_at"))).withWatermark("fetched", _DISORDER)
     in_time = F.col("fetched").between(F.col("arrived"), F.col("arrived") + F.lit(SERVICE_DEADLINE))
-    return waiting.withWatermark("arrived", _DISORDER).join(
-        offered.withWatermark("fetched", _DISORDER),
-        F.expr("event_id = fetched_id AND slot = served_slot") & in_time,
-        "left",
-    )
+    same_event = [waiting[key] == offered[key] for key in ("event_id", "_salt")]
+    return waiting.join(offered, [*same_event, in_time], "left").drop(offered["event_id"])
 
 
 def _log_service(transaction: Transaction, verdicts: DataFrame) -> None:
@@ -69,11 +54,15 @@ def stream_event_payload_join(
     waiting are written as not served.
     """
     store = Store(spark, data_dir, store_dir)
-    store.create_if_missing(delivery_service=_SERVICE_SCHEMA)
+    if not store.has("delivery_service"):
+        with store.transaction() as transaction:
+            transaction.clear("delivery_service", _SERVICE_SCHEMA)
+            # The salts are part of the join's state, so every restart must use the same.
+            transaction.mark("hot_event_ids", hot_keys(_awaiting_payload(store.read("feed_events")), ["event_id"]))
     columns = ["delivery_id", "received_at", "event_id", "unit_id", "event_type"]
     deliveries = _awaiting_payload(arrivals.read(store, "feed_events", "received_at", columns))
     payloads = arrivals.read(store, "unit_payloads", "fetched_at", ["event_id", "fetched_at"])
-    verdicts = _verdicts(_match_within_deadline(deliveries, payloads))
+    verdicts = _verdicts(_match_within_deadline(deliveries, payloads, store.marks["hot_event_ids"]))
     run_stream(store, "delivery_service", verdicts, _log_service, arrivals, state_of="feed_events")
     if isinstance(arrivals, Replay):
         never = F.lit(None).cast("timestamp_ntz")

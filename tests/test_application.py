@@ -9,17 +9,21 @@ from deedwatch.domain import CHANGED, DELETED, DUE, NEW, PAGE_SIZE, REMOVED, SYN
 from deedwatch.plans.documents.enrichment import payload_sync
 from deedwatch.plans.feed.ingest import feed_sync
 from deedwatch.plans.ownership.current import owners_normalised
+from deedwatch.plans.ownership.reported import current_reported
 from deedwatch.plans.quality.payloads import payload_consistency_check
 from deedwatch.plans.quality.tables import event_contract_check
 from deedwatch.plans.sync.application import STATE_TABLES, initial_load, register_sync_run, state_reset
-from deedwatch.plans.sync.upkeep import generate_feed
+from deedwatch.plans.sync.upkeep import compact_store, generate_feed
 from deedwatch.sources.key_values import read_cursor
 from deedwatch.sources.tables import DOCUMENT_COLUMNS
+from deedwatch.specs import spec_sql
 from deedwatch.streaming.runner import Follow
+from tests.awkward_tables import AwkwardTables
 from tests.builders import (
     NOW,
     Site,
     attempt,
+    bag,
     cursor,
     deliveries,
     document,
@@ -30,6 +34,7 @@ from tests.builders import (
     page,
     payload,
     rows_of,
+    sql_engine,
 )
 
 
@@ -81,6 +86,17 @@ def test_a_run_creates_missing_tables_and_goes_on_after_a_stop_at_every_stage(sp
     assert site.table("gauges") == [(12, 2, 10, 0, 0, 0, NOW)]
 
 
+def test_a_run_on_a_compacted_store_finds_the_same_drift_from_the_changed_payloads_alone(site, as_if_large):
+    site.land(**AwkwardTables(seed=6).build()).run(compact_store)
+    expected = sql_engine(site.data_dir).execute(spec_sql("register_sync_run")).fetchall()
+    assert bag(site.run(register_sync_run).collect()) == bag(expected)
+    store = site.store
+    assert store.describe("unit_documents").layers
+    assert not any(store.folder("unit_documents") in path for path in current_reported(store).inputFiles())
+    site.run(state_reset)
+    assert current_reported(site.store).isEmpty()
+
+
 @pytest.mark.parametrize("switch, statuses", [("sync_feed", []), ("sync_payloads", [DUE])])
 def test_either_sync_can_be_switched_off(site, switch, statuses):
     land_one_change(site).run(register_sync_run, **{switch: False})
