@@ -39,18 +39,18 @@ def _source(url: str) -> HttpSource:
 _OPTIONS = {
     bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
-    int | None: {"type": int},
     float: {"type": float},
     str: {},
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[str]: {"nargs": "+"},
     datetime: {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"},
-    date | None: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     timedelta: {"type": lambda hours: timedelta(hours=float(hours)), "metavar": "HOURS"},
     Arrivals: {"type": _arrivals, "metavar": "|".join(_ARRIVALS)},
     MasterDatabase: {"type": _database, "metavar": "JDBC_URL"},
     Source: {"type": _source, "metavar": "URL"},
 }
+_OPTIONS |= {kind | None: option for kind, option in _OPTIONS.items()}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -26,7 +26,7 @@ def changed_by_events(documents: DataFrame, latest: DataFrame, updated_at: Colum
     """
     stored = documents.select("unit_id", F.col("seq").alias("stored_seq"), "payload", "remark")
     return (
-        latest.join(narrowed(stored, latest, ["unit_id"]), "unit_id", "left")
+        latest.join(narrowed(stored, latest, "unit_id"), "unit_id", "left")
         .where(F.col("stored_seq").isNull() | (F.col("seq") > F.col("stored_seq")))
         .withColumns({"status": status_after_event(), "updated_at": updated_at})
         .select(DOCUMENT_COLUMNS)
@@ -64,4 +64,4 @@ def net_patches(valid: DataFrame) -> DataFrame:
 def changed_by_patches(documents: DataFrame, net: DataFrame) -> DataFrame:
     """The documents that have `net_patches`, as they are afterwards. A remark alone leaves `updated_at`."""
     patched = {name: F.coalesce(f"new_{name}", name) for name in ("status", "remark", "updated_at")}
-    return narrowed(documents, net, ["unit_id"]).join(net, "unit_id").withColumns(patched).select(DOCUMENT_COLUMNS)
+    return narrowed(documents, net, "unit_id").join(net, "unit_id").withColumns(patched).select(DOCUMENT_COLUMNS)

@@ -64,7 +64,7 @@ def settled_by_attempts(
     # Few of all fetches are awaited. Knowing how few spares the payloads a shuffle.
     awaited = measured(lookup(ended, due.select("event_id").distinct(), ["event_id"], "left_semi"))
     usable = (F.col("outcome") == SUCCESS) & is_json_object(F.col("payload"))
-    landed = narrowed(payloads.select("event_id", "payload"), awaited, ["event_id"])
+    landed = narrowed(payloads.select("event_id", "payload"), awaited, "event_id")
     results = awaited.join(landed, "event_id", "left").select(
         "event_id", "attempt_id", "started_at", "message", F.when(usable, F.col("payload")).alias("fetched")
     )

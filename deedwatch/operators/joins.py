@@ -17,7 +17,8 @@ MAX_HOT_KEYS = 1000
 # Pieces land on tasks by hash, so it takes several per task for the load to even out.
 PIECES_PER_TASK = 16
 
-# No more keys than this are written into a filter.
+# Keys are written into the scan only of a table with many row groups to skip, and never more than this many.
+MANY_ROW_GROUPS = 100
 MAX_LISTED_KEYS = 10_000
 
 
@@ -27,25 +28,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Spark cannot broadcast the left side of a left join and would shuffle all of a large table for a small
     batch. So the keys of a small batch first filter the table where it is read.
     """
-    if how != "inner" and is_small(rows.select(*keys)):
-        table = narrowed(table, rows, keys)
+    if how != "inner" and not is_small(table) and is_small(wanted := rows.select(*keys)):
+        table = table.join(wanted, list(keys), "left_semi")
     return rows.join(table, list(keys), how)
 
 
-def narrowed(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrowed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """`table`, ready to be joined to `wanted`: if it is large, without the rows that have no partner there.
 
-    Use it on tables of heavy rows. Fewer keys than the table has row groups go into the scan, which then skips
-    most of a bucketed or ordered table. More are applied by broadcast, or within the buckets of a bucketed
+    Use it on stored tables of heavy rows. Fewer keys than the table has row groups go into the scan, which then
+    skips most of a bucketed or ordered table. More are applied by broadcast, or within the buckets of a bucketed
     table, so that only the rows with a partner are shuffled.
     """
     if is_small(table):
         return table
-    if limit := min(estimated_bytes(table) // ROW_GROUP_BYTES, MAX_LISTED_KEYS):
-        listed = [row[0] for row in wanted.select(keys[0]).take(limit + 1)]
-        if len(listed) <= limit:
-            table = table.where(F.col(keys[0]).isin(listed))
-    return table.join(wanted.select(*keys), list(keys), "left_semi")
+    keys, n_row_groups = wanted.select(key), estimated_bytes(table) // ROW_GROUP_BYTES
+    if n_row_groups >= MANY_ROW_GROUPS:
+        limit = min(n_row_groups, MAX_LISTED_KEYS)
+        if len(listed := keys.take(limit + 1)) <= limit:
+            table = table.where(F.col(key).isin([row[key] for row in listed]))
+    return table.join(keys, key, "left_semi")
 
 
 def within_range(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:

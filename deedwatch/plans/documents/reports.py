@@ -19,7 +19,7 @@ def document_lookup(
     """
     store = Store(spark, data_dir, store_dir)
     units = store.read(units_of).select("unit_id").dropna().distinct()
-    found = units.join(narrowed(store.read("unit_documents"), units, ["unit_id"]), "unit_id", "left")
+    found = units.join(narrowed(store.read("unit_documents"), units, "unit_id"), "unit_id", "left")
     return with_content(found, "wealth struct<asset_type string>, owners array<struct<>>").select(
         "unit_id",
         F.col("status").isNotNull().alias("has_document"),

@@ -1,8 +1,8 @@
 """The life of the local copy: first load, regular runs, upkeep and reset."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,11 @@ from deedwatch.plans.documents.enrichment import enrich_documents
 from deedwatch.plans.drift.refresh import documented_drift, refresh_drift
 from deedwatch.plans.feed.ingest import ingest_deliveries, ingest_pages
 from deedwatch.plans.sync.health import publish_gauges
+from deedwatch.plans.sync.landing import land_pages, land_payloads, pull_master
 from deedwatch.sources.key_values import create_key_values, read_cursor, write_cursor
-from deedwatch.sources.store import Store, Transaction
+from deedwatch.sources.master_database import MasterDatabase
+from deedwatch.sources.remote import Source
+from deedwatch.sources.store import Store
 from deedwatch.sources.workspace import materialise
 
 STATE_TABLES = ("event_ledger", "unit_documents", "sync_state")
@@ -57,9 +60,13 @@ def register_sync_run(
     now: datetime = DEFAULT_NOW,
     sync_feed: bool = True,
     sync_payloads: bool = True,
+    source: Source | None = None,
+    database: MasterDatabase | None = None,
 ) -> DataFrame:
     """The job to schedule: take in the feed, enrich the documents, refresh the drift and publish the gauges.
 
+    It works from the landed tables. Given a `source` or a `database`, it lands their news on the way.
+
     Each stage commits together with a note that it is done, so a stopped run that is started again with the
     same `now` skips those stages. With another `now` they run again, which repeats no change either. Returns
     the drift with each unit's document state; `counted` marks the rows past the grace period.
@@ -67,12 +74,15 @@ def register_sync_run(
     store = Store(spark, data_dir, store_dir)
     _create_tables(store, [name for name in STATE_TABLES if not store.has(name)])
 
-    stages: dict[str, Callable[[Transaction], object]] = {}
-    if sync_feed:
-        stages["feed"] = lambda transaction: ingest_pages(transaction, now)
-    if sync_payloads:
-        stages["payloads"] = lambda transaction: enrich_documents(transaction, now)
-    stages["drift"] = refresh_drift
+    every_stage = [
+        ("poll", sync_feed and source, partial(land_pages, source=source, now=now)),
+        ("feed", sync_feed, partial(ingest_pages, now=now)),
+        ("fetch", sync_payloads and source, partial(land_payloads, source=source)),
+        ("payloads", sync_payloads, partial(enrich_documents, now=now)),
+        ("pull", database, partial(pull_master, database=database)),
+        ("drift", True, refresh_drift),
+    ]
+    stages = {name: stage for name, wanted, stage in every_stage if wanted}
 
     run = {"now": now.isoformat(), "stages": list(stages)}
     unfinished = store.marks.get("unfinished_run")
@@ -90,15 +100,18 @@ def register_sync_run(
     return drift
 
 
-def state_reset(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def state_reset(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, tables: Sequence[str] = RELOADED_TABLES
+) -> DataFrame:
     """Empty the ledger, documents and payloads and rewind the cursor, in one commit, before a full reload.
 
-    No file is removed, so the earlier version stays readable. Returns the row counts before and after.
+    No file is removed, so the earlier version stays readable. An emptied table no longer follows its landed
+    folder, so leave the payloads out of `tables` if another tool lands them. Returns the rows before and after.
     """
     store = Store(spark, data_dir, store_dir)
     before = store.at(store.version)
     with store.transaction() as transaction:
-        for name in RELOADED_TABLES:
+        for name in tables:
             transaction.clear(name)
         write_cursor(transaction, FIRST_CURSOR)
 
@@ -110,5 +123,5 @@ def state_reset(spark: SparkSession, data_dir: str, store_dir: str | None = None
             F.count_if(~F.col("old")).alias("rows_left"),
         )
 
-    report = reduce(DataFrame.unionByName, map(counts, RELOADED_TABLES))
+    report = reduce(DataFrame.unionByName, map(counts, tables))
     return report.withColumn("feed_cursor", F.lit(read_cursor(store)).cast("bigint"))

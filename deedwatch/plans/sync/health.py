@@ -24,7 +24,9 @@ def _side_by_side(*single_rows: DataFrame) -> DataFrame:
 def measure(store: Store, lasting: DataFrame, now: datetime) -> DataFrame:
     """The gauges of one version of the store and of its `lasting` drift, as one row."""
     midnight = timestamp(datetime.combine(now.date(), time.min))
-    todays_events = store.read("feed_events").where(F.col("registered_at") >= midnight)
+    # Where no deliveries are landed, the ledger is all that is known of the feed.
+    feed = store.read("feed_events" if store.has("feed_events") else "event_ledger")
+    todays_events = feed.where(F.col("registered_at") >= midnight)
     cursor = store.read("sync_state").where(F.col("state_key") == CURSOR_KEY)
     return _side_by_side(
         todays_events.agg(F.zeroifnull(F.min("seq")).alias("start_today")),

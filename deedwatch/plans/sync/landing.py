@@ -23,10 +23,58 @@ from deedwatch.sources.key_values import read_cursor
 from deedwatch.sources.master_database import MasterDatabase
 from deedwatch.sources.remote import Source, attempts, fetch_payloads, json_member, poll_stretches
 from deedwatch.sources.store import Store, Transaction
-from deedwatch.sources.tables import SCHEMAS, columns_of
+from deedwatch.sources.tables import columns_of
 from deedwatch.sources.workspace import materialise
 
 
+def pull_master(transaction: Transaction, database: MasterDatabase, with_owner_class: bool = False) -> None:
+    """Replace `master_owners` and `person_identities` by what the master register's database holds now."""
+    store = transaction.store
+    earlier_copy = store.read("master_owners") if store.has("master_owners") else None
+    owners = database.owners(store.spark, known_units=earlier_copy).where(F.col("level_code") >= FREEHOLD)
+    owner_class = F.col("owner_class") if with_owner_class else F.lit(None)
+    declared = {"owner_class": owner_class.cast("string"), "level_code": F.col("level_code").cast("decimal(5,0)")}
+    pulled = transaction.replace("master_owners", owners.withColumns(declared)).result()
+    transaction.replace("person_identities", database.identities(store.spark, known_numbers=pulled))
+
+
+def land_pages(
+    transaction: Transaction,
+    source: Source,
+    now: datetime,
+    parallelism: int = PARALLEL_CALLS,
+    page_size: int = PAGE_SIZE,
+) -> DataFrame:
+    """Poll the feed from the stored cursor and add the answers to `feed_pages`; return all answers.
+
+    Pages beyond a cursor that got no answer are not landed. They would move the sync's cursor past events that
+    nobody has seen, whereas this way the next poll goes on from there.
+    """
+    stretches = _unread_stretches(transaction.store, source, now, parallelism, page_size)
+    # Answers are stored before they are used, so that no later step can cause a second call.
+    pages = materialise(poll_stretches(stretches, source, page_size, parallelism))
+    stuck_at = pages.where("gave_up").agg(F.min("from_seq")).first()[0]
+    unbroken = pages if stuck_at is None else pages.where(F.col("from_seq") <= stuck_at)
+    _append_numbered(transaction, "feed_pages", unbroken, ["from_seq", "received_at"])
+    return pages
+
+
+def land_payloads(transaction: Transaction, source: Source, parallelism: int = PARALLEL_CALLS) -> DataFrame:
+    """Fetch the payloads that due documents lack into `unit_payloads` and `fetch_attempts`; return the attempts."""
+    store = transaction.store
+    due = store.read("unit_documents").where((F.col("status") == DUE) & F.col("event_id").isNotNull())
+    awaited = first_per_key(due.select("event_id", "unit_id", "seq"), ["event_id"], "unit_id")
+    if store.has("unit_payloads"):
+        awaited = lookup(awaited, store.read("unit_payloads").select("event_id"), ["event_id"], "left_anti")
+    tries = materialise(fetch_payloads(awaited, source, parallelism))
+    succeeded = F.col("http_status").eqNullSafe(HTTP_OK)
+    payloads = tries.where(succeeded).withColumnsRenamed({"started_at": "fetched_at", "body": "payload"})
+    transaction.append("unit_payloads", payloads.select(columns_of("unit_payloads")))
+    logged = tries.withColumn("body", F.when(~succeeded, F.col("body")))
+    _append_numbered(transaction, "fetch_attempts", logged, ["started_at", "event_id", "attempt"])
+    return tries
+
+
 def master_database_pull(
     spark: SparkSession,
     data_dir: str,
@@ -41,15 +89,8 @@ def master_database_pull(
     The copies take the place of the store's `master_owners` and `person_identities`. Returns their sizes.
     """
     store = Store(spark, data_dir, store_dir)
-    earlier_copy = store.read("master_owners") if store.has("master_owners") else None
-    owners = database.owners(spark, known_units=earlier_copy).where(F.col("level_code") >= FREEHOLD)
-    owner_class = F.col("owner_class") if with_owner_class else F.lit(None)
-    owners = owners.withColumns(
-        {"owner_class": owner_class.cast("string"), "level_code": F.col("level_code").cast("decimal(5,0)")}
-    )
     with store.transaction() as transaction:
-        pulled = transaction.replace("master_owners", owners).result()
-        transaction.replace("person_identities", database.identities(spark, known_numbers=pulled))
+        pull_master(transaction, database, with_owner_class)
 
     def size(name: str) -> DataFrame:
         counts = F.count("*").alias("n_rows"), F.count_distinct("nr").alias("n_numbers")
@@ -70,33 +111,23 @@ def remote_fetch_landing(
 ) -> DataFrame:
     """Poll the feed from the stored cursor and fetch the payloads that due documents lack.
 
-    No more than `parallelism` calls are in flight. All answers, failed ones too, are added in one commit to
+    No more than `parallelism` calls are in flight. The answers, failed ones too, are added in one commit to
     `feed_pages`, `fetch_attempts` and `unit_payloads`, for the sync to take in. Returns the number of calls
     per route and status.
     """
     store = Store(spark, data_dir, store_dir)
-    store.create_if_missing(**{name: SCHEMAS[name] for name in ("feed_pages", "fetch_attempts", "unit_payloads")})
-    due = store.read("unit_documents").where((F.col("status") == DUE) & F.col("event_id").isNotNull())
-    awaited = first_per_key(due.select("event_id", "unit_id", "seq"), ["event_id"], "unit_id")
-    unfetched = lookup(awaited, store.read("unit_payloads").select("event_id"), ["event_id"], "left_anti")
-
-    # Answers are stored before they are used, so that no later step can cause a second call.
-    stretches = _unread_stretches(store, source, now, parallelism, page_size)
-    pages = materialise(poll_stretches(stretches, source, page_size, parallelism))
-    tries = materialise(fetch_payloads(unfetched, source, parallelism))
-
-    succeeded = F.col("http_status").eqNullSafe(HTTP_OK)
-    payloads = tries.where(succeeded).withColumnsRenamed({"started_at": "fetched_at", "body": "payload"})
     with store.transaction() as transaction:
-        transaction.append("unit_payloads", payloads.select(columns_of("unit_payloads")))
-        _append_numbered(transaction, "feed_pages", pages, ["from_seq", "received_at"])
-        logged = tries.withColumn("body", F.when(~succeeded, F.col("body")))
-        _append_numbered(transaction, "fetch_attempts", logged, ["started_at", "event_id", "attempt"])
-
+        pages = land_pages(transaction, source, now, parallelism, page_size)
+        tries = land_payloads(transaction, source, parallelism)
     calls = pages.select(F.lit(PAGE_ROUTE), "http_status").union(tries.select(F.lit(PAYLOAD_ROUTE), "http_status"))
     return calls.toDF("route", "http_status").groupBy("route", "http_status").agg(F.count("*").alias("n_calls"))
 
 
+def next_id(store: Store, table: str, column: str) -> int:
+    """The number after the highest in a column; 1 if the table is empty or does not exist."""
+    return store.read(table).agg(F.zeroifnull(F.max(column))).first()[0] + 1 if store.has(table) else 1
+
+
 def _unread_stretches(store: Store, source: Source, now: datetime, parts: int, page_size: int) -> DataFrame:
     """Cut the feed from the cursor to today's first event into stretches; the last one runs to the feed's end."""
     cursor = read_cursor(store)
@@ -111,6 +142,6 @@ def _unread_stretches(store: Store, source: Source, now: datetime, parts: int, p
 def _append_numbered(transaction: Transaction, table: str, rows: DataFrame, order: list[str]) -> None:
     """Append `rows` with ids that go on, in `order`, from the highest in the table's first column."""
     id_column, *others = columns_of(table)
-    first_id = transaction.store.read(table).agg(F.zeroifnull(F.max(id_column))).first()[0] + 1
+    first_id = next_id(transaction.store, table, id_column)
     numbered = with_running(rows, order_by=order, offset=count_before())
     transaction.append(table, numbered.select((F.col("offset") + first_id).alias(id_column), *others))

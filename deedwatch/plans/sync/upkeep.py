@@ -11,10 +11,11 @@ from deedwatch.domain import HTTP_OK
 from deedwatch.operators.events import summarise_feed
 from deedwatch.operators.sizing import ROW_GROUP_BYTES, estimated_bytes
 from deedwatch.plans.ownership.reported import parse_compacted_owners
+from deedwatch.plans.sync.landing import next_id
 from deedwatch.session import shuffle_partitions
 from deedwatch.sources.store import Store
 from deedwatch.sources.synthetic import synthetic_events, synthetic_payload
-from deedwatch.sources.tables import SCHEMAS, columns_of
+from deedwatch.sources.tables import columns_of
 
 # The two tables that carry payloads, and the keys that they are joined on.
 BUCKET_KEYS = {"unit_documents": "unit_id", "unit_payloads": "event_id"}
@@ -27,9 +28,11 @@ def compact_store(
 
     Documents and payloads are bucketed by their key, after which a sync shuffles only those that it needs, and a
     drift refresh parses only the documents changed since. Other tables are ordered by their first column, so that
-    file statistics serve filters on it. By default the job takes every table that has layers or lacks its buckets.
-    Run it after the first load, and again once layers have grown to a noticeable share of a table. Returns each
-    new layout.
+    file statistics serve filters on it. Run it after the first load, and again once layers have grown to a
+    noticeable share of a table. Returns each new layout.
+
+    A compacted table no longer follows its landed folder. So by default the job takes only the documents and the
+    tables that jobs have added layers to, not those that other tools keep landing.
     """
     store = Store(spark, data_dir, store_dir)
     before, names = store.at(store.version), tables or _untidy_tables(store)
@@ -61,8 +64,10 @@ def _n_buckets(rows: DataFrame) -> int:
 
 
 def _untidy_tables(store: Store) -> list[str]:
-    layered = {name for name, table in store.tables.items() if table.layers}
-    return sorted(layered | {name for name in BUCKET_KEYS if store.has(name) and not store.describe(name).n_buckets})
+    names = {name for name, table in store.tables.items() if table.layers}
+    if store.has("unit_documents") and not store.describe("unit_documents").n_buckets:
+        names.add("unit_documents")
+    return sorted(names)
 
 
 def generate_feed(
@@ -75,11 +80,9 @@ def generate_feed(
     if count < 1:
         raise ValueError("count must be at least 1")
     store = Store(spark, data_dir, store_dir)
-    filled = ("feed_events", "unit_payloads", "fetch_attempts")
-    store.create_if_missing(**{name: SCHEMAS[name] for name in filled})
 
     def going_on(table: str, column: str) -> Column:
-        return F.col("id") + (store.read(table).agg(F.zeroifnull(F.max(column))).first()[0] + 1)
+        return F.col("id") + next_id(store, table, column)
 
     seqs = spark.range(count).select(going_on("feed_events", "seq").alias("seq"), "id")
     rows = synthetic_events(seqs, mix).withColumns(
@@ -94,6 +97,6 @@ def generate_feed(
         }
     )
     with store.transaction() as transaction:
-        for name in filled:
+        for name in ("feed_events", "unit_payloads", "fetch_attempts"):
             transaction.append(name, rows.select(columns_of(name)))
     return summarise_feed(store.read("feed_events")).withColumn("n_generated", F.lit(count).cast("bigint"))

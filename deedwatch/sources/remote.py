@@ -27,7 +27,7 @@ from deedwatch.domain import BACKOFF_SECONDS, FINAL_REFUSALS, HTTP_OK, PAGE_ROUT
 # The code below travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_PAGES_SCHEMA = "received_at timestamp_ntz, from_seq bigint, http_status int, body string"
+_PAGES_SCHEMA = "received_at timestamp_ntz, from_seq bigint, http_status int, body string, gave_up boolean"
 _ATTEMPTS_SCHEMA = (
     "event_id string, unit_id bigint, seq bigint, attempt int, started_at timestamp_ntz, http_status int,"
     " body string, message string"
@@ -106,16 +106,17 @@ def poll_stretches(stretches: DataFrame, source: Source, page_size: int, paralle
     """Page through each stretch of the feed from its `from_seq` to its `to_seq`, or to the end if that is null.
 
     Returns every answer as a raw page, failed attempts included. A stretch ends early at a page that brings
-    nothing new, which shows afterwards as a break in the chain of cursors.
+    nothing new; `gave_up` marks a cursor for which the source never gave a list of events.
     """
 
     def pages_of(from_seq: int, to_seq: int | None) -> Iterator[tuple]:
         cursor = from_seq
         while to_seq is None or cursor < to_seq:
-            for received_at, answer in attempts(source, PAGE_ROUTE, {"from": cursor, "limit": page_size}):
-                yield received_at, cursor, answer.status, answer.body
-            events = json_member(answer, "events", list) or []
-            seqs = [event.get("seq") for event in events if isinstance(event, dict)]
+            tries = list(attempts(source, PAGE_ROUTE, {"from": cursor, "limit": page_size}))
+            events = json_member(tries[-1][1], "events", list)
+            for received_at, answer in tries:
+                yield received_at, cursor, answer.status, answer.body, events is None
+            seqs = [event.get("seq") for event in events or [] if isinstance(event, dict)]
             highest = max((seq for seq in seqs if type(seq) is int), default=cursor)
             if highest <= cursor or len(events) < page_size:
                 return

@@ -48,7 +48,7 @@ def _apply_payloads(transaction: Transaction, payloads: DataFrame) -> None:
 
     applied = store.read("applied_payloads").withColumnRenamed("version", "applied")
     unseen = lookup(offers, applied, ["unit_id"]).where("applied IS NULL OR version > applied")
-    documents = narrowed(store.read("unit_documents").drop("payload"), offers, ["unit_id"])
+    documents = narrowed(store.read("unit_documents").drop("payload"), offers, "unit_id")
     current = unseen.join(documents, "unit_id", "left").where("seq IS NULL OR version.seq >= seq")
 
     is_new = F.col("seq").isNull()

@@ -11,13 +11,15 @@ import pytest
 from deedwatch.domain import DUE, FAILED, SYNCED
 from deedwatch.plans.documents.enrichment import payload_sync
 from deedwatch.plans.feed.ingest import feed_sync
+from deedwatch.plans.sync.application import register_sync_run
 from deedwatch.plans.sync.landing import master_database_pull, remote_fetch_landing
 from deedwatch.sources.master_database import MasterDatabase
 from deedwatch.sources.remote import Answer, HttpSource, attempts
-from tests.builders import cursor, document, master, payload, plan_of, rows_of
+from deedwatch.sources.tables import SCHEMAS
+from tests.builders import Site, cursor, document, event, master, owner, payload, plan_of, rows_of
 
 
-def scripted_source(feed, payload_answers):
+def scripted_source(feed, payload_answers, down_at=None, members=()):
     """A source whose class is local to this function, so that it is pickled whole for the executors."""
 
     class Scripted:
@@ -26,9 +28,11 @@ def scripted_source(feed, payload_answers):
         def get(self, route, parameters):
             if route == "/events/start":
                 return Answer(200, json.dumps({"seq": feed[len(feed) // 2]}))
+            if route == "/events" and parameters["from"] == down_at:
+                return Answer(503, message="busy")
             if route == "/events":
                 seqs = [seq for seq in feed if seq > parameters["from"]][: parameters["limit"]]
-                return Answer(200, json.dumps({"events": [{"seq": seq} for seq in seqs]}))
+                return Answer(200, json.dumps({"events": [dict(members, seq=seq) for seq in seqs]}))
             return payload_answers[parameters["event_id"]].pop(0)
 
         def pause(self, seconds):
@@ -74,6 +78,14 @@ def test_landed_answers_are_all_that_the_sync_needs(site):
     assert site.table("event_ledger", "seq") == [seq for seq in feed if seq > 10]
 
 
+def test_an_outage_in_the_middle_of_the_feed_loses_no_event(site):
+    feed = list(range(2, 80))
+    for down_at, taken in [(21, feed[:20]), (None, feed)]:
+        site.run(remote_fetch_landing, source=scripted_source(feed, {}, down_at), parallelism=3, page_size=5)
+        site.run(feed_sync)
+        assert site.table("event_ledger", "seq") == taken
+
+
 def test_http_failures_become_answers(monkeypatch):
     sent, failures = [], [error.HTTPError("", 404, "Not Found", {}, io.BytesIO(b"FFE-007")), TimeoutError("slow")]
 
@@ -118,3 +130,13 @@ def test_a_pull_is_parallel_and_leaves_filtering_to_the_database(spark, database
     owners = database.owners(spark).where("level_code >= 18").select("nr")
     plan = plan_of(owners)
     assert "numPartitions=3" in plan and "*GreaterThanOrEqual(LEVEL_CODE,18)" in plan and "OWNER_CLASS" not in plan
+
+
+def test_one_run_goes_from_the_live_systems_to_the_drift_without_landed_tables(spark, tmp_path, database):
+    source = scripted_source([2], {"event-2": [Answer(200, payload(owner("007"), owner("9")))]}, members=event(2))
+    drift = Site(spark, tmp_path, without=SCHEMAS).run(register_sync_run, source=source, database=database)
+    assert rows_of(drift, "unit_id", "nr", "diff_type", "status") == [
+        (None, "", "extra", None),
+        (1, "9", "missing", SYNCED),
+        (90, "9 ", "extra", None),
+    ]

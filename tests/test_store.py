@@ -13,7 +13,7 @@ from deedwatch.sources import store as store_module
 from deedwatch.sources.key_values import delete_value, get_value, set_value
 from deedwatch.sources.store import CommitConflict, Store
 from deedwatch.sources.workspace import materialise, passing_stages, shared_root
-from tests.builders import cursor, document, event, page, plan_of, rows_of
+from tests.builders import cursor, document, event, fetched, page, plan_of, rows_of
 
 
 def pairs(spark, *rows):
@@ -141,12 +141,17 @@ def test_after_compaction_a_sync_shuffles_only_the_documents_it_changes(site, as
     assert site.table("unit_documents", "unit_id", "seq") == list(expected.items())
 
 
+def test_compaction_leaves_alone_what_other_tools_keep_landing(site):
+    site.land(unit_payloads=[fetched(1, None)]).run(compact_store)
+    assert site.land(unit_payloads=[fetched(2, None)]).table("unit_payloads", "seq") == [1, 2]
+
+
 @pytest.mark.parametrize("n_units, buckets_read", [(1, "1 out of 4"), (3, "4 out of 4")])
 def test_few_keys_are_looked_up_in_their_own_buckets_only(spark, site, as_if_large, monkeypatch, n_units, buckets_read):
     monkeypatch.setattr(joins, "ROW_GROUP_BYTES", 1)
     monkeypatch.setattr(joins, "MAX_LISTED_KEYS", 2)
     site.land(unit_documents=[document(unit_id) for unit_id in range(20)]).run(compact_store)
-    found = joins.narrowed(site.store.read("unit_documents"), spark.range(n_units).toDF("unit_id"), ["unit_id"])
+    found = joins.narrowed(site.store.read("unit_documents"), spark.range(n_units).toDF("unit_id"), "unit_id")
     assert f"SelectedBucketsCount: {buckets_read}" in plan_of(found)
     assert rows_of(found, "unit_id") == list(range(n_units))
 
