@@ -13,7 +13,7 @@ from deedwatch.domain import (
     UNKNOWN_ERROR_REMARK,
 )
 from deedwatch.functions.strict_json import is_json_object, with_object
-from deedwatch.operators.joins import lookup, narrowed, skewed_lookup
+from deedwatch.operators.joins import narrowed, skewed_lookup
 from deedwatch.operators.keyed import first_per_key
 from deedwatch.operators.sizing import measured
 from deedwatch.sources.tables import DOCUMENT_COLUMNS
@@ -35,8 +35,8 @@ def attempt_outcome() -> Column:
 
 def fetch_outcomes(attempts: DataFrame) -> DataFrame:
     """Per event, the `outcome` and columns of the first attempt that ended its fetch; nulls while pending."""
-    judged = attempts.withColumn("outcome", attempt_outcome()).drop("body", "unit_id")
-    deciding = first_per_key(judged, ["event_id"], F.when(F.col("outcome").isNotNull(), F.col("attempt_id")))
+    rated = attempts.withColumn("outcome", attempt_outcome()).drop("body", "unit_id")
+    deciding = first_per_key(rated, ["event_id"], F.when(F.col("outcome").isNotNull(), F.col("attempt_id")))
     return deciding.fillna({"outcome": PENDING})
 
 
@@ -60,9 +60,10 @@ def settled_by_attempts(
     `updated_at`, so that the unit's drift stays visible. `synced_at` may use the attempt's `started_at`.
     """
     due = due.where(F.col("event_id").isNotNull())
-    ended = fetch_outcomes(attempts.where(attempt_outcome().isNotNull()))
-    # Few of all fetches are awaited. Knowing how few spares the payloads a shuffle.
-    awaited = measured(lookup(ended, due.select("event_id").distinct(), ["event_id"], "left_semi"))
+    # Few of all fetches are awaited. Knowing how few spares the attempts and the payloads a shuffle.
+    due_events = measured(due.select("event_id").distinct())
+    ending = skewed_lookup(attempts.where(attempt_outcome().isNotNull()), due_events, ["event_id"], "left_semi")
+    awaited = measured(fetch_outcomes(ending))
     usable = (F.col("outcome") == SUCCESS) & is_json_object(F.col("payload"))
     landed = narrowed(payloads.select("event_id", "payload"), awaited, "event_id")
     results = awaited.join(landed, "event_id", "left").select(

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedwatch.operators.keyed import most_frequent
-from deedwatch.operators.sizing import ROW_GROUP_BYTES, estimated_bytes, is_small, measured
+from deedwatch.operators.sizing import ROW_GROUP_BYTES, estimated_bytes, is_small
 from deedwatch.session import shuffle_partitions
+from deedwatch.sources.workspace import materialise
 
 # No more keys than this are salted. Each of the others then holds under a thousandth of the rows, and
 # adaptive execution splits their partitions where that is still too much.
@@ -66,12 +67,12 @@ def skewed_lookup(
 
     If neither side is small, one pass with bounded memory finds the frequent keys. Their rows are dealt into
     pieces by a hash of their content, and only their few partners in `table` are copied to each piece.
-    Set `stage` if `rows` are costly to compute, as that pass would compute them a second time.
+    Set `stage` if `rows` are costly to compute, as they are read twice unless the table is small.
     """
     if is_small(table):
         return rows.join(table, list(keys), how)
     if stage:
-        rows = measured(rows)
+        rows = materialise(rows)
     if is_small(rows):
         return lookup(rows, table, keys, how)
     if hot := hot_keys(rows, keys):

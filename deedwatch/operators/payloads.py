@@ -88,14 +88,14 @@ def read_owner(entry: Column) -> Column:
     return F.struct(nr.alias("nr"), code.alias("level_code"), id_kind.alias("id_kind"), flaw.alias("flaw"))
 
 
-def judged_entries(documents: DataFrame) -> DataFrame:
+def live_entries(documents: DataFrame) -> DataFrame:
     """The live documents `with_entries`, each entry also as the `owner` that `read_owner` makes of it."""
     return with_entries(live(documents)).withColumn("owner", computed_once(read_owner(F.col("entry"))))
 
 
 def owner_entries(documents: DataFrame) -> DataFrame:
     """One row per named owner of a live document, repeats included."""
-    named = judged_entries(documents).where("owner.flaw IS NULL")
+    named = live_entries(documents).where("owner.flaw IS NULL")
     return named.select("unit_id", "municipality", "owner.nr", "owner.level_code", "owner.id_kind")
 
 

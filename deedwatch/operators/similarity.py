@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedwatch.operators.joins import skewed_lookup
+from deedwatch.sources.workspace import materialise
 
 # Up to this many left texts in a group, comparing each right text with all of them is cheaper than signing.
 FEW_TEXTS = 16
@@ -46,8 +47,8 @@ def near_pairs(
         sized = skewed_lookup(side.where(F.col(text).isNotNull()), groups, group, "inner")
         return sized.select(*group, text, F.explode(signatures.otherwise(F.array(F.lit("")))).alias("signature"))
 
-    candidates = skewed_lookup(
-        signed(right, right_text), signed(left, left_text), [*group, "signature"], "inner", stage=True
-    )
+    # The planner does not see signatures multiply the rows, and would broadcast them on too low an estimate.
+    signed_left, signed_right = materialise(signed(left, left_text)), materialise(signed(right, right_text))
+    candidates = skewed_lookup(signed_right, signed_left, [*group, "signature"], "inner")
     distance = F.levenshtein(left_text, right_text, max_distance).alias("edit_distance")
     return candidates.select(*group, left_text, right_text, distance).where("edit_distance >= 0").distinct()

@@ -134,9 +134,9 @@ def failed_document_requeue(
         "updated_at": F.when(requeued, timestamp(now)).otherwise(F.col("updated_at")),
     }
     explained = skewed_lookup(failed, outcomes, ["event_id"]).withColumn("cause", cause)
-    judged = materialise(explained.withColumns(afterwards))
+    decided = materialise(explained.withColumns(afterwards))
     with store.transaction() as transaction:
-        transaction.merge("unit_documents", judged.where(requeued).select(failed.columns), ["unit_id"])
-        closed = judged.where(requeued).select("event_id", "exhausted_id").distinct()
+        transaction.merge("unit_documents", decided.where(requeued).select(failed.columns), ["unit_id"])
+        closed = decided.where(requeued).select("event_id", "exhausted_id").distinct()
         transaction.merge("requeued_fetches", closed, ["event_id"])
-    return judged.select("unit_id", "cause", "status", "remark", "updated_at")
+    return decided.select("unit_id", "cause", "status", "remark", "updated_at")

@@ -1,4 +1,4 @@
-"""Train, store, apply and judge a yes/no model, the same way for every job that has one."""
+"""Train, store, apply and assess a yes/no model, the same way for every job that has one."""
 
 from collections.abc import Sequence
 

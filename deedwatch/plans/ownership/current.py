@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedwatch.domain import FREEHOLD, SERIAL_NO
-from deedwatch.operators.payloads import judged_entries, live, owner_entries, with_content
+from deedwatch.operators.payloads import live, live_entries, owner_entries, with_content
 from deedwatch.plans.ownership.reported import current_reported
 from deedwatch.sources.store import Store
 
@@ -28,7 +28,7 @@ def owner_exclusions(spark: SparkSession, data_dir: str, store_dir: str | None =
     """
     reason = F.coalesce("no_entries", "owner.flaw", F.when(F.col("owner.id_kind") == SERIAL_NO, SERIAL_NO))
     return (
-        judged_entries(Store(spark, data_dir, store_dir).read("unit_documents"))
+        live_entries(Store(spark, data_dir, store_dir).read("unit_documents"))
         .withColumn("reason", reason)
         .where("reason IS NOT NULL")
         .groupBy("unit_id", "reason")

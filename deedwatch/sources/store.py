@@ -20,10 +20,9 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deedwatch.operators.keyed import last_per_key
 from deedwatch.session import prepare
 from deedwatch.sources.buckets import read_bucketed, write_bucketed
 from deedwatch.sources.files import Files
@@ -124,7 +123,11 @@ class Store:
         if not table.key:
             return self._scan(table.schema, table.layers)
         changes = self._scan(f"{table.schema}, _version bigint, _deleted boolean", table.layers)
-        return last_per_key(changes, table.key, "_version") if len(table.layers) > 1 else changes
+        if len(table.layers) == 1:
+            return changes
+        # A key has at most one row per layer.
+        newest = F.max("_version").over(Window.partitionBy(*table.key))
+        return changes.withColumn("_newest", newest).where("_version = _newest").drop("_newest")
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
