@@ -4,12 +4,19 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampNTZType)
 
 
 def _pick(
     choose: Callable, rows: DataFrame, key: Sequence[str], order: Column | str, extras: Sequence[Column]
 ) -> DataFrame:
-    picked = rows.groupBy(*key).agg(choose(F.struct(*rows.drop(*key).columns), order).alias("_row"), *extras)
+    others = rows.drop(*key).schema
+    # Values of fixed width can be picked in a hash table. Any other needs a sort, where one struct is cheapest.
+    if all(isinstance(field.dataType, _FIXED_WIDTH) for field in others):
+        return rows.groupBy(*key).agg(*(choose(name, order).alias(name) for name in others.names), *extras)
+    picked = rows.groupBy(*key).agg(choose(F.struct(*others.names), order).alias("_row"), *extras)
     return picked.select(*("_row.*" if name == "_row" else name for name in picked.columns))
 
 

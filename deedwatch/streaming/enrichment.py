@@ -30,8 +30,8 @@ def stream_payload_sync(
 ) -> DataFrame:
     """Settle each due document as soon as the attempt that ends its fetch arrives.
 
-    A settled document is no longer due, so later attempts pass it by and the stream needs no state. Returns
-    the documents settled, with the deciding attempt.
+    A settled document is no longer due, so later attempts pass it by and the stream needs no state. A payload
+    must be landed before the attempt that fetched it. Returns the documents settled, with the deciding attempt.
     """
     store = Store(spark, data_dir, store_dir)
     store.create_if_missing(deciding_attempts="unit_id bigint, attempt_id bigint")

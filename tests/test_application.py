@@ -1,6 +1,8 @@
 import random
+import re
 from collections import Counter
 from itertools import batched
+from pathlib import Path
 
 import pytest
 
@@ -134,3 +136,8 @@ def test_the_command_line_offers_every_job():
     parser = build_parser()
     assert all(name in parser.format_help() for name in jobs())
     assert parser.parse_args(["feed_sync_stream", "--data-dir", "d", "--arrivals", "follow"]).arrivals == Follow()
+
+
+def test_the_list_of_jobs_names_every_job():
+    listed = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", listed, re.MULTILINE)) == jobs().keys()

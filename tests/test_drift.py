@@ -5,6 +5,7 @@ import pytest
 
 from deedwatch.domain import DELETED, DUE, FAILED
 from deedwatch.plans.drift import patching
+from deedwatch.plans.drift.ageing import drift_ageing
 from deedwatch.plans.drift.patching import PatchIncomplete, drift_extract_csv, drift_patch_apply
 from deedwatch.plans.drift.refresh import drift_changes, drift_refresh
 from deedwatch.plans.drift.reports import UndecodableDrift, drift_report
@@ -70,6 +71,18 @@ def test_a_strict_report_fails_on_a_row_it_cannot_decode(registers):
         registers.run(drift_report, strict=True)
 
 
+def test_the_log_tells_when_drift_opened_closed_and_came_back(site):
+    days = [NOW + timedelta(days=day) for day in range(4)]
+    site.land(master_owners=[master(1, "a"), master(None, None)])
+    for day, mended in zip(days, [False, False, True, False]):
+        with site.store.transaction() as transaction:
+            landed = site.store.at(0).read("master_owners")
+            transaction.replace("master_owners", landed.where("nr IS NULL") if mended else landed)
+        log = site.run(drift_ageing, now=day)
+    expected = [(None, days[0], None), ("a", days[0], days[2]), ("a", days[3], None)]
+    assert rows_of(log, "nr", "opened_at", "closed_at") == expected
+
+
 def test_readers_keep_the_last_drift_table_until_a_refresh_completes(registers, stopped_at_commit):
     before = rows_of(registers.run(drift_refresh))
     registers.land(master_owners=[master(2, "missing")])
