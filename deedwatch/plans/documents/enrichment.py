@@ -99,7 +99,7 @@ def retry_outcomes(spark: SparkSession, data_dir: str, store_dir: str | None = N
 
     The attempt that ended the fetch also gives the attempts used, the seconds paused and the error text.
     """
-    outcomes = fetch_outcomes(Store(spark, data_dir, store_dir).read("fetch_attempts"))
+    outcomes = fetch_outcomes(Store(spark, data_dir, store_dir).read("fetch_attempts").drop("started_at"))
     paused = [
         F.when(F.col("attempt") == attempt, seconds)
         for attempt, seconds in enumerate(accumulate(BACKOFF_SECONDS), start=2)

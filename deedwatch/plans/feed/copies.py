@@ -1,10 +1,12 @@
 """The feed as a whole: what the ledger holds and what has been delivered since."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deedwatch.sources.store import Store
 
 
 def every_copy(store: Store) -> DataFrame:
-    """The ledger and all deliveries together. Ledger rows have no `delivery_id`."""
-    return store.read("feed_events").unionByName(store.read("event_ledger"), allowMissingColumns=True)
+    """The ledger and all deliveries, if any are landed, together. Ledger rows have no `delivery_id`."""
+    ledger = store.read("event_ledger").withColumn("delivery_id", F.lit(None).cast("bigint"))
+    return ledger.unionByName(store.read("feed_events").drop("received_at")) if store.has("feed_events") else ledger

@@ -49,55 +49,62 @@ def accept_pages(transaction: Transaction, pages: DataFrame) -> DataFrame:
     return decoded
 
 
-def ingest_pages(transaction: Transaction, now: datetime) -> int:
-    """Take in the events of the landed pages that lie beyond the cursor; return the new cursor.
+def ingest_pages(transaction: Transaction, now: datetime, fill_gaps: bool = False) -> int:
+    """Take in the events of the landed pages that lie beyond the cursor, or all to `fill_gaps`; return the cursor.
 
-    The pages of an earlier run hold nothing beyond the cursor that it left. They are read again only if the
+    The pages of an earlier run hold nothing beyond the cursor that it left, so they are passed over unless the
     cursor has been set back since.
     """
     store = transaction.store
     cursor, pages = read_cursor(store), store.read("feed_pages")
     taken = store.marks.get("pages_taken")
-    if taken and cursor >= taken["cursor"]:
+    if taken and cursor >= taken["cursor"] and not fill_gaps:
         pages = pages.where(F.col("page_id") > taken["page_id"])
     decoded = accept_pages(transaction, pages)
     last_page, highest = decoded.agg(F.max("page_id"), F.greatest(F.max("event.seq"), F.lit(cursor))).first()
     if last_page is not None:
         transaction.mark("pages_taken", {"page_id": last_page, "cursor": highest})
-    return _advance(transaction, first_page_events(page_events(decoded)), cursor, highest, now)
+    if fill_gaps or highest > cursor:
+        wanted = F.lit(True) if fill_gaps else F.col("seq") > cursor
+        _advance(transaction, first_page_events(page_events(decoded)), wanted, highest, now)
+    return highest
 
 
-def ingest_deliveries(transaction: Transaction, now: datetime) -> int:
-    """Take in the landed deliveries that lie beyond the cursor; return the new cursor."""
+def ingest_deliveries(transaction: Transaction, now: datetime) -> None:
+    """Take in the landed deliveries that lie beyond the cursor."""
     cursor = read_cursor(transaction.store)
     deliveries = transaction.store.read("feed_events")
     quarantine_deliveries(transaction, deliveries)
     highest = deliveries.agg(F.greatest(F.max("seq"), F.lit(cursor))).first()[0]
-    return _advance(transaction, first_deliveries(deliveries.drop("received_at")), cursor, highest, now)
+    if highest > cursor:
+        _advance(transaction, first_deliveries(deliveries.drop("received_at")), F.col("seq") > cursor, highest, now)
 
 
-def _advance(transaction: Transaction, events: DataFrame, cursor: int, highest: int, now: datetime) -> int:
-    if highest > cursor:
-        write_cursor(transaction, highest)
-        # Normally the ledger ends at the cursor, and file statistics answer this filter without a scan.
-        ahead = F.col("seq") > cursor
-        ledger = transaction.store.read("event_ledger").where(ahead)
-        record_events(transaction, not_in_ledger(events.where(ahead).select(EVENT_COLUMNS), ledger), timestamp(now))
-    return highest
+def _advance(transaction: Transaction, events: DataFrame, wanted: Column, new_cursor: int, now: datetime) -> None:
+    write_cursor(transaction, new_cursor)
+    # Normally the ledger ends below the wanted numbers, and file statistics answer this filter without a scan.
+    ledger = transaction.store.read("event_ledger").where(wanted)
+    record_events(transaction, not_in_ledger(events.where(wanted).select(EVENT_COLUMNS), ledger), timestamp(now))
 
 
 def feed_sync(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, now: datetime = DEFAULT_NOW
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    now: datetime = DEFAULT_NOW,
+    fill_gaps: bool = False,
 ) -> DataFrame:
     """Take in the landed feed pages from the stored cursor on.
 
     New events join the ledger, each unit's document moves to its newest event, and the cursor moves to the
     highest sequence number seen. The three are committed together, so a stopped or repeated run neither loses
-    nor repeats an event. Returns all documents with the resulting `feed_cursor`.
+    nor repeats an event. With `fill_gaps` it also takes the events behind the cursor that the ledger lacks.
+    Returns all documents with the resulting `feed_cursor`.
     """
     store = Store(spark, data_dir, store_dir)
     with store.transaction() as transaction:
-        cursor = ingest_pages(transaction, now)
+        cursor = ingest_pages(transaction, now, fill_gaps)
     return store.read("unit_documents").withColumn("feed_cursor", F.lit(cursor).cast("bigint"))
 
 
@@ -126,7 +133,7 @@ def ledger_append(
         raise MissingSequenceNumber(f"Delivery {unnumbered.delivery_id} has no sequence number")
     with store.transaction() as transaction:
         quarantine_deliveries(transaction, deliveries)
-        new_events = not_in_ledger(first_deliveries(deliveries).select(EVENT_COLUMNS), stored)
+        new_events = not_in_ledger(first_deliveries(deliveries.drop("received_at")).select(EVENT_COLUMNS), stored)
         appended = transaction.append("event_ledger", new_events).result()
     return stored.withColumn("appended", F.lit(False)).unionByName(appended.withColumn("appended", F.lit(True)))
 

@@ -97,15 +97,18 @@ def ledger_page_export(
     numbered = with_rank(ledger, materialise(index_seqs(ledger)))
     events = F.sort_array(F.collect_list(F.struct(*EVENT_COLUMNS))).alias("events")
     # Gathering events shrinks nothing, so it is done after the shuffle only.
-    paged = numbered.withColumn("page_no", F.expr(f"(rank - 1) div {page_size:d} + 1"))
-    pages = paged.repartition("page_no").groupBy("page_no").agg(
-        F.zeroifnull(F.min_by("previous", "seq")).alias("from_seq"),
-        F.min("seq").alias("first_seq"),
-        F.max("seq").alias("last_seq"),
-        F.count("*").cast("int").alias("n_events"),
-        F.to_json(F.struct(events), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}).alias("body"),
+    pages = materialise(
+        numbered.withColumn("page_no", F.expr(f"(rank - 1) div {page_size:d} + 1"))
+        .repartition("page_no")
+        .groupBy("page_no")
+        .agg(
+            F.zeroifnull(F.min_by("previous", "seq")).alias("from_seq"),
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+            F.count("*").cast("int").alias("n_events"),
+            F.to_json(F.struct(events), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}).alias("body"),
+        )
     )
-    pages = materialise(pages)
     with store.transaction() as transaction:
         transaction.export("ledger_pages", pages.select("body").write.text)
     return pages

@@ -19,6 +19,7 @@ from deedwatch.domain import (
 from deedwatch.operators.joins import lookup
 from deedwatch.operators.keyed import first_per_key
 from deedwatch.operators.running import count_before, with_running
+from deedwatch.plans.feed.audits import gap_refetch_plan
 from deedwatch.sources.key_values import read_cursor
 from deedwatch.sources.master_database import MasterDatabase
 from deedwatch.sources.remote import Source, attempts, fetch_payloads, json_member, poll_stretches
@@ -44,16 +45,20 @@ def land_pages(
     now: datetime,
     parallelism: int = PARALLEL_CALLS,
     page_size: int = PAGE_SIZE,
+    gaps: DataFrame | None = None,
 ) -> DataFrame:
-    """Poll the feed from the stored cursor and add the answers to `feed_pages`; return all answers.
+    """Poll the feed from the stored cursor, and in the stretches of `gaps`, into `feed_pages`; return all answers.
 
     Pages beyond a cursor that got no answer are not landed. They would move the sync's cursor past events that
     nobody has seen, whereas this way the next poll goes on from there.
     """
-    stretches = _unread_stretches(transaction.store, source, now, parallelism, page_size)
+    cursor = read_cursor(transaction.store)
+    stretches = _unread_stretches(transaction.store.spark, source, cursor, now, parallelism, page_size)
+    if gaps is not None:
+        stretches = stretches.unionByName(gaps.where(F.col("from_seq") < cursor).select(stretches.columns))
     # Answers are stored before they are used, so that no later step can cause a second call.
     pages = materialise(poll_stretches(stretches, source, page_size, parallelism))
-    stuck_at = pages.where("gave_up").agg(F.min("from_seq")).first()[0]
+    stuck_at = pages.where(F.col("gave_up") & (F.col("from_seq") >= cursor)).agg(F.min("from_seq")).first()[0]
     unbroken = pages if stuck_at is None else pages.where(F.col("from_seq") <= stuck_at)
     _append_numbered(transaction, "feed_pages", unbroken, ["from_seq", "received_at"])
     return pages
@@ -108,16 +113,21 @@ def remote_fetch_landing(
     now: datetime = DEFAULT_NOW,
     parallelism: int = PARALLEL_CALLS,
     page_size: int = PAGE_SIZE,
+    refetch_gaps: bool = False,
 ) -> DataFrame:
     """Poll the feed from the stored cursor and fetch the payloads that due documents lack.
 
     No more than `parallelism` calls are in flight. The answers, failed ones too, are added in one commit to
     `feed_pages`, `fetch_attempts` and `unit_payloads`, for the sync to take in. Returns the number of calls
     per route and status.
+
+    With `refetch_gaps` it also polls the stretches of `gap_refetch_plan`. Their events lie behind the cursor, so
+    it takes a `feed_sync` with `fill_gaps` to apply them.
     """
     store = Store(spark, data_dir, store_dir)
+    gaps = gap_refetch_plan(spark, data_dir, store_dir, page_size=page_size) if refetch_gaps else None
     with store.transaction() as transaction:
-        pages = land_pages(transaction, source, now, parallelism, page_size)
+        pages = land_pages(transaction, source, now, parallelism, page_size, gaps)
         tries = land_payloads(transaction, source, parallelism)
     calls = pages.select(F.lit(PAGE_ROUTE), "http_status").union(tries.select(F.lit(PAYLOAD_ROUTE), "http_status"))
     return calls.toDF("route", "http_status").groupBy("route", "http_status").agg(F.count("*").alias("n_calls"))
@@ -128,13 +138,14 @@ def next_id(store: Store, table: str, column: str) -> int:
     return store.read(table).agg(F.zeroifnull(F.max(column))).first()[0] + 1 if store.has(table) else 1
 
 
-def _unread_stretches(store: Store, source: Source, now: datetime, parts: int, page_size: int) -> DataFrame:
+def _unread_stretches(
+    spark: SparkSession, source: Source, cursor: int, now: datetime, parts: int, page_size: int
+) -> DataFrame:
     """Cut the feed from the cursor to today's first event into stretches; the last one runs to the feed's end."""
-    cursor = read_cursor(store)
     *_, (_, answer) = attempts(source, START_ROUTE, {"date": now.date().isoformat()})
     known_end = max(json_member(answer, "seq", int) or cursor, cursor + 1)
     length = page_size * ((known_end - cursor) // (page_size * parts) + 1)
-    starts = store.spark.range(cursor, known_end, length).toDF("from_seq")
+    starts = spark.range(cursor, known_end, length).toDF("from_seq")
     to_seq = F.col("from_seq") + length
     return starts.withColumn("to_seq", F.when(to_seq < known_end, to_seq))
 

@@ -86,6 +86,18 @@ def test_an_outage_in_the_middle_of_the_feed_loses_no_event(site):
         assert site.table("event_ledger", "seq") == taken
 
 
+def test_gaps_behind_the_cursor_can_be_polled_again_and_filled(spark, tmp_path):
+    feed, lost = list(range(1, 31)), {3, 4, 17}
+    site = Site(spark, tmp_path, without=["feed_events"])
+    site.land(event_ledger=[event(seq) for seq in feed if seq not in lost], sync_state=cursor(30))
+    source = scripted_source(feed, {}, members=event(0, unit_id=9))
+    site.run(remote_fetch_landing, source=source, page_size=5, refetch_gaps=True)
+    assert site.table("feed_pages", "from_seq") == [2, 16, 30]
+    assert site.run(feed_sync).isEmpty()
+    assert rows_of(site.run(feed_sync, fill_gaps=True), "unit_id", "seq", "feed_cursor") == [(9, 17, 30)]
+    assert site.table("event_ledger", "seq") == feed
+
+
 def test_http_failures_become_answers(monkeypatch):
     sent, failures = [], [error.HTTPError("", 404, "Not Found", {}, io.BytesIO(b"FFE-007")), TimeoutError("slow")]
 
