@@ -39,16 +39,20 @@ class Files:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
-        """Make `path` appear with all of `text` at once; raise FileExistsError if it is taken."""
-        system, target = self._locate(path)
-        _, draft = self._locate(f"{path}.{uuid4().hex}.draft")
-        stream = system.create(draft, False)
+    def write_bytes(self, path: str, content: bytes) -> None:
+        system, located = self._locate(path)
+        stream = system.create(located, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if system.exists(target) or not system.rename(draft, target):
+
+    def publish_text(self, path: str, text: str) -> None:
+        """Make `path` appear with all of `text` at once; raise FileExistsError if it is taken."""
+        system, target = self._locate(path)
+        draft = f"{path}.{uuid4().hex}.draft"
+        self.write_bytes(draft, text.encode())
+        if system.exists(target) or not system.rename(self._path(draft), target):
             raise FileExistsError(path) if system.exists(target) else OSError(f"Could not publish {path}")
 
     def remove_folder(self, folder: str) -> None:

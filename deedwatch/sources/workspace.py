@@ -1,16 +1,20 @@
 """Scratch space that every executor can reach and that outlives any of them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from io import BytesIO
+from pathlib import Path
 from uuid import uuid4
+from zipfile import ZipFile
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deedwatch.sources.files import Files
 
 _passing_stages: ContextVar[list[str]] = ContextVar("passing_stages")
+_shipped_to: set[str] = set()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -44,13 +48,39 @@ def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 @contextmanager
-def passing_stages(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that `materialise` wrote within the block, so that an endless job fills no disk."""
-    made: list[str] = []
+def passing_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that `materialise` wrote within the block, so that a long job fills no disk.
+
+    The block is given a form of `materialise` for the tables that must outlast it, such as its result.
+    """
+    outer, made = _passing_stages.get([]), []
+
+    def lasting(rows: DataFrame) -> DataFrame:
+        table = materialise(rows)
+        outer.append(made.pop())
+        return table
+
     token = _passing_stages.set(made)
     try:
-        yield
+        yield lasting
     finally:
         _passing_stages.reset(token)
         for folder in made:
             Files(spark).remove_folder(folder)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let tasks import this library even where it is not installed. It is sent once per application."""
+    context = spark.sparkContext
+    if context.applicationId in _shipped_to:
+        return
+    package, archive = Path(__file__).parents[1], BytesIO()
+    # A library that is run from an archive has come with --py-files, and the executors have it already.
+    if package.is_dir():
+        with ZipFile(archive, "w", strict_timestamps=False) as zipped:
+            for module in package.rglob("*.py"):
+                zipped.write(module, module.relative_to(package.parent))
+        path = f"{fresh_folder(spark, 'library')}.zip"
+        Files(spark).write_bytes(path, archive.getvalue())
+        context.addPyFile(path)
+    _shipped_to.add(context.applicationId)
