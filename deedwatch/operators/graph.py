@@ -12,29 +12,29 @@ from pyspark.sql import functions as F
 from deedwatch.operators.joins import skewed_lookup
 from deedwatch.sources.workspace import materialise
 
-# Each pass follows this many further links of the pass before, so the reach of a link grows fourfold.
-HOPS_PER_PASS = 3
-
 
 def follow_to_end(links: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
     """Replace each link's `target` by the end of its chain, adding up the columns in `totals` on the way.
 
-    `links` has one row per `node` and no cycles. A chain ends at a target that is not a node.
+    `links` has one row per `node` and no cycles. A chain ends at a target that is not a node. Each pass doubles
+    the reach of the links that are still on their way; one that has arrived is not written again.
     """
-    state = materialise(links.withColumn("arrived", F.lit(False)))
+    moving = known = materialise(links.withColumn("arrived", F.lit(False)))
+    finished = known.limit(0)
     while True:
-        onward = state.select(F.col("node").alias("target"), F.struct("target", "arrived", *totals).alias("next"))
-        for hop in range(HOPS_PER_PASS):
-            state = skewed_lookup(state, onward, ["target"], stage=hop > 0).withColumns(
-                {
-                    "target": F.coalesce("next.target", "target"),
-                    "arrived": F.coalesce("next.arrived", F.lit(True)),
-                    **{name: F.col(name) + F.zeroifnull(F.col("next")[name]) for name in totals},
-                }
-            ).drop("next")
-        state = materialise(state)
-        if state.where(~F.col("arrived")).isEmpty():
-            return state.select(links.columns)
+        onward = known.select(F.col("node").alias("target"), F.struct("target", "arrived", *totals).alias("next"))
+        advanced = skewed_lookup(moving, onward, ["target"]).withColumns(
+            {
+                "target": F.coalesce("next.target", "target"),
+                "arrived": F.coalesce("next.arrived", F.lit(True)),
+                **{name: F.col(name) + F.zeroifnull(F.col("next")[name]) for name in totals},
+            }
+        )
+        advanced = materialise(advanced.drop("next"))
+        known = finished.unionByName(advanced)
+        finished, moving = known.where("arrived"), advanced.where(~F.col("arrived"))
+        if moving.isEmpty():
+            return finished.select(links.columns)
 
 
 def linked_groups(pairs: DataFrame, member: str, link: str) -> DataFrame:
@@ -56,22 +56,23 @@ def linked_groups(pairs: DataFrame, member: str, link: str) -> DataFrame:
         .groupBy(member)
         .agg(F.count(link).alias("n_links"))
     )
-    grouped = materialise(_relabel(members.withColumn("group_id", F.col(member)), "group_id", _lowest_reachable(edges)))
+    grouped = materialise(relabel(members.withColumn("group_id", F.col(member)), "group_id", lowest_reachable(edges)))
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("n_members"), F.sum("n_links").alias("n_links"))
     return skewed_lookup(grouped.select(member, "group_id"), sizes, ["group_id"], "inner")
 
 
-def _lowest_reachable(edges: DataFrame) -> DataFrame:
+def lowest_reachable(edges: DataFrame) -> DataFrame:
     """The lowest connected node (`target`) for every `node` that is not itself the lowest.
 
+    `edges` has the columns `low` and `high`, which may come in either order.
     Each node hooks onto its lowest lower neighbour, and the trees so formed shrink into their roots. A root
     that nothing hooked onto hooks in the next step, so every two steps at least halve the nodes.
     """
     edges, found = _normalised(edges), None
     while found is None or not edges.isEmpty():
         roots = follow_to_end(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("target")))
-        found = roots if found is None else materialise(_relabel(found, "target", roots).unionByName(roots))
-        edges = _normalised(_relabel(_relabel(edges, "low", roots), "high", roots, stage=True))
+        found = roots if found is None else materialise(relabel(found, "target", roots).unionByName(roots))
+        edges = _normalised(relabel(relabel(edges, "low", roots), "high", roots, stage=True))
     return found
 
 
@@ -80,7 +81,8 @@ def _normalised(edges: DataFrame) -> DataFrame:
     return materialise(edges.where(F.col("low") != F.col("high")).select(*ends).distinct())
 
 
-def _relabel(rows: DataFrame, column: str, roots: DataFrame, stage: bool = False) -> DataFrame:
+def relabel(rows: DataFrame, column: str, roots: DataFrame, stage: bool = False) -> DataFrame:
+    """Replace each value of `column` that is a `node` of `roots` by its `target`."""
     labels = roots.select(F.col("node").alias(column), F.col("target").alias("_root"))
     labelled = skewed_lookup(rows, labels, [column], stage=stage)
     return labelled.withColumn(column, F.coalesce("_root", column)).select(rows.columns)

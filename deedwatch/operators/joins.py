@@ -61,12 +61,19 @@ def within_range(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
 
 
 def skewed_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, stage: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    stage: bool = False,
+    dealt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Like `lookup`, for rows of which any share may have the same key, null included.
 
     If neither side is small, one pass with bounded memory finds the frequent keys. Their rows are dealt into
-    pieces by a hash of their content, and only their few partners in `table` are copied to each piece.
+    pieces by a hash of the columns in `dealt_by`, by default all, and only their few partners in `table` are
+    copied to each piece. Rows that are equal in those columns stay together, so reduce copies first.
     Set `stage` if `rows` are costly to compute, as they are read twice unless the table is small.
     """
     if is_small(table):
@@ -76,7 +83,7 @@ def skewed_lookup(
     if is_small(rows):
         return lookup(rows, table, keys, how)
     if hot := hot_keys(rows, keys):
-        dealt, copied = salted(rows, table, keys, hot)
+        dealt, copied = salted(rows, table, keys, hot, dealt_by)
         return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
     return rows.join(table, list(keys), how)
 
@@ -90,11 +97,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
 
 
 def salted(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Sequence[tuple[int, int]]
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Sequence[tuple[int, int]], dealt_by: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """Add a `_salt` to join on: `rows` with a `hot` key are dealt into its pieces, and their partners copied."""
     key_hash, pieces = F.xxhash64(*keys), dict(hot)
     pieces_by_key = F.map_from_arrays(F.lit(list(pieces)), F.lit(list(pieces.values())))
     n_salts = F.when(key_hash.isin(*pieces), pieces_by_key[key_hash]).otherwise(1) if pieces else F.lit(1)
-    dealt = rows.withColumn("_salt", F.when(n_salts > 1, F.pmod(F.hash(*rows.columns), n_salts)).otherwise(0))
+    piece = F.pmod(F.hash(*(dealt_by or rows.columns)), n_salts)
+    dealt = rows.withColumn("_salt", F.when(n_salts > 1, piece).otherwise(0))
     return dealt, table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
