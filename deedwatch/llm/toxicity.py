@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedwatch.functions.strict_json import computed_once
 from deedwatch.llm.arrays import Words, among, mix, owners, positions_in, record_lists, run_bounds, text_chunks
-from deedwatch.llm.corpus import CHUNK_BYTES, whole_text, with_computed
+from deedwatch.llm.corpus import CHUNK_BYTES, whole_text, with_computed, words_of
 from deedwatch.sources.workspace import ship_library
 
 # A word's features are the word and its first so many bytes, which its inflected forms share.
@@ -53,15 +54,17 @@ def train_toxicity_model(
     """Fit the model to the documents that `labels` (`doc_id`, `toxic` as 0 or 1) covers.
 
     One task fits it on a repeatable random sample: at most `max_documents` labels, and as many of their whole
-    texts as have `max_bytes`. That also bounds the model. Each unit of weight costs `penalty` in log likelihood,
-    so few features get any. Null ids and labels are left out. Copies of a text count once, and as toxic if any
-    is labelled so. Without toxic examples, the model finds nothing toxic.
+    texts as have `max_bytes`. That also bounds the model. A unit of weight on a doubtful feature costs `penalty`
+    in log likelihood. Null ids and labels are left out. Texts with the same label and lowest trigram hash count
+    once, so copies do not vouch for each other. Without toxic examples, the model finds nothing toxic.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic"))
     chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     labelled = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text")).join(F.broadcast(chosen), "doc_id")
-    sample = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    trigrams = F.transform("words", lambda _, at: F.xxhash64(F.slice("words", at + 1, 3)))
+    split = labelled.withColumn("words", computed_once(words_of(F.col("text"))))
+    sample = split.groupBy(F.array_min(trigrams), "toxic").agg(F.min("text").alias("text")).select("text", "toxic")
 
     def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, room = [], max_bytes
@@ -150,20 +153,33 @@ class _Sentences:
         return points[1:] - points[0]
 
 
-def _telling_features(sample: Sequence[pa.RecordBatch]) -> np.ndarray:
-    """The features that are clearly more common in toxic documents than in the others."""
+def _telling_features(sample: Sequence[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features that are clearly more common in toxic documents than in the others.
+
+    With each come the log odds that a document which has it is toxic, and the belief that this is no accident: its
+    likelihood ratio, held against the number of features that had their chance.
+    """
     toxic = [part["text"].filter(part["toxic"]) for part in sample]
     features = np.setdiff1d(np.concatenate([np.unique(_Sentences(texts).features) for texts in toxic]), [0])
     in_toxic = sum(_Sentences(texts).document_counts(features) for texts in toxic)
     features, in_toxic = features[in_toxic >= _MIN_TOXIC_DOCUMENTS], in_toxic[in_toxic >= _MIN_TOXIC_DOCUMENTS]
     in_others = sum(_Sentences(part["text"]).document_counts(features) for part in sample) - in_toxic
-    n_toxic = sum(map(len, toxic))
-    return features[in_toxic * (sum(map(len, sample)) - n_toxic) >= _MIN_LIFT * in_others * n_toxic]
+
+    usual, share = (sum(map(len, toxic)) + 1) / (sum(map(len, sample)) + 2), (in_toxic + 1) / (in_toxic + in_others + 2)
+    evidence = in_toxic * np.log(share / usual) + in_others * np.log((1 - share) / (1 - usual))
+    belief = np.exp(-np.logaddexp(0, np.log1p(len(features)) - evidence))
+    telling = in_toxic * (1 - usual) >= _MIN_LIFT * in_others * usual
+    return features[telling], np.log(share / (1 - share))[telling], belief[telling]
 
 
 def _fit(sample: Sequence[pa.RecordBatch], penalty: float) -> ToxicityModel:
-    """Maximise the penalised likelihood of the labels by Adam steps, keeping all weights at or above zero."""
-    features, documents, occurrences, n_texts = _telling_features(sample), [], [], 0
+    """Maximise the penalised likelihood of the labels by Adam steps, keeping all weights at or above zero.
+
+    Under noisy-or one insult explains a document, and would leave nothing to learn about the others in it. So
+    believable features begin as guilty and go unpenalised: only harmless documents that have them can clear them.
+    """
+    features, log_odds, belief = _telling_features(sample)
+    documents, occurrences, n_texts = [], [], 0
     for part in sample:
         sentences = _Sentences(part["text"])
         sentence, feature = sentences.occurrences(features)
@@ -183,15 +199,17 @@ def _fit(sample: Sequence[pa.RecordBatch], penalty: float) -> ToxicityModel:
         total = surprise[0] + surprise[1] * n_blank + np.bincount(document, surprise[2:], n_texts)
         pull, scores = toxic / -np.expm1(-total) - 1, -np.expm1(-surprise)
         of_sentence = pull[document] * scores[2:]
-        of_weights = np.bincount(feature, of_sentence[sentence], len(features)) - penalty
+        of_weights = np.bincount(feature, of_sentence[sentence], len(features)) - penalty * (1 - belief)
         return np.r_[scores[0] * pull.sum(), scores[1] * (pull * n_blank).sum() + of_sentence.sum(), of_weights]
 
-    values = np.r_[_HARMLESS_LOG_ODDS, _HARMLESS_LOG_ODDS, np.zeros(len(features))]
+    values = np.r_[_HARMLESS_LOG_ODDS, _HARMLESS_LOG_ODDS, belief * (log_odds - _HARMLESS_LOG_ODDS)]
     mean, square = np.zeros((2, len(values)))
+    # Adam follows the faintest slope at full speed. That suits the two biases, but a weight should need a reason.
+    inertia = np.r_[1e-3, 1e-3, np.full(len(features), 0.5)]
     for step in range(1, _STEPS + 1):
         slope = gradient(values[0], values[1], values[2:])
         mean, square = 0.9 * mean + 0.1 * slope, 0.9 * square + 0.1 * slope**2
-        values += _STEP_SIZE * (1 - step / _STEPS) * mean / (np.sqrt(square) + penalty + 1e-9)
+        values += _STEP_SIZE * (1 - step / _STEPS) * mean / (np.sqrt(square) + inertia)
         values[2:] = np.maximum(values[2:], 0)
     used = values[2:] > 0
     return ToxicityModel(values[0], values[1], features[used], values[2:][used])
