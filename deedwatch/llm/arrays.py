@@ -36,6 +36,21 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The order that sorts unsigned 64-bit hashes.
+
+    Sorting their high bits with each place packed into the low ones is several times faster than an indirect sort,
+    and leaves next to nothing for a merge sort to put right.
+    """
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    packed = hashes & ~low_bits
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    packed &= low_bits
+    nearly = packed.view(np.int64)
+    return nearly.take(np.argsort(hashes.take(nearly), kind="stable"))
+
+
 def positions_in(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A mask of the `wanted` values that the sorted array holds, and their positions in it."""
     at = np.searchsorted(ordered, wanted)

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from deedwatch.llm.arrays import run_bounds
+from deedwatch.llm.arrays import hash_order, owners, run_bounds
 
 RUNS = "shard int, run binary"
 _MERGED_AT_ONCE = 1_000_000
@@ -28,9 +28,8 @@ class Counts(NamedTuple):
     @classmethod
     def summed(cls, keys: np.ndarray, values: Iterable[np.ndarray]) -> "Counts":
         """Add up the values of equal keys."""
-        order = np.argsort(keys)
-        firsts = run_bounds(keys := keys[order])[:-1]
-        return cls(keys[firsts], [np.add.reduceat(value[order], firsts, dtype=np.float64) for value in values])
+        distinct, places = distinct_keys(keys)
+        return cls(distinct, [np.bincount(places, value) for value in values])
 
     @classmethod
     def merged(cls, runs: Iterable[bytes]) -> "Counts":
@@ -49,17 +48,17 @@ class Counts(NamedTuple):
         return merge(parts)
 
     def packed(self) -> bytes:
-        """The gaps between keys and the values, with all first bytes together and so on, compressed."""
-        gaps = np.diff(self.keys, prepend=np.uint64(0))
-        table = np.stack([gaps, *(np.asarray(value, np.float64).view(np.uint64) for value in self.values)])
-        planes = table.astype("<u8", copy=False).view(np.uint8).reshape(len(table), len(gaps), 8).transpose(0, 2, 1)
-        return bytes([len(table)]) + zstandard.compress(planes.tobytes(), 1)
+        """The keys as their gaps, with all first bytes together and so on, then the values row by row; compressed."""
+        gaps = np.diff(self.keys, prepend=np.uint64(0)).astype("<u8", copy=False)
+        planes, rows = gaps.view("u1").reshape(-1, 8).T, np.array(self.values, "<f8").T
+        return bytes([len(self.values)]) + zstandard.compress(np.concatenate([planes.ravel(), rows.ravel().view("u1")]), 1)
 
     @classmethod
     def unpacked(cls, run: bytes) -> "Counts":
-        planes = np.frombuffer(zstandard.decompress(run[1:]), np.uint8).reshape(run[0], 8, -1)
-        gaps, *values = np.frombuffer(planes.transpose(0, 2, 1).tobytes(), "<u8").reshape(run[0], -1)
-        return cls(np.cumsum(gaps), [value.view("<f8") for value in values])
+        width, data = run[0], np.frombuffer(zstandard.decompress(run[1:]), "u1")
+        planes, rows = np.split(data, [len(data) // (1 + width)])
+        gaps = np.stack(planes.reshape(8, -1), axis=1).view("<u8")
+        return cls(np.cumsum(gaps), [*rows.view("<f8").reshape(len(gaps), width).T])
 
     def part(self, rows: slice | np.ndarray) -> "Counts":
         return Counts(self.keys[rows], [value[rows] for value in self.values])
@@ -72,6 +71,15 @@ class Counts(NamedTuple):
         return pa.record_batch({"shard": pa.array(list(parts), pa.int32()), "run": runs, **same})
 
 
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and the place of each of `keys` among them."""
+    order = hash_order(keys)
+    bounds = run_bounds(keys := keys.take(order))
+    places = np.empty(len(keys), np.int64)
+    places[order] = owners(bounds)
+    return keys.take(bounds[:-1]), places
+
+
 def shard_ranges(keys: np.ndarray, n_shards: int) -> Iterator[tuple[int, slice]]:
     """The shards that have any of the sorted `keys`, and which they have. Shards are equal parts of the range."""
     shards = (keys >> 32) * np.uint64(n_shards) >> 32

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 
 from deedwatch.llm.arrays import mix, positions_in
-from deedwatch.llm.hash_counts import Counts, shard_ranges
+from deedwatch.llm.hash_counts import Counts, distinct_keys, shard_ranges
 
 
 def _located(uri: str) -> tuple[FileSystem, str]:
@@ -62,13 +62,13 @@ class HashTable:
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The row of each key; zeros for a key that the table does not have."""
-        order = np.argsort(keys)
-        keys, result = keys[order], np.zeros((len(keys), self.width), np.int64)
+        keys, places = distinct_keys(keys)
+        result = np.zeros((len(keys), self.width), np.int64)
         for shard, part in shard_ranges(keys, self.n_shards):
             stored_keys, row_of_key, rows = self._shard(shard)
             found, at = positions_in(stored_keys, keys[part])
-            result[order[part][found]] = rows.reshape(-1, self.width).take(row_of_key[at], axis=0)
-        return result
+            result[part][found] = rows.reshape(-1, self.width).take(row_of_key.take(at), axis=0)
+        return result.take(places, axis=0)
 
     def _file(self, shard: int) -> str:
         return f"{self.folder}/{shard:06}.arrow"
