@@ -1,10 +1,13 @@
 """Tables from hashes to counts, written by tasks as sorted arrays and memory-mapped by whoever looks them up.
 
-Each shard is an Arrow file in a shared folder. Few rows of counts differ, so a key carries only the number of its
-row, in one or two bytes as a rule. Nothing is rounded or left out.
+Each shard is an Arrow file in a shared folder. The leading bits of a hash choose a cell of a few neighbouring
+entries, and only its next 32 bits are stored, so about one lookup in a billion takes an absent key for a present
+one, at any size. Few rows of counts differ, so a key carries only the number of its row. That makes six or seven
+bytes an entry, with no count rounded or left out.
 """
 
 from dataclasses import dataclass, field
+from typing import NamedTuple
 from uuid import uuid4
 
 import numpy as np
@@ -12,9 +15,46 @@ import pandas as pd
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 
-from deedwatch.llm.arrays import mix, positions_in
+from deedwatch.llm.arrays import mix, offsets_of
 from deedwatch.llm.hash_counts import Counts, distinct_keys, shard_ranges
 
+_KEYS_PER_CELL = 8
+
+
+class _Shard(NamedTuple):
+    """The arrays of one file. `layout` is the number of low bits that hashes lose, and the number of the first cell."""
+
+    layout: np.ndarray
+    cell_bounds: np.ndarray
+    remainders: np.ndarray
+    row_of_key: np.ndarray
+    rows: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, row_of_key: np.ndarray, rows: np.ndarray, n_shards: int) -> "_Shard":
+        n_lost = max(32 - (len(keys) * n_shards // _KEYS_PER_CELL).bit_length(), 0)
+        cells = (keys >> n_lost >> 32).view(np.int64)
+        first_cell = cells[0] if len(cells) else 0
+        return cls(
+            np.array([n_lost, first_cell]),
+            offsets_of(np.bincount(cells - first_cell)).astype(np.uint32),
+            (keys >> n_lost).astype(np.uint32),
+            row_of_key.astype(np.min_scalar_type(len(rows))),
+            rows.ravel(),
+        )
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places among `keys` of those that the shard has, and their rows' numbers, by a search of their cells."""
+        n_lost, first_cell = self.layout.tolist()
+        cells, wanted = (keys >> n_lost >> 32).view(np.int64) - first_cell, (keys >> n_lost).astype(np.uint32)
+        at, end = self.cell_bounds.take([cells, cells + 1], mode="clip").astype(np.int64)
+        for bit in reversed(range(int((end - at).max()).bit_length())):
+            further = at + 2**bit
+            at = np.where((further < end) & (self.remainders.take(further, mode="clip") <= wanted), further, at)
+        found = np.flatnonzero(at < end)
+        found = found[self.remainders.take(at[found]) == wanted[found]]
+        return found, self.row_of_key.take(at[found])
+
 
 def _located(uri: str) -> tuple[FileSystem, str]:
     """The file system and path of a URI as Hadoop writes it."""
@@ -30,7 +70,7 @@ class HashTable:
     folder: str
     n_shards: int
     width: int
-    _mapped: dict[int, list[np.ndarray]] = field(default_factory=dict, repr=False, compare=False)
+    _mapped: dict[int, _Shard] = field(default_factory=dict, repr=False, compare=False)
 
     @property
     def is_mounted(self) -> bool:
@@ -49,8 +89,7 @@ class HashTable:
         example[row_of_key] = np.arange(len(row_of_key))
         rows = np.rint(np.stack([value[example] for value in counts.values], axis=1)).astype(np.int64)
 
-        narrow = row_of_key.astype(np.min_scalar_type(len(rows)))
-        arrays = {"keys": counts.keys, "row_of_key": narrow, "rows": rows.ravel()}
+        arrays = _Shard.of(counts.keys, row_of_key, rows, self.n_shards)._asdict()
         stored = pa.record_batch({name: pa.ListArray.from_arrays([0, len(one)], one) for name, one in arrays.items()})
         files, path = _located(self._file(shard))
         files.create_dir(path.rpartition("/")[0])
@@ -65,20 +104,20 @@ class HashTable:
         keys, places = distinct_keys(keys)
         result = np.zeros((len(keys), self.width), np.int64)
         for shard, part in shard_ranges(keys, self.n_shards):
-            stored_keys, row_of_key, rows = self._shard(shard)
-            found, at = positions_in(stored_keys, keys[part])
-            result[part][found] = rows.reshape(-1, self.width).take(row_of_key.take(at), axis=0)
+            stored = self._shard(shard)
+            found, row_numbers = stored.find(keys[part])
+            result[part][found] = stored.rows.reshape(-1, self.width).take(row_numbers, axis=0)
         return result.take(places, axis=0)
 
     def _file(self, shard: int) -> str:
         return f"{self.folder}/{shard:06}.arrow"
 
-    def _shard(self, shard: int) -> list[np.ndarray]:
+    def _shard(self, shard: int) -> _Shard:
         if shard in self._mapped:
             return self._mapped[shard]
         files, path = _located(self._file(shard))
         with files.open_input_file(path) as source:
-            arrays = [column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns]
+            arrays = _Shard(*(column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns))
         # A mapping costs no memory of its own, but a shard that had to be read does, and is not kept.
         if self.is_mounted:
             self._mapped[shard] = arrays
