@@ -44,6 +44,8 @@ def default_rules() -> dict[str, Column]:
     return {
         "symbols": at_most(share("n_symbols"), 0.02, 0.1),
         "letters": at_most(share("n_non_letters", "word_chars"), 0.12, 0.18),
+        "letterless_words": at_most(share("n_letterless"), 0.05, 0.2),
+        "function_words": vote(good=share("n_short_words") >= 0.15, bad=share("n_short_words") < 0.05),
         "capitals": at_most(share("n_shouted"), 0.05, 0.3),
         "piled_marks": at_most(share("n_piled_marks"), 0.02, 0.1),
         "repeated_lines": at_most(share("n_dup_lines", "n_lines"), 0.1, 0.3),
@@ -121,6 +123,8 @@ def text_signals(texts: DataFrame) -> DataFrame:
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_non_letters": F.regexp_count(text, F.lit(r"[!-@\[-`{-~]")),
+        "n_letterless": F.size(words) - F.regexp_count(text, F.lit(r"\p{L}\S*")),
+        "n_short_words": F.regexp_count(text, F.lit(r"\s\p{L}{1,3}(?!\p{L})")),
         "n_shouted": F.regexp_count(text, F.lit(r"\p{Lu}{2,}")),
         "n_piled_marks": F.regexp_count(text, F.lit("[!?#*$%&|]{2,}")),
         "n_stops": F.regexp_count(text, F.lit(r"\.(?!\S)")),
