@@ -5,10 +5,11 @@ and drops a whole array for one element of the wrong shape. Here the text is par
 down to the declared members, and each leaf is then kept only if it has the declared JSON type.
 
 The text is always parsed as the first element of a list that ends in a mark, so that anything after its first
-value either breaks the list or displaces the mark.
+value either breaks the list or displaces the mark. The mark is random, so no text can bring its own.
 """
 
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 
 from deedwatch.functions.text import ISO_DATE_TIME
 
-_END_MARK = "deedwatch_end_of_text"
+_END_MARK = f"end_{uuid4().hex}"
 
 # SQL that turns the variant `{leaf}` into each declared type. Integers beyond 64 bits come as decimals.
 _READERS = {
@@ -44,18 +45,20 @@ def is_json_object(text: Column) -> Column:
     return items.eqNullSafe(F.expr(f"array(struct(NULL AS {_END_MARK}), struct(true AS {_END_MARK}))"))
 
 
+def with_first_value(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
+    """Add `name`: the JSON value in `text` as `data_type`; null unless it is well-formed and of that shape."""
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    value = F.when(F.try_variant_get(name, "$[1]", "string") == _END_MARK, F.try_variant_get(name, "$[0]", data_type))
+    return rows.withColumn(name, computed_once(items)).withColumn(name, computed_once(value))
+
+
 def with_members(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add `name`: the members that the DDL `schema` declares; null unless `text` is a well-formed object.
 
     The leaves are still variants. To flatten an array, explode it first and apply `typed` to the elements,
     which keeps all the work in generated code.
     """
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    members = F.when(
-        F.try_variant_get(name, "$[1]", "string") == _END_MARK,
-        F.try_variant_get(name, "$[0]", _with_variant_leaves(T.DataType.fromDDL(schema))),
-    )
-    return rows.withColumn(name, computed_once(items)).withColumn(name, computed_once(members))
+    return with_first_value(rows, name, text, _with_variant_leaves(T.DataType.fromDDL(schema)))
 
 
 def typed(members: str, schema: str, readers: Mapping[str, str] | None = None) -> Column:

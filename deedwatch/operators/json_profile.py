@@ -1,78 +1,72 @@
-"""Discover the paths and types in a column of JSON objects.
+"""Discover the paths and types in a column of JSON objects, level by level inside the JVM.
 
-Column expressions cannot descend to an unknown depth, so the walk runs in Python on Arrow batches. Each batch
-is summed before it leaves the task, and Spark merges the sums.
+An expression cannot descend to an unknown depth. So a pass goes down a few levels, and the rare texts that still
+have containers left take another. Each text stays one row, so only sums are shuffled.
 """
 
-import json
-import sys
-from collections import Counter
-from collections.abc import Iterator
+from functools import reduce
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedwatch.functions.strict_json import computed_once, with_first_value
 from deedwatch.operators.sizing import spread
+from deedwatch.sources.workspace import materialise
 
-# The functions below travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+LEVELS_PER_PASS = 7
+_MEMBERS, _ELEMENTS = "map<string, variant>", "array<variant>"
 
-_SUMS_SCHEMA = "json_path string, json_type string, n_values bigint, n_payloads bigint, first_seen timestamp_ntz"
-_TYPE_NAMES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 
-
-def profile_json(rows: DataFrame, text: str, seen_at: str) -> DataFrame:
+def profile_json(rows: DataFrame, text: str, seen_at: str) -> tuple[DataFrame, DataFrame]:
     """Per path and JSON type: how many values and texts have it, and the earliest `seen_at` among those.
 
-    Paths look like `$.owners[].person`. Texts that are no well-formed JSON object are skipped.
+    Paths look like `$.owners[].person`. Also returns the rows whose text could not be profiled, because it is no
+    well-formed JSON object or is nested beyond the thousand levels that Spark parses.
     """
-    sums = spread(rows.where(F.col(text).isNotNull())).select(text, seen_at).mapInArrow(_sum_batches, _SUMS_SCHEMA)
-    return sums.groupBy("json_path", "json_type").agg(
-        F.sum("n_values").alias("n_values"),
-        F.sum("n_payloads").alias("n_payloads"),
-        F.min("first_seen").alias("first_seen"),
+    roots = with_first_value(spread(rows.where(F.col(text).isNotNull())), "_root", F.col(text), _MEMBERS)
+    unreadable = F.when(F.col("_root").isNull(), F.struct(*rows.columns)).alias("unreadable")
+    top_level = _members(F.lit("$"), F.col("_root")).alias("open")
+    passes = [_descended(roots.select(seen_at, unreadable, F.array().alias("seen"), top_level))]
+    while not (unfinished := passes[-1].where(F.size("open") > 0)).isEmpty():
+        passes.append(_descended(unfinished))
+
+    finished = reduce(DataFrame.unionByName, passes).where(F.size("open") == 0)
+    listed = finished.select(seen_at, F.posexplode(F.array("seen", F.array_distinct("seen"))).alias("once", "seen"))
+    profile = listed.select(seen_at, "once", F.inline("seen")).groupBy("json_path", "json_type").agg(
+        F.count_if(F.col("once") == 0).alias("n_values"),
+        F.count_if(F.col("once") == 1).alias("n_payloads"),
+        F.min(seen_at).alias("first_seen"),
     )
+    return profile, passes[0].where("unreadable IS NOT NULL").select("unreadable.*")
+
+
+def _descended(texts: DataFrame) -> DataFrame:
+    """Move the `open` values, each with its path, to those `seen`, and open their children; several times over."""
+
+    def unpacked(node: Column) -> Column:
+        members, elements = (F.try_variant_get(node.value, "$", shape) for shape in (_MEMBERS, _ELEMENTS))
+        return node.withField("members", members).withField("elements", elements)
+
+    def described(node: Column) -> Column:
+        scalars = F.create_map(*map(F.lit, ["STRING", "string", "BOOLEAN", "boolean", "VOID", "null"]))
+        scalar = F.coalesce(scalars[F.coalesce(F.schema_of_variant(node.value), F.lit("VOID"))], F.lit("number"))
+        kind = F.when(node.members.isNotNull(), "object").when(node.elements.isNotNull(), "array").otherwise(scalar)
+        return F.struct(node.path.alias("json_path"), kind.alias("json_type"))
+
+    def children(node: Column) -> Column:
+        elements = F.transform(node.elements, lambda element: _node(F.concat(node.path, F.lit("[]")), element))
+        return F.coalesce(_members(node.path, node.members), elements, F.array())
+
+    for _ in range(LEVELS_PER_PASS):
+        texts = texts.withColumn("open", computed_once(F.transform("open", unpacked))).withColumns(
+            {"seen": F.concat("seen", F.transform("open", described)), "open": F.flatten(F.transform("open", children))}
+        )
+    return materialise(texts)
+
+
+def _members(path: Column, members: Column) -> Column:
+    return F.transform(F.map_entries(members), lambda one: _node(F.concat(path, F.lit("."), one.key), one.value))
 
 
-def _reject_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
-def _typed_paths(root: dict) -> list[tuple[str, type]]:
-    visited = [("$", root)]
-    for path, value in visited:
-        if isinstance(value, dict):
-            visited += [(f"{path}.{name}", member) for name, member in value.items()]
-        elif isinstance(value, list):
-            visited += [(f"{path}[]", element) for element in value]
-    return [(path, type(value)) for path, value in visited[1:]]
-
-
-def _sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decode = json.JSONDecoder(parse_int=float, parse_constant=_reject_constant).decode
-    for batch in batches:
-        n_values, n_payloads, first_seen = Counter(), Counter(), {}
-        texts, times = batch.sort_by([(batch.schema.names[1], "descending")]).columns
-        for text, seen_at in zip(texts.to_pylist(), times.to_pylist()):
-            try:
-                root = decode(text)
-            except (ValueError, RecursionError):
-                continue
-            if isinstance(root, dict):
-                paths = _typed_paths(root)
-                seen = dict.fromkeys(paths, seen_at)
-                n_values.update(paths)
-                n_payloads.update(seen.keys())
-                first_seen.update(seen)
-        if first_seen:
-            yield pa.record_batch(
-                {
-                    "json_path": [path.encode(errors="replace").decode() for path, _ in first_seen],
-                    "json_type": [_TYPE_NAMES[kind] for _, kind in first_seen],
-                    "n_values": [n_values[key] for key in first_seen],
-                    "n_payloads": [n_payloads[key] for key in first_seen],
-                    "first_seen": pa.array(first_seen.values(), times.type),
-                }
-            )
+def _node(path: Column, value: Column) -> Column:
+    return F.struct(path.alias("path"), value.alias("value"))

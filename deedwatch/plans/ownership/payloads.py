@@ -42,5 +42,10 @@ def payload_schema_profile(spark: SparkSession, data_dir: str, store_dir: str |
     """List every JSON path and type in the fetched payloads, with how often and since when it occurs.
 
     The other jobs ignore members they do not know, so this is where a change of the source's schema shows.
+    Payloads that cannot be profiled go to `unprofiled_payloads`.
     """
-    return profile_json(Store(spark, data_dir, store_dir).read("unit_payloads"), "payload", "fetched_at")
+    store = Store(spark, data_dir, store_dir)
+    profile, unprofiled = profile_json(store.read("unit_payloads"), "payload", "fetched_at")
+    with store.transaction() as transaction:
+        transaction.replace("unprofiled_payloads", unprofiled)
+    return profile
