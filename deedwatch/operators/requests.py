@@ -12,6 +12,7 @@ from deedwatch.operators.validation import (
     Rule,
     check,
     default,
+    in_range,
     integer,
     iso_date,
     non_blank,
@@ -46,7 +47,7 @@ def checked_page_requests(log: DataFrame) -> DataFrame:
         log,
         PAGE_ROUTE,
         Field("param_from", [integer("bigint"), positive(), default(0)], into="from_seq"),
-        Field("param_limit", [integer("int"), positive(), default(10)], into="page_limit"),
+        Field("param_limit", [integer("int"), in_range(1, 2**31 - 1, "must be > 0"), default(10)], into="page_limit"),
     )
 
 

@@ -2,14 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deedwatch.domain import DEFAULT_NOW, PAGE_SIZE
 from deedwatch.operators.events import leading_events
 from deedwatch.operators.joins import skewed_lookup
 from deedwatch.operators.requests import checked_page_requests
-from deedwatch.operators.running import min_before, with_running
 from deedwatch.operators.seq_index import index_seqs, unpacked, with_rank
 from deedwatch.plans.feed.copies import every_copy
 from deedwatch.sources.key_values import read_cursor
@@ -78,11 +77,9 @@ def feed_start_cursors(
         .groupBy("start_date")
         .agg(F.min("seq").alias("seq"))
     )
-    return (
-        with_running(days, order_by=[F.desc("start_date")], later_seq=min_before(F.col("seq")))
-        .where(F.col("start_date") <= today)
-        .select("start_date", F.least("seq", "later_seq").alias("start_seq"))
-    )
+    # The calendar bounds this window.
+    start_seq = F.min("seq").over(Window.orderBy(F.desc("start_date")))
+    return days.select("start_date", start_seq.alias("start_seq")).where(F.col("start_date") <= today)
 
 
 def ledger_page_export(

@@ -1,46 +1,44 @@
 """How many events to expect per day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deedwatch.sources.store import Store
 from deedwatch.sources.workspace import materialise
 
 HORIZON_DAYS = 28
-MIN_TRAINING_WEEKS = 4
+MIN_TRAINING_DAYS = 28
 
-# The trend is fitted to this many of the latest weeks, so that it follows the present, not the distant past.
-TREND_WEEKS = 26
 
+def feed_volume_forecast(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, half_life_days: float = 91
+) -> DataFrame:
+    """Forecast the ledger's last four weeks from all the days before them, next to what really came.
 
-def feed_volume_forecast(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Forecast the ledger's last four weeks from the days before them, next to what really came.
-
-    The forecast is a straight line through the weekly totals, shared out by each weekday's usual part of a
-    week. A day far off its forecast means a stalled or flooding feed. Under eight weeks of data give no rows.
+    The forecast is a straight line times each weekday's usual volume. In the fit, a day counts half as much as one
+    `half_life_days` later. A day far off its forecast means a stalled or flooding feed. Under eight weeks of data
+    give no rows.
     """
     ledger = Store(spark, data_dir, store_dir).read("event_ledger").where("registered_at IS NOT NULL")
     daily = materialise(ledger.groupBy(F.unix_date(F.col("registered_at").cast("date")).alias("day")).count())
     first, last = daily.agg(F.zeroifnull(F.min("day")), F.zeroifnull(F.max("day"))).first()
     horizon = last + 1 - HORIZON_DAYS
-    n_weeks = min((horizon - first) // 7, TREND_WEEKS)
-    start = horizon - 7 * n_weeks if n_weeks >= MIN_TRAINING_WEEKS else last + 1
+    start = first if horizon - first >= MIN_TRAINING_DAYS else last + 1
 
     calendar = spark.range(start, last + 1).toDF("day").join(daily, "day", "left").fillna({"count": 0})
-    days = calendar.withColumns({"week": F.floor((F.col("day") - horizon) / 7), "weekday": F.pmod("day", 7)})
-    past = days.where("week < 0")
-    weekly = past.groupBy("week").agg(F.sum("count").alias("events"))
-    level, slope, total = weekly.agg(
-        F.regr_intercept("events", "week"), F.regr_slope("events", "week"), F.sum("events")
-    ).first()
-    shares = past.groupBy("weekday").agg(F.try_divide(F.sum("count"), F.lit(total)).alias("share"))
-    forecast = F.greatest((F.lit(level) + F.lit(slope) * F.col("week")) * F.col("share"), F.lit(0.0))
-    return (
-        days.where("week >= 0")
-        .join(shares, "weekday")
-        .select(
-            F.date_from_unix_date("day").alias("event_date"),
-            F.col("count").alias("actual_events"),
-            forecast.alias("forecast_events"),
-        )
+    time, count = F.col("day") - horizon, F.col("count")
+    days = calendar.withColumn("usual", F.avg(F.when(time < 0, count)).over(Window.partitionBy(F.pmod("day", 7))))
+
+    # Weighted least squares of count = usual * (level + slope * time).
+    weight, relative = F.pow(2, time / half_life_days) * F.col("usual") ** 2, F.try_divide(count, "usual")
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value), F.sum(weight))
+
+    rise = F.try_divide(mean(time * relative) - mean(time) * mean(relative), mean(time * time) - mean(time) ** 2)
+    level, slope = days.where(time < 0).agg(mean(relative) - rise * mean(time), rise).first()
+    return days.where(time >= 0).select(
+        F.date_from_unix_date("day").alias("event_date"),
+        count.alias("actual_events"),
+        F.greatest(F.col("usual") * (F.lit(level) + F.lit(slope) * time), F.lit(0.0)).alias("forecast_events"),
     )

@@ -11,7 +11,6 @@ from deedwatch.operators.enrichment import with_error_code
 from deedwatch.operators.events import applicable, first_deliveries
 from deedwatch.operators.joins import skewed_lookup
 from deedwatch.operators.keyed import last_per_key
-from deedwatch.operators.running import sum_before, with_running
 from deedwatch.sources.store import Store
 
 _HOUR = timedelta(hours=1)
@@ -106,13 +105,12 @@ def enrichment_backlog_timeline(
         .groupBy("hour")
         .agg(F.sum("known").alias("known"), F.sum("waiting").alias("waiting"))
     )
-    levels = with_running(
-        hourly, order_by=["hour"], known_before=sum_before(F.col("known")), waiting_before=sum_before(F.col("waiting"))
-    )
-    return levels.select(
+    # The calendar bounds this window.
+    so_far = Window.orderBy("hour")
+    return hourly.select(
         (timestamp(start) + F.lit(_HOUR) * F.col("hour")).alias("measured_at"),
-        (F.col("known_before") + F.col("known")).alias("known_units"),
-        (F.col("waiting_before") + F.col("waiting")).alias("waiting_units"),
+        F.sum("known").over(so_far).alias("known_units"),
+        F.sum("waiting").over(so_far).alias("waiting_units"),
     )
 
 
