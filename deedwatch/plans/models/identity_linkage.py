@@ -6,7 +6,7 @@ one person and those of two.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deedwatch.operators.compare import two_way_diff
@@ -39,25 +39,56 @@ def _bare(nr: str) -> Column:
     return F.nullif(F.regexp_replace(nr, r"\A[\s0]+|\s+\z", ""), F.lit(""))
 
 
+def _alike_in_dispute(missing: DataFrame, extra: DataFrame) -> DataFrame:
+    """Pair missing and extra numbers that are disputed in exactly the same rights, which makes them a `block`.
+
+    Co-owners who were renumbered together cannot be told apart. Their block is reported as a group, in which the
+    numbers are paired off in order instead of each with all. It is `balanced` if both sides have equally many.
+    """
+
+    def ranked(side: DataFrame, nr: str) -> DataFrame:
+        footprint = F.bit_xor(F.xxhash64(*RIGHT)).alias("block"), F.count_distinct("unit_id").alias("n_units")
+        # A block has no more numbers than one right has owners.
+        in_block = Window.partitionBy("block")
+        places = {"rank": F.row_number().over(in_block.orderBy(nr)) - 1, "size": F.count("*").over(in_block)}
+        return materialise(side.groupBy(nr).agg(*footprint).withColumns(places))
+
+    def partnered(side: DataFrame, other: DataFrame) -> DataFrame:
+        sizes = other.where("rank = 0").select("block", F.col("size").alias("other_size"))
+        wrapped = side.join(sizes, "block").withColumn("rank", F.col("rank") % F.col("other_size"))
+        shape = F.greatest("size", "other_size").alias("block_size"), F.expr("size = other_size AS balanced")
+        return wrapped.join(other.drop("n_units", "size"), ["block", "rank"]).select(*PAIR, "n_units", "block", *shape)
+
+    reported, master = ranked(missing, "reported_nr"), ranked(extra, "master_nr")
+    return partnered(reported, master).unionByName(partnered(master, reported))
+
+
 def candidate_pairs(differences: DataFrame) -> DataFrame:
     """Pairs of a missing and an extra number of the same right, with `n_units`, the units in which they meet.
 
-    Two numbers are paired if they are spelled alike or are the only ones in dispute there. A right with many
-    disputed owners therefore does not yield all its pairs.
+    Two numbers are paired if they are spelled alike, are the only ones in dispute there, or are disputed in the
+    very same rights. A right with many disputed owners therefore does not yield all its pairs.
     """
     missing, extra = unmatched_numbers(differences)
 
     def only(side: DataFrame, nr: str) -> DataFrame:
         return side.groupBy(RIGHT).agg(F.min(nr).alias(nr), F.count("*").alias("n")).where("n = 1").drop("n")
 
-    def by_bare(side: DataFrame, nr: str) -> DataFrame:
-        return side.withColumn("bare", _bare(nr))
+    def reformatted(side: DataFrame, nr: str, other: DataFrame, other_nr: str) -> DataFrame:
+        spellings = other.groupBy(*RIGHT, _bare(other_nr).alias("bare")).agg(F.min(other_nr).alias(other_nr))
+        return side.withColumn("bare", _bare(nr)).join(spellings, [*RIGHT, "bare"]).drop("bare")
 
     sole = only(missing, "reported_nr").join(only(extra, "master_nr"), RIGHT)
-    reformatted = by_bare(missing, "reported_nr").join(by_bare(extra, "master_nr"), [*RIGHT, "bare"]).drop("bare")
     mistyped = near_pairs(missing, extra, RIGHT, *PAIR, MAX_TYPING_ERRORS).drop("edit_distance")
-    meetings = sole.unionByName(reformatted).unionByName(mistyped)
-    return meetings.groupBy(PAIR).agg(F.count_distinct("unit_id").alias("n_units"))
+    meetings = (
+        sole.unionByName(mistyped)
+        .unionByName(reformatted(missing, "reported_nr", extra, "master_nr"))
+        .unionByName(reformatted(extra, "master_nr", missing, "reported_nr"))
+        .groupBy(PAIR)
+        .agg(F.count_distinct("unit_id").alias("n_units"))
+    )
+    found = _alike_in_dispute(missing, extra).unionByName(meetings, allowMissingColumns=True)
+    return found.groupBy(PAIR).agg(*(F.max(name).alias(name) for name in found.drop(*PAIR).columns))
 
 
 def with_signs(pairs: DataFrame, reported: DataFrame, master: DataFrame, identities: DataFrame) -> DataFrame:
@@ -79,14 +110,17 @@ def with_signs(pairs: DataFrame, reported: DataFrame, master: DataFrame, identit
     for nr, side in zip(PAIR, ("a", "b")):
         pairs = skewed_lookup(pairs, profiles.toDF(nr, side), [nr], stage=True)
     unlisted = (F.array_size("a.classes") == 0) | (F.array_size("b.classes") == 0)
+    swapped = (F.col("n_units") > 1) & ~F.col("balanced").eqNullSafe(False)
     tie = (
         F.when(_bare("reported_nr") == _bare("master_nr"), "reformatted")
         .when(F.levenshtein(*PAIR, MAX_TYPING_ERRORS) >= 0, "mistyped")
-        .when((F.col("n_units") > 1) & F.col("a.confined") & F.col("b.confined"), "replaced_throughout")
+        .when(swapped & F.col("a.confined") & F.col("b.confined"), "replaced_throughout")
     )
     return pairs.select(
         *PAIR,
         "n_units",
+        "block",
+        "block_size",
         tie.alias("tie"),
         tie.isNotNull().alias("closely_tied"),
         unlisted.alias("one_unlisted"),
