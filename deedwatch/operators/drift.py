@@ -36,28 +36,36 @@ def owner_differences(reported: DataFrame, master_owners: DataFrame) -> DataFram
     return two_way_diff(reported, ownership_rows(master_owners), OWNERSHIP)
 
 
-def apply_identity_rule(differences: DataFrame, identities: DataFrame) -> DataFrame:
-    """Drop the differences that are intended and add `classes`, those listed for the owner's number.
+def known_numbers(identities: DataFrame) -> DataFrame:
+    """One row per listed number: its `classes`, and whether it is `admissible` as an owner.
 
-    The master register only takes in owners whom it knows under a class other than "other person", so
-    anyone else is missing from it by design. An extra owner is always drift.
+    The master register only takes in owners whom it knows under a class other than "other person".
     """
     # Wrapping the class in a struct keeps a null class in the set.
-    known = identities.groupBy("nr").agg(
-        F.collect_set(F.struct("person_class")).alias("classes"),
+    return identities.groupBy("nr").agg(
+        F.collect_set(F.struct("person_class"))["person_class"].alias("classes"),
         F.bool_or(F.col("person_class") != OTHER_PERSON).alias("admissible"),
     )
-    return (
-        skewed_lookup(differences, known, ["nr"], stage=True)
-        .where((F.col("diff_type") == EXTRA) | F.col("admissible"))
-        .select(*differences.columns, F.col("classes.person_class").alias("classes"))
-    )
+
+
+def apply_identity_rule(differences: DataFrame, known: DataFrame) -> DataFrame:
+    """Drop the differences that are intended and add the owner's `classes` among the `known_numbers`.
+
+    An owner who is not admissible is missing from the master register by design. An extra owner is always drift.
+    """
+    matched = skewed_lookup(differences, known, ["nr"], stage=True)
+    return matched.where((F.col("diff_type") == EXTRA) | F.col("admissible")).select(*differences.columns, "classes")
+
+
+def as_drift(differences: DataFrame, known: DataFrame) -> DataFrame:
+    """One row per unintended difference and class of its owner; the class is null for an unlisted number."""
+    drifting = apply_identity_rule(differences, known)
+    return drifting.select(*differences.columns, F.explode_outer("classes").alias("person_class"))
 
 
 def find_drift(reported: DataFrame, master_owners: DataFrame, identities: DataFrame) -> DataFrame:
-    """One row per drifting ownership and class of its owner; the class is null for an unlisted number."""
-    drifting = apply_identity_rule(owner_differences(reported, master_owners), identities)
-    return drifting.select(*OWNERSHIP, "diff_type", F.explode_outer("classes").alias("person_class"))
+    """The differences between the registers `as_drift`."""
+    return as_drift(owner_differences(reported, master_owners), known_numbers(identities))
 
 
 def with_document(drift: DataFrame, documents: DataFrame, *columns: str, stored: bool = False) -> DataFrame:

@@ -15,7 +15,7 @@ from deedwatch.domain import (
 from deedwatch.functions.strict_json import is_json_object, with_object
 from deedwatch.operators.joins import narrowed, skewed_lookup
 from deedwatch.operators.keyed import first_per_key
-from deedwatch.operators.sizing import measured
+from deedwatch.operators.sizing import is_small, measured
 from deedwatch.sources.tables import DOCUMENT_COLUMNS
 
 SUCCESS = "success"
@@ -62,8 +62,11 @@ def settled_by_attempts(
     due = due.where(F.col("event_id").isNotNull())
     # Few of all fetches are awaited. Knowing how few spares the attempts and the payloads a shuffle.
     due_events = measured(due.select("event_id").distinct())
-    ending = skewed_lookup(attempts.where(attempt_outcome().isNotNull()), due_events, ["event_id"], "left_semi")
-    awaited = measured(fetch_outcomes(ending))
+    ending = attempts.where(attempt_outcome().isNotNull())
+    if is_small(due_events):
+        awaited = measured(fetch_outcomes(ending.join(due_events, "event_id", "left_semi")))
+    else:
+        awaited = measured(fetch_outcomes(ending).join(due_events, "event_id", "left_semi"))
     usable = (F.col("outcome") == SUCCESS) & is_json_object(F.col("payload"))
     landed = narrowed(payloads.select("event_id", "payload"), awaited, "event_id")
     results = awaited.join(landed, "event_id", "left").select(

@@ -2,10 +2,12 @@
 
 import math
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedwatch.functions.times import timestamp
 from deedwatch.operators.keyed import most_frequent
 from deedwatch.operators.sizing import ROW_GROUP_BYTES, estimated_bytes, is_small
 from deedwatch.session import shuffle_partitions
@@ -35,14 +37,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def narrowed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """`table`, ready to be joined to `wanted`: if it is large, without the rows that have no partner there.
+    """`table`, ready to be joined to `wanted`: `restricted` to its keys if it is large, and as it is otherwise."""
+    return table if is_small(table) else restricted(table, wanted, key)
+
+
+def restricted(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of `table` that have a partner in `wanted`.
 
     Use it on stored tables of heavy rows. Fewer keys than the table has row groups go into the scan, which then
     skips most of a bucketed or ordered table. More are applied by broadcast, or within the buckets of a bucketed
     table, so that only the rows with a partner are shuffled.
     """
-    if is_small(table):
-        return table
     keys, n_row_groups = wanted.select(key), estimated_bytes(table) // ROW_GROUP_BYTES
     if n_row_groups >= MANY_ROW_GROUPS:
         limit = min(n_row_groups, MAX_LISTED_KEYS)
@@ -56,8 +61,8 @@ def within_range(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
 
     Tables that grow in the order of that column are then read only where the batch can have partners.
     """
-    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
-    return table.where(F.col(column).between(lowest, highest))
+    bounds = batch.agg(F.min(column), F.max(column)).first()
+    return table.where(F.col(column).between(*(timestamp(at) if isinstance(at, datetime) else at for at in bounds)))
 
 
 def skewed_lookup(

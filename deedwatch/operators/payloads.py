@@ -10,14 +10,15 @@ from deedwatch.operators.sizing import spread
 _PERSON = """person struct<
     national_id string, temp_id string, org_id string, serial_no string, unknown_owner boolean>"""
 
+PARCEL = "parcel struct<municipality string, farm_no bigint, holding_no bigint, lease_no bigint, section_no bigint>"
+
 PAYLOAD_SCHEMA = f"""
     identifier struct<tax_unit_id bigint, unit_id bigint>,
     event_id string,
     owner_missing boolean,
     wealth struct<asset_type string>,
     property struct<
-        parcel struct<
-            municipality string, farm_no bigint, holding_no bigint, lease_no bigint, section_no bigint>,
+        {PARCEL},
         buildings array<struct<
             building_no string, unit_id bigint, dwellings array<struct<dwelling_no string, unit_id bigint>>>>>,
     owners array<struct<

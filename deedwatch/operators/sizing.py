@@ -1,10 +1,12 @@
 """How large a table is, and the choices that depend on it."""
 
+import math
 from collections import Counter
 from posixpath import dirname
 
 from pyspark.sql import DataFrame
 
+from deedwatch.session import shuffle_partitions
 from deedwatch.sources.workspace import materialise
 
 # Below this size one task is done before a shuffle would be.
@@ -33,6 +35,13 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialise(rows)
 
 
+def bucket_count(rows: DataFrame) -> int:
+    """Enough buckets for each to be one row group, and no fewer than a shuffle has partitions."""
+    spark = rows.sparkSession
+    wanted = max(math.ceil(estimated_bytes(rows) / ROW_GROUP_BYTES), shuffle_partitions(spark))
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Deal `rows` out to all cores before costly work per row, if their files would keep most cores idle.
 

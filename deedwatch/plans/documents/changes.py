@@ -5,7 +5,7 @@ from datetime import date, datetime, time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedwatch.domain import DEFAULT_NOW
+from deedwatch.domain import DEFAULT_NOW, DUE, FAILED
 from deedwatch.functions.times import timestamp
 from deedwatch.operators.documents import (
     changed_by_events,
@@ -17,6 +17,7 @@ from deedwatch.operators.documents import (
 from deedwatch.operators.events import first_deliveries, status_after_event
 from deedwatch.operators.joins import lookup
 from deedwatch.operators.keyed import last_per_key
+from deedwatch.plans.documents.enrichment import set_aside
 from deedwatch.sources.store import Store
 from deedwatch.sources.tables import DOCUMENT_COLUMNS, EVENT_COLUMNS
 from deedwatch.sources.workspace import materialise
@@ -75,8 +76,9 @@ def document_repair(
 def document_patch_apply(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply the operators' status and remark patches in one commit; per unit and kind the last valid one wins.
 
-    Invalid patches go to `quarantined_patches` with their problem. Returns every document's status and remark
-    afterwards, with its number of valid patches.
+    A failed document that is made due again waits for a new round of attempts. Invalid patches go to
+    `quarantined_patches` with their problem. Returns every document's status and remark afterwards, with its number
+    of valid patches.
     """
     store = Store(spark, data_dir, store_dir)
     documents = store.read("unit_documents")
@@ -85,6 +87,8 @@ def document_patch_apply(spark: SparkSession, data_dir: str, store_dir: str | No
     with store.transaction() as transaction:
         transaction.insert_missing("quarantined_patches", checked.where("problem IS NOT NULL"), ["patch_id"])
         transaction.merge("unit_documents", changed_by_patches(documents, net), ["unit_id"])
+        failed, made_due = documents.where(F.col("status") == FAILED), net.where(F.col("new_status") == DUE)
+        set_aside(transaction, failed.join(made_due, "unit_id", "left_semi"))
     return (
         store.read("unit_documents")
         .join(net, "unit_id", "left")

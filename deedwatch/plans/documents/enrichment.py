@@ -18,18 +18,36 @@ from deedwatch.operators.enrichment import (
 )
 from deedwatch.operators.joins import skewed_lookup
 from deedwatch.operators.keyed import top
+from deedwatch.plans.documents.layout import with_bucketed_documents
 from deedwatch.sources.store import Store, Transaction
-from deedwatch.sources.workspace import materialise
+from deedwatch.sources.workspace import materialise, passing_stages
 
 
 def standing_attempts(store: Store, attempts: DataFrame) -> DataFrame:
-    """The `attempts` that still count, which those that had run out before a requeue do not."""
+    """The `attempts` that still count, which those that were `set_aside` do not."""
     if not store.has("requeued_fetches"):
         return attempts
-    marked = skewed_lookup(attempts, store.read("requeued_fetches"), ["event_id"])
+    marked = skewed_lookup(attempts.distinct(), store.read("requeued_fetches"), ["event_id"], stage=True)
     return marked.where("exhausted_id IS NULL OR attempt_id > exhausted_id").select(attempts.columns)
 
 
+def set_aside(transaction: Transaction, events: DataFrame) -> None:
+    """Let only a new round of attempts decide the `events`, given by their `event_id`."""
+    if transaction.store.has("fetch_attempts"):
+        by_event = transaction.store.read("fetch_attempts").groupBy("event_id")
+        so_far = by_event.agg(F.max("attempt_id").alias("exhausted_id")).join(events, "event_id", "left_semi")
+        transaction.merge("requeued_fetches", so_far, ["event_id"])
+
+
+def standing_payloads(store: Store) -> DataFrame:
+    """The `payload` of each `event_id`. Where a new round has fetched it again, the new one counts."""
+    payloads = store.read("unit_payloads").select("event_id", "payload")
+    if not store.has("refetched_payloads"):
+        return payloads
+    again = store.read("refetched_payloads")
+    return payloads.join(again, "event_id", "left_anti").unionByName(again)
+
+
 def enrich_documents(transaction: Transaction, now: datetime, units: DataFrame | None = None) -> DataFrame:
     """Settle the due documents, or those of `units`, by the landed fetch results; return the changed ones."""
     store = transaction.store
@@ -37,7 +55,7 @@ def enrich_documents(transaction: Transaction, now: datetime, units: DataFrame |
     if units is not None:
         due = materialise(due.join(units, "unit_id", "left_semi"))
     attempts = standing_attempts(store, store.read("fetch_attempts"))
-    changed = changed_by_fetches(due, attempts, store.read("unit_payloads"), timestamp(now))
+    changed = changed_by_fetches(due, attempts, standing_payloads(store), timestamp(now))
     return transaction.merge("unit_documents", changed, ["unit_id"]).result()
 
 
@@ -48,8 +66,8 @@ def payload_sync(
 
     A document whose fetch has not ended stays due for the next run. Returns all documents afterwards.
     """
-    store = Store(spark, data_dir, store_dir)
-    with store.transaction() as transaction:
+    store = with_bucketed_documents(Store(spark, data_dir, store_dir))
+    with passing_stages(spark), store.transaction() as transaction:
         enrich_documents(transaction, now)
     return store.read("unit_documents")
 
@@ -70,7 +88,7 @@ def payload_sync_round(
     store = Store(spark, data_dir, store_dir)
     due = store.read("unit_documents").where(F.col("status") == DUE).select("unit_id", "updated_at")
     queue = materialise(top(due, size, ["updated_at", "unit_id"], "queue_pos").drop("updated_at"))
-    with store.transaction() as transaction:
+    with passing_stages(spark), store.transaction() as transaction:
         enrich_documents(transaction, now, queue)
     return (
         queue.join(store.read("unit_documents"), "unit_id")

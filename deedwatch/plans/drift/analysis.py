@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deedwatch.domain import DELETED, EXTRA, MISSING, SYNCED
-from deedwatch.operators.drift import OWNERSHIP, apply_identity_rule, owner_differences, ownership_rows, with_document
+from deedwatch.operators.drift import (
+    OWNERSHIP,
+    apply_identity_rule,
+    known_numbers,
+    owner_differences,
+    ownership_rows,
+    with_document,
+)
 from deedwatch.operators.joins import skewed_lookup
 from deedwatch.operators.similarity import near_pairs
 from deedwatch.plans.ownership.reported import current_reported
@@ -37,7 +44,7 @@ def drift_causes(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     same_owner = Window.partitionBy("unit_id", "nr")
     both_ways = F.max(missing).over(same_owner) & ~F.min(missing).over(same_owner)
     marked = skewed_lookup(differences, contested, RIGHT).withColumn("level_differs", both_ways)
-    drift = apply_identity_rule(marked, store.read("person_identities"))
+    drift = apply_identity_rule(marked, known_numbers(store.read("person_identities")))
     cause = (
         F.when(F.col("status").isNull(), "no_document")
         .when(F.col("status") == DELETED, "deleted")

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from deedwatch.domain import DEFAULT_NOW, GRACE_PERIOD
 from deedwatch.operators.compare import presence, two_way_diff
-from deedwatch.operators.drift import OWNERSHIP, apply_identity_rule, ownership_rows, past_grace, with_document
+from deedwatch.operators.drift import (
+    OWNERSHIP,
+    apply_identity_rule,
+    known_numbers,
+    ownership_rows,
+    past_grace,
+    with_document,
+)
 from deedwatch.plans.drift.refresh import lasting_drift
 from deedwatch.plans.ownership.reported import current_reported
 from deedwatch.sources.extracts import read_csv, write_csv
@@ -60,7 +67,8 @@ def drift_patch_apply(
         reported = materialise(reported)
 
     def patch_for(ownerships: DataFrame) -> DataFrame:
-        drift = apply_identity_rule(two_way_diff(reported, ownerships, OWNERSHIP), store.read("person_identities"))
+        known = known_numbers(store.read("person_identities"))
+        drift = apply_identity_rule(two_way_diff(reported, ownerships, OWNERSHIP), known)
         return with_document(drift.drop("classes"), documents, "updated_at").where(past_grace(now, grace))
 
     outcome = F.when(~F.col("in_right"), "kept").when(F.col("in_left"), "removed").otherwise("added")

@@ -10,41 +10,62 @@ from deedwatch.operators.compare import presence
 from deedwatch.operators.drift import (
     DRIFT_COLUMNS,
     OWNERSHIP,
+    as_drift,
     distinct_identities,
     find_drift,
+    known_numbers,
     master_ownerships,
+    owner_differences,
     past_grace,
     with_document,
 )
-from deedwatch.operators.joins import skewed_lookup
+from deedwatch.operators.joins import narrowed, restricted
 from deedwatch.operators.payloads import reported_owners
+from deedwatch.operators.sizing import bucket_count, is_small, measured
 from deedwatch.plans.documents.enrichment import enrich_documents
 from deedwatch.plans.ownership.reported import current_reported
 from deedwatch.sources.store import Store, Transaction
-from deedwatch.sources.workspace import materialise
+from deedwatch.sources.workspace import materialise, passing_stages
 
 
-def refresh_drift(transaction: Transaction) -> None:
-    """Snapshot both master tables and compute the drift table from the snapshots, for one commit."""
+def refresh_drift(transaction: Transaction, master_owners: DataFrame | None = None) -> None:
+    """Snapshot the identities and the master's owners, by default the store's, and compute the drift from those."""
     store = transaction.store
+    owners = store.read("master_owners") if master_owners is None else master_owners
     identities = transaction.replace("identity_snapshot", distinct_identities(store.read("person_identities")))
-    master = transaction.replace("master_snapshot", master_ownerships(store.read("master_owners")))
+    master = transaction.replace("master_snapshot", master_ownerships(owners))
     transaction.replace("drift", find_drift(current_reported(store), master.result(), identities.result()))
 
 
+def _snapshots(store: Store) -> list[str]:
+    tables = map(store.describe, ["master_snapshot", "identity_snapshot"])
+    return [folder for table in tables for folder in (*table.base, *table.layers)]
+
+
+def index_snapshots(transaction: Transaction) -> None:
+    """Keep copies of large snapshots bucketed by unit and by number, of which an update reads only some buckets."""
+    store = transaction.store
+    if store.marks.get("indexed_snapshots") != _snapshots(store) and not is_small(store.read("master_snapshot")):
+        master, known = store.read("master_snapshot"), known_numbers(store.read("identity_snapshot"))
+        transaction.replace_bucketed("master_by_unit", master, "unit_id", bucket_count(master))
+        transaction.replace_bucketed("known_numbers", known, "nr", bucket_count(known))
+        transaction.mark("indexed_snapshots", _snapshots(store))
+
+
 def update_drift(transaction: Transaction, changed_documents: DataFrame) -> None:
     """Add and remove the drift rows of the changed documents' units, against the last snapshots.
 
     A unit's drift depends on no other document, so this equals a refresh but parses only the changed payloads.
     """
     store = transaction.store
-
-    def of_changed_units(table: str) -> DataFrame:
-        return skewed_lookup(store.read(table), changed_documents.select("unit_id"), ["unit_id"], "left_semi")
-
-    reported = reported_owners(changed_documents)
-    fresh = find_drift(reported, of_changed_units("master_snapshot"), store.read("identity_snapshot"))
-    moved = materialise(presence(of_changed_units("drift"), fresh, DRIFT_COLUMNS).where("in_left != in_right"))
+    if store.marks.get("indexed_snapshots") == _snapshots(store):
+        master, known = store.read("master_by_unit"), store.read("known_numbers")
+    else:
+        master, known = store.read("master_snapshot"), known_numbers(store.read("identity_snapshot"))
+    master, stored = (restricted(table, changed_documents, "unit_id") for table in (master, store.read("drift")))
+    differences = measured(owner_differences(reported_owners(changed_documents), master))
+    fresh = as_drift(differences, narrowed(known, differences.select("nr").distinct(), "nr"))
+    moved = materialise(presence(stored, fresh, DRIFT_COLUMNS).where("in_left != in_right"))
     opened, closed = moved.where("in_right").select(DRIFT_COLUMNS), moved.where("in_left")
     transaction.merge("drift", opened, DRIFT_COLUMNS, deletes=closed)
 
@@ -89,7 +110,7 @@ def drift_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = No
     left out. The snapshots and the drift table change in one commit, so readers never see a mix of two runs.
     """
     store = Store(spark, data_dir, store_dir)
-    with store.transaction() as transaction:
+    with passing_stages(spark), store.transaction() as transaction:
         refresh_drift(transaction)
     return store.read("drift")
 
@@ -102,9 +123,9 @@ def drift_changes(
     Afterwards `drift` is current, and `drift_before_enrichment` holds the table as it was.
     """
     store = Store(spark, data_dir, store_dir)
-    with store.transaction() as transaction:
+    with passing_stages(spark), store.transaction() as transaction:
         refresh_drift(transaction)
-    with store.transaction() as transaction:
+    with passing_stages(spark), store.transaction() as transaction:
         transaction.keep_as("drift_before_enrichment", "drift")
         update_drift(transaction, enrich_documents(transaction, now))
     keys = [*OWNERSHIP, "diff_type"]

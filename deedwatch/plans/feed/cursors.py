@@ -13,6 +13,13 @@ from deedwatch.sources.store import Store
 from deedwatch.sources.workspace import materialise
 
 
+def traced_cursors(pages: DataFrame, first_cursor: int) -> DataFrame:
+    """Add `cursor_before` and `cursor_after` to pages with their `highest_seq`, taken in the order of their ids."""
+    traced = with_running(pages, order_by=["page_id"], earlier_seq=last_before(F.col("highest_seq")))
+    before = F.coalesce("earlier_seq", F.lit(first_cursor))
+    return traced.withColumns({"cursor_before": before, "cursor_after": F.coalesce("highest_seq", before)})
+
+
 def feed_cursor_advance(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, page_size: int = PAGE_SIZE
 ) -> DataFrame:
@@ -22,15 +29,12 @@ def feed_cursor_advance(
     full page suggests that more is waiting and is followed by no pause.
     """
     store = Store(spark, data_dir, store_dir)
-    cursor_before = F.coalesce("earlier_seq", F.lit(read_cursor(store)))
-    pages = materialise(page_outlines(store.read("feed_pages")))
-    cursor_after = F.coalesce("highest_seq", cursor_before)
-    return with_running(pages, order_by=["page_id"], earlier_seq=last_before(F.col("highest_seq"))).select(
+    return traced_cursors(materialise(page_outlines(store.read("feed_pages"))), read_cursor(store)).select(
         "page_id",
         "readable",
         "n_events",
-        cursor_after.alias("cursor_after"),
-        (cursor_after < cursor_before).alias("rewound"),
+        "cursor_after",
+        (F.col("cursor_after") < F.col("cursor_before")).alias("rewound"),
         F.when(F.col("n_events") == page_size, 0).otherwise(POLL_PAUSE_SECONDS).alias("wait_seconds"),
     )
 

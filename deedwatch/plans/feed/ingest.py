@@ -16,10 +16,12 @@ from deedwatch.operators.events import (
     page_events,
     route,
 )
+from deedwatch.operators.joins import within_range
+from deedwatch.plans.documents.layout import with_bucketed_documents
 from deedwatch.sources.key_values import read_cursor, write_cursor
 from deedwatch.sources.store import Store, Transaction
 from deedwatch.sources.tables import EVENT_COLUMNS, columns_of
-from deedwatch.sources.workspace import materialise
+from deedwatch.sources.workspace import materialise, passing_stages
 
 
 class MissingSequenceNumber(ValueError):
@@ -52,18 +54,19 @@ def accept_pages(transaction: Transaction, pages: DataFrame) -> DataFrame:
 def ingest_pages(transaction: Transaction, now: datetime, fill_gaps: bool = False) -> int:
     """Take in the events of the landed pages that lie beyond the cursor, or all to `fill_gaps`; return the cursor.
 
-    The pages of an earlier run hold nothing beyond the cursor that it left, so they are passed over unless the
-    cursor has been set back since.
+    Pages that an earlier run has read, whose ids are in `pages_taken`, hold nothing beyond the cursor that it left.
+    They are passed over unless the cursor has been set back since. Pages may land in any order.
     """
     store = transaction.store
     cursor, pages = read_cursor(store), store.read("feed_pages")
-    taken = store.marks.get("pages_taken")
-    if taken and cursor >= taken["cursor"] and not fill_gaps:
-        pages = pages.where(F.col("page_id") > taken["page_id"])
+    if store.has("pages_taken") and cursor >= store.marks["pages_taken_up_to"] and not fill_gaps:
+        new_ids = transaction.insert_missing("pages_taken", pages.select("page_id"), ["page_id"]).result()
+        pages = within_range(pages, new_ids, "page_id").join(new_ids, "page_id", "left_semi")
+    else:
+        transaction.replace("pages_taken", pages.select("page_id"))
     decoded = accept_pages(transaction, pages)
-    last_page, highest = decoded.agg(F.max("page_id"), F.greatest(F.max("event.seq"), F.lit(cursor))).first()
-    if last_page is not None:
-        transaction.mark("pages_taken", {"page_id": last_page, "cursor": highest})
+    highest = decoded.agg(F.greatest(F.max("event.seq"), F.lit(cursor))).first()[0]
+    transaction.mark("pages_taken_up_to", highest)
     if fill_gaps or highest > cursor:
         wanted = F.lit(True) if fill_gaps else F.col("seq") > cursor
         _advance(transaction, first_page_events(page_events(decoded)), wanted, highest, now)
@@ -102,8 +105,8 @@ def feed_sync(
     nor repeats an event. With `fill_gaps` it also takes the events behind the cursor that the ledger lacks.
     Returns all documents with the resulting `feed_cursor`.
     """
-    store = Store(spark, data_dir, store_dir)
-    with store.transaction() as transaction:
+    store = with_bucketed_documents(Store(spark, data_dir, store_dir))
+    with passing_stages(spark), store.transaction() as transaction:
         cursor = ingest_pages(transaction, now, fill_gaps)
     return store.read("unit_documents").withColumn("feed_cursor", F.lit(cursor).cast("bigint"))
 

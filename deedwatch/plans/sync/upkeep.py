@@ -1,6 +1,5 @@
 """Housekeeping: compact the store, and fill a trial store with invented data."""
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -9,10 +8,9 @@ from pyspark.sql import functions as F
 
 from deedwatch.domain import HTTP_OK
 from deedwatch.operators.events import summarise_feed
-from deedwatch.operators.sizing import ROW_GROUP_BYTES, estimated_bytes
+from deedwatch.operators.sizing import bucket_count
 from deedwatch.plans.ownership.reported import parse_compacted_owners
 from deedwatch.plans.sync.landing import next_id
-from deedwatch.session import shuffle_partitions
 from deedwatch.sources.store import Store
 from deedwatch.sources.synthetic import synthetic_events, synthetic_payload
 from deedwatch.sources.tables import columns_of
@@ -40,7 +38,7 @@ def compact_store(
         for name in names:
             rows = store.read(name)
             if name in BUCKET_KEYS:
-                transaction.replace_bucketed(name, rows, BUCKET_KEYS[name], _n_buckets(rows))
+                transaction.replace_bucketed(name, rows, BUCKET_KEYS[name], bucket_count(rows))
             else:
                 ordered = rows.repartitionByRange(rows.columns[0], F.hash(*rows.columns))
                 transaction.replace(name, ordered.sortWithinPartitions(rows.columns[0]))
@@ -57,12 +55,6 @@ def compact_store(
     return reduce(DataFrame.union, map(layout, names), report)
 
 
-def _n_buckets(rows: DataFrame) -> int:
-    spark = rows.sparkSession
-    wanted = max(math.ceil(estimated_bytes(rows) / ROW_GROUP_BYTES), shuffle_partitions(spark))
-    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-
-
 def _untidy_tables(store: Store) -> list[str]:
     names = {name for name, table in store.tables.items() if table.layers}
     if store.has("unit_documents") and not store.describe("unit_documents").n_buckets:

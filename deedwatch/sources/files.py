@@ -25,11 +25,17 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
-    def data_files(self, folder: str) -> list[str]:
-        """The files that Spark wrote into `folder`, in the order of their partitions."""
-        system, pattern = self._locate(f"{folder}/part-*")
-        names = [status.getPath().getName() for status in system.globStatus(pattern)]
-        return [f"{folder}/{name}" for name in sorted(names, key=lambda name: int(name.split("-")[1]))]
+    def names(self, pattern: str) -> list[str]:
+        """The last part of every path that matches a glob pattern."""
+        system, located = self._locate(pattern)
+        return [status.getPath().getName() for status in system.globStatus(located) or []]
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a path that is not taken."""
+        system, located = self._locate(target)
+        system.mkdirs(located.getParent())
+        if system.exists(located) or not system.rename(self._path(source), located):
+            raise FileExistsError(target) if system.exists(located) else OSError(f"Could not move {source} to {target}")
 
     def read_text(self, path: str) -> str:
         system, located = self._locate(path)
@@ -49,20 +55,11 @@ class Files:
 
     def publish_text(self, path: str, text: str) -> None:
         """Make `path` appear with all of `text` at once; raise FileExistsError if it is taken."""
-        system, target = self._locate(path)
         draft = f"{path}.{uuid4().hex}.draft"
         self.write_bytes(draft, text.encode())
-        if system.exists(target) or not system.rename(self._path(draft), target):
-            raise FileExistsError(path) if system.exists(target) else OSError(f"Could not publish {path}")
+        self.move(draft, path)
 
     def remove_folder(self, folder: str) -> None:
         """Remove a folder that the caller has made, with all that is in it."""
         system, located = self._locate(folder)
         system.delete(located, True)
-
-    def set_modified(self, path: str, epoch_seconds: int) -> None:
-        """Set a file's modification time; raise OSError where the file system ignores the request."""
-        system, located = self._locate(path)
-        system.setTimes(located, epoch_seconds * 1000, -1)
-        if system.getFileStatus(located).getModificationTime() != epoch_seconds * 1000:
-            raise OSError(f"The file system of {path} does not let modification times be set")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from deedwatch.session import prepare
 from deedwatch.sources.buckets import read_bucketed, write_bucketed
 from deedwatch.sources.files import Files
-from deedwatch.sources.tables import SCHEMAS, landed_path
+from deedwatch.sources.tables import NEVER_NULL_KEY, SCHEMAS, landed_path
 from deedwatch.sources.workspace import fresh_folder
 
 # A table's recent layers are folded into one when there are this many, which keeps the file listing short.
@@ -41,8 +41,7 @@ class CommitConflict(RuntimeError):
 class Table:
     """Where a table's rows lie. Layers add rows or, if the table has a key, replace and delete them.
 
-    The first `n_settled` layers are left alone by later folds. A base with `n_buckets` is bucketed by
-    `bucket_by`, which is never null.
+    The first `n_settled` layers are left alone by later folds. A base with `n_buckets` is bucketed by `bucket_by`.
     """
 
     schema: str
@@ -113,10 +112,10 @@ class Store:
         if not table.key:
             return base.unionByName(self.read_layers(table))
         changed = self._scan(table.schema, table.layers)
-        # Keys may be null, but only plain equality lets the join run within the buckets.
-        same_key = table.key if table.n_buckets else [base[key].eqNullSafe(changed[key]) for key in table.key]
+        # Only plain equality lets the join run within buckets, and later joins use its partitioning.
+        same_key = table.key if name in NEVER_NULL_KEY else [base[key].eqNullSafe(changed[key]) for key in table.key]
         current = self.read_layers(table).where(~F.col("_deleted")).select(base.columns)
-        return base.join(changed, same_key, "left_anti").unionByName(current)
+        return base.join(changed, same_key, "left_anti").unionByName(current) if table.base else current
 
     def read_layers(self, table: Table) -> DataFrame:
         """What a table's layers amount to: all their rows or, with a key, the last change per key."""
@@ -210,7 +209,7 @@ class Transaction:
         return self._write(rows, folder)
 
     def replace_bucketed(self, name: str, rows: DataFrame, key: str, n_buckets: int) -> None:
-        """Make `rows` the whole table, bucketed by a `key` that is never null."""
+        """Make `rows` the whole table, bucketed by `key`."""
         folder = self._new_folder(name)
         self.tables[name] = Table(_schema_of(rows), [folder], bucket_by=key, n_buckets=n_buckets)
         self._start(lambda: write_bucketed(rows, folder, key, n_buckets))

@@ -5,21 +5,26 @@ EVENT_SCHEMA = (
     " event_type string, municipality string"
 )
 
+_DOCUMENT_SCHEMA = (
+    "unit_id bigint, seq bigint, event_id string, tax_unit_id bigint, registered_at timestamp_ntz,"
+    " event_type string, municipality string, payload string, status string, remark string, updated_at timestamp_ntz"
+)
+_MASTER_OWNER_SCHEMA = "unit_id bigint, owner_class string, level_code decimal(5,0), nr string"
+
 SCHEMAS = {
     "feed_pages": "page_id bigint, received_at timestamp_ntz, from_seq bigint, http_status int, body string",
     "feed_events": f"delivery_id bigint, received_at timestamp_ntz, {EVENT_SCHEMA}",
     "event_ledger": EVENT_SCHEMA,
-    "unit_documents": (
-        "unit_id bigint, seq bigint, event_id string, tax_unit_id bigint, registered_at timestamp_ntz,"
-        " event_type string, municipality string, payload string, status string, remark string,"
-        " updated_at timestamp_ntz"
-    ),
+    "unit_documents": _DOCUMENT_SCHEMA,
+    "imported_documents": _DOCUMENT_SCHEMA,
     "unit_payloads": "event_id string, unit_id bigint, seq bigint, fetched_at timestamp_ntz, payload string",
     "fetch_attempts": (
         "attempt_id bigint, event_id string, unit_id bigint, attempt int, started_at timestamp_ntz,"
         " http_status int, body string, message string"
     ),
-    "master_owners": "unit_id bigint, owner_class string, level_code decimal(5,0), nr string",
+    "master_owners": _MASTER_OWNER_SCHEMA,
+    "master_copies": f"{_MASTER_OWNER_SCHEMA}, copied_at timestamp_ntz",
+    "number_reviews": "review_id bigint, reviewed_at timestamp_ntz, master_nr string, current_nr string",
     "person_identities": "nr string, person_class string",
     "sync_state": "state_key string, state_value string",
     "state_changes": (
@@ -35,6 +40,9 @@ SCHEMAS = {
     ),
 }
 
+# The tables that are updated by their first column, which is never null.
+NEVER_NULL_KEY = {"unit_documents", "sync_state"}
+
 
 def columns_of(table: str) -> list[str]:
     """The column names of a landed table, in order."""

@@ -5,22 +5,24 @@ from pyspark.sql import functions as F
 
 from deedwatch.domain import DUE, NEW, SYNCED
 from deedwatch.functions.strict_json import is_json_object
-from deedwatch.operators.enrichment import settled_by_attempts
-from deedwatch.operators.joins import lookup, narrowed
+from deedwatch.operators.enrichment import attempt_outcome, settled_by_attempts
+from deedwatch.operators.joins import narrowed
 from deedwatch.operators.keyed import last_per_key
-from deedwatch.plans.documents.enrichment import standing_attempts
-from deedwatch.plans.drift.refresh import refresh_drift, update_drift
+from deedwatch.plans.documents.enrichment import standing_attempts, standing_payloads
+from deedwatch.plans.documents.layout import with_bucketed_documents
+from deedwatch.plans.drift.refresh import index_snapshots, refresh_drift, update_drift
 from deedwatch.sources.store import Store, Transaction
 from deedwatch.sources.tables import DOCUMENT_COLUMNS
 from deedwatch.sources.workspace import materialise
-from deedwatch.streaming.runner import Arrivals, Replay, run_stream
+from deedwatch.streaming.runner import Arrivals, Replay, Stream
 
 
 def _settle(transaction: Transaction, attempts: DataFrame) -> None:
     store = transaction.store
+    ending = materialise(standing_attempts(store, attempts.where(attempt_outcome().isNotNull())), store.spark)
     due = store.read("unit_documents").where(F.col("status") == DUE)
-    standing = standing_attempts(store, attempts)
-    settled = settled_by_attempts(due, standing, store.read("unit_payloads"), F.col("started_at"))
+    awaiting = materialise(narrowed(due, ending.select("event_id").distinct(), "event_id"))
+    settled = settled_by_attempts(awaiting, ending, standing_payloads(store), F.col("started_at"))
     written = transaction.merge("unit_documents", settled, ["unit_id"]).result()
     transaction.merge("deciding_attempts", written.select("unit_id", "attempt_id"), ["unit_id"])
 
@@ -33,9 +35,10 @@ def stream_payload_sync(
     A settled document is no longer due, so later attempts pass it by and the stream needs no state. A payload
     must be landed before the attempt that fetched it. Returns the documents settled, with the deciding attempt.
     """
-    store = Store(spark, data_dir, store_dir)
-    store.create_if_missing(deciding_attempts="unit_id bigint, attempt_id bigint")
-    run_stream(store, "payload_sync", arrivals.read(store, "fetch_attempts", "attempt_id"), _settle, arrivals)
+    store = with_bucketed_documents(Store(spark, data_dir, store_dir))
+    stream = Stream(store, "payload_sync", arrivals)
+    stream.begin_with(deciding_attempts="unit_id bigint, attempt_id bigint")
+    stream.run(stream.read("fetch_attempts", "attempt_id"), _settle)
     settled = store.read("deciding_attempts").join(store.read("unit_documents"), "unit_id")
     return settled.select("unit_id", "attempt_id", "payload", "status", "remark", "updated_at")
 
@@ -46,8 +49,8 @@ def _apply_payloads(transaction: Transaction, payloads: DataFrame) -> None:
     newest = last_per_key(payloads.where(is_json_object(F.col("payload"))), ["unit_id"], version)
     offers = materialise(newest.select("unit_id", version.alias("version"), "fetched_at", "payload"), store.spark)
 
-    applied = store.read("applied_payloads").withColumnRenamed("version", "applied")
-    unseen = lookup(offers, applied, ["unit_id"]).where("applied IS NULL OR version > applied")
+    applied = narrowed(store.read("applied_payloads"), offers, "unit_id").withColumnRenamed("version", "applied")
+    unseen = offers.join(applied, "unit_id", "left").where("applied IS NULL OR version > applied")
     documents = narrowed(store.read("unit_documents").drop("payload"), offers, "unit_id")
     current = unseen.join(documents, "unit_id", "left").where("seq IS NULL OR version.seq >= seq")
 
@@ -64,6 +67,7 @@ def _apply_payloads(transaction: Transaction, payloads: DataFrame) -> None:
     changed = transaction.merge("unit_documents", changed, ["unit_id"]).result()
     transaction.merge("applied_payloads", changed.select("unit_id", "version"), ["unit_id"])
     update_drift(transaction, changed)
+    index_snapshots(transaction)
 
 
 def stream_drift_maintenance(
@@ -74,11 +78,8 @@ def stream_drift_maintenance(
     A payload counts if it is well-formed, no older than the document's event, and newer than the last one
     applied, so the order of arrival does not matter. Returns the drift table at the end.
     """
-    store = Store(spark, data_dir, store_dir)
-    if not store.has("applied_payloads"):
-        with store.transaction() as transaction:
-            refresh_drift(transaction)
-            transaction.clear("applied_payloads", "unit_id bigint, version struct<seq bigint, event_id string>")
-    payloads = arrivals.read(store, "unit_payloads", "fetched_at")
-    run_stream(store, "drift_maintenance", payloads, _apply_payloads, arrivals)
+    store = with_bucketed_documents(Store(spark, data_dir, store_dir))
+    stream = Stream(store, "drift_maintenance", arrivals)
+    stream.begin_with(refresh_drift, applied_payloads="unit_id bigint, version struct<seq bigint, event_id string>")
+    stream.run(stream.read("unit_payloads", "fetched_at"), _apply_payloads)
     return store.read("drift")

@@ -5,21 +5,21 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deedwatch.functions.times import as_instant, hour_start, slot_number
+from deedwatch.functions.times import hour_start, slot_number, timestamp
 from deedwatch.operators.events import type_or_unknown
 from deedwatch.operators.joins import skewed_lookup
 from deedwatch.sources.store import Store, Transaction
 from deedwatch.sources.workspace import materialise
-from deedwatch.streaming.runner import Arrivals, Replay, run_stream
-from deedwatch.streaming.totals import add_to_totals
+from deedwatch.streaming.runner import Arrivals, Replay, Stream
+from deedwatch.streaming.totals import add_to_totals, first_seen
 
 MAX_DELAY = timedelta(hours=24)
 BURST_GAP = timedelta(minutes=30)
 
-# The longest accepted delay, plus the hour by which an event time may have been rounded down.
-_WATERMARK_DELAY = "25 hours"
-_DISTINCT_EVENTS = {"state_of": "feed_events", "output_mode": "update"}
-
+_UNCOUNTED_SCHEMA = (
+    "delivery_id bigint, received_at timestamp_ntz, seq bigint, registered_at timestamp_ntz, event_type string,"
+    " reason string"
+)
 _BURSTS_SCHEMA = "unit_id bigint, burst_start timestamp_ntz, burst_end timestamp_ntz, n_events bigint, last_seq bigint"
 
 
@@ -31,32 +31,12 @@ def _reason_to_set_aside() -> Column:
     )
 
 
-def _distinct(rows: DataFrame, deliveries: DataFrame, event_time: Column) -> DataFrame:
-    """Let each distinct row through once, in update mode, remembering it only while a copy can still come.
-
-    Unlike `dropDuplicates`, an aggregate merges copies before the shuffle, so a flood of them reaches no single
-    task. A row is new in the batch that is both its first and its last.
-
-    A watermark on `event_time` alone could be pushed ahead by one event dated in the future, and would then drop
-    good rows. Spark follows the lowest of a query's watermarks, so a second one on the arrival times of all
-    `deliveries`, which contributes no rows, holds it back.
-    """
-    timed = rows.withColumn("event_time", as_instant(event_time)).withWatermark("event_time", _WATERMARK_DELAY)
-    arrival = deliveries.select(as_instant(F.col("received_at")).alias("event_time"))
-    clock = arrival.withWatermark("event_time", _WATERMARK_DELAY).where("event_time IS NULL")
-    return (
-        timed.unionByName(clock, allowMissingColumns=True)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(timed.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .select(rows.columns)
-    )
-
-
-def _count_hours(transaction: Transaction, rows: DataFrame) -> None:
-    transaction.append("uncounted_deliveries", rows.where("aside IS NOT NULL").select("aside.*"))
-    counts = rows.where("aside IS NULL").groupBy("hour_start", "event_type").agg(F.count("*").alias("n_events"))
+def _count_hours(transaction: Transaction, deliveries: DataFrame) -> None:
+    transaction.append("uncounted_deliveries", deliveries.where("reason IS NOT NULL"))
+    hour = hour_start(F.col("registered_at")).alias("hour_start")
+    events = deliveries.where("reason IS NULL").select("seq", type_or_unknown(), hour)
+    by_hour = first_seen(transaction, "counted_events", events, "hour_start").groupBy("hour_start", "event_type")
+    counts = by_hour.agg(F.count("*").alias("n_events"))
     add_to_totals(transaction, "hourly_event_counts", counts, ["hour_start", "event_type"])
 
 
@@ -67,22 +47,16 @@ def stream_hourly_event_counts(
 
     Deliveries without number or time, and those more than a day late, go to `uncounted_deliveries`.
     """
-    store = Store(spark, data_dir, store_dir)
-    store.create_if_missing(hourly_event_counts="hour_start timestamp_ntz, event_type string, n_events bigint")
-    columns = ["delivery_id", "received_at", "seq", "registered_at", "event_type"]
-    deliveries = arrivals.read(store, "feed_events", "received_at", columns)
-
-    # A delivery that is set aside passes as no one's repeat, and in its hour of arrival so as not to be late.
-    reason = _reason_to_set_aside().alias("reason")
-    keyed = deliveries.select(
-        "seq",
-        type_or_unknown(),
-        hour_start(F.nvl2(reason, "received_at", "registered_at")).alias("hour_start"),
-        F.when(reason.isNotNull(), F.struct(*columns, reason)).alias("aside"),
+    stream = Stream(Store(spark, data_dir, store_dir), "hourly_event_counts", arrivals)
+    stream.begin_with(
+        hourly_event_counts="hour_start timestamp_ntz, event_type string, n_events bigint",
+        counted_events="seq bigint, event_type string, hour_start timestamp_ntz",
+        uncounted_deliveries=_UNCOUNTED_SCHEMA,
     )
-    firsts = _distinct(keyed, deliveries, F.col("hour_start"))
-    run_stream(store, "hourly_event_counts", firsts, _count_hours, arrivals, **_DISTINCT_EVENTS)
-    return store.read("hourly_event_counts")
+    columns = ["delivery_id", "received_at", "seq", "registered_at", "event_type"]
+    deliveries = stream.read("feed_events", "received_at", columns)
+    stream.run(deliveries.withColumn("reason", _reason_to_set_aside()), _count_hours)
+    return stream.store.read("hourly_event_counts")
 
 
 def _joined(pieces: DataFrame, piece_key: Column | str) -> DataFrame:
@@ -94,18 +68,23 @@ def _joined(pieces: DataFrame, piece_key: Column | str) -> DataFrame:
     ).select("unit_id", "burst_start", "burst_end", "n_events", "last_seq")
 
 
-def _extend_bursts(transaction: Transaction, events: DataFrame) -> None:
+def _extend_bursts(transaction: Transaction, deliveries: DataFrame) -> None:
     """Merge new events into the stored bursts that they touch.
 
     Events in one slot of the gap's length always share a burst, so they are joined before the shuffle. However
     many events a unit has, its window below holds at most a few rows per slot.
     """
+    events = first_seen(transaction, "burst_events", deliveries, "registered_at")
+    if (earliest := events.agg(F.min("registered_at")).first()[0]) is None:
+        return
     singles = events.selectExpr(
         "unit_id", "registered_at AS burst_start", "registered_at AS burst_end", "1 AS n_events", "seq AS last_seq"
     )
     fresh = _joined(singles, slot_number(F.col("burst_start"), BURST_GAP))
     reach = events.groupBy("unit_id").agg((F.min("registered_at") - F.lit(BURST_GAP)).alias("reach"))
-    stored = skewed_lookup(transaction.store.read("unit_bursts"), reach, ["unit_id"], "inner")
+    # The end of a burst is part of its key, which lets this filter reach the stored files.
+    recent = transaction.store.read("unit_bursts").where(F.col("burst_end") >= timestamp(earliest) - F.lit(BURST_GAP))
+    stored = skewed_lookup(recent, reach, ["unit_id"], "inner")
     nearby = stored.where("burst_end >= reach").select(*fresh.columns, F.lit(True).alias("stored"))
 
     in_order = Window.partitionBy("unit_id").orderBy("burst_start", "stored")
@@ -116,8 +95,8 @@ def _extend_bursts(transaction: Transaction, events: DataFrame) -> None:
         .withColumn("opened_at", F.when(opens, F.col("burst_start")))
         .withColumn("opened_at", F.max("opened_at").over(in_order))
     )
-    absorbed = pieces.where("stored AND burst_start != opened_at")
-    transaction.merge("unit_bursts", _joined(pieces, "opened_at"), ["unit_id", "burst_start"], deletes=absorbed)
+    bursts, key = _joined(pieces, "opened_at"), ["unit_id", "burst_end"]
+    transaction.merge("unit_bursts", bursts, key, deletes=pieces.where("stored").join(bursts, key, "left_anti"))
 
 
 def stream_unit_bursts(
@@ -128,10 +107,9 @@ def stream_unit_bursts(
     One fetch at the end of a burst serves all its events. Spark's session windows show a burst only a day after
     its end, when no late event can reach it; this table also holds the open ones.
     """
-    store = Store(spark, data_dir, store_dir)
-    store.create_if_missing(unit_bursts=_BURSTS_SCHEMA)
-    deliveries = arrivals.read(store, "feed_events", "received_at", ["received_at", "seq", "registered_at", "unit_id"])
-    usable = deliveries.where(_reason_to_set_aside().isNull() & F.col("unit_id").isNotNull()).drop("received_at")
-    events = _distinct(usable, deliveries, F.col("registered_at"))
-    run_stream(store, "unit_bursts", events, _extend_bursts, arrivals, **_DISTINCT_EVENTS)
-    return store.read("unit_bursts")
+    stream = Stream(Store(spark, data_dir, store_dir), "unit_bursts", arrivals)
+    stream.begin_with(unit_bursts=_BURSTS_SCHEMA, burst_events="seq bigint, registered_at timestamp_ntz, unit_id bigint")
+    deliveries = stream.read("feed_events", "received_at", ["received_at", "seq", "registered_at", "unit_id"])
+    usable = deliveries.where(_reason_to_set_aside().isNull() & F.col("unit_id").isNotNull())
+    stream.run(usable.drop("received_at"), _extend_bursts)
+    return stream.store.read("unit_bursts")

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from deedwatch.operators.events import first_deliveries, first_page_events, not_in_ledger, page_events
 from deedwatch.operators.joins import within_range
+from deedwatch.plans.documents.layout import with_bucketed_documents
 from deedwatch.plans.feed.ingest import accept_pages, quarantine_deliveries, record_events
 from deedwatch.sources.store import Store, Transaction
-from deedwatch.streaming.runner import Arrivals, Replay, run_stream
+from deedwatch.streaming.runner import Arrivals, Replay, Stream
 
 
 def _ingest_deliveries(transaction: Transaction, deliveries: DataFrame) -> None:
@@ -32,8 +33,9 @@ def feed_sync_stream(
     is stamped with the arrival time of its event. The store's mark `feed_position`, the last delivery taken, is
     committed with the tables.
     """
-    store = Store(spark, data_dir, store_dir)
-    run_stream(store, "feed_sync", arrivals.read(store, "feed_events", "delivery_id"), _ingest_deliveries, arrivals)
+    store = with_bucketed_documents(Store(spark, data_dir, store_dir))
+    stream = Stream(store, "feed_sync", arrivals)
+    stream.run(stream.read("feed_events", "delivery_id"), _ingest_deliveries)
     return store.read("unit_documents")
 
 
@@ -52,6 +54,7 @@ def stream_ledger_append(
     `ledger_origins` records the page that each came from. Returns the events so appended, with that page.
     """
     store = Store(spark, data_dir, store_dir)
-    store.create_if_missing(ledger_origins="seq bigint, page_id bigint")
-    run_stream(store, "ledger_append", arrivals.read(store, "feed_pages", "page_id"), _append_pages, arrivals)
+    stream = Stream(store, "ledger_append", arrivals)
+    stream.begin_with(ledger_origins="seq bigint, page_id bigint")
+    stream.run(stream.read("feed_pages", "page_id"), _append_pages)
     return store.read("event_ledger").join(store.read("ledger_origins"), "seq")

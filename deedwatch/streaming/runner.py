@@ -1,140 +1,97 @@
-"""Where streams read from, and how their micro-batches reach the store exactly once."""
+"""How rows arrive in a stream, and how its micro-batches reach the store exactly once."""
 
-import math
-import time
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from deedwatch.operators.sizing import estimated_bytes
-from deedwatch.session import settings, shuffle_partitions
+from deedwatch.domain import POLL_PAUSE_SECONDS
+from deedwatch.session import settings
 from deedwatch.sources.store import CommitConflict, Store, Transaction
-from deedwatch.sources.tables import SCHEMAS, landed_path
-from deedwatch.sources.workspace import materialise, passing_stages
+from deedwatch.sources.workspace import passing_stages
+from deedwatch.streaming.inbox import Inbox
 
-_SMALL_FILE_BYTES = 256 * 2**10
-_LARGE_FILE_BYTES = 256 * 2**20
-
-# State lives off the heap, in one store per task, and only its changes are uploaded with each batch.
-_ROCKSDB_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
+# A reset of the store raises this mark, after which every stream begins anew.
+GENERATION = "generation"
 
 
 @dataclass(frozen=True)
 class Replay:
-    """Play a table that is already complete through the stream, in at least `batches` batches, and stop.
-
-    This is the way to backfill. The table is cut into ordered files once per store, so that a restart finds
-    the same batches.
-    """
+    """Backfill: play all rows that the stream has not had yet, in at least `batches` batches, and finish up."""
 
     batches: int = 3
-
-    def trigger(self) -> dict:
-        return {"availableNow": True}
-
-    def tasks(self, store: Store, table: str) -> int:
-        """As many tasks as one batch of the table can keep busy."""
-        wanted = estimated_bytes(store.read(table)) // (self.batches * _SMALL_FILE_BYTES) + 1
-        return min(wanted, shuffle_partitions(store.spark))
-
-    def read(self, store: Store, table: str, order_by: str, columns: Sequence[str] = ("*",)) -> DataFrame:
-        rows = store.read(table).select(*columns)
-        per_batch = self.tasks(store, table)
-        n_files = max(self.batches * per_batch, math.ceil(estimated_bytes(rows) / _LARGE_FILE_BYTES))
-
-        def write_in_order(folder: str) -> None:
-            # A row's place in the scanned files breaks ties, so that even a flood of copies is cut evenly.
-            rows.repartitionByRange(n_files, order_by, F.monotonically_increasing_id()).write.parquet(folder)
-            # The file source takes files in the order of their modification times.
-            files = store.files.data_files(folder)
-            for modified, path in enumerate(files, start=int(time.time()) - len(files)):
-                store.files.set_modified(path, modified)
-
-        export = "-".join(["replay", table, order_by, *rows.columns])
-        if not store.has(export):
-            with store.transaction() as transaction:
-                transaction.export(export, write_in_order)
-        reader = store.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch)
-        return reader.parquet(store.folder(export))
+    interval = None
 
 
 @dataclass(frozen=True)
 class Follow:
-    """Follow the files that are added to a landed table's folder, which must be added in the stream's order.
-
-    With an `interval` the job looks for new files that often until it is stopped; without, it takes in what
-    is there and ends.
-    """
-
-    interval: str | None = "60 seconds"
-    files_per_batch: int = 1000
-
-    def trigger(self) -> dict:
-        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
-
-    def tasks(self, store: Store, table: str) -> int:
-        """The session's own number, since nobody knows how much will arrive."""
-        return shuffle_partitions(store.spark)
+    """Take in new rows every `interval` until stopped. Without one, take what is there and expect more next time."""
 
-    def read(self, store: Store, table: str, order_by: str, columns: Sequence[str] = ("*",)) -> DataFrame:
-        reader = store.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(landed_path(store.data_dir, table)).select(*columns)
+    interval: timedelta | None = timedelta(seconds=POLL_PAUSE_SECONDS)
+    batches = 1
 
 
 Arrivals = Replay | Follow
 
 
-def run_stream(
-    store: Store,
-    name: str,
-    stream: DataFrame,
-    apply_batch: Callable[[Transaction, DataFrame], None],
-    arrivals: Arrivals,
-    *,
-    state_of: str | None = None,
-    output_mode: str = "append",
-) -> None:
-    """Run `stream`, passing each micro-batch to `apply_batch` within one transaction.
-
-    The batch number is committed with the batch's changes. Spark repeats a batch if it stopped before noting
-    the batch as done; the store then either has all of that batch, and it is skipped, or none of it.
-
-    A stream that keeps state names the table whose rows fill it as `state_of`. Its output is stored before it is
-    used, because state may only be advanced once per batch.
-    """
-
-    def commit(batch: DataFrame, number: int) -> None:
-        with passing_stages(store.spark):
-            rows = materialise(batch, store.spark) if state_of else batch
-            _commit_once(store, f"{name}.batch", number, lambda transaction: apply_batch(transaction, rows))
-
-    # A replay has nothing to gain from a last batch without rows, which would only expire state.
-    options = {"spark.sql.streaming.noDataMicroBatches.enabled": str(isinstance(arrivals, Follow))}
-    if state_of:
-        options |= _ROCKSDB_STATE | {"spark.sql.shuffle.partitions": str(arrivals.tasks(store, state_of))}
-    writer = stream.writeStream.foreachBatch(commit).outputMode(output_mode).trigger(**arrivals.trigger())
-    with settings(store.spark, options):
-        query = writer.option("checkpointLocation", f"{store.root}/checkpoints/{name}").start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def _commit_once(store: Store, position: str, number: int, change: Callable[[Transaction], None]) -> None:
-    """Apply a batch to the newest version of the store, and anew whenever another job got there first."""
-    store.refresh()
-    while number > store.marks.get(position, -1):
-        with suppress(CommitConflict), store.transaction() as transaction:
-            change(transaction)
-            transaction.mark(position, number)
+class Stream:
+    """A streaming query over tables of a store, which remembers there how far it has come."""
+
+    def __init__(self, store: Store, name: str, arrivals: Arrivals):
+        self.store, self._arrivals = store, arrivals
+        self._name = f"{name}-{store.marks.get(GENERATION, 0)}"
+        self._position = f"{self._name}.batch"
+        self._inboxes: list[Inbox] = []
+
+    def begin_with(self, set_up: Callable[[Transaction], None] = lambda transaction: None, **schemas: str) -> None:
+        """Unless the stream has begun already, call `set_up` and empty its own tables, given with their schemas."""
+        if self._position not in self.store.marks:
+            with passing_stages(self.store.spark), self.store.transaction() as transaction:
+                set_up(transaction)
+                for name, schema in schemas.items():
+                    transaction.clear(name, schema)
+                transaction.mark(self._position, -1)
+
+    def read(self, table: str, order_by: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """The rows of a table that only grows. Those that are found together come in the order of `order_by`."""
+        self._inboxes.append(Inbox(self.store, self._name, table, order_by, columns))
+        return self._inboxes[-1].rows()
+
+    def run(self, rows: DataFrame, apply_batch: Callable[[Transaction, DataFrame], None]) -> None:
+        """Pass each micro-batch of `rows` to `apply_batch` within one transaction.
+
+        The batch number is committed with the batch's changes. Spark repeats a batch if it stopped before noting
+        the batch as done; the store then either has all of that batch, and it is skipped, or none of it. If another
+        job has changed the same tables first, the batch is applied anew.
+        """
+        store, interval = self.store, self._arrivals.interval
+
+        def commit(batch: DataFrame, number: int) -> None:
+            store.refresh()
+            while number > store.marks.get(self._position, -1):
+                with passing_stages(store.spark), suppress(CommitConflict), store.transaction() as transaction:
+                    apply_batch(transaction, batch)
+                    transaction.mark(self._position, number)
+
+        writer = rows.writeStream.option("checkpointLocation", f"{store.root}/streams/{self._name}/checkpoint")
+        with settings(store.spark, {"spark.sql.streaming.pollingDelay": "2s" if interval else "50ms"}):
+            query = writer.foreachBatch(commit).start()
+        try:
+            self._drain(query)
+            while True:
+                store.refresh()
+                for inbox in self._inboxes:
+                    inbox.cut_news(self._arrivals.batches)
+                self._drain(query)
+                if not interval or query.awaitTermination(interval.total_seconds()):
+                    return
+        finally:
+            query.stop()
+
+    def _drain(self, query: StreamingQuery) -> None:
+        query.processAllAvailable()
+        while sum(inbox.hand_over_next() for inbox in self._inboxes):
+            query.processAllAvailable()

@@ -1,82 +1,117 @@
 """Watch how well the source and the fetcher serve, as their logs arrive."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedwatch.domain import CHANGED, NEW
-from deedwatch.functions.times import as_instant
-from deedwatch.operators.joins import hot_keys, lookup, salted, within_range
+from deedwatch.functions.times import timestamp
+from deedwatch.operators.joins import skewed_lookup
 from deedwatch.operators.requests import source_failed
 from deedwatch.sources.store import Store, Transaction
-from deedwatch.streaming.runner import Arrivals, Replay, run_stream
-from deedwatch.streaming.totals import add_to_totals
+from deedwatch.streaming.runner import Arrivals, Replay, Stream
+from deedwatch.streaming.totals import add_to_totals, first_seen
 
 SERVICE_DEADLINE = timedelta(hours=1)
 
-# How far out of time order the files of a followed table may be.
-_DISORDER = "10 minutes"
-
-_SERVICE_SCHEMA = "delivery_id bigint, event_id string, unit_id bigint, served boolean, fetched_at timestamp_ntz"
+# Before and after all times, with room for arithmetic.
+_DAWN, _DUSK = datetime(2, 1, 1), datetime(9999, 1, 1)
+
+_JOIN_TABLES = {
+    "awaited_deliveries": "delivery_id bigint, received_at timestamp_ntz, event_id string, unit_id bigint",
+    "offered_payloads": "event_id string, fetched_at timestamp_ntz",
+    "delivery_service": (
+        "delivery_id bigint, event_id string, unit_id bigint, served boolean, fetched_at timestamp_ntz,"
+        " received_at timestamp_ntz"
+    ),
+}
 _WINDOWS_SCHEMA = "service string, window_start timestamp_ntz, n_requests bigint, n_failed bigint, within_1s bigint"
 
 
-def _awaiting_payload(deliveries: DataFrame) -> DataFrame:
-    return deliveries.where(F.col("event_id").isNotNull() & F.col("event_type").isin(NEW, CHANGED))
+def _clocks(store: Store) -> list[datetime]:
+    """The latest time that the deliveries have brought, and that the payloads have."""
+    return [datetime.fromisoformat(clock) for clock in store.marks["service_clocks"]]
+
 
+def _set_clocks(transaction: Transaction, *clocks: datetime) -> None:
+    transaction.mark("service_clocks", [clock.isoformat() for clock in clocks])
 
-def _verdicts(matched: DataFrame) -> DataFrame:
-    return matched.selectExpr("delivery_id", "event_id", "unit_id", "fetched_at IS NOT NULL AS served", "fetched_at")
 
+def _decide(
+    transaction: Transaction, deliveries: DataFrame, payloads: DataFrame, times: list[datetime], overdue: datetime
+) -> None:
+    """Write the verdicts that are news among the deliveries from the earliest to the latest of `times`.
 
-def _match_within_deadline(deliveries: DataFrame, payloads: DataFrame, hot_ids: list[tuple[int, int]]) -> DataFrame:
-    """Left join of the two streams, whose state is bounded by the deadline."""
-    waiting, offered = salted(deliveries, payloads, ["event_id"], hot_ids)
-    waiting = waiting.withColumn("arrived", as_instant(F.col("received_at"))).withWatermark("arrived", _DISORDER)
-    offered = offered.withColumn("fetched", as_instant(F.col("fetched_at"))).withWatermark("fetched", _DISORDER)
-    in_time = F.col("fetched").between(F.col("arrived"), F.col("arrived") + F.lit(SERVICE_DEADLINE))
-    same_event = [waiting[key] == offered[key] for key in ("event_id", "_salt")]
-    return waiting.join(offered, [*same_event, in_time], "left").drop(offered["event_id"])
+    Only that stretch of each table is read. A delivery without its payload has a verdict if it came before `overdue`.
+    """
+    received, fetched = F.col("received_at"), F.col("fetched_at")
+    concerned = received.between(timestamp(min(times)), timestamp(max(times)))
+    offered = payloads.where(fetched.between(timestamp(min(times)), timestamp(max(times) + SERVICE_DEADLINE)))
+    served = fetched.between(received, received + F.lit(SERVICE_DEADLINE)).eqNullSafe(True)
+    verdicts = (
+        skewed_lookup(deliveries.where(concerned), offered, ["event_id"])
+        .where(served | (received < timestamp(overdue)))
+        .withColumns({"served": served, "fetched_at": F.when(served, fetched)})
+        .join(transaction.store.read("delivery_service").where(concerned), ["delivery_id", "served"], "left_anti")
+    )
+    transaction.merge("delivery_service", verdicts, ["received_at", "delivery_id"])
 
 
-def _log_service(transaction: Transaction, verdicts: DataFrame) -> None:
-    transaction.append("delivery_service", verdicts)
+def _match(transaction: Transaction, rows: DataFrame, patience: timedelta) -> None:
+    def stored_with(name: str, news: DataFrame) -> DataFrame:
+        stored = transaction.store.read(name)
+        transaction.append(name, news.select(stored.columns))
+        return stored.unionByName(news.select(stored.columns))
+
+    earliest, *latest = rows.agg(
+        F.least(F.min("received_at"), F.min("fetched_at") - F.lit(SERVICE_DEADLINE)),
+        *(F.coalesce(F.max(time), timestamp(_DAWN)) for time in ("received_at", "fetched_at")),
+    ).first()
+    if earliest is None:
+        return
+    before = _clocks(transaction.store)
+    _set_clocks(transaction, *(after := list(map(max, before, latest))))
+    newly_overdue = [min(before) - patience] if min(after) > min(before) else []
+    deliveries = stored_with("awaited_deliveries", rows.where("delivery_id IS NOT NULL"))
+    payloads = stored_with("offered_payloads", rows.where("delivery_id IS NULL"))
+    _decide(transaction, deliveries, payloads, [earliest, max(latest), *newly_overdue], min(after) - patience)
 
 
 def stream_event_payload_join(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, arrivals: Arrivals = Replay()
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    arrivals: Arrivals = Replay(),
+    disorder: timedelta = timedelta(minutes=10),
 ) -> DataFrame:
     """Keep `delivery_service`: for each delivery that needs a payload, whether it was fetched within an hour.
 
-    A delivery is written once: when its payload arrives, or when both streams have brought rows past its
-    deadline since the job was started. At the end of a replay no payload can come any more, so those still
-    waiting are written as not served.
+    A delivery is written when its payload arrives, or as not served when both streams are `disorder` past its
+    deadline or a replay ends. Rows that come even later are not dropped: both sides are kept in tables, where they
+    find their partners, and a verdict that they prove wrong is corrected.
     """
-    store = Store(spark, data_dir, store_dir)
-    if not store.has("delivery_service"):
-        with store.transaction() as transaction:
-            transaction.clear("delivery_service", _SERVICE_SCHEMA)
-            # The salts are part of the join's state, so every restart must use the same.
-            transaction.mark("hot_event_ids", hot_keys(_awaiting_payload(store.read("feed_events")), ["event_id"]))
+    store, patience = Store(spark, data_dir, store_dir), SERVICE_DEADLINE + disorder
+    stream = Stream(store, "delivery_service", arrivals)
+    stream.begin_with(lambda transaction: _set_clocks(transaction, _DAWN, _DAWN), **_JOIN_TABLES)
     columns = ["delivery_id", "received_at", "event_id", "unit_id", "event_type"]
-    deliveries = _awaiting_payload(arrivals.read(store, "feed_events", "received_at", columns))
-    payloads = arrivals.read(store, "unit_payloads", "fetched_at", ["event_id", "fetched_at"])
-    verdicts = _verdicts(_match_within_deadline(deliveries, payloads, store.marks["hot_event_ids"]))
-    run_stream(store, "delivery_service", verdicts, _log_service, arrivals, state_of="feed_events")
+    deliveries = stream.read("feed_events", "received_at", columns)
+    awaiting = deliveries.where(F.col("event_id").isNotNull() & F.col("event_type").isin(NEW, CHANGED))
+    payloads = stream.read("unit_payloads", "fetched_at", ["event_id", "fetched_at"])
+    stream.run(awaiting.unionByName(payloads, allowMissingColumns=True), partial(_match, patience=patience))
     if isinstance(arrivals, Replay):
-        never = F.lit(None).cast("timestamp_ntz")
-        unserved = _awaiting_payload(store.read("feed_events")).withColumn("fetched_at", never)
         with store.transaction() as transaction:
-            transaction.insert_missing("delivery_service", _verdicts(unserved), ["delivery_id"])
-    return store.read("delivery_service")
+            waiting = [min(_clocks(store)) - patience, _DUSK]
+            _decide(transaction, store.read("awaited_deliveries"), store.read("offered_payloads"), waiting, _DUSK)
+    return store.read("delivery_service").drop("received_at")
 
 
 def _count_windows(transaction: Transaction, log: DataFrame) -> None:
-    counted = within_range(transaction.store.read("counted_requests"), log, "request_id")
-    fresh = transaction.append("counted_requests", lookup(log.distinct(), counted, ["request_id"], "left_anti"))
+    fresh = first_seen(transaction, "counted_requests", log, "request_id")
     # Summing per five minutes first means that sums, not requests, are copied into twelve windows each.
-    steps = fresh.result().groupBy("service", F.window("started_at", "5 minutes").alias("step")).agg(
+    steps = fresh.groupBy("service", F.window("started_at", "5 minutes").alias("step")).agg(
         F.count("*").alias("n_requests"),
         F.count_if(source_failed()).alias("n_failed"),
         F.count_if(F.col("duration_ms").between(0, 1000)).alias("within_1s"),
@@ -96,9 +131,8 @@ def stream_latency_slo(
     Log rows may be shipped twice and any time late, so the ids already counted are kept in a table, not in
     stream state that a watermark would have to expire.
     """
-    store = Store(spark, data_dir, store_dir)
-    store.create_if_missing(counted_requests="request_id bigint", latency_windows=_WINDOWS_SCHEMA)
+    stream = Stream(Store(spark, data_dir, store_dir), "latency_windows", arrivals)
+    stream.begin_with(counted_requests="request_id bigint", latency_windows=_WINDOWS_SCHEMA)
     columns = ["request_id", "service", "started_at", "http_status", "duration_ms"]
-    log = arrivals.read(store, "request_log", "request_id", columns)
-    run_stream(store, "latency_windows", log, _count_windows, arrivals)
-    return store.read("latency_windows")
+    stream.run(stream.read("request_log", "request_id", columns), _count_windows)
+    return stream.store.read("latency_windows")

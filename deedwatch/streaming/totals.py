@@ -1,14 +1,24 @@
-"""Tables of counts that grow batch by batch."""
+"""Tables that grow batch by batch: of what has been seen, and of counts."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedwatch.operators.joins import lookup
+from deedwatch.operators.joins import lookup, within_range
 from deedwatch.sources.store import Transaction
 
 
+def first_seen(transaction: Transaction, table: str, rows: DataFrame, growing: str) -> DataFrame:
+    """The distinct `rows` that `table` does not hold yet, by its columns; they are added to it.
+
+    Stream state would have to forget at a watermark, and drop whatever comes behind it. A table need not, and only
+    its files that overlap the batch in the column `growing` are read.
+    """
+    seen = within_range(transaction.store.read(table), rows, growing)
+    return transaction.append(table, lookup(rows.distinct(), seen, seen.columns, "left_anti")).result()
+
+
 def add_to_totals(transaction: Transaction, table: str, increments: DataFrame, key: Sequence[str]) -> None:
     """Add the counts in `increments`, which has one row per key, to those stored in `table`."""
     counts = [name for name in increments.columns if name not in key]
