@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deedwatch import plans, streaming
 from deedwatch.session import QUICK_PLANNING
 from deedwatch.sources.master_database import MasterDatabase
+from deedwatch.sources.recording import Recording
 from deedwatch.sources.remote import HttpSource, Source
 from deedwatch.streaming.runner import Arrivals, Follow, Replay
 
@@ -35,6 +36,10 @@ def _source(url: str) -> HttpSource:
     return HttpSource(url, (lambda: token) if token else None)
 
 
+def _source_or_recording(place: str) -> HttpSource | Recording:
+    return _source(place) if place.startswith(("http://", "https://")) else Recording(place)
+
+
 # How an argument of each type is given. Arguments of other types can only be passed from Python.
 _OPTIONS = {
     bool: {"action": argparse.BooleanOptionalAction},
@@ -49,6 +54,7 @@ _OPTIONS = {
     Arrivals: {"type": _arrivals, "metavar": "|".join(_ARRIVALS)},
     MasterDatabase: {"type": _database, "metavar": "JDBC_URL"},
     Source: {"type": _source, "metavar": "URL"},
+    Source | Recording: {"type": _source_or_recording, "metavar": "URL|DATA_DIR"},
 }
 _OPTIONS |= {kind | None: option for kind, option in _OPTIONS.items()}
 

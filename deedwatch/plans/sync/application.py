@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from deedwatch.domain import DEFAULT_NOW, FIRST_CURSOR, GRACE_PERIOD
 from deedwatch.operators.drift import past_grace
 from deedwatch.plans.documents.enrichment import enrich_documents
+from deedwatch.plans.documents.layout import with_bucketed_documents
 from deedwatch.plans.drift.refresh import documented_drift, refresh_drift
 from deedwatch.plans.feed.ingest import ingest_deliveries, ingest_pages
 from deedwatch.plans.sync.health import publish_gauges
 from deedwatch.plans.sync.landing import land_pages, land_payloads, pull_master
 from deedwatch.sources.key_values import create_key_values, read_cursor, write_cursor
 from deedwatch.sources.master_database import MasterDatabase
-from deedwatch.sources.remote import Source
+from deedwatch.sources.remote import Client, Source
 from deedwatch.sources.store import Store
-from deedwatch.sources.workspace import materialise
+from deedwatch.sources.workspace import materialise, passing_stages
+from deedwatch.streaming.runner import GENERATION
 
 STATE_TABLES = ("event_ledger", "unit_documents", "sync_state")
 RELOADED_TABLES = ("event_ledger", "unit_documents", "unit_payloads")
@@ -47,7 +49,7 @@ def initial_load(
     _create_tables(store, [name for name in STATE_TABLES if name not in store.tables])
     with store.transaction() as transaction:
         ingest_deliveries(transaction, now)
-    with store.transaction() as transaction:
+    with passing_stages(spark), store.transaction() as transaction:
         enrich_documents(transaction, now)
     return store.read("unit_documents")
 
@@ -73,11 +75,12 @@ def register_sync_run(
     """
     store = Store(spark, data_dir, store_dir)
     _create_tables(store, [name for name in STATE_TABLES if not store.has(name)])
+    with_bucketed_documents(store)
 
     every_stage = [
-        ("poll", sync_feed and source, partial(land_pages, source=source, now=now)),
+        ("poll", sync_feed and source, partial(land_pages, client=Client(source), now=now)),
         ("feed", sync_feed, partial(ingest_pages, now=now)),
-        ("fetch", sync_payloads and source, partial(land_payloads, source=source)),
+        ("fetch", sync_payloads and source, lambda transaction: land_payloads(store, Client(source))),
         ("payloads", sync_payloads, partial(enrich_documents, now=now)),
         ("pull", database, partial(pull_master, database=database)),
         ("drift", True, refresh_drift),
@@ -88,7 +91,7 @@ def register_sync_run(
     unfinished = store.marks.get("unfinished_run")
     done = unfinished["done"] if unfinished and unfinished["run"] == run else 0
     for number, stage in enumerate(list(stages.values())[done:], start=done + 1):
-        with store.transaction() as transaction:
+        with passing_stages(spark), store.transaction() as transaction:
             stage(transaction)
             transaction.mark("unfinished_run", {"run": run, "done": number})
 
@@ -106,7 +109,8 @@ def state_reset(
     """Empty the ledger, documents and payloads and rewind the cursor, in one commit, before a full reload.
 
     No file is removed, so the earlier version stays readable. An emptied table no longer follows its landed
-    folder, so leave the payloads out of `tables` if another tool lands them. Returns the rows before and after.
+    folder, so leave the payloads out of `tables` if another tool lands them. Streams begin anew when they are
+    next started. Returns the rows before and after.
     """
     store = Store(spark, data_dir, store_dir)
     before = store.at(store.version)
@@ -114,6 +118,7 @@ def state_reset(
         for name in tables:
             transaction.clear(name)
         write_cursor(transaction, FIRST_CURSOR)
+        transaction.mark(GENERATION, store.marks.get(GENERATION, 0) + 1)
 
     def counts(name: str) -> DataFrame:
         rows = before.read(name).selectExpr("true AS old").unionByName(store.read(name).selectExpr("false AS old"))

@@ -1,35 +1,59 @@
 """The figures that tell whether the sync keeps up."""
 
-from datetime import datetime, time
+from datetime import date, datetime, time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedwatch.domain import CURSOR_KEY, DEFAULT_NOW, DUE, FAILED, GRACE_PERIOD
+from deedwatch.domain import CURSOR_KEY, DEFAULT_NOW, DUE, FAILED, GRACE_PERIOD, HTTP_OK, START_ROUTE
 from deedwatch.functions.text import parse_integer
 from deedwatch.functions.times import timestamp
+from deedwatch.operators.events import decode_pages, page_events
+from deedwatch.operators.requests import once
+from deedwatch.operators.running import max_before, with_running
 from deedwatch.plans.drift.refresh import lasting_drift
+from deedwatch.plans.feed.copies import every_copy
+from deedwatch.plans.feed.cursors import traced_cursors
+from deedwatch.sources.key_values import read_cursor
 from deedwatch.sources.store import Store, Transaction
+from deedwatch.sources.workspace import materialise
 
 # The value of a gauge that could not be read.
 UNREADABLE = -99
 
 
+def _stacked(*tables: DataFrame) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
 def _side_by_side(*single_rows: DataFrame) -> DataFrame:
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), single_rows)
+    stacked = _stacked(*single_rows)
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
+def note_day_start(transaction: Transaction, day: date, seq: int | None) -> None:
+    """Remember where the source says that `day` starts; None if it did not answer."""
+    transaction.mark("day_start", {day.isoformat(): UNREADABLE if seq is None else seq})
+
+
+def _start_today(store: Store, today: date) -> DataFrame:
+    """Today's first sequence number, by the source's own word or else by the landed deliveries.
+
+    The ledger cannot tell: a stalled sync would be compared with itself, and look healthy.
+    """
+    told = store.marks.get("day_start", {}).get(today.isoformat())
+    if told is None and store.has("feed_events"):
+        todays = store.read("feed_events").where(F.col("registered_at") >= timestamp(datetime.combine(today, time.min)))
+        return todays.agg(F.zeroifnull(F.min("seq")).alias("start_today"))
+    return store.spark.sql("SELECT bigint(:seq) AS start_today", {"seq": UNREADABLE if told is None else told})
+
+
 def measure(store: Store, lasting: DataFrame, now: datetime) -> DataFrame:
     """The gauges of one version of the store and of its `lasting` drift, as one row."""
-    midnight = timestamp(datetime.combine(now.date(), time.min))
-    # Where no deliveries are landed, the ledger is all that is known of the feed.
-    feed = store.read("feed_events" if store.has("feed_events") else "event_ledger")
-    todays_events = feed.where(F.col("registered_at") >= midnight)
     cursor = store.read("sync_state").where(F.col("state_key") == CURSOR_KEY)
     return _side_by_side(
-        todays_events.agg(F.zeroifnull(F.min("seq")).alias("start_today")),
+        _start_today(store, now.date()),
         cursor.agg(F.coalesce(F.max(parse_integer(F.col("state_value"))), F.lit(UNREADABLE)).alias("feed_cursor")),
         store.read("unit_documents").agg(
             F.count_if(F.col("status") == DUE).alias("due_documents"),
@@ -58,7 +82,46 @@ def sync_gauges(
     """Give the health figures in one row: feed lag, due and failed documents, and lasting drift.
 
     `feed_lag` is the distance from the cursor to today's first event, so it is negative once the sync has
-    reached today. A cursor that is absent or no integer shows as -99 instead of failing the other figures.
+    reached today. A cursor that is absent or no integer shows as -99 instead of failing the other figures, and so
+    does a start that the source did not give.
     """
     store = Store(spark, data_dir, store_dir)
     return measure(store, lasting_drift(store, now, GRACE_PERIOD), now)
+
+
+def feed_lag_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Trace the sync's lag at every logged request for the start of that same day, so that a stall shows.
+
+    `source_start` is what the source would have answered: the lowest sequence number first registered that day up
+    to the request, 0 without one, and -99 if the request failed. `feed_cursor` is where the pages received by then
+    had left a poller that trusts each of them.
+    """
+    store, day = Store(spark, data_dir, store_dir), F.col("at").cast("date")
+    requests = store.read("request_log").withColumn("at", F.col("started_at"))
+    same_day = requests.where((F.col("route") == START_ROUTE) & (F.col("param_date") == day.cast("string")))
+    probes = materialise(once(same_day, "at", "http_status"))
+
+    kept = F.struct("event.seq", "event.registered_at").alias("event")
+    pages = materialise(decode_pages(store.read("feed_pages")).select("page_id", "received_at", "event_pos", kept))
+    copies = every_copy(store).unionByName(page_events(pages), allowMissingColumns=True)
+    registered = copies.groupBy("seq").agg(F.min("registered_at").alias("at")).dropna()
+    by_page = pages.groupBy("page_id", F.col("received_at").alias("at")).agg(F.max("event.seq").alias("highest_seq"))
+    cursors = traced_cursors(by_page, read_cursor(store)).select("at", F.struct("page_id", "cursor_after").alias("page"))
+
+    # On one timeline, each probe looks back for the lowest number of the latest day, and for the last page.
+    timeline = materialise(_stacked(probes, registered, cursors))
+    first_of_day = F.when(F.col("seq").isNotNull(), F.struct(day.alias("day"), F.bitwise_not("seq").alias("low"), "seq"))
+    looked_back = with_running(
+        timeline,
+        order_by=["at", F.asc_nulls_first("request_id"), "seq"],
+        start=max_before(first_of_day),
+        last_page=max_before(F.col("page")),
+    )
+    answered = F.when(F.col("start.day") == day, F.col("start.seq")).otherwise(0)
+    return looked_back.where("request_id IS NOT NULL").select(
+        "request_id",
+        F.col("at").alias("started_at"),
+        F.when(F.col("http_status") == HTTP_OK, answered).otherwise(UNREADABLE).alias("source_start"),
+        F.coalesce("last_page.cursor_after", F.lit(read_cursor(store))).alias("feed_cursor"),
+        F.try_subtract("source_start", "feed_cursor").alias("feed_lag"),
+    )

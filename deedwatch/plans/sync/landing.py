@@ -1,34 +1,33 @@
 """Bring data in from the two registers' live systems, as the tables that all other jobs read."""
 
+import math
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedwatch.domain import (
-    DEFAULT_NOW,
-    DUE,
-    FREEHOLD,
-    HTTP_OK,
-    PAGE_ROUTE,
-    PAGE_SIZE,
-    PARALLEL_CALLS,
-    PAYLOAD_ROUTE,
-    START_ROUTE,
-)
+from deedwatch.domain import DEFAULT_NOW, DUE, FREEHOLD, HTTP_OK, PAGE_SIZE, PARALLEL_CALLS, PAYLOAD_ROUTE
+from deedwatch.operators.enrichment import SUCCESS, TERMINAL, fetch_outcomes
 from deedwatch.operators.joins import lookup
 from deedwatch.operators.keyed import first_per_key
 from deedwatch.operators.running import count_before, with_running
+from deedwatch.plans.documents.enrichment import set_aside, standing_attempts
 from deedwatch.plans.feed.audits import gap_refetch_plan
+from deedwatch.plans.sync.health import note_day_start
 from deedwatch.sources.key_values import read_cursor
 from deedwatch.sources.master_database import MasterDatabase
-from deedwatch.sources.remote import Source, attempts, fetch_payloads, json_member, poll_stretches
+from deedwatch.sources.recording import Recording
+from deedwatch.sources.remote import Client, Source
 from deedwatch.sources.store import Store, Transaction
-from deedwatch.sources.tables import columns_of
-from deedwatch.sources.workspace import materialise
+from deedwatch.sources.tables import SCHEMAS, columns_of
+from deedwatch.sources.workspace import materialise, passing_stages
 
+# A stop repeats at most this many fetches.
+FETCHES_PER_COMMIT = 50_000
 
-def pull_master(transaction: Transaction, database: MasterDatabase, with_owner_class: bool = False) -> None:
+
+def pull_master(transaction: Transaction, database: MasterDatabase, with_owner_class: bool = True) -> None:
     """Replace `master_owners` and `person_identities` by what the master register's database holds now."""
     store = transaction.store
     earlier_copy = store.read("master_owners") if store.has("master_owners") else None
@@ -41,43 +40,77 @@ def pull_master(transaction: Transaction, database: MasterDatabase, with_owner_c
 
 def land_pages(
     transaction: Transaction,
-    source: Source,
+    client: Client | Recording,
     now: datetime,
-    parallelism: int = PARALLEL_CALLS,
+    n_stretches: int = PARALLEL_CALLS,
     page_size: int = PAGE_SIZE,
     gaps: DataFrame | None = None,
-) -> DataFrame:
-    """Poll the feed from the stored cursor, and in the stretches of `gaps`, into `feed_pages`; return all answers.
+) -> None:
+    """Poll the feed from the stored cursor, and in the stretches of `gaps`, into `feed_pages`.
 
-    Pages beyond a cursor that got no answer are not landed. They would move the sync's cursor past events that
-    nobody has seen, whereas this way the next poll goes on from there.
+    Pages beyond a cursor that got no answer are logged but not landed. They would move the sync's cursor past events
+    that nobody has seen, whereas this way the next poll goes on from there.
     """
-    cursor = read_cursor(transaction.store)
-    stretches = _unread_stretches(transaction.store.spark, source, cursor, now, parallelism, page_size)
+    spark, cursor = transaction.store.spark, read_cursor(transaction.store)
+    extent = client.extent(spark, cursor, now.date())
+    note_day_start(transaction, now.date(), extent.day_start)
+    stretches = _stretches(spark, cursor, max(extent.known_end, cursor + 1), n_stretches, page_size)
     if gaps is not None:
         stretches = stretches.unionByName(gaps.where(F.col("from_seq") < cursor).select(stretches.columns))
     # Answers are stored before they are used, so that no later step can cause a second call.
-    pages = materialise(poll_stretches(stretches, source, page_size, parallelism))
+    pages = materialise(client.pages(stretches)).withColumn("received_at", F.col("started_at"))
     stuck_at = pages.where(F.col("gave_up") & (F.col("from_seq") >= cursor)).agg(F.min("from_seq")).first()[0]
     unbroken = pages if stuck_at is None else pages.where(F.col("from_seq") <= stuck_at)
     _append_numbered(transaction, "feed_pages", unbroken, ["from_seq", "received_at"])
-    return pages
+    _log_requests(transaction, extent.calls, pages)
 
 
-def land_payloads(transaction: Transaction, source: Source, parallelism: int = PARALLEL_CALLS) -> DataFrame:
-    """Fetch the payloads that due documents lack into `unit_payloads` and `fetch_attempts`; return the attempts."""
-    store = transaction.store
+def land_payloads(store: Store, client: Client | Recording, per_commit: int = FETCHES_PER_COMMIT) -> None:
+    """Fetch what the due documents need into `unit_payloads` and `fetch_attempts`, about `per_commit` at a time."""
+    store.create_if_missing(**{name: SCHEMAS[name] for name in ("unit_payloads", "fetch_attempts")})
+    awaited = materialise(_awaited_events(store))
+    n_parts = math.ceil(awaited.count() / per_commit)
+    for part in range(n_parts):
+        with passing_stages(store.spark), store.transaction() as transaction:
+            _fetch(transaction, client, awaited.where(F.pmod(F.xxhash64("event_id"), n_parts) == part))
+
+
+def _awaited_events(store: Store) -> DataFrame:
+    """The events of due documents, unless a final refusal stands, or a success with its payload."""
     due = store.read("unit_documents").where((F.col("status") == DUE) & F.col("event_id").isNotNull())
-    awaited = first_per_key(due.select("event_id", "unit_id", "seq"), ["event_id"], "unit_id")
-    if store.has("unit_payloads"):
-        awaited = lookup(awaited, store.read("unit_payloads").select("event_id"), ["event_id"], "left_anti")
-    tries = materialise(fetch_payloads(awaited, source, parallelism))
-    succeeded = F.col("http_status").eqNullSafe(HTTP_OK)
-    payloads = tries.where(succeeded).withColumnsRenamed({"started_at": "fetched_at", "body": "payload"})
-    transaction.append("unit_payloads", payloads.select(columns_of("unit_payloads")))
-    logged = tries.withColumn("body", F.when(~succeeded, F.col("body")))
+    events = first_per_key(due.select("event_id", "unit_id", "seq"), ["event_id"], "unit_id")
+    outcomes = fetch_outcomes(standing_attempts(store, store.read("fetch_attempts"))).select("event_id", "outcome")
+    stored = store.read("unit_payloads").select("event_id", F.lit(True).alias("has_payload"))
+    known = lookup(lookup(events, outcomes, ["event_id"]), stored, ["event_id"]).fillna({"has_payload": False})
+    settled = (F.col("outcome") == TERMINAL) | ((F.col("outcome") == SUCCESS) & F.col("has_payload"))
+    return known.where(~settled.eqNullSafe(True)).drop("outcome")
+
+
+def _fetch(transaction: Transaction, client: Client | Recording, events: DataFrame) -> None:
+    """Land a new round of attempts for `events`, which takes the place of their earlier ones."""
+    tries, succeeded = materialise(client.payloads(events.drop("has_payload"))), F.col("http_status") == HTTP_OK
+    fetched = tries.where(succeeded).withColumnsRenamed({"started_at": "fetched_at", "body": "payload"})
+    payloads = fetched.join(events.select("event_id", "has_payload"), "event_id")
+    again = payloads.where("has_payload").select("event_id", "payload")
+    transaction.append("unit_payloads", payloads.where("NOT has_payload").select(columns_of("unit_payloads")))
+    if not again.isEmpty():
+        transaction.merge("refetched_payloads", again, ["event_id"])
+    set_aside(transaction, events)
+    logged = tries.withColumn("body", F.when(succeeded, None).otherwise(F.col("body")))
     _append_numbered(transaction, "fetch_attempts", logged, ["started_at", "event_id", "attempt"])
-    return tries
+    _log_requests(transaction, tries)
+
+
+def _log_requests(transaction: Transaction, *calls: DataFrame) -> None:
+    columns = {
+        "service": F.when(F.col("route") == PAYLOAD_ROUTE, "payload").otherwise("feed"),
+        "http_method": F.lit("GET"),
+        **{f"param_{name}": F.col("parameters")[name] for name in ("from", "limit", "date", "event_id")},
+        "error_class": F.when(F.col("http_status").isNull(), F.substring_index("message", ":", 1)),
+    }
+    rows = (some.withColumns(columns).select(columns_of("request_log")[1:]) for some in calls)
+    order = ["started_at", "route", "param_from", "param_event_id"]
+    _append_numbered(transaction, "request_log", reduce(DataFrame.union, rows), order)
 
 
 def master_database_pull(
@@ -86,11 +119,11 @@ def master_database_pull(
     store_dir: str | None = None,
     *,
     database: MasterDatabase,
-    with_owner_class: bool = False,
+    with_owner_class: bool = True,
 ) -> DataFrame:
     """Copy owners and identities from the master register's database, over several connections at once.
 
-    Only ownership rows leave the database, and `owner_class` only on request, since drift does not need it.
+    Only ownership rows leave the database. `owner_class`, which only `identity_reference_check` needs, can stay too.
     The copies take the place of the store's `master_owners` and `person_identities`. Returns their sizes.
     """
     store = Store(spark, data_dir, store_dir)
@@ -109,28 +142,32 @@ def remote_fetch_landing(
     data_dir: str,
     store_dir: str | None = None,
     *,
-    source: Source,
+    source: Source | Recording,
     now: datetime = DEFAULT_NOW,
     parallelism: int = PARALLEL_CALLS,
     page_size: int = PAGE_SIZE,
+    fetches_per_commit: int = FETCHES_PER_COMMIT,
     refetch_gaps: bool = False,
 ) -> DataFrame:
     """Poll the feed from the stored cursor and fetch the payloads that due documents lack.
 
-    No more than `parallelism` calls are in flight. The answers, failed ones too, are added in one commit to
-    `feed_pages`, `fetch_attempts` and `unit_payloads`, for the sync to take in. Returns the number of calls
-    per route and status.
+    No more than `parallelism` calls are in flight. The answers, failed ones too, are added to `feed_pages`,
+    `fetch_attempts` and `unit_payloads`, for the sync to take in, and every call to `request_log`. A stopped job
+    goes on after its last commit. Returns the number of calls per route and status.
 
     With `refetch_gaps` it also polls the stretches of `gap_refetch_plan`. Their events lie behind the cursor, so
     it takes a `feed_sync` with `fill_gaps` to apply them.
     """
     store = Store(spark, data_dir, store_dir)
-    gaps = gap_refetch_plan(spark, data_dir, store_dir, page_size=page_size) if refetch_gaps else None
-    with store.transaction() as transaction:
-        pages = land_pages(transaction, source, now, parallelism, page_size, gaps)
-        tries = land_payloads(transaction, source, parallelism)
-    calls = pages.select(F.lit(PAGE_ROUTE), "http_status").union(tries.select(F.lit(PAYLOAD_ROUTE), "http_status"))
-    return calls.toDF("route", "http_status").groupBy("route", "http_status").agg(F.count("*").alias("n_calls"))
+    client = source if isinstance(source, Recording) else Client(source, parallelism, page_size)
+    first_request = next_id(store, "request_log", "request_id")
+    with passing_stages(spark):
+        gaps = gap_refetch_plan(spark, data_dir, store_dir, page_size=page_size) if refetch_gaps else None
+        with store.transaction() as transaction:
+            land_pages(transaction, client, now, parallelism, page_size, gaps)
+        land_payloads(store, client, fetches_per_commit)
+    calls = store.read("request_log").where(F.col("request_id") >= first_request)
+    return calls.groupBy("route", "http_status").agg(F.count("*").alias("n_calls"))
 
 
 def next_id(store: Store, table: str, column: str) -> int:
@@ -138,12 +175,8 @@ def next_id(store: Store, table: str, column: str) -> int:
     return store.read(table).agg(F.zeroifnull(F.max(column))).first()[0] + 1 if store.has(table) else 1
 
 
-def _unread_stretches(
-    spark: SparkSession, source: Source, cursor: int, now: datetime, parts: int, page_size: int
-) -> DataFrame:
-    """Cut the feed from the cursor to today's first event into stretches; the last one runs to the feed's end."""
-    *_, (_, answer) = attempts(source, START_ROUTE, {"date": now.date().isoformat()})
-    known_end = max(json_member(answer, "seq", int) or cursor, cursor + 1)
+def _stretches(spark: SparkSession, cursor: int, known_end: int, parts: int, page_size: int) -> DataFrame:
+    """Cut the feed from the cursor to its known end into stretches; the last one takes whatever has come since."""
     length = page_size * ((known_end - cursor) // (page_size * parts) + 1)
     starts = spark.range(cursor, known_end, length).toDF("from_seq")
     to_seq = F.col("from_seq") + length
@@ -154,5 +187,5 @@ def _append_numbered(transaction: Transaction, table: str, rows: DataFrame, orde
     """Append `rows` with ids that go on, in `order`, from the highest in the table's first column."""
     id_column, *others = columns_of(table)
     first_id = next_id(transaction.store, table, id_column)
-    numbered = with_running(rows, order_by=order, offset=count_before())
+    numbered = with_running(rows.select(others), order_by=order, offset=count_before())
     transaction.append(table, numbered.select((F.col("offset") + first_id).alias(id_column), *others))

@@ -5,11 +5,10 @@ read, which makes it safe for Spark to repeat a lost task.
 """
 
 import json
-import sys
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from http.client import HTTPException
 from itertools import batched
 from typing import NamedTuple, Protocol
@@ -17,20 +16,26 @@ from urllib import error, parse, request
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from deedwatch.domain import BACKOFF_SECONDS, FINAL_REFUSALS, HTTP_OK, PAGE_ROUTE, PAYLOAD_ROUTE
-
-# The code below travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from deedwatch.domain import (
+    BACKOFF_SECONDS,
+    FINAL_REFUSALS,
+    HTTP_OK,
+    PAGE_ROUTE,
+    PAGE_SIZE,
+    PARALLEL_CALLS,
+    PAYLOAD_ROUTE,
+    START_ROUTE,
+)
+from deedwatch.sources.workspace import ship_library
 
-_PAGES_SCHEMA = "received_at timestamp_ntz, from_seq bigint, http_status int, body string, gave_up boolean"
-_ATTEMPTS_SCHEMA = (
-    "event_id string, unit_id bigint, seq bigint, attempt int, started_at timestamp_ntz, http_status int,"
-    " body string, message string"
+# One row per attempt at a call. Parameters are given as they were sent.
+CALL_SCHEMA = (
+    "started_at timestamp_ntz, duration_ms double, route string, parameters map<string, string>,"
+    " http_status int, body string, message string"
 )
 _ROWS_PER_BATCH = 100
 
@@ -56,17 +61,40 @@ class Source(Protocol):
     def pause(self, seconds: float) -> None: ...
 
 
+@dataclass(frozen=True)
+class Endpoint:
+    """Where a route is served. `constants` are sent with every call, and parameters under their `names` there.
+
+    A parameter that `url` has in braces, as in ".../objects/{event_id}", goes into the path instead of the query.
+    """
+
+    url: str
+    names: Mapping[str, str] = field(default_factory=dict)
+    constants: Mapping[str, str] = field(default_factory=dict)
+
+    def address(self, parameters: Mapping[str, object]) -> str:
+        given = {**self.constants, **parameters}
+        path = self.url.format_map({name: parse.quote(str(value), safe="") for name, value in given.items()})
+        query = {self.names.get(name, name): value for name, value in given.items() if f"{{{name}}}" not in self.url}
+        return f"{path}?{parse.urlencode(query)}" if query else path
+
+
 @dataclass(frozen=True)
 class HttpSource:
-    """The source's web service. `token` is asked for the bearer token before every call."""
+    """The source's web service. `token` is asked for the bearer token before every call.
+
+    A route lies under `base_url` unless it has one of the `endpoints`.
+    """
 
     base_url: str
     token: Callable[[], str] | None = field(default=None, repr=False)
     timeout_seconds: float = 30
+    endpoints: Mapping[str, Endpoint] = field(default_factory=dict)
 
     def get(self, route: str, parameters: Mapping[str, object]) -> Answer:
         headers = {"Accept": "application/json", "X-Correlation-ID": str(uuid4())}
-        call = request.Request(f"{self.base_url}{route}?{parse.urlencode(parameters)}", headers=headers)
+        endpoint = self.endpoints.get(route, Endpoint(f"{self.base_url}{route}"))
+        call = request.Request(endpoint.address(parameters), headers=headers)
         if self.token:
             call.add_unredirected_header("Authorization", f"Bearer {self.token()}")
         try:
@@ -81,14 +109,29 @@ class HttpSource:
         time.sleep(seconds)
 
 
-def attempts(source: Source, route: str, parameters: Mapping[str, object]) -> Iterator[tuple[datetime, Answer]]:
-    """The start and the answer of each attempt at one call, until one is final or the attempts run out."""
+class Attempt(NamedTuple):
+    """One try at a call."""
+
+    started_at: datetime
+    duration_ms: float
+    route: str
+    parameters: dict[str, str]
+    answer: Answer
+
+    def as_row(self) -> tuple:
+        """The values of `CALL_SCHEMA`."""
+        return *self[:-1], *self.answer
+
+
+def attempts(source: Source, route: str, parameters: Mapping[str, object]) -> Iterator[Attempt]:
+    """Each attempt at one call, until an answer is final or the attempts run out."""
+    as_sent = {name: str(value) for name, value in parameters.items()}
     for pause in (0, *BACKOFF_SECONDS):
         if pause:
             source.pause(pause)
-        started_at = datetime.now(UTC).replace(tzinfo=None)
+        started_at, clock = datetime.now(UTC).replace(tzinfo=None), time.monotonic()
         answer = source.get(route, parameters)
-        yield started_at, answer
+        yield Attempt(started_at, 1000 * (time.monotonic() - clock), route, as_sent, answer)
         if answer.is_final():
             return
 
@@ -102,46 +145,87 @@ def json_member(answer: Answer, name: str, kind: type):
     return value if type(value) is kind else None
 
 
-def poll_stretches(stretches: DataFrame, source: Source, page_size: int, parallelism: int) -> DataFrame:
-    """Page through each stretch of the feed from its `from_seq` to its `to_seq`, or to the end if that is null.
-
-    Returns every answer as a raw page, failed attempts included. A stretch ends early at a page that brings
-    nothing new; `gave_up` marks a cursor for which the source never gave a list of events.
-    """
-
-    def pages_of(from_seq: int, to_seq: int | None) -> Iterator[tuple]:
-        cursor = from_seq
-        while to_seq is None or cursor < to_seq:
-            tries = list(attempts(source, PAGE_ROUTE, {"from": cursor, "limit": page_size}))
-            events = json_member(tries[-1][1], "events", list)
-            for received_at, answer in tries:
-                yield received_at, cursor, answer.status, answer.body, events is None
-            seqs = [event.get("seq") for event in events or [] if isinstance(event, dict)]
-            highest = max((seq for seq in seqs if type(seq) is int), default=cursor)
-            if highest <= cursor or len(events) < page_size:
-                return
-            cursor = highest
+def _highest_seq(events: list | None, cursor: int) -> int:
+    seqs = (event.get("seq") for event in events or [] if isinstance(event, dict))
+    return max([cursor, *(seq for seq in seqs if type(seq) is int)])
 
-    return _call_per_row(stretches.select("from_seq", "to_seq"), pages_of, _PAGES_SCHEMA, parallelism)
 
+class FeedExtent(NamedTuple):
+    """Where a day starts in the feed (0: nowhere yet, None: unknown), how far the feed goes, and the calls made."""
 
-def fetch_payloads(events: DataFrame, source: Source, parallelism: int) -> DataFrame:
-    """Ask for the payload of each event. Returns one row per attempt, with the payload as a success's `body`."""
+    day_start: int | None
+    known_end: int
+    calls: DataFrame
 
-    def attempts_for(event_id: str, unit_id: int, seq: int) -> Iterator[tuple]:
-        tries = attempts(source, PAYLOAD_ROUTE, {"event_id": event_id})
-        for number, (started_at, answer) in enumerate(tries, start=1):
-            yield event_id, unit_id, seq, number, started_at, *answer
 
-    return _call_per_row(events.select("event_id", "unit_id", "seq"), attempts_for, _ATTEMPTS_SCHEMA, parallelism)
-
-
-def _call_per_row(rows: DataFrame, call: Callable[..., Iterator[tuple]], schema: str, tasks: int) -> DataFrame:
-    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = (result for batch in batches for row in batch.to_pylist() for result in call(**row))
-        for chunk in batched(results, _ROWS_PER_BATCH):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
-
-    return rows.repartition(tasks).mapInArrow(run, schema)
+@dataclass(frozen=True)
+class Client:
+    """Asks a source for whole tables of pages and payloads, with no more than `parallelism` calls in flight."""
+
+    source: Source
+    parallelism: int = PARALLEL_CALLS
+    page_size: int = PAGE_SIZE
+
+    def extent(self, spark: SparkSession, cursor: int, day: date) -> FeedExtent:
+        """Find the feed's end to within two pages, by asking for single events at steps that double, then halve."""
+        calls = list(attempts(self.source, START_ROUTE, {"date": day.isoformat()}))
+        answer = calls[-1].answer
+        day_start = (json_member(answer, "seq", int) or 0) if answer.status == HTTP_OK else None
+        known_end, step, overshot = max(cursor, day_start or cursor), self.page_size, False
+        while step >= self.page_size:
+            calls += attempts(self.source, PAGE_ROUTE, {"from": (probe := known_end + step), "limit": 1})
+            found = _highest_seq(json_member(calls[-1].answer, "events", list), probe)
+            known_end, overshot = (found, overshot) if found > probe else (known_end, True)
+            step = step // 2 if overshot else step * 2
+        made = pa.table(_as_batch([call.as_row() for call in calls], _arrow_schema(CALL_SCHEMA)))
+        return FeedExtent(day_start, known_end, spark.createDataFrame(made, CALL_SCHEMA))
+
+    def pages(self, stretches: DataFrame) -> DataFrame:
+        """Page through each stretch of the feed from its `from_seq` to its `to_seq`, or to the end if that is null.
+
+        Returns every attempt, with the `from_seq` that it sent. `gave_up` marks a cursor that the source never led
+        on from although the stretch goes on. A source may answer with fewer events than it was asked for, so a
+        short page does not end a stretch with a `to_seq`.
+        """
+
+        def pages_of(from_seq: int, to_seq: int | None) -> Iterator[tuple]:
+            cursor, fullest = from_seq, 0
+            while to_seq is None or cursor < to_seq:
+                tries = list(attempts(self.source, PAGE_ROUTE, {"from": cursor, "limit": self.page_size}))
+                events = json_member(tries[-1].answer, "events", list)
+                highest = _highest_seq(events, cursor)
+                gave_up = events is None or (highest == cursor and to_seq is not None)
+                yield from ((cursor, gave_up, *attempt.as_row()) for attempt in tries)
+                if highest == cursor or (to_seq is None and len(events) < fullest):
+                    return
+                cursor, fullest = highest, len(events)
+
+        return self._per_row(stretches.select("from_seq", "to_seq"), pages_of, "from_seq bigint, gave_up boolean")
+
+    def payloads(self, events: DataFrame) -> DataFrame:
+        """Ask for the payload of each event. Returns every `attempt`, with the payload as a success's `body`."""
+
+        def attempts_for(event_id: str, unit_id: int, seq: int) -> Iterator[tuple]:
+            for number, attempt in enumerate(attempts(self.source, PAYLOAD_ROUTE, {"event_id": event_id}), start=1):
+                yield event_id, unit_id, seq, number, *attempt.as_row()
+
+        columns = "event_id string, unit_id bigint, seq bigint, attempt int"
+        return self._per_row(events.select("event_id", "unit_id", "seq"), attempts_for, columns)
+
+    def _per_row(self, rows: DataFrame, call: Callable[..., Iterator[tuple]], leading_columns: str) -> DataFrame:
+        arrow_schema = _arrow_schema(schema := f"{leading_columns}, {CALL_SCHEMA}")
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            results = (result for batch in batches for row in batch.to_pylist() for result in call(**row))
+            return (_as_batch(chunk, arrow_schema) for chunk in batched(results, _ROWS_PER_BATCH))
+
+        ship_library(rows.sparkSession)
+        return rows.repartition(self.parallelism).mapInArrow(run, schema)
+
+
+def _arrow_schema(schema: str) -> pa.Schema:
+    return to_arrow_schema(DataType.fromDDL(schema))
+
+
+def _as_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch(list(zip(*rows)), schema=schema)
