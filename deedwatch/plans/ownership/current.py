@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedwatch.domain import FREEHOLD, SERIAL_NO
-from deedwatch.operators.payloads import live, live_entries, owner_entries, with_content
+from deedwatch.operators.joins import lookup, skewed_lookup
+from deedwatch.operators.payloads import PARCEL, live, live_entries, owner_entries, with_content
 from deedwatch.plans.ownership.reported import current_reported
 from deedwatch.sources.store import Store
+from deedwatch.sources.workspace import materialise
 
 _BUILDINGS_SCHEMA = """
     property struct<buildings array<struct<building_no string, dwellings array<struct<dwelling_no string>>>>>
@@ -69,3 +71,25 @@ def dwellings_flatten(spark: SparkSession, data_dir: str, store_dir: str | None
     return buildings.select("*", F.posexplode_outer("building.dwellings").alias("dwelling_pos", "dwelling")).select(
         "unit_id", "building_pos", "dwelling_pos", "municipality", "building.building_no", "dwelling.dwelling_no"
     )
+
+
+def duplicate_parcels(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Find the live units whose payloads name the same parcel, with its number of units and the lowest of them.
+
+    An imported document counts only where the unit has no other. A parcel needs its municipality, farm and holding;
+    a null lease or section equals only another null.
+    """
+
+    def parcels_of(documents: DataFrame) -> DataFrame:
+        decoded = with_content(live(documents).select("unit_id", "payload"), f"property struct<{PARCEL}>")
+        return decoded.select("unit_id", "content.property.parcel")
+
+    store = Store(spark, data_dir, store_dir)
+    named = parcels_of(documents := store.read("unit_documents"))
+    if store.has("imported_documents"):
+        imported = materialise(parcels_of(store.read("imported_documents")))
+        named = named.union(lookup(imported, documents.select("unit_id"), ["unit_id"], "left_anti"))
+    units = materialise(named).dropna(subset=["parcel.municipality", "parcel.farm_no", "parcel.holding_no"])
+    parcels = units.groupBy("parcel").agg(F.count("*").alias("n_units"), F.min("unit_id").alias("first_unit_id"))
+    sharing = skewed_lookup(units, materialise(parcels.where("n_units > 1")), ["parcel"], "inner")
+    return sharing.select("unit_id", "parcel.*", "n_units", "first_unit_id")

@@ -6,6 +6,7 @@ leaves the owners of the compacted documents as a table, and only the documents
 
 from pyspark.sql import DataFrame
 
+from deedwatch.operators.joins import restricted
 from deedwatch.operators.payloads import reported_owners
 from deedwatch.sources.store import Store, Transaction
 
@@ -25,3 +26,8 @@ def current_reported(store: Store) -> DataFrame:
         return reported_owners(store.read("unit_documents"))
     changed = store.read_layers(documents)
     return store.read("compacted_owners").join(changed, "unit_id", "left_anti").unionByName(reported_owners(changed))
+
+
+def reported_of_units(store: Store, units: DataFrame) -> DataFrame:
+    """The `reported_owners` of just the units that occur in `units`; no other payload is parsed."""
+    return reported_owners(restricted(store.read("unit_documents"), units.select("unit_id").distinct(), "unit_id"))
