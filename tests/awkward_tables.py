@@ -47,6 +47,9 @@ class AwkwardTables:
             "state_changes": self.with_copies([self.change(change_id) for change_id in self.ids(30)]),
             "document_patches": self.with_copies([self.patch(patch_id) for patch_id in self.ids(90)]),
             "request_log": self.with_copies([self.request(request_id) for request_id in self.ids(400)]),
+            "master_copies": self.master_copies(),
+            "number_reviews": self.with_copies([self.review(review_id) for review_id in self.ids(60)]),
+            "imported_documents": [self.document(unit_id) for unit_id in range(50, 75)],
         }
 
     def one_in(self, times: int) -> bool:
@@ -171,6 +174,15 @@ class AwkwardTables:
         level_code = self.pick([18] * 6 + [17, 19, 23, None])
         return {"unit_id": self.unit(), "owner_class": self.pick(CLASSES), "level_code": level_code, "nr": self.nr()}
 
+    def master_copies(self) -> list[dict]:
+        owners = [self.master_owner() for _ in range(250)]
+        copies = [self.random.sample(owners, 200), [{"level_code": 17}], *(self.random.sample(owners, 200) for _ in "ab")]
+        times = [SKIPPED_TIMES[0], NOW - timedelta(microseconds=1), NOW, SKIPPED_TIMES[1]]
+        return self.with_copies([row | {"copied_at": time} for time, copy in zip(times, copies) for row in copy])
+
+    def review(self, review_id: int) -> dict:
+        return {"review_id": review_id, "reviewed_at": self.time(), "master_nr": self.nr(), "current_nr": self.nr()}
+
     def change(self, change_id: int) -> dict:
         return {
             "change_id": change_id,

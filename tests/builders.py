@@ -4,7 +4,7 @@ import json
 from collections import Counter
 from collections.abc import Sequence
 from contextlib import redirect_stdout
-from datetime import timedelta
+from datetime import datetime, timedelta
 from io import StringIO
 from pathlib import Path
 
@@ -94,6 +94,10 @@ def sql_engine(data_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def minutes(count: float) -> datetime:
+    return NOW + timedelta(minutes=count)
+
+
 def event(seq, unit_id=1, event_type=CHANGED, **columns) -> dict:
     return {"seq": seq, "event_id": f"event-{seq}", "unit_id": unit_id, "event_type": event_type, **columns}
 
@@ -139,3 +143,8 @@ def master(unit_id, nr, level_code=18, **columns) -> dict:
 
 def identity(nr, person_class="FysiskPerson") -> dict:
     return {"nr": nr, "person_class": person_class}
+
+
+def call(request_id, route="/events", http_status=200, **columns) -> dict:
+    usual = {"started_at": NOW, "service": "feed", "http_method": "GET"}
+    return {"request_id": request_id, "route": route, "http_status": http_status} | usual | columns

@@ -4,10 +4,11 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from deedwatch.session import local_session, settings
 from deedwatch.sources.files import Files
-from tests.builders import NOTHING_IS_SMALL, Site
+from tests.builders import NOTHING_IS_SMALL, Site, plan_of
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +20,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def samples() -> Path:
-    """The folder of the sample tables, with one subfolder per size."""
+    """The folder of the sample tables, with one subfolder per size. Without one, the tests that need it are skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -56,3 +59,17 @@ def stopped_at_commit(monkeypatch):
             yield
 
     return stopping
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """The plan of everything that is written as Parquet from now on, with folder names in full."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans

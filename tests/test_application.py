@@ -16,6 +16,7 @@ from deedwatch.plans.quality.payloads import payload_consistency_check
 from deedwatch.plans.quality.tables import event_contract_check
 from deedwatch.plans.sync.application import STATE_TABLES, initial_load, register_sync_run, state_reset
 from deedwatch.plans.sync.upkeep import compact_store, generate_feed
+from deedwatch.session import settings
 from deedwatch.sources.key_values import read_cursor
 from deedwatch.sources.tables import DOCUMENT_COLUMNS
 from deedwatch.specs import spec_sql
@@ -35,6 +36,7 @@ from tests.builders import (
     owner,
     page,
     payload,
+    plan_of,
     rows_of,
     sql_engine,
 )
@@ -99,6 +101,21 @@ def test_a_run_on_a_compacted_store_finds_the_same_drift_from_the_changed_payloa
     assert current_reported(site.store).isEmpty()
 
 
+@pytest.mark.parametrize("job", [feed_sync, register_sync_run])
+def test_a_first_run_buckets_large_documents_and_then_joins_them_in_place(site, as_if_large, written_plans, job):
+    land_one_change(site).land(unit_documents=[document(unit_id, seq=1) for unit_id in range(9)])
+    plans = "".join([plan_of(site.run(job)), *written_plans])
+    assert "landed/unit_documents" not in plans and "Bucketed: true" in plans
+    assert not re.search(r"hashpartitioning\(coalesce\(unit_id", plans)
+
+
+def test_a_sync_leaves_no_scratch_tables_behind(spark, site, tmp_path):
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path / "scratch")}):
+            land_one_change(site).run(feed_sync)
+    assert (tmp_path / "scratch").exists() and not list((tmp_path / "scratch").rglob("*.parquet"))
+
+
 @pytest.mark.parametrize("switch, statuses", [("sync_feed", []), ("sync_payloads", [DUE])])
 def test_either_sync_can_be_switched_off(site, switch, statuses):
     land_one_change(site).run(register_sync_run, **{switch: False})

@@ -1,5 +1,6 @@
 import csv
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -98,7 +99,7 @@ def test_a_new_extract_replaces_the_old_and_any_csv_reader_can_read_it(registers
     registers.run(drift_extract_csv)
     registers.land(master_owners=[master(12, ' 0"1,\n')]).run(drift_extract_csv, grace=timedelta(days=9))
     rows = []
-    for path in registers.store.files.data_files(registers.store.folder("drift_extract")):
+    for path in Path(registers.store.folder("drift_extract")).glob("part-*"):
         with open(path, newline="", encoding="utf-8") as lines:
             rows += [(row["unit_id"], row["nr"]) for row in csv.DictReader(lines)]
     assert sorted(rows) == [("11", ""), ("11", "legal"), ("11", "other"), ("12", ' 0"1,\n')]

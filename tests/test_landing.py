@@ -9,29 +9,48 @@ from uuid import uuid4
 import pytest
 
 from deedwatch.domain import DUE, FAILED, SYNCED
+from deedwatch.plans.documents.changes import document_patch_apply
 from deedwatch.plans.documents.enrichment import payload_sync
 from deedwatch.plans.feed.ingest import feed_sync
 from deedwatch.plans.sync.application import register_sync_run
 from deedwatch.plans.sync.landing import master_database_pull, remote_fetch_landing
 from deedwatch.sources.master_database import MasterDatabase
-from deedwatch.sources.remote import Answer, HttpSource, attempts
+from deedwatch.sources.remote import Answer, Endpoint, HttpSource, attempts
 from deedwatch.sources.tables import SCHEMAS
-from tests.builders import Site, cursor, document, event, master, owner, payload, plan_of, rows_of
+from deedwatch.streaming.ingest import stream_ledger_append
+from deedwatch.streaming.runner import Follow
+from tests.builders import (
+    NOW,
+    Site,
+    attempt,
+    cursor,
+    document,
+    event,
+    fetched,
+    master,
+    owner,
+    page,
+    payload,
+    plan_of,
+    rows_of,
+)
 
 
-def scripted_source(feed, payload_answers, down_at=None, members=()):
+def scripted_source(feed, payload_answers, down_at=None, members=(), longest_page=1000):
     """A source whose class is local to this function, so that it is pickled whole for the executors."""
 
     class Scripted:
         pauses = []
 
         def get(self, route, parameters):
+            if route == down_at:
+                return Answer(None, message="TimeoutError: slow")
             if route == "/events/start":
                 return Answer(200, json.dumps({"seq": feed[len(feed) // 2]}))
             if route == "/events" and parameters["from"] == down_at:
                 return Answer(503, message="busy")
             if route == "/events":
-                seqs = [seq for seq in feed if seq > parameters["from"]][: parameters["limit"]]
+                seqs = [seq for seq in feed if seq > parameters["from"]][: min(parameters["limit"], longest_page)]
                 return Answer(200, json.dumps({"events": [dict(members, seq=seq) for seq in seqs]}))
             return payload_answers[parameters["event_id"]].pop(0)
 
@@ -52,7 +71,7 @@ def scripted_source(feed, payload_answers, down_at=None, members=()):
 )
 def test_a_call_is_repeated_with_growing_pauses_until_it_is_final(answers, pauses):
     source = scripted_source([], {"a": [*answers, Answer(200, "one too many")]})
-    assert [answer for _, answer in attempts(source, "/payload", {"event_id": "a"})] == answers
+    assert [one.answer for one in attempts(source, "/payload", {"event_id": "a"})] == answers
     assert source.pauses == pauses
 
 
@@ -86,6 +105,65 @@ def test_an_outage_in_the_middle_of_the_feed_loses_no_event(site):
         assert site.table("event_ledger", "seq") == taken
 
 
+def test_pages_shorter_than_asked_for_lose_no_event(site):
+    feed = list(range(2, 80))
+    site.run(remote_fetch_landing, source=scripted_source(feed, {}, longest_page=4), parallelism=3, page_size=5)
+    site.run(feed_sync)
+    assert site.table("event_ledger", "seq") == feed
+
+
+def test_a_page_that_lands_after_a_later_one_is_still_taken(site):
+    site.land(feed_pages=[page(2, event(5))]).run(feed_sync)
+    site.land(feed_pages=[page(1, event(6))]).run(feed_sync)
+    assert site.table("event_ledger", "seq") == [5, 6]
+
+
+def test_a_following_stream_takes_in_the_pages_that_were_landed_in_the_store(site):
+    site.run(remote_fetch_landing, source=scripted_source([2, 3], {}))
+    assert rows_of(site.run(stream_ledger_append, arrivals=Follow(interval=None)), "seq") == [2, 3]
+
+
+@pytest.mark.parametrize("down_at, gauges", [("/events", (5000, 100, 4900)), ("/events/start", (-99, 5000, -5099))])
+def test_the_lag_is_measured_against_the_source_and_every_call_is_logged(spark, tmp_path, down_at, gauges):
+    site = Site(spark, tmp_path, without=["feed_events"]).land(sync_state=cursor(100))
+    site.run(register_sync_run, source=scripted_source([5000], {}, down_at))
+    assert site.table("gauges", "start_today", "feed_cursor", "feed_lag") == [gauges]
+    log = site.store.read("request_log")
+    assert rows_of(log.where("http_status IS NULL"), "route", "error_class")[:3] == [(down_at, "TimeoutError")] * 3
+    assert rows_of(log.where("param_date IS NOT NULL"), "route", "param_date")[0] == ("/events/start", "2026-03-01")
+    assert rows_of(log.where("duration_ms >= 0"), "request_id") == list(range(1, log.count() + 1))
+
+
+def test_a_new_round_settles_documents_that_old_rows_would_strand(site):
+    site.land(
+        unit_documents=[document(unit_id, status=FAILED if unit_id == 3 else DUE) for unit_id in (1, 2, 3)],
+        unit_payloads=[fetched(1, payload()), fetched(3, "cut off")],
+        fetch_attempts=[attempt(1, 2, 503, number=3), attempt(2, 3)],
+        document_patches=[{"patch_id": 1, "patched_at": NOW, "unit_id": 3, "patch_kind": "set_status", "new_value": DUE}],
+    ).run(document_patch_apply)
+    answers = {f"event-{seq}": [Answer(200, payload(owner("new")))] for seq in (1, 2, 3)}
+    site.run(remote_fetch_landing, source=scripted_source([1], answers))
+    assert rows_of(site.run(payload_sync), "status", "payload") == [(SYNCED, payload(owner("new")))] * 3
+    assert site.table("unit_payloads", "seq") == [1, 2, 3]
+
+
+def test_a_stopped_landing_does_not_repeat_the_fetches_that_it_has_committed(site, stopped_at_commit):
+    site.land(unit_documents=[document(unit_id, status=DUE) for unit_id in range(8)])
+    source = scripted_source([1], {f"event-{seq}": [Answer(200, payload())] for seq in range(8)})
+    with stopped_at_commit(1, published=True, mentioning="fetch_attempts"):
+        site.run(remote_fetch_landing, source=source, fetches_per_commit=4)
+    assert 0 < len(site.table("fetch_attempts")) < 8
+    site.run(remote_fetch_landing, source=source)
+    assert site.table("fetch_attempts", "unit_id") == list(range(8))
+
+
+def test_an_endpoint_has_its_own_address_names_and_constants():
+    objects = Endpoint("https://a.invalid/{package}/{event_id}", constants={"package": "basic"})
+    assert objects.address({"event_id": "a/b"}) == "https://a.invalid/basic/a%2Fb"
+    feed = Endpoint("https://b.invalid/feed", names={"from": "after"}, constants={"v": "2"})
+    assert feed.address({"from": 5, "limit": 9}) == "https://b.invalid/feed?v=2&after=5&limit=9"
+
+
 def test_gaps_behind_the_cursor_can_be_polled_again_and_filled(spark, tmp_path):
     feed, lost = list(range(1, 31)), {3, 4, 17}
     site = Site(spark, tmp_path, without=["feed_events"])
@@ -134,7 +212,7 @@ def database(spark, tmp_path):
 def test_a_pull_copies_every_ownership_and_identity_once(site, database, connections, earlier_units):
     site.land(master_owners=[master(unit_id, "1") for unit_id in earlier_units])
     site.run(master_database_pull, database=replace(database, connections=connections))
-    assert site.table("master_owners") == [(None, None, 18, ""), (1, None, 18, "007"), (90, None, 23, "9 ")]
+    assert site.table("master_owners") == [(None, "a", 18, ""), (1, "a", 18, "007"), (90, "a", 23, "9 ")]
     assert site.table("person_identities") == [(None, "c"), ("", "b"), ("007", "a"), ("9", "d"), ("x", None)]
 
 

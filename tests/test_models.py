@@ -1,12 +1,16 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from deedwatch.operators.drift import OWNERSHIP, ownership_rows
+from deedwatch.plans.drift.renumbering import drift_renumbering
 from deedwatch.plans.models.classifier import train_and_score
 from deedwatch.plans.models.drift_risk import drift_risk_model
 from deedwatch.plans.models.feed_volume import feed_volume_forecast
 from deedwatch.plans.models.identity_linkage import owner_identity_linkage
 from deedwatch.plans.models.retry_success import retry_success_model
+from deedwatch.plans.ownership.reported import current_reported
 from deedwatch.sources.store import Store
 from deedwatch.specs import spec_sql
 from tests.awkward_tables import AwkwardTables
@@ -68,6 +72,14 @@ def test_the_forecast_needs_eight_weeks_and_counts_empty_days(site, n_days, n_ro
     assert all(forecast >= 0 for _, _, forecast in days)
 
 
+def test_the_oldest_training_day_has_a_say_in_the_forecast(site):
+    days = [datetime(2025, 1, 1) + timedelta(day) for day in range(400)]
+    site.land(event_ledger=[event(seq, registered_at=day) for seq, day in enumerate(days)])
+    assert rows_of(site.run(feed_volume_forecast), "forecast_events") == pytest.approx([1] * 28)
+    site.land(event_ledger=[event(seq, registered_at=days[0]) for seq in range(400, 500)])
+    assert rows_of(site.run(feed_volume_forecast), "forecast_events") != pytest.approx([1] * 28)
+
+
 def test_linkage_tells_mistyped_and_renumbered_owners_from_changes_of_owner(site):
     sales = [(f"{unit * 7919:011d}", f"{unit * 104729:09d}77") for unit in range(1, 40)]
     same = [("00012345678", "12345678"), ("00055512345", "00055512354")] + [("41010100001", "25029955555")] * 3
@@ -85,3 +97,29 @@ def test_linkage_tells_mistyped_and_renumbered_owners_from_changes_of_owner(site
 
 def test_linkage_of_empty_registers_finds_nothing(site):
     assert site.run(owner_identity_linkage).isEmpty()
+
+
+def test_co_owners_who_were_renumbered_together_are_linked_as_a_group(site):
+    site.land(
+        unit_documents=[document(unit_id, owner("11111111111"), owner("22222222222")) for unit_id in range(10)],
+        master_owners=[master(unit_id, nr) for unit_id in range(10) for nr in ("88888888888", "99999999999")],
+        person_identities=[identity("11111111111"), identity("22222222222")],
+    )
+    assert rows_of(site.run(owner_identity_linkage), "n_units", "block_size", "same_person") == [(10, 2, True)] * 2
+    assert rows_of(site.run(drift_renumbering, with_learned_links=True), "renumbered") == [True] * 40
+
+
+def test_owners_who_are_renumbered_in_the_samples_are_marked_in_the_drift(spark, samples, tmp_path):
+    folders = str(samples / "sf0.1"), str(tmp_path)
+    store = Store(spark, *folders)
+    held = ownership_rows(store.read("master_owners")).join(current_reported(store), OWNERSHIP, "left_semi")
+    of_several = held.groupBy("nr").agg(F.count_distinct("unit_id").alias("n")).where("n > 1 AND crc32(nr) % 4 = 0")
+    chosen = rows_of(of_several, "nr")
+    made_up = F.when(F.col("nr").isin(chosen), F.concat(F.lit("old"), F.md5("nr"))).otherwise(F.col("nr"))
+    with store.transaction() as transaction:
+        transaction.replace("master_owners", store.read("master_owners").withColumn("nr", made_up))
+
+    unlike = owner_identity_linkage(spark, *folders).where("same_person AND tie = 'replaced_throughout'")
+    right = [nr in chosen and old.startswith("old") for nr, old in rows_of(unlike, "reported_nr", "master_nr")]
+    marked = rows_of(drift_renumbering(spark, *folders, with_learned_links=True).where("nr LIKE 'old%'"), "renumbered")
+    assert len(chosen) > 100 and sum(right) / len(right) > 0.95 and sum(marked) / len(marked) > 0.9

@@ -1,37 +1,67 @@
+import re
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from operator import itemgetter
 
 import pytest
 
 from deedwatch.domain import DUE, SYNCED
+from deedwatch.operators import joins
+from deedwatch.plans.sync.application import state_reset
+from deedwatch.plans.sync.upkeep import compact_store
 from deedwatch.specs import spec_sql
 from deedwatch.streaming.enrichment import stream_drift_maintenance, stream_payload_sync
 from deedwatch.streaming.feed_activity import stream_hourly_event_counts, stream_unit_bursts
 from deedwatch.streaming.ingest import feed_sync_stream, stream_ledger_append
-from deedwatch.streaming.runner import Follow, Replay, run_stream
+from deedwatch.streaming.runner import Follow, Replay, Stream
 from deedwatch.streaming.service_levels import stream_event_payload_join, stream_latency_slo
 from tests.awkward_tables import AwkwardTables
-from tests.builders import NOW, attempt, bag, deliveries, document, event, fetched, payload, rows_of, sql_engine
+from tests.builders import (
+    NOW,
+    attempt,
+    bag,
+    deliveries,
+    document,
+    event,
+    fetched,
+    identity,
+    master,
+    minutes,
+    owner,
+    payload,
+    rows_of,
+    sql_engine,
+)
 
 DRAIN = Follow(interval=None)
 
-
-def minutes(count):
-    return NOW + timedelta(minutes=count)
-
-
-@pytest.mark.parametrize(
-    "job",
-    [
-        feed_sync_stream,
-        stream_ledger_append,
-        stream_payload_sync,
-        stream_drift_maintenance,
-        stream_hourly_event_counts,
-        stream_unit_bursts,
-        stream_event_payload_join,
-        stream_latency_slo,
-    ],
-)
+# Each stream, and the tables that it reads as they grow, with their keys.
+STREAMS = {
+    feed_sync_stream: {"feed_events": "delivery_id"},
+    stream_ledger_append: {"feed_pages": "page_id"},
+    stream_payload_sync: {"fetch_attempts": "attempt_id"},
+    stream_drift_maintenance: {"unit_payloads": "event_id"},
+    stream_hourly_event_counts: {"feed_events": "delivery_id"},
+    stream_unit_bursts: {"feed_events": "delivery_id"},
+    stream_event_payload_join: {"feed_events": "delivery_id", "unit_payloads": "event_id"},
+    stream_latency_slo: {"request_log": "request_id"},
+}
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_second_run_after_more_has_landed_equals_one_run_over_everything(site, job):
+    # The keys have nothing to do with the times, so much of the second half is weeks late.
+    tables, later = AwkwardTables(seed=4).build(), {}
+    for name, key in STREAMS[job].items():
+        rows = sorted(tables[name], key=itemgetter(key))
+        tables[name], later[name] = rows[: len(rows) // 2], rows[len(rows) // 2 :]
+    site.land(**tables).run(job, arrivals=Replay(batches=1))
+    result = site.land(**later).run(job, arrivals=Replay(batches=1))
+    assert bag(result.collect()) == bag(sql_engine(site.data_dir).execute(spec_sql(job.__name__)).fetchall())
+
+
+@pytest.mark.parametrize("job", STREAMS)
 def test_a_stream_survives_stops_on_either_side_of_a_commit(site, stopped_at_commit, job):
     site.land(**AwkwardTables(seed=3).build())
     with stopped_at_commit(1, published=True, mentioning='.batch": 0'):
@@ -61,8 +91,9 @@ def test_a_batch_is_applied_anew_if_another_job_changed_its_table_meanwhile(spar
                 other.append("numbers", spark.range(1).toDF("seq"))
         transaction.append("numbers", batch.select("seq"))
 
-    run_stream(store, "numbers", DRAIN.read(store, "feed_events", "delivery_id"), add_up, DRAIN)
-    assert (seen, site.table("numbers")) == ([0, 1], [0, 5])
+    stream = Stream(store, "numbers", DRAIN)
+    stream.run(stream.read("feed_events", "delivery_id"), add_up)
+    assert (seen, site.table("numbers")) == ([1, 2], [0, 5])
 
 
 def test_a_document_stays_due_until_the_deciding_attempt_arrives(site):
@@ -101,3 +132,76 @@ def test_a_followed_delivery_is_unserved_only_once_both_streams_have_passed_its_
     )
     verdicts = site.run(stream_event_payload_join, arrivals=DRAIN)
     assert rows_of(verdicts, "delivery_id", "served") == [(1, True), (2, False)]
+
+
+def test_a_delivery_far_out_of_order_still_gets_its_verdict(site):
+    payloads = [fetched(seq, None, fetched_at=minutes(at)) for seq, at in [(1, 300), (2, 5)]]
+    site.land(feed_events=deliveries(event(1, received_at=minutes(300))), unit_payloads=payloads)
+    site.run(stream_event_payload_join, arrivals=DRAIN)
+    site.land(feed_events=deliveries(event(2), event(3), first_id=2))
+    verdicts = site.run(stream_event_payload_join, arrivals=DRAIN)
+    assert rows_of(verdicts, "delivery_id", "served") == [(1, True), (2, True), (3, False)]
+
+
+def test_a_stream_loads_everything_again_after_a_reset(site):
+    site.land(feed_events=deliveries(event(5))).run(feed_sync_stream)
+    site.run(state_reset)
+    assert rows_of(site.run(feed_sync_stream), "unit_id", "seq") == [(1, 5)]
+
+
+def test_rows_that_a_compaction_has_rewritten_do_not_arrive_again(site):
+    site.land(feed_events=deliveries(event(None))).run(stream_hourly_event_counts)
+    site.run(compact_store, tables=["feed_events"])
+    site.run(stream_hourly_event_counts)
+    assert site.table("uncounted_deliveries", "delivery_id") == [1]
+
+
+def test_a_running_stream_takes_in_what_lands_until_it_is_stopped(spark, site):
+    def wait_for(position):
+        deadline = time.monotonic() + 120
+        while site.store.marks.get("feed_position") != position:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    site.land(feed_events=deliveries(event(5)))
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(site.run, feed_sync_stream, arrivals=Follow(timedelta(seconds=1)))
+        try:
+            wait_for(1)
+            with site.store.transaction() as transaction:
+                transaction.append("feed_events", site.store.read("feed_events").replace({1: 2, 5: 6}))
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result(), "unit_id", "seq") == [(1, 5), (2, 6)]
+
+
+@pytest.mark.parametrize(
+    "job, pruned",
+    [
+        (feed_sync_stream, {"unit_documents": "SelectedBucketsCount: 1 "}),
+        (stream_payload_sync, {"unit_documents": "EqualTo(event_id,"}),
+        (stream_unit_bursts, {"unit_bursts": "GreaterThanOrEqual(burst_end,"}),
+        (
+            stream_drift_maintenance,
+            dict.fromkeys(["unit_documents", "master_by_unit", "known_numbers"], "SelectedBucketsCount: 1 ")
+            | {"drift": "EqualTo(unit_id,"},
+        ),
+    ],
+)
+def test_a_batch_reads_only_its_part_of_the_stored_tables(site, as_if_large, written_plans, monkeypatch, job, pruned):
+    monkeypatch.setattr(joins, "ROW_GROUP_BYTES", 1)
+    site.land(unit_documents=[document(unit_id, status=DUE) for unit_id in range(9)])
+    site.land(master_owners=[master(8, "8")], person_identities=[identity("1")])
+    for seq in 1, 2:
+        written_plans.clear()
+        site.land(
+            feed_events=deliveries(event(seq, unit_id=seq, registered_at=NOW), first_id=seq),
+            fetch_attempts=[attempt(seq, seq)],
+            unit_payloads=[fetched(seq, payload(owner("1")), unit_id=seq)],
+        ).run(job, arrivals=DRAIN)
+    for table, sign in pruned.items():
+        (folder,) = site.store.describe(table).base or [f"/tables/{table}/"]
+        scans = re.findall(rf"FileScan .*{re.escape(folder)}.*", "".join(written_plans))
+        assert scans and all(sign in scan for scan in scans)
