@@ -5,12 +5,12 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deedwatch.llm.arrays import text_chunks
-from deedwatch.session import settings
+from deedwatch.session import settings, shuffle_partitions
 from deedwatch.sources.workspace import passing_stages, ship_library
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -74,16 +74,16 @@ def with_computed(
     return docs.withColumn(spare, computed(*inputs)).withColumns(added).drop(spare)
 
 
-def text_bytes(docs: DataFrame) -> int:
-    """The size of all texts together."""
-    return docs.agg(F.sum(F.octet_length(whole_text()) + 1)).first()[0] or 0
-
-
 def n_parts(spark: SparkSession, size: int, part_size: int) -> int:
     """Enough parts for each to be of about `part_size` at most, and for every core to have one."""
     return max(math.ceil(size / part_size), spark.sparkContext.defaultParallelism)
 
 
+def by_shard(rows: DataFrame) -> GroupedData:
+    """Group rows by the integer `shard`. Shards are dealt to the tasks in turn, which is more even than by hash."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), "shard").groupBy("shard")
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A block of steps that each end in a scratch table in the shared folder.

@@ -15,7 +15,6 @@ import zstandard
 
 from deedwatch.llm.arrays import hash_order, owners, run_bounds
 
-RUNS = "shard int, run binary"
 _MERGED_AT_ONCE = 1_000_000
 
 
@@ -32,7 +31,7 @@ class Counts(NamedTuple):
         return cls(distinct, [np.bincount(places, value) for value in values])
 
     @classmethod
-    def merged(cls, runs: Iterable[bytes]) -> "Counts":
+    def merged(cls, runs: Iterable[pa.BinaryScalar]) -> "Counts":
         """Add up one or more runs."""
 
         def merge(parts: list[Counts]) -> Counts:
@@ -51,11 +50,13 @@ class Counts(NamedTuple):
         """The keys as their gaps, with all first bytes together and so on, then the values row by row; compressed."""
         gaps = np.diff(self.keys, prepend=np.uint64(0)).astype("<u8", copy=False)
         planes, rows = gaps.view("u1").reshape(-1, 8).T, np.array(self.values, "<f8").T
-        return bytes([len(self.values)]) + zstandard.compress(np.concatenate([planes.ravel(), rows.ravel().view("u1")]), 1)
+        data = np.concatenate([planes.ravel(), rows.ravel().view("u1")])
+        return bytes([len(self.values)]) + zstandard.compress(data, 1)
 
     @classmethod
-    def unpacked(cls, run: bytes) -> "Counts":
-        width, data = run[0], np.frombuffer(zstandard.decompress(run[1:]), "u1")
+    def unpacked(cls, run: pa.BinaryScalar) -> "Counts":
+        packed = run.as_py()
+        width, data = packed[0], np.frombuffer(zstandard.decompress(packed[1:]), "u1")
         planes, rows = np.split(data, [len(data) // (1 + width)])
         gaps = np.stack(planes.reshape(8, -1), axis=1).view("<u8")
         return cls(np.cumsum(gaps), [*rows.view("<f8").reshape(len(gaps), width).T])
@@ -63,13 +64,6 @@ class Counts(NamedTuple):
     def part(self, rows: slice | np.ndarray) -> "Counts":
         return Counts(self.keys[rows], [value[rows] for value in self.values])
 
-    def runs(self, n_shards: int, **labels: int) -> pa.RecordBatch:
-        """One row of `RUNS` per shard that gets any keys, followed by `labels` as columns of longs."""
-        parts = dict(shard_ranges(self.keys, n_shards))
-        runs = pa.array([self.part(rows).packed() for rows in parts.values()], pa.binary())
-        same = {name: np.full(len(parts), label, np.int64) for name, label in labels.items()}
-        return pa.record_batch({"shard": pa.array(list(parts), pa.int32()), "run": runs, **same})
-
 
 def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and the place of each of `keys` among them."""

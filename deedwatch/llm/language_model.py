@@ -11,7 +11,7 @@ counted from the text itself, with c looked up in the table of the order above.
 import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedwatch.llm.arrays import Words, mix, offsets_of, ranges, text_chunks
-from deedwatch.llm.corpus import (
-    ROW_KEY,
-    attach,
-    keyed_texts,
-    n_parts,
-    staging,
-    text_bytes,
-    whole_text,
-    with_computed,
-)
-from deedwatch.llm.hash_counts import RUNS, Counts
+from deedwatch.llm.corpus import ROW_KEY, attach, by_shard, keyed_texts, n_parts, staging, whole_text, with_computed
+from deedwatch.llm.exchange import BLOCK_BYTES, RUNS, Blocks, Exchange
+from deedwatch.llm.hash_counts import Counts
 from deedwatch.llm.hash_tables import HashTable
 from deedwatch.sources.files import Files
 from deedwatch.sources.workspace import fresh_folder, materialise, ship_library
@@ -42,11 +34,10 @@ COUNT, ADJUSTED, FOLLOWERS = 0, 1, slice(2, 6)
 # Where a corpus is too small to estimate the discounts of counts 1, 2 and more.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# Every worker maps a model of up to this many n-grams, about 40 GB. A larger one is asked through a shuffle.
-MAX_MAPPED_NGRAMS = 4_000_000_000
+# Every worker maps a model of up to this many n-grams, about 14 GB. A larger one is asked through a shuffle.
+MAX_MAPPED_NGRAMS = 2_000_000_000
 
 _START, _END = mix(np.array([1, 2], np.uint64))
-_BLOCK_BYTES = 5 * 2**20
 _SCORES = "n_tokens long, n_known long, unigram_score double, score double"
 
 _Lookup = Callable[[int], np.ndarray]
@@ -109,11 +100,12 @@ def train_language_model(
     if files.exists(folder):
         raise FileExistsError(folder)
     ship_library(spark)
-    model = LanguageModel(folder, order, n_parts(spark, text_bytes(docs), _BLOCK_BYTES), {})
-    with staging(spark):
-        for n in range(order, 0, -1):
+    n_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length(whole_text()) + 1))).first()[0]
+    model = LanguageModel(folder, order, n_parts(spark, n_bytes, BLOCK_BYTES), {})
+    for n in range(order, 0, -1):
+        with staging(spark):
             level = _stored(_counted(docs, model, n, model.fits_workers(max_mapped_ngrams)), model.table(n))
-            model = replace(model, levels={n: level, **model.levels})
+        model = replace(model, levels={n: level, **model.levels})
     files.publish_text(f"{folder}/model.json", json.dumps(asdict(model)))
     return model
 
@@ -135,10 +127,10 @@ def with_perplexity(docs: DataFrame, model: LanguageModel, *, max_mapped_ngrams:
             tokens = _Tokens(texts)
             return list(_scores(model, tokens, lambda n: tables[n].find(tokens.keys(n))).values())
 
-        scored = with_computed(docs, score, _SCORES, whole_text(), chunk_bytes=_BLOCK_BYTES)
+        scored = with_computed(docs, score, _SCORES, whole_text(), chunk_bytes=BLOCK_BYTES)
     else:
 
-        def score_block(block: pa.Table, tokens: _Tokens, lookup: _Lookup) -> pa.Table:
+        def score_block(block: pa.RecordBatch, tokens: _Tokens, lookup: _Lookup) -> pa.Table:
             return pa.table({name: block[name] for name in ROW_KEY} | _scores(model, tokens, lookup))
 
         scored = attach(docs, _by_exchange(docs, model, orders, score_block, f"row_id long, text_hash long, {_SCORES}"))
@@ -178,7 +170,8 @@ class _Tokens:
 
 
 def _counted(docs: DataFrame, model: LanguageModel, n: int, mapped: bool) -> DataFrame:
-    """Runs with the columns of every n-gram."""
+    """The runs of each shard, with the columns of every n-gram."""
+    exchange = Exchange.to(model.n_shards)
 
     def columns(tokens: _Tokens, lookup: _Lookup) -> Iterator[np.ndarray]:
         yield tokens.is_token
@@ -193,33 +186,34 @@ def _counted(docs: DataFrame, model: LanguageModel, n: int, mapped: bool) -> Dat
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         above = model.table(n + 1)
         for batch in batches:
-            for rows in text_chunks(batch["text"], _BLOCK_BYTES):
+            for rows in text_chunks(batch["text"], BLOCK_BYTES):
                 yield runs(tokens := _Tokens(batch["text"][rows]), lambda order: above.find(tokens.keys(order)), 1)
 
-    def count_block(block: pa.Table, tokens: _Tokens, lookup: _Lookup) -> pa.Table:
+    def count_block(block: pa.RecordBatch, tokens: _Tokens, lookup: _Lookup) -> pa.Table:
         return pa.table(runs(tokens, lookup, tokens.spread(block["count"].to_numpy())))
 
     def runs(tokens: _Tokens, lookup: _Lookup, n_copies: np.ndarray | int) -> pa.RecordBatch:
         weighted = (column * n_copies for column in columns(tokens, lookup))
-        return Counts.summed(tokens.keys(n), weighted).runs(model.n_shards)
+        return exchange.runs(Counts.summed(tokens.keys(n), weighted))
 
     if mapped:
-        return docs.select(whole_text().alias("text")).mapInArrow(count_texts, RUNS)
-    return _by_exchange(docs, model, [n + 1], count_block, RUNS)
+        return exchange.delivered(docs.select(whole_text().alias("text")).mapInArrow(count_texts, RUNS))
+    return exchange.delivered(_by_exchange(docs, model, [n + 1], count_block, RUNS))
 
 
 def _stored(runs: DataFrame, table: HashTable) -> Level:
     """Merge and write every shard, and sum up the counts of counts that the tasks report."""
 
     def store(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counts.merged(run.as_py() for batch in batches for run in batch["run"])
+        counts = Counts.merged(run for batch in batches for run in batch["run"])
         rows, n_keys = table.write_shard(shard[0].as_py(), counts)
         yield pa.record_batch({"count": rows[:, COUNT], "adjusted": rows[:, ADJUSTED], "n_keys": n_keys})
 
     # An empty run gives a shard a file even if it gets no key, so that a missing file is always an error.
     nothing = Counts(np.empty(0, np.uint64), [np.empty(0)] * table.width).packed()
     every_shard = runs.sparkSession.range(table.n_shards).select(F.col("id").cast("int"), F.lit(nothing))
-    reports = runs.union(every_shard).groupBy("shard").applyInArrow(store, "count long, adjusted long, n_keys long")
+    shards = by_shard(runs.select("shard", "run").union(every_shard))
+    reports = shards.applyInArrow(store, "count long, adjusted long, n_keys long")
 
     adjusted = F.col("adjusted")
     measures = F.col("count"), adjusted, adjusted > 2, *(adjusted == times for times in (1, 2, 3, 4))
@@ -259,35 +253,26 @@ def _by_exchange(
     docs: DataFrame,
     model: LanguageModel,
     orders: Sequence[int],
-    use: Callable[[pa.Table, _Tokens, _Lookup], pa.Table],
+    use: Callable[[pa.RecordBatch, _Tokens, _Lookup], pa.Table],
     schema: str,
 ) -> DataFrame:
     """Call `use` on blocks of distinct rows and their `count`, with lookups that the shards answered beforehand."""
+    blocks = Blocks(keyed_texts(docs).groupBy(*ROW_KEY, "text").count())
 
-    def ask(block: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
-        tokens = _Tokens(texts["text"].combine_chunks())
-        wanted = {n: Counts.summed(tokens.keys(n), []) for n in orders}
-        return pa.Table.from_batches(keys.runs(model.n_shards, n=n, block=block[0].as_py()) for n, keys in wanted.items())
+    def looked_up(n: int) -> DataFrame:
+        def respond(shard: int, wanted: Counts) -> Counts:
+            return Counts(wanted.keys, [*model.table(n).find(wanted.keys).T])
 
-    def answer(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = model.table(shard[1].as_py())
-        for batch in batches:
-            wanted = (Counts.unpacked(run).keys for run in batch["run"].to_pylist())
-            yield batch.set_column(1, "run", pa.array([Counts(keys, [*table.find(keys).T]).packed() for keys in wanted]))
+        def ngrams(block: pa.RecordBatch) -> Counts:
+            return Counts.summed(_Tokens(block["text"]).keys(n), [])
+
+        return blocks.ask(Exchange.to(model.n_shards), ngrams, respond).withColumn("n", F.lit(n))
 
-    def finish(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    def finish(block: pa.RecordBatch, replies: pa.Table) -> pa.Table:
         def lookup(n: int) -> np.ndarray:
-            known = Counts.merged(answers.filter(pc.field("n") == n)["run"].to_pylist())
+            known = Counts.merged(replies.filter(pc.field("n") == n)["run"])
             return np.stack(known.values, axis=1).astype(np.int64)[np.searchsorted(known.keys, tokens.keys(n))]
 
-        tokens = _Tokens(texts["text"].combine_chunks())
-        return use(texts, tokens, lookup)
-
-    def blocks():
-        return distinct.withColumn("block", F.pmod(F.xxhash64(*ROW_KEY), n_blocks)).groupBy("block")
+        return use(block, tokens := _Tokens(block["text"]), lookup)
 
-    ship_library(docs.sparkSession)
-    distinct = materialise(keyed_texts(docs).groupBy(*ROW_KEY, "text").count())
-    n_blocks, labelled = n_parts(docs.sparkSession, text_bytes(distinct), _BLOCK_BYTES), f"{RUNS}, n long, block long"
-    answered = blocks().applyInArrow(ask, labelled).groupBy("shard", "n").applyInArrow(answer, labelled)
-    return blocks().cogroup(answered.groupBy("block")).applyInArrow(finish, schema)
+    return blocks.apply(reduce(DataFrame.union, map(looked_up, orders)), finish, schema)

@@ -32,16 +32,13 @@ from deedwatch.llm.arrays import (
     run_bounds,
     window_hashes,
 )
-from deedwatch.llm.corpus import n_parts, staging, whole_text
-from deedwatch.llm.hash_counts import RUNS, Counts
+from deedwatch.llm.corpus import staging, whole_text
+from deedwatch.llm.exchange import MAX_BLOCK_ROWS, Blocks, Exchange
+from deedwatch.llm.hash_counts import Counts
 from deedwatch.llm.weighted_minhash import band_keys
 from deedwatch.operators.graph import lowest_reachable, relabel
 from deedwatch.operators.joins import skewed_lookup
-from deedwatch.sources.workspace import materialise, ship_library
-
-# A block has about this much text, and few enough nodes for their numbers to fit the low bits of a shingle's hash.
-_BLOCK_BYTES = 6 * 2**20
-_NODES_PER_BLOCK = 2**12
+from deedwatch.sources.workspace import materialise
 
 # Weights are stored in single precision, so a similarity that is this near the threshold counts as reaching it.
 _ROUNDING = 1e-6
@@ -111,11 +108,10 @@ def _seniority(doc_id: str, *tie_breaks: str) -> Column:
 
 def _classes(docs: DataFrame, likeness: Likeness, tile_shingles: int) -> DataFrame:
     """One row per distinct text: its `digest`, `class_id`, `class_size`, and whether it `leads` its class."""
-    ship_library(docs.sparkSession)
     with staging(docs.sparkSession) as lasting:
-        texts = materialise(_distinct_texts(docs))
+        texts = Blocks(_distinct_texts(docs))
         vectors = lasting(_vectors(texts, likeness))
-        nodes = lasting(texts.select("node", "digest", "first_id", "n_copies"))
+        nodes = lasting(texts.rows.select("node", "digest", "first_id", "n_copies"))
     links = partial(_verified_links, vectors=vectors, threshold=likeness.threshold, tile_shingles=tile_shingles)
 
     members = _bucket_members(vectors)
@@ -136,52 +132,38 @@ def _classes(docs: DataFrame, likeness: Likeness, tile_shingles: int) -> DataFra
 
 def _distinct_texts(docs: DataFrame) -> DataFrame:
     copies = docs.select("doc_id", _digest(), F.make_valid_utf8(whole_text()).alias("text")).groupBy("digest", "text")
-    texts = copies.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"))
-    # In the order of their digests, long and short texts are mixed, so blocks of consecutive nodes are even.
-    return texts.sortWithinPartitions("digest").withColumns(
-        {"node": F.monotonically_increasing_id(), "bytes": F.octet_length("text") + 1}
-    )
+    return copies.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"))
 
 
-def _vectors(texts: DataFrame, likeness: Likeness) -> DataFrame:
+def _vectors(texts: Blocks, likeness: Likeness) -> DataFrame:
     """For each node that can have a near duplicate: its shared shingles with their weights, and its bands."""
-    sums = texts.agg(F.count("*"), F.zeroifnull(F.sum("n_copies")), F.zeroifnull(F.sum("bytes"))).first()
-    n_texts, n_documents, n_bytes = sums
-    n_shards = n_parts(texts.sparkSession, n_bytes, _BLOCK_BYTES)
-    per_block = min(max(n_texts // n_shards, 1), _NODES_PER_BLOCK)
-
-    def blocks():
-        return texts.select(F.expr(f"node div {per_block}").alias("block"), "node", "text", "n_copies").groupBy("block")
 
-    def count(block: tuple[pa.Scalar, ...], nodes: pa.Table) -> pa.Table:
+    def count(nodes: pa.RecordBatch) -> Counts:
         shingles, row, _ = _shingles(nodes, likeness.shingle)
         bounds = run_bounds(shingles)
         n_holders = np.add.reduceat(nodes["n_copies"].to_numpy()[row], bounds[:-1])
-        counts = Counts(shingles[bounds[:-1]], [np.diff(bounds), n_holders])
-        return pa.table(counts.runs(n_shards, block=block[0].as_py()))
+        return Counts(shingles[bounds[:-1]], [np.diff(bounds), n_holders])
 
-    def answer(runs: pa.Table) -> pa.Table:
-        keys, (n_nodes, n_holders) = Counts.merged(asked := runs["run"].to_pylist())
-        shared = Counts(keys, [n_holders]).part(n_nodes > 1)
-        replies = [shared.part(positions_in(shared.keys, Counts.unpacked(run).keys)[1]).packed() for run in asked]
-        return pa.table({"block": runs["block"], "run": replies})
+    def shared(shard: int, sums: Counts) -> Counts:
+        n_nodes, n_holders = sums.values
+        return Counts(sums.keys, [n_holders]).part(n_nodes > 1)
 
-    counted = blocks().applyInArrow(count, f"{RUNS}, block long")
-    answers = materialise(counted.groupBy("shard").applyInArrow(answer, "block long, run binary"))
-    together = blocks().cogroup(answers.groupBy("block"))
-    return together.applyInArrow(lambda nodes, replies: _signed(nodes, replies, n_documents, likeness), _VECTORS)
+    n_documents = texts.rows.agg(F.sum("n_copies")).first()[0]
+    frequencies = texts.ask(Exchange.to(texts.count), count, shared)
+    return texts.apply(frequencies, partial(_signed, n_documents=n_documents, likeness=likeness), _VECTORS)
 
 
-def _shingles(nodes: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _shingles(nodes: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every distinct pair of a shingle's hash and a row, ordered by hash, and how often it occurs."""
-    words = Words.plain(nodes["text"].combine_chunks())
+    words = Words.plain(nodes["text"])
     n_words = np.diff(words.bounds)
     n_shingles = np.maximum(n_words - width + 1, 1)
     padded_bounds = offsets_of(n_shingles + width - 1)
     codes = np.zeros(padded_bounds[-1], np.uint64)
     codes[ranges(padded_bounds[:-1], n_words)] = words.codes()
 
-    row_bits = np.uint64(_NODES_PER_BLOCK - 1)
+    # The row takes the place of the hash's lowest bits, so that one plain sort orders the pairs.
+    row_bits = np.uint64(MAX_BLOCK_ROWS - 1)
     pairs = mix(window_hashes(codes, width)[ranges(padded_bounds[:-1], n_shingles)]) & ~row_bits
     pairs |= np.repeat(np.arange(len(nodes), dtype=np.uint64), n_shingles)
     pairs.sort()
@@ -190,9 +172,9 @@ def _shingles(nodes: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.n
     return pairs & ~row_bits, (pairs & row_bits).astype(np.int16), np.diff(bounds)
 
 
-def _signed(nodes: pa.Table, replies: pa.Table, n_documents: int, likeness: Likeness) -> pa.Table:
+def _signed(nodes: pa.RecordBatch, replies: pa.Table, n_documents: int, likeness: Likeness) -> pa.Table:
     shingles, row, times = _shingles(nodes, likeness.shingle)
-    known = Counts.merged(replies["run"].to_pylist())
+    known = Counts.merged(replies["run"])
     is_shared, at = positions_in(known.keys, shingles)
     n_holders = nodes["n_copies"].to_numpy()[row]
     n_holders[is_shared] = known.values[0][at]

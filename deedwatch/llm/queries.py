@@ -78,10 +78,8 @@ def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of copies and near copies, and whether it is the one to keep."""
-    return with_duplicate_classes(_documents(spark, data_dir)).select(
-        "doc_id", "class_id", "class_size", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept")
-    )
+    """Each document's class of copies and near copies, named by the lowest id in it, which is the one to keep."""
+    return with_duplicate_classes(_documents(spark, data_dir)).select("doc_id", "class_id")
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from deedwatch.llm.arrays import (
     text_chunks,
     window_hashes,
 )
-from deedwatch.llm.corpus import ROW_KEY, attach, keyed_texts, n_parts, staging, whole_text, with_computed
+from deedwatch.llm.corpus import ROW_KEY, attach, by_shard, keyed_texts, n_parts, staging, whole_text, with_computed
 from deedwatch.operators.joins import skewed_lookup
 from deedwatch.sources.workspace import materialise, ship_library
 
@@ -112,20 +112,19 @@ def _uncrowded(passages: DataFrame, search: RepeatSearch) -> DataFrame:
 
 
 def _searched(passages: DataFrame, search: RepeatSearch) -> DataFrame:
-    """The repeated `spans` of each distinct passage that has any. Every partition is one shard."""
+    """The repeated `spans` of each distinct passage that has any."""
 
-    def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if parts := list(batches):
-            shard = pa.concat_batches(parts)
-            symbols = search.alphabet(shard["text"])
-            found = search.in_shard(symbols, shard["count"].to_numpy(), search.window)
-            spans = _spans_by_text(symbols.bounds, *_merged(symbols.bounds, *found))
-            yield shard.select(_PASSAGE_KEY).append_column("spans", spans)
+    def search_shard(shard: pa.Table) -> pa.Table:
+        symbols = search.alphabet(shard["text"].combine_chunks())
+        found = search.in_shard(symbols, shard["count"].to_numpy(), search.window)
+        spans = _spans_by_text(symbols.bounds, *_merged(symbols.bounds, *found))
+        return shard.select(_PASSAGE_KEY).append_column("spans", spans)
 
     size = passages.select(*_PASSAGE_KEY, "size").distinct().agg(F.zeroifnull(F.sum("size"))).first()[0]
-    distinct = passages.groupBy(*_PASSAGE_KEY, "text").count()
-    shards = distinct.repartition(n_parts(passages.sparkSession, size, search.shard_bytes), "anchor")
-    return shards.mapInArrow(search_shard, f"anchor long, passage_hash long, spans {_SPANS}").where(F.size("spans") > 0)
+    shard_of_anchor = F.pmod(F.hash("anchor"), n_parts(passages.sparkSession, size, search.shard_bytes))
+    shards = by_shard(passages.groupBy(*_PASSAGE_KEY, "text").count().withColumn("shard", shard_of_anchor))
+    searched = shards.applyInArrow(search_shard, f"anchor long, passage_hash long, spans {_SPANS}")
+    return searched.where(F.size("spans") > 0)
 
 
 def _anchored(symbols: Bytes | Words, window: int, slack: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from deedwatch.llm import exchange, language_model
 from deedwatch.llm.language_model import FALLBACK_DISCOUNTS, LanguageModel, train_language_model, with_perplexity
 from deedwatch.llm.queries import language_model_scores
 from tests.llm.corpora import ODD_TEXTS, documents, in_order
@@ -49,7 +50,9 @@ def zipf_texts(seed, count):
 
 
 @pytest.mark.parametrize("order, max_mapped", [(3, 10**9), (3, 0), (1, 10**9), (5, 10**9)])
-def test_scores_are_those_of_the_textbook_model_whether_mapped_or_exchanged(spark, order, max_mapped):
+def test_scores_are_those_of_the_textbook_model_whether_mapped_or_exchanged(spark, monkeypatch, order, max_mapped):
+    monkeypatch.setattr(exchange, "MAX_FAN_OUT", 512 if max_mapped else 4)
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 1000)
     training = [*zipf_texts(1, 80), *ODD_TEXTS]
     twice = documents(spark, training).union(documents(spark, training[:5]))
     model = train_language_model(twice, order=order, max_mapped_ngrams=max_mapped)

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from deedwatch.llm import exchange
 from deedwatch.llm.arrays import mix
 from deedwatch.llm.near_dedup import with_duplicate_classes, without_near_duplicates
 from deedwatch.llm.weighted_minhash import band_keys
@@ -28,8 +29,10 @@ def classes_from_all_pairs(texts):
     return classes
 
 
-@pytest.mark.parametrize("tile_shingles", [500_000, 1500])
-def test_classes_are_the_components_of_all_similar_pairs(spark, tile_shingles):
+@pytest.mark.parametrize("tile_shingles, fan_out", [(500_000, 512), (1500, 3)])
+def test_classes_are_the_components_of_all_similar_pairs(spark, monkeypatch, tile_shingles, fan_out):
+    monkeypatch.setattr(exchange, "MAX_FAN_OUT", fan_out)
+    monkeypatch.setattr(exchange, "BLOCK_BYTES", 10_000)
     chance = random.Random(2)
     base, boilerplate, chain = prose(chance, 300), prose(chance, 120), [prose(chance, 200)]
     for _ in range(12):
