@@ -10,7 +10,8 @@ WITH texts AS (
     FROM texts
 ), windows AS (
     SELECT item_id, least(len(words), 10) AS size,
-        unnest([array_to_string(words[start:start + 9], ' ') FOR start IN range(1, greatest(len(words) - 8, 2))]) AS phrase
+        unnest([array_to_string(words[start:start + 9], ' ')
+                FOR start IN range(1, greatest(len(words) - 8, 2))]) AS phrase
     FROM split WHERE is_item AND len(words) > 0
 ), stretches AS (
     SELECT doc_id, unnest(range(1, len(words) - size + 2)) AS start,

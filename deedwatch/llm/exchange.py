@@ -44,7 +44,8 @@ class Exchange:
         """What a task sends: one row of `RUNS` for each range of the first hop that has any of the keys."""
         parts = dict(shard_ranges(counts.keys, self.splits[0]))
         runs = pa.array([counts.part(rows).packed() for rows in parts.values()], pa.binary())
-        return pa.record_batch({"shard": np.array([*parts], np.int32), "sender": np.full(len(runs), sender), "run": runs})
+        shards, senders = np.array([*parts], np.int32), np.full(len(runs), sender)
+        return pa.record_batch({"shard": shards, "sender": senders, "run": runs})
 
     def delivered(self, runs: DataFrame) -> DataFrame:
         """The same counts in runs that each belong to one shard."""

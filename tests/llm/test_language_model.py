@@ -66,7 +66,8 @@ def test_scores_are_those_of_the_textbook_model_whether_mapped_or_exchanged(spar
         add_one = sum(math.log10((count + 1) / (counts.total() + len(counts) + 1)) for count in own)
         score = sum(math.log10(textbook.chance(ngram)) for ngram in ngrams(row.text, order))
         assert (row.n_tokens, row.n_known) == (len(own), sum(map(bool, own)))
-        assert (row.unigram_score, row.score, row.perplexity) == pytest.approx((add_one, score, 0.1 ** (score / len(own))))
+        assert (row.unigram_score, row.score) == pytest.approx((add_one, score))
+        assert row.perplexity == pytest.approx(0.1 ** (score / len(own)))
 
 
 def test_the_textbook_model_is_a_distribution():

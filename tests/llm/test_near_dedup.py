@@ -15,7 +15,8 @@ from tests.llm.corpora import documents, edited, in_order, prose
 
 
 def classes_from_all_pairs(texts):
-    bags = [Counter(zip(*(words[at:] for at in range(5)))) or Counter([tuple(words)]) for words in map(str.split, texts)]
+    split = [tuple(text.split()) for text in texts]
+    bags = [Counter(words[at : at + 5] for at in range(max(len(words) - 4, 1))) for words in split]
     n_holders, n = Counter(shingle for bag in bags for shingle in bag), len(texts)
     vectors = [
         Counter({one: (1 + math.log(times)) * (1 + math.log(n / n_holders[one], n)) for one, times in bag.items()})

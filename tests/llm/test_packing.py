@@ -39,12 +39,13 @@ def test_pieces_give_back_every_document_and_fill_their_sequences_without_gaps(s
     texts = [*ODD_TEXTS, *tricky, "it's<|endoftext|>. x", "a " * 63, "a " * 64, prose(chance, 30_000)]
     pieces = pack(documents(spark, texts), tokenizer_file(name), end_id=1, capacity=64, by_word=by_word).collect()
 
-    tokenizer, by_document, by_sequence = Tokenizer.from_file(tokenizer_file(name)), defaultdict(list), defaultdict(list)
+    by_document, by_sequence = defaultdict(list), defaultdict(list)
     for piece in sorted(pieces):
         assert piece.start == len(by_document[piece.doc_id]) and piece.length == min(piece.doc_tokens - piece.start, 64)
         by_document[piece.doc_id] += np.frombuffer(piece.ids, TOKEN).tolist()
         by_sequence[piece.sequence_id].append((piece.offset, piece.length))
-    assert [*by_document.values()] == [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
+    encode = Tokenizer.from_file(tokenizer_file(name)).encode
+    assert [*by_document.values()] == [[*encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
     for places in by_sequence.values():
         offsets, lengths = zip(*sorted(places))
         assert offsets == (0, *accumulate(lengths[:-1])) and sum(lengths) <= 64
@@ -67,7 +68,8 @@ def test_odd_rows_are_all_packed_and_other_columns_ignored(spark):
 
 
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
-    pieces = pack(documents(spark, ["a " * 5, "a " * 3, "a " * 4, "a"]).coalesce(1), tokenizer_file(), end_id=1, capacity=8)
+    docs = documents(spark, ["a " * 5, "a " * 3, "a " * 4, "a"]).coalesce(1)
+    pieces = pack(docs, tokenizer_file(), end_id=1, capacity=8)
     a = Tokenizer.from_file(tokenizer_file()).token_to_id("a</w>")
     rows = padded_sequences(pieces, pad_id=7, capacity=8).orderBy("sequence_id").collect()
     assert [(row.offsets, np.frombuffer(row.ids, TOKEN).tolist()) for row in rows] == [

@@ -54,7 +54,7 @@ def tangled_texts():
     ]
 
 
-@pytest.mark.parametrize("window, limits", [(35, {}), (6, {"max_passages_per_anchor": 2, "shard_bytes": 2000}), (1, {})])
+@pytest.mark.parametrize("window, limits", [(35, {}), (6, {"max_passages_per_anchor": 2, "shard_bytes": 999}), (1, {})])
 def test_removed_words_are_those_that_counting_all_windows_finds(spark, window, limits):
     texts = tangled_texts()
     words = [tuple(re.findall(r"[^ \t-\r]+", text or "")) for text in texts]
@@ -94,7 +94,8 @@ def test_a_wavelet_tree_counts_symbols_in_about_their_entropy():
     sequence = np.minimum(np.random.default_rng(1).zipf(1.5, 20_000), 4000)
     tree, places = WaveletTree(sequence), np.arange(0, 20_001, 100)
     symbols = sequence[: len(places)]
-    assert tree.rank(symbols, places[None]).tolist() == [[(sequence[:at] == one).sum() for one, at in zip(symbols, places)]]
+    counted = [(sequence[:at] == symbol).sum() for symbol, at in zip(symbols, places)]
+    assert tree.rank(symbols, places[None]).tolist() == [counted]
     shares = np.unique_counts(sequence).counts / len(sequence)
     assert tree.n_bits / len(sequence) < -(shares * np.log2(shares)).sum() + 2 < np.log2(4000)
 

@@ -19,7 +19,7 @@ def smallest_largest_part(sizes, n_parts):
     return best(0, n_parts)
 
 
-@pytest.mark.parametrize("n_shards, n_copies, page_bytes", [(8, 3, 300), (3, 60, 2**19), (1, 1, 2**19), (200, 1, 2**19)])
+@pytest.mark.parametrize("n_shards, n_copies, page_bytes", [(8, 3, 300), (3, 60, 2**19), (1, 1, 300), (200, 1, 2**19)])
 def test_no_contiguous_cut_has_a_smaller_largest_shard(spark, as_if_large, n_shards, n_copies, page_bytes):
     chance = random.Random(n_shards)
     texts = [*ODD_TEXTS, *[prose(chance, 50)] * n_copies, *(prose(chance, chance.randrange(90)) for _ in range(80))]
@@ -32,7 +32,8 @@ def test_no_contiguous_cut_has_a_smaller_largest_shard(spark, as_if_large, n_sha
         shard_sizes[row.shard] += len(texts[row.doc_id].encode()) + 1
     assert [row.doc_id for row in rows] == sorted(range(len(texts)), key=lambda doc_id: texts.index(texts[doc_id]))
     assert len({(row.text or "", row.shard) for row in rows}) == len(group_sizes)
-    assert [row.slot for row in rows] == [slot for n in Counter(row.shard for row in rows).values() for slot in range(n)]
+    n_rows = Counter(row.shard for row in rows)
+    assert [row.slot for row in rows] == [slot for count in n_rows.values() for slot in range(count)]
     assert max(shard_sizes) < n_shards
     assert max(shard_sizes.values()) == smallest_largest_part(tuple(group_sizes.values()), n_shards)
 
