@@ -18,7 +18,8 @@ WITH steps AS (
     UNION ALL
     SELECT *, 'removed' FROM (FROM earlier EXCEPT FROM content)
 )
-SELECT c.*, CASE d.copied_at WHEN s.next_at THEN 'opened' WHEN s.copied_at THEN 'closed' ELSE 'none' END AS drift_effect,
+SELECT c.*,
+       CASE d.copied_at WHEN s.next_at THEN 'opened' WHEN s.copied_at THEN 'closed' ELSE 'none' END AS drift_effect,
        d.diff_type
 FROM changes c JOIN steps s ON s.next_at = c.copied_at
 LEFT JOIN drift d ON d.copied_at BETWEEN s.copied_at AND s.next_at AND d.level_code = c.level_code

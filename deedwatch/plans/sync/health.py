@@ -106,11 +106,13 @@ def feed_lag_history(spark: SparkSession, data_dir: str, store_dir: str | None =
     copies = every_copy(store).unionByName(page_events(pages), allowMissingColumns=True)
     registered = copies.groupBy("seq").agg(F.min("registered_at").alias("at")).dropna()
     by_page = pages.groupBy("page_id", F.col("received_at").alias("at")).agg(F.max("event.seq").alias("highest_seq"))
-    cursors = traced_cursors(by_page, read_cursor(store)).select("at", F.struct("page_id", "cursor_after").alias("page"))
+    first_cursor = read_cursor(store)
+    cursors = traced_cursors(by_page, first_cursor).select("at", F.struct("page_id", "cursor_after").alias("page"))
 
     # On one timeline, each probe looks back for the lowest number of the latest day, and for the last page.
     timeline = materialise(_stacked(probes, registered, cursors))
-    first_of_day = F.when(F.col("seq").isNotNull(), F.struct(day.alias("day"), F.bitwise_not("seq").alias("low"), "seq"))
+    lowness = F.bitwise_not("seq").alias("lowness")
+    first_of_day = F.when(F.col("seq").isNotNull(), F.struct(day.alias("day"), lowness, "seq"))
     looked_back = with_running(
         timeline,
         order_by=["at", F.asc_nulls_first("request_id"), "seq"],
@@ -122,6 +124,6 @@ def feed_lag_history(spark: SparkSession, data_dir: str, store_dir: str | None =
         "request_id",
         F.col("at").alias("started_at"),
         F.when(F.col("http_status") == HTTP_OK, answered).otherwise(UNREADABLE).alias("source_start"),
-        F.coalesce("last_page.cursor_after", F.lit(read_cursor(store))).alias("feed_cursor"),
+        F.coalesce("last_page.cursor_after", F.lit(first_cursor)).alias("feed_cursor"),
         F.try_subtract("source_start", "feed_cursor").alias("feed_lag"),
     )

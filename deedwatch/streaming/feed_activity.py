@@ -20,6 +20,7 @@ _UNCOUNTED_SCHEMA = (
     "delivery_id bigint, received_at timestamp_ntz, seq bigint, registered_at timestamp_ntz, event_type string,"
     " reason string"
 )
+_EVENTS_SCHEMA = "seq bigint, registered_at timestamp_ntz, unit_id bigint"
 _BURSTS_SCHEMA = "unit_id bigint, burst_start timestamp_ntz, burst_end timestamp_ntz, n_events bigint, last_seq bigint"
 
 
@@ -108,7 +109,7 @@ def stream_unit_bursts(
     its end, when no late event can reach it; this table also holds the open ones.
     """
     stream = Stream(Store(spark, data_dir, store_dir), "unit_bursts", arrivals)
-    stream.begin_with(unit_bursts=_BURSTS_SCHEMA, burst_events="seq bigint, registered_at timestamp_ntz, unit_id bigint")
+    stream.begin_with(unit_bursts=_BURSTS_SCHEMA, burst_events=_EVENTS_SCHEMA)
     deliveries = stream.read("feed_events", "received_at", ["received_at", "seq", "registered_at", "unit_id"])
     usable = deliveries.where(_reason_to_set_aside().isNull() & F.col("unit_id").isNotNull())
     stream.run(usable.drop("received_at"), _extend_bursts)

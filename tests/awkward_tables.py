@@ -176,7 +176,8 @@ class AwkwardTables:
 
     def master_copies(self) -> list[dict]:
         owners = [self.master_owner() for _ in range(250)]
-        copies = [self.random.sample(owners, 200), [{"level_code": 17}], *(self.random.sample(owners, 200) for _ in "ab")]
+        copies = [self.random.sample(owners, 200) for _ in range(3)]
+        copies.insert(1, [{"level_code": 17}])
         times = [SKIPPED_TIMES[0], NOW - timedelta(microseconds=1), NOW, SKIPPED_TIMES[1]]
         return self.with_copies([row | {"copied_at": time} for time, copy in zip(times, copies) for row in copy])
 

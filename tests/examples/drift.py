@@ -20,7 +20,7 @@ DRIFT = Example(
             master(4, "12354"),
             master(9, None),
         ],
-        "person_identities": [*[identity("12345")] * 2, identity("agreed"), identity("lessee"), identity("lessee", LEGAL)],
+        "person_identities": [*map(identity, ["12345", "12345", "agreed", "lessee"]), identity("lessee", LEGAL)],
     },
     {
         "drift_causes": [

@@ -15,7 +15,7 @@ OWNERS = Example(
         "unit_documents": [
             document(1, _share("a", 1, 3), _share("b", 2, 3), _share("a", 1, 2, level="feste"), municipality="4601"),
             document(2, *[_share("a", 1, 1)] * 2, municipality="0301"),
-            document(3, owner("7", kind="serial_no"), owner("c", level="Feste"), None, owner(True, kind="unknown_owner")),
+            document(3, owner("7", kind="serial_no"), owner("c", "Feste"), None, owner(True, kind="unknown_owner")),
             document(4, owner("a"), status=DELETED),
             document(5),
             document(6, payload=None),
@@ -61,7 +61,10 @@ VERSIONS = Example(
             (1, "b", 18, 1, 10, 40, 3),
             (1, "c", 18, 3, 30, 40, 1),
         ],
-        "ownership_transfers": [("event-30", 1, 30, 20, ["c"], ["a"], 1), ("event-40", 1, 40, 30, ["a"], ["b", "c"], 0)],
+        "ownership_transfers": [
+            ("event-30", 1, 30, 20, ["c"], ["a"], 1),
+            ("event-40", 1, 40, 30, ["a"], ["b", "c"], 0),
+        ],
         "master_version_match": [(1, 4, 20, 2), (2, 1, 50, 0)],
         "payload_as_of_delivery": [
             (1, 1, "event-25", 25, minutes(-5), True),

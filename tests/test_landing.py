@@ -135,11 +135,12 @@ def test_the_lag_is_measured_against_the_source_and_every_call_is_logged(spark,
 
 
 def test_a_new_round_settles_documents_that_old_rows_would_strand(site):
+    due_again = {"patch_id": 1, "patched_at": NOW, "unit_id": 3, "patch_kind": "set_status", "new_value": DUE}
     site.land(
         unit_documents=[document(unit_id, status=FAILED if unit_id == 3 else DUE) for unit_id in (1, 2, 3)],
         unit_payloads=[fetched(1, payload()), fetched(3, "cut off")],
         fetch_attempts=[attempt(1, 2, 503, number=3), attempt(2, 3)],
-        document_patches=[{"patch_id": 1, "patched_at": NOW, "unit_id": 3, "patch_kind": "set_status", "new_value": DUE}],
+        document_patches=[due_again],
     ).run(document_patch_apply)
     answers = {f"event-{seq}": [Answer(200, payload(owner("new")))] for seq in (1, 2, 3)}
     site.run(remote_fetch_landing, source=scripted_source([1], answers))
