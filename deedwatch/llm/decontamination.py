@@ -25,7 +25,7 @@ def with_benchmark_hits(
     window: int = 10,
     shingle: int = 5,
     containment: float = 1.0,
-    max_broadcast_shingles: int = 4_000_000,
+    max_broadcast_values: int = 2_000_000,
 ) -> DataFrame:
     """Add what each document shares with the items (`item_id`, `text`) of `benchmark`.
 
@@ -37,20 +37,29 @@ def with_benchmark_hits(
     `item_ids` (as sorted strings) and `contaminated`. An empty or null text has no words. A repeated item counts
     once, and one without an id makes hits but is not listed. Other odd input is treated as the package says.
 
-    A benchmark with more than `max_broadcast_shingles` distinct shingles is joined by a shuffle instead.
+    No clean text is shuffled as long as the benchmark's shingles, the documents with candidates and the hits each
+    number at most `max_broadcast_values`. A side that is larger is joined by a shuffle instead.
     """
     if not (0 < containment <= 1 and window > 0 and shingle > 0):
         raise ValueError("window and shingle must be positive, and containment above 0 and at most 1")
+
+    def broadcast_if_small(stored: DataFrame, n_values: Column = F.lit(1)) -> DataFrame:
+        is_small = stored.agg(F.zeroifnull(F.sum(n_values))).first()[0] <= max_broadcast_values
+        return F.broadcast(stored) if is_small else stored
+
     texts = keyed_texts(docs)
     with staging(docs.sparkSession) as lasting:
         windows = materialise(_item_windows(benchmark, window))
         members = materialise(_window_shingles(windows, shingle, containment))
-        places = materialise(_places_of(members, texts, shingle, max_broadcast_shingles))
-        candidates = _within_bounds(skewed_lookup(places, materialise(_prefixes(members, places)), ["token"], "inner"))
-        found = lasting(_per_document(materialise(_verified(materialise(candidates), texts)), windows))
-    return attach(docs, found).withColumns(
+        tokens = broadcast_if_small(members.select("token").distinct())
+        places = materialise(_text_shingles(texts, members, shingle).join(tokens, "token"))
+        joined = skewed_lookup(places, materialise(_prefixes(members, places)), ["token"], "inner")
+        candidates = materialise(_within_bounds(joined))
+        suspects = texts.join(broadcast_if_small(candidates.select(ROW_KEY)), ROW_KEY, "left_semi")
+        found = lasting(_per_document(materialise(_verified(candidates, suspects)), windows))
+    counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"))
+    return attach(counted, broadcast_if_small(found, F.size("hits") + F.size("item_ids"))).withColumns(
         {
-            "n_words": F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"),
             "hits": F.coalesce("hits", F.array()),
             "n_hit": F.zeroifnull("n_hit"),
             "item_ids": F.coalesce("item_ids", F.array()),
@@ -91,18 +100,16 @@ def _window_shingles(windows: DataFrame, shingle: int, containment: float) -> Da
     )
 
 
-def _places_of(members: DataFrame, texts: DataFrame, shingle: int, max_broadcast: int) -> DataFrame:
-    """Every place at which a document has a shingle of the benchmark."""
-    n_tokens, widths = members.agg(F.count_distinct("token"), F.collect_set("width")).first()
-    tokens = members.select("token").distinct()
+def _text_shingles(texts: DataFrame, members: DataFrame, shingle: int) -> DataFrame:
+    """Every shingle of every document, in each width that the benchmark has."""
+    widths = members.agg(F.collect_set("width")).first()[0]
     # Unlike the plain form, the outer one makes the optimiser add no filter that would split every text again.
-    shingles = (
+    return (
         texts.select(*ROW_KEY, _plain_words())
         .select("*", F.posexplode_outer("words").alias("position", "word"))
         .withColumn("width", F.explode(F.lit(widths or [shingle])))
         .select(*ROW_KEY, "position", F.size("words").alias("n_words"), _token("position", shingle))
     )
-    return shingles.join(F.broadcast(tokens) if n_tokens <= max_broadcast else tokens, "token")
 
 
 def _prefixes(members: DataFrame, places: DataFrame) -> DataFrame:

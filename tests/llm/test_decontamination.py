@@ -26,7 +26,7 @@ def occurrences(words, item, shingle, containment):
     }
 
 
-@pytest.mark.parametrize("shingle, containment, max_broadcast", [(5, 1.0, 1000), (2, 0.75, 0)])
+@pytest.mark.parametrize("shingle, containment, max_broadcast", [(5, 1.0, 10_000), (2, 0.75, 0)])
 def test_hits_are_those_of_a_comparison_of_everything(spark, as_if_large, shingle, containment, max_broadcast):
     chance = random.Random(8)
     long, short, dense = prose(chance, 25), "What is É?", prose(chance, 14, vocabulary=2)
@@ -42,7 +42,7 @@ def test_hits_are_those_of_a_comparison_of_everything(spark, as_if_large, shingl
         *(prose(chance, 300, vocabulary=2) for _ in range(3)),
     ]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    options = {"shingle": shingle, "containment": containment, "max_broadcast_shingles": max_broadcast}
+    options = {"shingle": shingle, "containment": containment, "max_broadcast_values": max_broadcast}
     for row in in_order(with_benchmark_hits(documents(spark, texts), benchmark, **options)):
         words = plain_words(row.text)
         found = {item_id: occurrences(words, plain_words(text), shingle, containment) for item_id, text in items}
