@@ -41,7 +41,8 @@ def test_sentences_and_the_leak_combine_by_noisy_or(spark):
 def test_the_sample_is_bounded_and_does_not_depend_on_the_partitions(labelled):
     docs, labels = labelled
     bounded = train_toxicity_model(docs, labels, max_documents=100, max_bytes=20_000)
-    assert train_toxicity_model(docs.repartition(7), labels.repartition(3), max_documents=100, max_bytes=20_000) == bounded
+    dealt_anew = docs.repartition(7), labels.repartition(3)
+    assert train_toxicity_model(*dealt_anew, max_documents=100, max_bytes=20_000) == bounded
     assert bounded != train_toxicity_model(docs, labels, max_documents=100) != train_toxicity_model(docs, labels)
 
 
