@@ -15,6 +15,7 @@ from deedwatch.session import QUICK_PLANNING
 from deedwatch.sources.master_database import MasterDatabase
 from deedwatch.sources.recording import Recording
 from deedwatch.sources.remote import HttpSource, Source
+from deedwatch.sources.workspace import passing_stages
 from deedwatch.streaming.runner import Arrivals, Follow, Replay
 
 _ARRIVALS = {"replay": Replay(), "follow": Follow(), "drain": Follow(interval=None)}
@@ -102,12 +103,13 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and write or show its result."""
+    """Run the job that the arguments name, write or show its result, and remove its scratch tables."""
     arguments = vars(build_parser().parse_args(argv))
     job, output = arguments.pop("job"), arguments.pop("output")
     spark = SparkSession.builder.appName(f"deedwatch {job.__name__}").config(map=QUICK_PLANNING).getOrCreate()
-    result = job(spark, **arguments)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=40)
+    with passing_stages(spark):
+        result = job(spark, **arguments)
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show(truncate=40)

@@ -121,5 +121,8 @@ def test_owners_who_are_renumbered_in_the_samples_are_marked_in_the_drift(spark,
 
     unlike = owner_identity_linkage(spark, *folders).where("same_person AND tie = 'replaced_throughout'")
     right = [nr in chosen and old.startswith("old") for nr, old in rows_of(unlike, "reported_nr", "master_nr")]
-    marked = rows_of(drift_renumbering(spark, *folders, with_learned_links=True).where("nr LIKE 'old%'"), "renumbered")
+    # A right that was disputed before its owner was renumbered is still real drift.
+    only_renumbered = held.withColumn("nr", made_up).where("nr LIKE 'old%'")
+    drift = drift_renumbering(spark, *folders, with_learned_links=True)
+    marked = rows_of(drift.join(only_renumbered, OWNERSHIP, "left_semi"), "renumbered")
     assert len(chosen) > 100 and sum(right) / len(right) > 0.95 and sum(marked) / len(marked) > 0.9

@@ -1,5 +1,6 @@
 """Every job that has a SQL statement must return exactly what DuckDB computes from that statement."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -11,12 +12,14 @@ from tests.awkward_tables import AwkwardTables
 from tests.builders import NOTHING_IS_SMALL, Site, bag, sql_engine
 
 SPECIFIED = {name: job for name, job in jobs().items() if has_spec(name)}
+SAMPLES = os.environ.get("TEST_DATA_DIR")
+NEEDS_SAMPLES = pytest.mark.skipif(not SAMPLES, reason="TEST_DATA_DIR is not set")
 
 
 @pytest.fixture(scope="module")
-def data_dirs(spark, samples, tmp_path_factory):
+def data_dirs(spark, tmp_path_factory):
     return {
-        "sample": str(samples / "sf0.01"),
+        "sample": SAMPLES and f"{SAMPLES}/sf0.01",
         "awkward": Site(spark, tmp_path_factory.mktemp("awkward")).land(**AwkwardTables(seed=1).build()).data_dir,
         "empty": Site(spark, tmp_path_factory.mktemp("empty")).land(**dict.fromkeys(SCHEMAS, [])).data_dir,
     }
@@ -39,7 +42,7 @@ def results(request, spark, data_dirs):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("tables", [pytest.param("sample", marks=NEEDS_SAMPLES), "awkward", "empty"])
 @pytest.mark.parametrize("name", sorted(SPECIFIED))
 def test_job_returns_what_its_sql_states(results, data_dirs, tables, name):
     expected = sql_engine(data_dirs[tables]).execute(spec_sql(name))

@@ -137,7 +137,12 @@ def test_after_compaction_a_sync_shuffles_only_the_documents_it_changes(site, as
     changed = changed_by_events(documents, latest_events(events), F.col("registered_at"))
     assert joins_before_any_shuffle(changed, "Bucketed: true") == ["LeftSemi", "LeftAnti"]
     layouts = site.run(compact_store).where("n_rows > 0")
-    assert rows_of(layouts) == [("event_ledger", 4, 2, 0), ("sync_state", 1, 2, 0), ("unit_documents", 21, 2, 4)]
+    assert rows_of(layouts) == [
+        ("event_ledger", 4, 2, 0),
+        ("pages_taken", 2, 1, 0),
+        ("sync_state", 1, 2, 0),
+        ("unit_documents", 21, 2, 4),
+    ]
     assert site.table("unit_documents", "unit_id", "seq") == list(expected.items())
 
 
