@@ -9,6 +9,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +22,8 @@ REPEAT_WINDOW = 5
 # The model is fitted on one count per combination of votes, of which there are three to this power at most.
 MAX_RULES = 12
 
-# Before the data, each rule is taken to have voted right, not at all and wrong on so many documents of each class.
-_PRIOR_VOTES = {GOOD: 2.0, ABSTAIN: 1.0, BAD: 0.5}
+# Before the data, each rule is taken to have cast each of the VOTES this often on good and on bad documents.
+_PRIOR_VOTES = np.array([[2.0, 1.0, 0.5], [0.5, 1.0, 2.0]])
 _MAX_STEPS, _SETTLED = 500, 1e-7
 
 
@@ -43,7 +44,7 @@ def default_rules() -> dict[str, Column]:
     word_length, words_per_stop = share("word_chars"), F.col("n_words") / (F.col("n_stops") + 1)
     return {
         "symbols": at_most(share("n_symbols"), 0.02, 0.1),
-        "letters": at_most(share("n_non_letters", "word_chars"), 0.12, 0.18),
+        "punctuation": at_most(share("n_punctuation", "word_chars"), 0.12, 0.18),
         "letterless_words": at_most(share("n_letterless"), 0.05, 0.2),
         "function_words": vote(good=share("n_short_words") >= 0.15, bad=share("n_short_words") < 0.05),
         "capitals": at_most(share("n_shouted"), 0.05, 0.3),
@@ -69,16 +70,13 @@ class LabelModel:
         right = sum(share * chances[truth][truth] for truth, share in shares.items())
         return right / sum(share * (1 - chances[truth][ABSTAIN]) for truth, share in shares.items())
 
-    def prior_log_odds(self) -> float:
-        return math.log(self.good_share / (1 - self.good_share))
-
     def evidence(self, rule: str, cast: int) -> float:
         """What a vote adds to the log odds that the document is good."""
         return math.log(self.chances[rule][GOOD][cast] / self.chances[rule][BAD][cast])
 
     def posterior(self, votes: Column) -> Column:
         """The probability that a document with this struct of votes is good."""
-        log_odds = F.lit(self.prior_log_odds())
+        log_odds = F.lit(math.log(self.good_share / (1 - self.good_share)))
         for rule in self.chances:
             log_odds += F.coalesce(*(F.when(votes[rule] == cast, self.evidence(rule, cast)) for cast in VOTES))
         return 1 / (1 + F.exp(-log_odds))
@@ -122,7 +120,7 @@ def text_signals(texts: DataFrame) -> DataFrame:
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
-        "n_non_letters": F.regexp_count(text, F.lit(r"[!-@\[-`{-~]")),
+        "n_punctuation": F.regexp_count(text, F.lit(r"\p{Punct}")),
         "n_letterless": F.size(words) - F.regexp_count(text, F.lit(r"\p{L}\S*")),
         "n_short_words": F.regexp_count(text, F.lit(r"\s\p{L}{1,3}(?!\p{L})")),
         "n_shouted": F.regexp_count(text, F.lit(r"\p{Lu}{2,}")),
@@ -171,30 +169,19 @@ def fit_label_model(rules: Sequence[str], counts: Mapping[Sequence[int], int]) -
 
     It starts from all-must-pass filtering, softened: every vote against a document halves the belief in it.
     """
-    counts = dict(sorted(counts.items()))
-    belief = {votes: 0.5 ** sum(cast == BAD for cast in votes) for votes in counts}
+    combinations = sorted(counts)
+    sizes = np.array([counts[votes] for votes in combinations], float)
+    casts = np.array([[*map(VOTES.index, votes)] for votes in combinations], int).reshape(-1, len(rules)).T
+    belief = 0.5 ** (casts == VOTES.index(BAD)).sum(axis=0)
     for _ in range(_MAX_STEPS):
-        model, earlier = _most_likely(rules, counts, belief), belief
-        log_odds = {votes: model.prior_log_odds() + sum(map(model.evidence, rules, votes)) for votes in counts}
-        belief = {votes: 1 / (1 + math.exp(-odds)) for votes, odds in log_odds.items()}
-        if all(abs(belief[votes] - earlier[votes]) < _SETTLED for votes in counts):
+        expected = sizes * belief, sizes * (1 - belief)
+        good_share = (expected[0].sum() + 1) / (sizes.sum() + 2)
+        tallies = [[np.bincount(cast, of_class, len(VOTES)) for of_class in expected] for cast in casts] + _PRIOR_VOTES
+        chances = tallies / tallies.sum(axis=2, keepdims=True)
+
+        odds = good_share / (1 - good_share) * np.take_along_axis(chances[:, 0] / chances[:, 1], casts, 1).prod(axis=0)
+        earlier, belief = belief, odds / (1 + odds)
+        if np.allclose(belief, earlier, rtol=0, atol=_SETTLED):
             break
-    return model
-
-
-def _most_likely(rules: Sequence[str], counts: Mapping, belief: Mapping) -> LabelModel:
-    expected = {
-        GOOD: {votes: count * belief[votes] for votes, count in counts.items()},
-        BAD: {votes: count * (1 - belief[votes]) for votes, count in counts.items()},
-    }
-
-    def chances(rule: int, truth: int) -> dict[int, float]:
-        tally = {cast: _PRIOR_VOTES[cast * truth] for cast in VOTES}
-        for votes, count in expected[truth].items():
-            tally[votes[rule]] += count
-        return {cast: count / sum(tally.values()) for cast, count in tally.items()}
-
-    return LabelModel(
-        (sum(expected[GOOD].values()) + 1) / (sum(counts.values()) + 2),
-        {name: {truth: chances(rule, truth) for truth in expected} for rule, name in enumerate(rules)},
-    )
+    by_class = ({GOOD: dict(zip(VOTES, good)), BAD: dict(zip(VOTES, bad))} for good, bad in chances.tolist())
+    return LabelModel(float(good_share), dict(zip(rules, by_class)))
