@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedwatch.domain import DEFAULT_NOW, FIRST_CURSOR, GRACE_PERIOD
+from deedwatch.domain import DEFAULT_NOW, FIRST_CURSOR, GENERATION, GRACE_PERIOD
 from deedwatch.operators.drift import past_grace
 from deedwatch.plans.documents.enrichment import enrich_documents
 from deedwatch.plans.documents.layout import with_bucketed_documents
@@ -20,7 +20,6 @@ from deedwatch.sources.master_database import MasterDatabase
 from deedwatch.sources.remote import Client, Source
 from deedwatch.sources.store import Store
 from deedwatch.sources.workspace import materialise, passing_stages
-from deedwatch.streaming.runner import GENERATION
 
 STATE_TABLES = ("event_ledger", "unit_documents", "sync_state")
 RELOADED_TABLES = ("event_ledger", "unit_documents", "unit_payloads")

@@ -36,18 +36,24 @@ class Inbox:
         return self._store.spark.readStream.schema(schema).parquet(f"{self._folder}/*")
 
     def cut_news(self, min_batches: int) -> None:
-        """Cut the rows that no earlier cut has taken into batches. The earlier ones must have been handed over."""
-        with self._store.transaction() as transaction:
-            if (rows := self._take_new_rows(transaction)) is None:
-                return
-            size = estimated_bytes(rows)
-            per_batch = min(size // (min_batches * _SMALL_FILE_BYTES) + 1, shuffle_partitions(rows.sparkSession))
-            n_files = max(min_batches * per_batch, math.ceil(size / _LARGE_FILE_BYTES))
-            # A row's place in the scanned files breaks ties, so that even a flood of copies is cut evenly.
-            order = self._order_by, F.monotonically_increasing_id()
-            files = rows.select(*self._columns).repartitionByRange(n_files, *order)
-            batches = files.withColumn("batch", F.floor(F.spark_partition_id() / per_batch))
-            transaction.export(self._cut, batches.write.partitionBy("batch").parquet)
+        """Cut the rows that no earlier cut has taken into batches. The earlier ones must have been handed over.
+
+        Only new files are read. A compaction puts old rows into new files, so their keys are checked too.
+        """
+        store, key = self._store, columns_of(self._table)[0]
+        table = store.describe(self._table)
+        files = store.spark.read.format("binaryFile").load([*table.base, *table.layers]).drop("content")
+        if not store.has(self._files_taken):
+            rows = store.read(self._table)
+        elif new_files := files.subtract(store.read(self._files_taken)).collect():
+            rows = store.spark.read.schema(table.schema).parquet(*(file.path for file in new_files))
+            rows = rows.join(within_range(store.read(self._keys_taken), rows, key), key, "left_anti")
+        else:
+            return
+        with store.transaction() as transaction:
+            transaction.replace(self._files_taken, files)
+            transaction.append(self._keys_taken, rows.select(key).distinct())
+            transaction.export(self._cut, self._in_batches(rows, min_batches).write.partitionBy("batch").parquet)
 
     def hand_over_next(self) -> bool:
         """Move the first batch that is waiting into the inbox; false if there is none."""
@@ -59,18 +65,11 @@ class Inbox:
             self._store.files.move(f"{cut}/batch={min(numbers)}", f"{self._folder}/{basename(cut)}-{min(numbers)}")
         return bool(numbers)
 
-    def _take_new_rows(self, transaction: Transaction) -> DataFrame | None:
-        """Only new files are read. A compaction puts old rows into new files, so their keys are checked too."""
-        store, key = self._store, columns_of(self._table)[0]
-        table = store.describe(self._table)
-        files = store.spark.read.format("binaryFile").load([*table.base, *table.layers]).drop("content")
-        if not store.has(self._files_taken):
-            rows = store.read(self._table)
-        elif new_files := files.subtract(store.read(self._files_taken)).collect():
-            rows = store.spark.read.schema(table.schema).parquet(*(file.path for file in new_files))
-            rows = rows.join(within_range(store.read(self._keys_taken), rows, key), key, "left_anti")
-        else:
-            return None
-        transaction.replace(self._files_taken, files)
-        transaction.append(self._keys_taken, rows.select(key).distinct())
-        return rows
+    def _in_batches(self, rows: DataFrame, min_batches: int) -> DataFrame:
+        """Add `batch`. One has as many files as it can keep tasks busy."""
+        size = estimated_bytes(rows)
+        per_batch = min(size // (min_batches * _SMALL_FILE_BYTES) + 1, shuffle_partitions(rows.sparkSession))
+        n_files = max(min_batches * per_batch, math.ceil(size / _LARGE_FILE_BYTES))
+        # A row's place in the scanned files breaks ties, so that even a flood of copies is cut evenly.
+        files = rows.select(*self._columns).repartitionByRange(n_files, self._order_by, F.monotonically_increasing_id())
+        return files.withColumn("batch", F.floor(F.spark_partition_id() / per_batch))

@@ -8,15 +8,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from deedwatch.domain import POLL_PAUSE_SECONDS
+from deedwatch.domain import GENERATION, POLL_PAUSE_SECONDS
 from deedwatch.session import settings
 from deedwatch.sources.store import CommitConflict, Store, Transaction
 from deedwatch.sources.workspace import passing_stages
 from deedwatch.streaming.inbox import Inbox
 
-# A reset of the store raises this mark, after which every stream begins anew.
-GENERATION = "generation"
-
 
 @dataclass(frozen=True)
 class Replay:
