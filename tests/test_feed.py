@@ -62,7 +62,7 @@ def test_a_stopped_sync_changes_nothing_and_later_runs_take_each_event_once(site
 
 def test_pages_already_taken_are_read_again_once_the_cursor_is_set_back(site):
     site.land(feed_pages=[page(7, event(2), event(3))]).run(feed_sync)
-    assert site.store.marks == {"pages_taken": {"page_id": 7, "cursor": 3}}
+    assert (site.table("pages_taken"), site.store.marks) == ([7], {"pages_taken_up_to": 3})
     site.run(state_reset)
     assert rows_of(site.run(feed_sync), "seq", "feed_cursor") == [(3, 3)]
     assert site.table("event_ledger", "seq") == [2, 3]

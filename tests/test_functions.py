@@ -56,7 +56,8 @@ def test_the_profile_walks_to_any_depth_and_skips_what_is_no_object(spark):
     deep = '{"d":' * 60 + "null" + "}" * 60
     texts = [('{"a": 1, "a": [[true, true]], "x.y": ""}', NOW), ('{"a": []}', LONG_AGO), (deep, NOW)]
     rows = spark.createDataFrame(texts + [(text, NOW) for text in NO_OBJECTS], "text string, at timestamp_ntz")
-    profile = profile_json(rows.coalesce(2), "text", "at")
+    profile, unprofiled = profile_json(rows.coalesce(2), "text", "at")
+    assert rows_of(unprofiled, "text") == sorted(NO_OBJECTS[1:])
     assert rows_of(profile.where("json_path NOT LIKE '$.d%' OR json_type = 'null'")) == [
         ("$.a", "array", 2, 2, LONG_AGO),
         ("$.a[]", "array", 1, 1, NOW),
