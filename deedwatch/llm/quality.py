@@ -139,29 +139,37 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _words_in_repeated_windows(words: Column) -> Column:
-    """Sort the windows of a text so that equal ones are neighbours, and measure what those cover."""
+def _with_twin(items: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """Sort an array, and keep the items that have a neighbour which is `alike`."""
+
+    def twins(ordered: Column) -> Column:
+        return F.filter(ordered, lambda one, i: alike(one, F.get(ordered, i - 1)) | alike(one, F.get(ordered, i + 1)))
+
+    return _once(F.sort_array(items), twins)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            return (window.phrase == F.get(ordered, at - 1).phrase) | (window.phrase == F.get(ordered, at + 1).phrase)
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+def _words_in_repeated_windows(words: Column) -> Column:
+    """Sorting short hashes finds the windows that may repeat. Only those are spelled out and compared."""
+
+    def spelled_out(tag: Column) -> Column:
+        start = tag.bitwiseAND(2**32 - 1).cast("int")
+        phrase = F.concat_ws(" ", *(F.get(words, start + step) for step in range(REPEAT_WINDOW)))
+        return F.struct(phrase.alias("phrase"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         new_words = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW)))
         return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
 
-    def measured(phrases: Column) -> Column:
-        ordered = F.sort_array(F.transform(phrases, lambda text, at: F.struct(text.alias("phrase"), at.alias("start"))))
-        some_repeat = F.size(F.array_distinct(phrases)) < F.size(phrases)
-        return F.when(some_repeat, _once(_once(ordered, repeated_starts), covered)).otherwise(0)
-
-    def phrase_from(word: Column, at: Column) -> Column:
-        return F.concat_ws(" ", word, *(F.get(words, at + step) for step in range(1, REPEAT_WINDOW)))
+    def measured(hashes: Column) -> Column:
+        tags = F.transform(hashes, lambda one, start: F.shiftleft(one, 32).bitwiseOR(start))
+        suspects = _with_twin(tags, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0)
+        repeated = _with_twin(F.transform(suspects, spelled_out), lambda one, other: one.phrase == other.phrase)
+        some_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(some_repeat, _once(F.sort_array(repeated.start), covered)).otherwise(0)
 
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
-    return _once(F.transform(first_words, phrase_from), measured)
+    n_windows = F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0))
+    windows = F.arrays_zip(*(F.slice(words, 1 + step, n_windows) for step in range(REPEAT_WINDOW)))
+    return _once(F.transform(windows, lambda window: F.xxhash64(window)), measured)
 
 
 def fit_label_model(rules: Sequence[str], counts: Mapping[Sequence[int], int]) -> LabelModel:
