@@ -51,6 +51,13 @@ def hash_order(hashes: np.ndarray) -> np.ndarray:
     return nearly.take(np.argsort(hashes.take(nearly), kind="stable"))
 
 
+def examples(labels: np.ndarray, n_labels: int) -> np.ndarray:
+    """One place at which each of the labels from 0 on occurs."""
+    places = np.empty(n_labels, np.int64)
+    places[labels] = np.arange(len(labels))
+    return places
+
+
 def positions_in(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A mask of the `wanted` values that the sorted array holds, and their positions in it."""
     at = np.searchsorted(ordered, wanted)

@@ -58,7 +58,7 @@ class Exchange:
             return _replies(asked, respond(shard[0].as_py(), Counts.merged(asked["run"])))
 
         def pass_back(asked: pa.Table, replies: pa.Table) -> pa.Table:
-            return _replies(asked, Counts.merged(replies["run"]))
+            return _replies(asked, Counts.united(replies["run"]))
 
         if len(self.splits) == 1:
             return materialise(by_shard(runs).applyInArrow(answer, _REPLIES))
@@ -104,7 +104,7 @@ class Blocks:
     def ask(
         self, exchange: Exchange, question: Callable[[pa.RecordBatch], Counts], respond: Callable[[int, Counts], Counts]
     ) -> DataFrame:
-        """The replies to the `question` of every block. The texts are not shuffled for this."""
+        """The replies to the `question` of every block. No text is shuffled for this, so a block may ask in parts."""
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

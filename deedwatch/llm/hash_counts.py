@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from deedwatch.llm.arrays import hash_order, owners, run_bounds
+from deedwatch.llm.arrays import examples, hash_order, owners, run_bounds
 
 _MERGED_AT_ONCE = 1_000_000
 
@@ -46,6 +46,14 @@ class Counts(NamedTuple):
             n_waiting += len(parts[-1].keys)
         return merge(parts)
 
+    @classmethod
+    def united(cls, runs: Iterable[pa.BinaryScalar]) -> "Counts":
+        """Put together one or more runs that agree on the keys they share, as replies do."""
+        keys, values = zip(*map(cls.unpacked, runs))
+        distinct, places = distinct_keys(np.concatenate(keys))
+        example = examples(places, len(distinct))
+        return cls(distinct, [np.concatenate(value)[example] for value in zip(*values)])
+
     def packed(self) -> bytes:
         """The keys as their gaps, with all first bytes together and so on, then the values row by row; compressed."""
         gaps = np.diff(self.keys, prepend=np.uint64(0)).astype("<u8", copy=False)

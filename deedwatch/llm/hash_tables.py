@@ -15,7 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 
-from deedwatch.llm.arrays import mix, offsets_of
+from deedwatch.llm.arrays import examples, mix, offsets_of
 from deedwatch.llm.hash_counts import Counts, distinct_keys, shard_ranges
 
 _KEYS_PER_CELL = 8
@@ -85,8 +85,7 @@ class HashTable:
         for value in counts.values:
             row_hashes = mix(row_hashes) + np.rint(value).astype(np.uint64)
         row_of_key, distinct = pd.factorize(row_hashes)
-        example = np.empty(len(distinct), np.int64)
-        example[row_of_key] = np.arange(len(row_of_key))
+        example = examples(row_of_key, len(distinct))
         rows = np.rint(np.stack([value[example] for value in counts.values], axis=1)).astype(np.int64)
 
         arrays = _Shard.of(counts.keys, row_of_key, rows, self.n_shards)._asdict()

@@ -270,7 +270,7 @@ def _by_exchange(
 
     def finish(block: pa.RecordBatch, replies: pa.Table) -> pa.Table:
         def lookup(n: int) -> np.ndarray:
-            known = Counts.merged(replies.filter(pc.field("n") == n)["run"])
+            known = Counts.united(replies.filter(pc.field("n") == n)["run"])
             return np.stack(known.values, axis=1).astype(np.int64)[np.searchsorted(known.keys, tokens.keys(n))]
 
         return use(block, tokens := _Tokens(block["text"]), lookup)

@@ -174,7 +174,7 @@ def _shingles(nodes: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray
 
 def _signed(nodes: pa.RecordBatch, replies: pa.Table, n_documents: int, likeness: Likeness) -> pa.Table:
     shingles, row, times = _shingles(nodes, likeness.shingle)
-    known = Counts.merged(replies["run"])
+    known = Counts.united(replies["run"])
     is_shared, at = positions_in(known.keys, shingles)
     n_holders = nodes["n_copies"].to_numpy()[row]
     n_holders[is_shared] = known.values[0][at]

@@ -15,7 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedwatch.functions.strict_json import computed_once
-from deedwatch.llm.arrays import Words, among, mix, owners, positions_in, record_lists, run_bounds, text_chunks
+from deedwatch.llm.arrays import (
+    Words,
+    among,
+    examples,
+    mix,
+    owners,
+    positions_in,
+    record_lists,
+    run_bounds,
+    text_chunks,
+)
 from deedwatch.llm.corpus import CHUNK_BYTES, whole_text, with_computed, words_of
 from deedwatch.sources.workspace import ship_library
 
@@ -122,8 +132,7 @@ class _Sentences:
 
         # Features are worked out once per distinct word. 0 stands for a stem that is longer than the word.
         self._spelling, codes = pd.factorize(words.codes())
-        example = np.empty(len(codes), np.int64)
-        example[self._spelling] = np.arange(len(self._spelling))
+        example = examples(self._spelling, len(codes))
         starts, lengths = words.starts[example], (words.ends - words.starts)[example]
         stems = (mix(words.text.numbers_at(starts, size)) * (lengths >= size) for size in STEM_BYTES)
         self.features = np.stack([codes, *stems], axis=1).view(np.int64)

@@ -50,7 +50,7 @@ def zipf_texts(seed, count):
 
 
 @pytest.mark.parametrize("order, max_mapped", [(3, 10**9), (3, 0), (1, 10**9), (5, 10**9)])
-def test_scores_are_those_of_the_textbook_model_whether_mapped_or_exchanged(spark, monkeypatch, order, max_mapped):
+def test_scores_are_the_textbook_ones_whether_mapped_or_exchanged(spark, small_batches, monkeypatch, order, max_mapped):
     monkeypatch.setattr(exchange, "MAX_FAN_OUT", 512 if max_mapped else 4)
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 1000)
     training = [*zipf_texts(1, 80), *ODD_TEXTS]

@@ -31,7 +31,7 @@ def classes_from_all_pairs(texts):
 
 
 @pytest.mark.parametrize("tile_shingles, fan_out", [(500_000, 512), (1500, 3)])
-def test_classes_are_the_components_of_all_similar_pairs(spark, monkeypatch, tile_shingles, fan_out):
+def test_classes_are_the_components_of_all_similar_pairs(spark, small_batches, monkeypatch, tile_shingles, fan_out):
     monkeypatch.setattr(exchange, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(exchange, "BLOCK_BYTES", 10_000)
     chance = random.Random(2)

@@ -33,7 +33,7 @@ def test_the_tree_leaves_the_same_room_as_a_search_of_all_sequences(case):
 
 
 @pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
-def test_pieces_give_back_every_document_and_fill_their_sequences_without_gaps(spark, name, by_word):
+def test_pieces_give_back_every_document_and_fill_their_sequences_without_gaps(spark, small_batches, name, by_word):
     chance = random.Random(7)
     tricky = ["".join(chance.choices("aZs'.,!?:;|é́Σ1 \n\xa0", k=200)) for _ in range(40)]
     texts = [*ODD_TEXTS, *tricky, "it's<|endoftext|>. x", "a " * 63, "a " * 64, prose(chance, 30_000)]

@@ -55,7 +55,7 @@ def tangled_texts():
 
 
 @pytest.mark.parametrize("window, limits", [(35, {}), (6, {"max_passages_per_anchor": 2, "shard_bytes": 999}), (1, {})])
-def test_removed_words_are_those_that_counting_all_windows_finds(spark, window, limits):
+def test_removed_words_are_those_that_counting_all_windows_finds(spark, small_batches, window, limits):
     texts = tangled_texts()
     words = [tuple(re.findall(r"[^ \t-\r]+", text or "")) for text in texts]
     rows = in_order(without_repeated_words(documents(spark, texts), window=window, **limits))
