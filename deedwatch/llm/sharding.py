@@ -61,7 +61,8 @@ def with_shards(docs: DataFrame, n_shards: int, *, page_bytes: int = PAGE_BYTES)
         total, largest = groups.agg(F.zeroifnull(F.sum("group_size")), F.zeroifnull(F.max("group_size"))).first()
         capacity, cuts = _minimax_cuts(_Borders(groups, total, page_bytes), largest, n_shards)
         slots = lasting(_slots(placed, cuts, capacity, total))
-    return numbered.join(slots, "row_no").select("document.*", "shard", "slot")
+    # The slots grow with the corpus, however well they compress, so they are never broadcast.
+    return numbered.join(slots.hint("merge"), "row_no").select("document.*", "shard", "slot")
 
 
 def write_shards(docs: DataFrame, folder: str, n_shards: int) -> None:
