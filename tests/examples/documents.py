@@ -1,3 +1,5 @@
+"""Documents and their fetches. The broken payloads and error bodies are made up for the test."""
+
 import json
 
 from deedwatch.domain import CHANGED, DELETED, DUE, FAILED, REMOVED, SYNCED

@@ -1,3 +1,5 @@
+"""Drift, renumbering and copies of the master register. The owner numbers are made up for the test."""
+
 from deedwatch.domain import DELETED, FAILED
 from tests.builders import NOW, document, identity, master, minutes, owner
 from tests.examples import Example

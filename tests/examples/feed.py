@@ -1,3 +1,5 @@
+"""The feed, its pages and its lag. The cut-off page is made up for the test."""
+
 from datetime import date, datetime
 
 from deedwatch.domain import CHANGED, NEW, REMOVED

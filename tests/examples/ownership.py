@@ -1,3 +1,5 @@
+"""Owners, versions and parcels. The broken payloads are made up for the test."""
+
 import json
 
 from deedwatch.domain import DELETED

@@ -1,3 +1,5 @@
+"""The request log. The malformed parameters are made up for the test."""
+
 from tests.builders import NOW, call, fetched, minutes
 from tests.examples import Example
 
