@@ -20,6 +20,10 @@ _CHANGES_SCHEMA = (
 )
 
 
+def _start_from(transaction: Transaction, copy: DataFrame, copied_at: datetime) -> None:
+    refresh_drift(transaction, copy)
+
+
 def _apply_copy(transaction: Transaction, copy: DataFrame, copied_at: datetime) -> None:
     """Log how a copy differs from the snapshot, and change just those rows of the snapshot and the drift."""
     store, added = transaction.store, F.col("in_right")
@@ -53,15 +57,18 @@ def master_incremental_refresh(spark: SparkSession, data_dir: str, store_dir: st
     """
     store = Store(spark, data_dir, store_dir)
     store.create_if_missing(master_changes=_CHANGES_SCHEMA)
-    copies = store.read("master_copies")
-    if last_taken := store.marks.get("master_copy"):
-        copies = copies.where(F.col("copied_at") > timestamp(datetime.fromisoformat(last_taken)))
-    for (copied_at,) in sorted(copies.select("copied_at").distinct().collect()):
-        copy = copies.where(F.col("copied_at") == timestamp(copied_at))
+    copies, taken = store.read("master_copies"), store.marks.get("master_copy")
+    last_taken = taken and datetime.fromisoformat(taken["copied_at"])
+    newer = copies.where(F.col("copied_at") > timestamp(last_taken)) if taken else copies
+    steps = [(_apply_copy, copied_at) for (copied_at,) in sorted(newer.select("copied_at").distinct().collect())]
+    if steps and not taken:
+        steps[0] = _start_from, steps[0][1]
+    elif steps and taken["snapshot"] != store.folder("master_snapshot"):
+        # Another job has replaced the snapshot, which then no longer tells what the last copy held.
+        steps.insert(0, (_start_from, last_taken))
+    for step, copied_at in steps:
         with passing_stages(spark), store.transaction() as transaction:
-            if "master_copy" in store.marks:
-                _apply_copy(transaction, copy, copied_at)
-            else:
-                refresh_drift(transaction, copy)
-            transaction.mark("master_copy", copied_at.isoformat())
+            step(transaction, copies.where(F.col("copied_at") == timestamp(copied_at)), copied_at)
+            (snapshot,) = transaction.tables["master_snapshot"].base
+            transaction.mark("master_copy", {"copied_at": copied_at.isoformat(), "snapshot": snapshot})
     return store.read("master_changes")

@@ -1,9 +1,10 @@
 """Watch how well the source and the fetcher serve, as their logs arrive."""
 
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedwatch.domain import CHANGED, NEW
@@ -18,6 +19,7 @@ SERVICE_DEADLINE = timedelta(hours=1)
 
 # Before and after all times, with room for arithmetic.
 _DAWN, _DUSK = datetime(2, 1, 1), datetime(9999, 1, 1)
+_Span = tuple[datetime, datetime]
 
 _JOIN_TABLES = {
     "awaited_deliveries": "delivery_id bigint, received_at timestamp_ntz, event_id string, unit_id bigint",
@@ -40,15 +42,18 @@ def _set_clocks(transaction: Transaction, *clocks: datetime) -> None:
 
 
 def _decide(
-    transaction: Transaction, deliveries: DataFrame, payloads: DataFrame, times: list[datetime], overdue: datetime
+    transaction: Transaction, deliveries: DataFrame, payloads: DataFrame, spans: list[_Span], overdue: datetime
 ) -> None:
-    """Write the verdicts that are news among the deliveries from the earliest to the latest of `times`.
+    """Write the verdicts that are news among the deliveries received in any of the `spans`.
 
-    Only that stretch of each table is read. A delivery without its payload has a verdict if it came before `overdue`.
+    Only those stretches of each table are read. A delivery without payload has a verdict if it came before `overdue`.
     """
+
+    def in_spans(time: Column, extra: timedelta = timedelta()) -> Column:
+        return reduce(or_, (time.between(timestamp(start), timestamp(end + extra)) for start, end in spans))
+
     received, fetched = F.col("received_at"), F.col("fetched_at")
-    concerned = received.between(timestamp(min(times)), timestamp(max(times)))
-    offered = payloads.where(fetched.between(timestamp(min(times)), timestamp(max(times) + SERVICE_DEADLINE)))
+    concerned, offered = in_spans(received), payloads.where(in_spans(fetched, SERVICE_DEADLINE))
     served = fetched.between(received, received + F.lit(SERVICE_DEADLINE)).eqNullSafe(True)
     verdicts = (
         skewed_lookup(deliveries.where(concerned), offered, ["event_id"])
@@ -65,18 +70,16 @@ def _match(transaction: Transaction, rows: DataFrame, patience: timedelta) -> No
         transaction.append(name, news.select(stored.columns))
         return stored.unionByName(news.select(stored.columns))
 
-    earliest, *latest = rows.agg(
-        F.least(F.min("received_at"), F.min("fetched_at") - F.lit(SERVICE_DEADLINE)),
-        *(F.coalesce(F.max(time), timestamp(_DAWN)) for time in ("received_at", "fetched_at")),
-    ).first()
-    if earliest is None:
+    ranges = rows.agg(*(F.struct(F.min(time), F.max(time)) for time in ("received_at", "fetched_at"))).first()
+    if not (spans := [(earliest - SERVICE_DEADLINE, latest) for earliest, latest in ranges if earliest]):
         return
     before = _clocks(transaction.store)
-    _set_clocks(transaction, *(after := list(map(max, before, latest))))
-    newly_overdue = [min(before) - patience] if min(after) > min(before) else []
+    after = [max(clock, latest or clock) for clock, (_, latest) in zip(before, ranges)]
+    _set_clocks(transaction, *after)
+    newly_overdue = min(before) - patience, min(after) - patience
     deliveries = stored_with("awaited_deliveries", rows.where("delivery_id IS NOT NULL"))
     payloads = stored_with("offered_payloads", rows.where("delivery_id IS NULL"))
-    _decide(transaction, deliveries, payloads, [earliest, max(latest), *newly_overdue], min(after) - patience)
+    _decide(transaction, deliveries, payloads, [*spans, newly_overdue], min(after) - patience)
 
 
 def stream_event_payload_join(
@@ -103,7 +106,7 @@ def stream_event_payload_join(
     stream.run(awaiting.unionByName(payloads, allowMissingColumns=True), partial(_match, patience=patience))
     if isinstance(arrivals, Replay):
         with store.transaction() as transaction:
-            waiting = [min(_clocks(store)) - patience, _DUSK]
+            waiting = [(min(_clocks(store)) - patience, _DUSK)]
             _decide(transaction, store.read("awaited_deliveries"), store.read("offered_payloads"), waiting, _DUSK)
     return store.read("delivery_service").drop("received_at")
 

@@ -6,6 +6,7 @@ import pytest
 
 from deedwatch.cli import jobs
 from deedwatch.plans.drift.master_changes import master_incremental_refresh
+from deedwatch.plans.drift.refresh import drift_refresh
 from deedwatch.plans.ownership.payloads import payload_schema_profile
 from deedwatch.specs import spec_sql
 from tests.awkward_tables import SKIPPED_TIMES, AwkwardTables
@@ -47,6 +48,7 @@ def test_master_copies_taken_in_several_runs_end_like_a_full_refresh_from_the_la
     site.land(**tables | {"master_owners": last, "master_copies": [row for row in copies if row not in last]})
     with stopped_at_commit(2, mentioning="master_copy"):
         site.run(master_incremental_refresh)
+    site.run(drift_refresh)
     site.run(master_incremental_refresh)
     site.land(master_copies=last).run(master_incremental_refresh)
     stated_by = {"master_changes": "master_incremental_refresh", "drift": "drift_refresh", "master_snapshot": None}
