@@ -21,10 +21,12 @@ ROW_KEY = ["row_id", "text_hash"]
 # Python works on about this much text at a time.
 CHUNK_BYTES = 2 * 2**20
 
-# Shuffle files otherwise stay until the JVM happens to collect its garbage.
-_SPARING_DISK = {
+_SPARING_DISK_AND_MEMORY = {
+    # Shuffle files otherwise stay until the JVM happens to collect its garbage.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # A batch is held twice outside the heap, by the JVM and by Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "15m",
 }
 
 
@@ -91,5 +93,5 @@ def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     The shuffle files of a step go when its table is written, and the tables when the block ends, except for those
     written with the function that the block is given.
     """
-    with settings(spark, _SPARING_DISK), passing_stages(spark) as lasting:
+    with settings(spark, _SPARING_DISK_AND_MEMORY), passing_stages(spark) as lasting:
         yield lasting
