@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedwatch.operators.joins import skewed_lookup
+from deedwatch.operators.sizing import is_small
 from deedwatch.sources.workspace import materialise
 
+# Where following a link costs no shuffle, a pass follows this many, and the reach of a link grows fourfold.
+BROADCAST_HOPS = 3
+
 
 def follow_to_end(links: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
     """Replace each link's `target` by the end of its chain, adding up the columns in `totals` on the way.
@@ -19,18 +23,18 @@ def follow_to_end(links: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
     `links` has one row per `node` and no cycles. A chain ends at a target that is not a node. Each pass doubles
     the reach of the links that are still on their way; one that has arrived is not written again.
     """
+    step = {
+        "target": F.coalesce("next.target", "target"),
+        "arrived": F.coalesce("next.arrived", F.lit(True)),
+        **{name: F.col(name) + F.zeroifnull(F.col("next")[name]) for name in totals},
+    }
     moving = known = materialise(links.withColumn("arrived", F.lit(False)))
     finished = known.limit(0)
     while True:
         onward = known.select(F.col("node").alias("target"), F.struct("target", "arrived", *totals).alias("next"))
-        advanced = skewed_lookup(moving, onward, ["target"]).withColumns(
-            {
-                "target": F.coalesce("next.target", "target"),
-                "arrived": F.coalesce("next.arrived", F.lit(True)),
-                **{name: F.col(name) + F.zeroifnull(F.col("next")[name]) for name in totals},
-            }
-        )
-        advanced = materialise(advanced.drop("next"))
+        for _ in range(BROADCAST_HOPS if is_small(onward) else 1):
+            moving = skewed_lookup(moving, onward, ["target"]).withColumns(step).drop("next")
+        advanced = materialise(moving)
         known = finished.unionByName(advanced)
         finished, moving = known.where("arrived"), advanced.where(~F.col("arrived"))
         if moving.isEmpty():

@@ -1,20 +1,22 @@
 """Discover the paths and types in a column of JSON objects, level by level inside the JVM.
 
-An expression cannot descend to an unknown depth. So a pass goes down a few levels, and the rare texts that still
-have containers left take another. Each text stays one row, so only sums are shuffled.
+A plan cannot descend to an unknown depth. So a pass explodes a few levels, and the rare containers that lie deeper
+take another.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedwatch.functions.strict_json import computed_once, with_first_value
+from deedwatch.functions.strict_json import with_first_value
 from deedwatch.operators.sizing import spread
 from deedwatch.sources.workspace import materialise
 
 LEVELS_PER_PASS = 7
-_MEMBERS, _ELEMENTS = "map<string, variant>", "array<variant>"
+
+# JSON's types by the first letters of Spark's names for them. All others are numbers.
+_TYPES = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
 
 
 def profile_json(rows: DataFrame, text: str, seen_at: str) -> tuple[DataFrame, DataFrame]:
@@ -23,50 +25,43 @@ def profile_json(rows: DataFrame, text: str, seen_at: str) -> tuple[DataFrame, D
     Paths look like `$.owners[].person`. Also returns the rows whose text could not be profiled, because it is no
     well-formed JSON object or is nested beyond the thousand levels that Spark parses.
     """
-    roots = with_first_value(spread(rows.where(F.col(text).isNotNull())), "_root", F.col(text), _MEMBERS)
-    unreadable = F.when(F.col("_root").isNull(), F.struct(*rows.columns)).alias("unreadable")
-    top_level = _members(F.lit("$"), F.col("_root")).alias("open")
-    passes = [_descended(roots.select(seen_at, unreadable, F.array().alias("seen"), top_level))]
-    while not (unfinished := passes[-1].where(F.size("open") > 0)).isEmpty():
-        passes.append(_descended(unfinished))
-
-    finished = reduce(DataFrame.unionByName, passes).where(F.size("open") == 0)
-    listed = finished.select(seen_at, F.posexplode(F.array("seen", F.array_distinct("seen"))).alias("once", "seen"))
-    profile = listed.select(seen_at, "once", F.inline("seen")).groupBy("json_path", "json_type").agg(
-        F.count_if(F.col("once") == 0).alias("n_values"),
-        F.count_if(F.col("once") == 1).alias("n_payloads"),
-        F.min(seen_at).alias("first_seen"),
+    candidate = F.when(F.col(text).rlike(r"\A\s*\{"), F.col(text))
+    roots = with_first_value(spread(rows.where(F.col(text).isNotNull())), "node", candidate, "variant")
+    numbered = roots.where("node IS NOT NULL").select(
+        F.monotonically_increasing_id().alias("text_no"), F.col(seen_at).alias("seen_at"), F.expr("'$' AS path"), "node"
     )
-    return profile, passes[0].where("unreadable IS NOT NULL").select("unreadable.*")
-
-
-def _descended(texts: DataFrame) -> DataFrame:
-    """Move the `open` values, each with its path, to those `seen`, and open their children; several times over."""
-
-    def unpacked(node: Column) -> Column:
-        members, elements = (F.try_variant_get(node.value, "$", shape) for shape in (_MEMBERS, _ELEMENTS))
-        return node.withField("members", members).withField("elements", elements)
+    passes = [_descended(numbered)]
+    while not (deeper := passes[-1].where("rest IS NOT NULL")).isEmpty():
+        copies = deeper.withColumn("rest", F.explode(F.array_repeat("rest", F.col("count").cast("int"))))
+        passes.append(_descended(copies.select("text_no", "seen_at", "path", F.parse_json("rest").alias("node"))))
+
+    found = reduce(DataFrame.unionByName, passes).where("kind IS NOT NULL AND path != '$'")
+    # A pass lists a path and type once per text, but names with dots can spell the same path in another pass.
+    n_texts = F.count("*") if len(passes) == 1 else F.count_distinct("text_no")
+    profile = found.groupBy(F.col("path").alias("json_path"), F.col("kind").alias("json_type")).agg(
+        F.sum("count").alias("n_values"), n_texts.alias("n_payloads"), F.min("seen_at").alias("first_seen")
+    )
+    return profile, roots.where("node IS NULL").select(rows.columns)
 
-    def described(node: Column) -> Column:
-        scalars = F.create_map(*map(F.lit, ["STRING", "string", "BOOLEAN", "boolean", "VOID", "null"]))
-        scalar = F.coalesce(scalars[F.coalesce(F.schema_of_variant(node.value), F.lit("VOID"))], F.lit("number"))
-        kind = F.when(node.members.isNotNull(), "object").when(node.elements.isNotNull(), "array").otherwise(scalar)
-        return F.struct(node.path.alias("json_path"), kind.alias("json_type"))
 
-    def children(node: Column) -> Column:
-        elements = F.transform(node.elements, lambda element: _node(F.concat(node.path, F.lit("[]")), element))
-        return F.coalesce(_members(node.path, node.members), elements, F.array())
+def _descended(nodes: DataFrame) -> DataFrame:
+    """Count per text the `path` and `kind` of each `node` and the values below it. What is too deep stays as `rest`."""
+    children = nodes.sparkSession.tvf.variant_explode_outer(F.col("node").outer())
+    # The schema of a container costs a walk through it, so its first child tells its kind, in a row of its own.
+    container = F.nvl2("key", F.lit("OBJ"), F.lit("ARR"))
+    kind = F.coalesce("kind", F.nvl2("pos", container, F.left(F.schema_of_variant("node"), F.lit(3))))
+    roles = F.when(F.col("pos") == 0, F.lit([False, True])).otherwise(F.array(F.col("pos").isNotNull()))
+    is_child, step = F.col("is_child"), F.coalesce(F.concat(F.lit("."), "key"), F.lit("[]"))
 
+    nodes = nodes.withColumn("kind", F.lit(None).cast("string"))
     for _ in range(LEVELS_PER_PASS):
-        texts = texts.withColumn("open", computed_once(F.transform("open", unpacked))).withColumns(
-            {"seen": F.concat("seen", F.transform("open", described)), "open": F.flatten(F.transform("open", children))}
+        nodes = nodes.lateralJoin(children).withColumn("is_child", F.explode(roles)).select(
+            "text_no",
+            "seen_at",
+            F.when(is_child, F.concat("path", step)).otherwise(F.col("path")).alias("path"),
+            F.when(is_child, F.col("value")).alias("node"),
+            F.when(~is_child, kind).alias("kind"),
         )
-    return materialise(texts)
-
-
-def _members(path: Column, members: Column) -> Column:
-    return F.transform(F.map_entries(members), lambda one: _node(F.concat(path, F.lit("."), one.key), one.value))
-
-
-def _node(path: Column, value: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"))
+    names = (F.when(F.col("kind") == start, name) for start, name in _TYPES.items())
+    named = nodes.withColumn("kind", F.coalesce(*names, F.when(F.col("kind").isNotNull(), "number")))
+    return materialise(named.groupBy("text_no", "seen_at", "path", "kind", F.to_json("node").alias("rest")).count())
