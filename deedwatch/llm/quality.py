@@ -1,4 +1,4 @@
-"""Judge text quality by weak supervision. All work on documents runs in the JVM.
+"""Rate text quality by weak supervision. All work on documents runs in the JVM.
 
 Rules of thumb each vote for or against a document, or abstain. Nobody says which documents are good: how far a
 rule can be trusted is estimated from how the rules agree (Dawid and Skene, 1979). A document is then kept by its
