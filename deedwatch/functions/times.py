@@ -33,7 +33,7 @@ def hour_start(time: Column) -> Column:
 
 
 def as_instant(time: Column) -> Column:
-    """`time` read as UTC. Watermarks accept only times with zone."""
+    """`time` read as UTC, for the functions that accept only times with zone."""
     return F.timestamp_seconds(seconds_between(timestamp(_EPOCH), time))
 
 
