@@ -123,7 +123,7 @@ def master_database_pull(
 ) -> DataFrame:
     """Copy owners and identities from the master register's database, over several connections at once.
 
-    Only ownership rows leave the database. `owner_class`, which only `identity_reference_check` needs, can stay too.
+    Only ownership rows leave the database. Only `identity_reference_check` needs them `with_owner_class`.
     The copies take the place of the store's `master_owners` and `person_identities`. Returns their sizes.
     """
     store = Store(spark, data_dir, store_dir)
