@@ -83,7 +83,15 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets of each document: those that their form gives away, and all spans with the linked ones."""
+    """The secrets of each document: those that their form gives away, and all spans with the linked ones.
+
+    The former span their whole match, so an assignment begins at its name. The latter span their value.
+    """
+
+    def span(finding: Column) -> Column:
+        start = F.when(finding.kind.isin(*strong), finding.match_start).otherwise(finding.start)
+        rank = F.array_position(F.lit([kind.name for kind in KINDS]), finding.kind)
+        return F.struct(start.alias("start"), rank.alias("rank"), finding.end.alias("end"), finding.kind.alias("kind"))
 
     def listed(findings: Column) -> Column:
         return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
@@ -92,7 +100,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda finding: finding.kind.isin(*kinds))
 
     strong = [kind.name for kind in KINDS if not kind.weak]
-    return with_secrets(_documents(spark, data_dir)).select(
+    scanned = with_secrets(_documents(spark, data_dir))
+    return scanned.withColumn("secrets", F.sort_array(F.transform("secrets", span))).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in strong),
         F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),

@@ -9,11 +9,11 @@ from tests.llm.corpora import ODD_TEXTS, documents, in_order
 ACCESS, KEY = "AKIA" + "MADEUP0123456789", "madeUp/Key0123456789ForTheTestsOnly+XyZw"
 
 
-def plain_findings(text):
+def plain_findings(text, whole_matches=False):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     forms = ("assign", f"(?ai){assign}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)
     found = [
-        (*match.span(group), kind)
+        (*match.span(0 if whole_matches else group), kind)
         for kind, pattern, group, least in forms
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
