@@ -2,11 +2,14 @@
 
 A plan cannot descend to an unknown depth. So a pass explodes a few levels, and the rare containers that lie deeper
 take another.
+
+A text counts once for a path, however many values it has there. A row per text and path would outgrow the texts
+themselves, so neighbouring texts form a `block`, and the bits of one long, `texts`, tell which of them have the path.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedwatch.functions.strict_json import with_first_value
@@ -14,6 +17,7 @@ from deedwatch.operators.sizing import spread
 from deedwatch.sources.workspace import materialise
 
 LEVELS_PER_PASS = 7
+_TEXTS_PER_BLOCK = 64
 
 # JSON's types by the first letters of Spark's names for them. All others are numbers.
 _TYPES = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
@@ -25,27 +29,46 @@ def profile_json(rows: DataFrame, text: str, seen_at: str) -> tuple[DataFrame, D
     Paths look like `$.owners[].person`. Also returns the rows whose text could not be profiled, because it is no
     well-formed JSON object or is nested beyond the thousand levels that Spark parses.
     """
-    candidate = F.when(F.col(text).rlike(r"\A\s*\{"), F.col(text))
-    roots = with_first_value(spread(rows.where(F.col(text).isNotNull())), "node", candidate, "variant")
-    numbered = roots.where("node IS NOT NULL").select(
-        F.monotonically_increasing_id().alias("text_no"), F.col(seen_at).alias("seen_at"), F.expr("'$' AS path"), "node"
+    present = rows.where(F.col(text).isNotNull())
+    # Texts are numbered before any shuffle, so that a task that is run again gives them the same numbers.
+    numbered = present.select(F.monotonically_increasing_id(), seen_at, text).toDF("text_no", "seen_at", "text")
+    blocks = numbered.selectExpr(
+        f"text_no DIV {_TEXTS_PER_BLOCK} AS block",
+        f"shiftleft(1L, int(text_no % {_TEXTS_PER_BLOCK})) AS texts",
+        "seen_at",
+        "text",
     )
-    passes = [_descended(numbered)]
+    roots = _with_root(spread(blocks, "block"), "text").where("node IS NOT NULL").drop("text")
+    passes = [_descended(roots.selectExpr("*", "1L AS n_values", "'$' AS path"))]
     while not (deeper := passes[-1].where("rest IS NOT NULL")).isEmpty():
-        copies = deeper.withColumn("rest", F.explode(F.array_repeat("rest", F.col("count").cast("int"))))
-        passes.append(_descended(copies.select("text_no", "seen_at", "path", F.parse_json("rest").alias("node"))))
+        passes.append(_descended(deeper.withColumn("node", F.parse_json("rest")).drop("rest")))
 
     found = reduce(DataFrame.unionByName, passes).where("kind IS NOT NULL AND path != '$'")
-    # A pass lists a path and type once per text, but names with dots can spell the same path in another pass.
-    n_texts = F.count("*") if len(passes) == 1 else F.count_distinct("text_no")
+    # A pass lists a path and type once per block, but names with dots can spell the same path in another pass.
+    if len(passes) > 1:
+        found = _per_block(found)
     profile = found.groupBy(F.col("path").alias("json_path"), F.col("kind").alias("json_type")).agg(
-        F.sum("count").alias("n_values"), n_texts.alias("n_payloads"), F.min("seen_at").alias("first_seen")
+        F.sum("n_values").alias("n_values"),
+        F.sum(F.bit_count("texts")).alias("n_payloads"),
+        F.min("seen_at").alias("first_seen"),
+    )
+    return profile, _with_root(spread(present), text).where("node IS NULL").select(rows.columns)
+
+
+def _with_root(rows: DataFrame, text: str) -> DataFrame:
+    """Add `node`: the JSON object in `text` as a variant; null if there is none."""
+    return with_first_value(rows, "node", F.when(F.col(text).rlike(r"\A\s*\{"), F.col(text)), "variant")
+
+
+def _per_block(nodes: DataFrame, *more_keys: Column) -> DataFrame:
+    """Merge the rows of a block that agree in `path`, `kind` and `more_keys`."""
+    return nodes.groupBy("block", "path", "kind", *more_keys).agg(
+        F.bit_or("texts").alias("texts"), F.sum("n_values").alias("n_values"), F.min("seen_at").alias("seen_at")
     )
-    return profile, roots.where("node IS NULL").select(rows.columns)
 
 
 def _descended(nodes: DataFrame) -> DataFrame:
-    """Count per text the `path` and `kind` of each `node` and the values below it. What is too deep stays as `rest`."""
+    """Count per block the `path` and `kind` of each `node` and the values below. What is too deep stays as `rest`."""
     children = nodes.sparkSession.tvf.variant_explode_outer(F.col("node").outer())
     # The schema of a container costs a walk through it, so its first child tells its kind, in a row of its own.
     container = F.nvl2("key", F.lit("OBJ"), F.lit("ARR"))
@@ -56,7 +79,9 @@ def _descended(nodes: DataFrame) -> DataFrame:
     nodes = nodes.withColumn("kind", F.lit(None).cast("string"))
     for _ in range(LEVELS_PER_PASS):
         nodes = nodes.lateralJoin(children).withColumn("is_child", F.explode(roles)).select(
-            "text_no",
+            "block",
+            "texts",
+            "n_values",
             "seen_at",
             F.when(is_child, F.concat("path", step)).otherwise(F.col("path")).alias("path"),
             F.when(is_child, F.col("value")).alias("node"),
@@ -64,4 +89,4 @@ def _descended(nodes: DataFrame) -> DataFrame:
         )
     names = (F.when(F.col("kind") == start, name) for start, name in _TYPES.items())
     named = nodes.withColumn("kind", F.coalesce(*names, F.when(F.col("kind").isNotNull(), "number")))
-    return materialise(named.groupBy("text_no", "seen_at", "path", "kind", F.to_json("node").alias("rest")).count())
+    return materialise(_per_block(named, F.to_json("node").alias("rest")))

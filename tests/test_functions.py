@@ -67,6 +67,27 @@ def test_the_profile_walks_to_any_depth_and_skips_what_is_no_object(spark):
     ]
 
 
+def test_the_profile_keeps_far_fewer_rows_than_there_are_texts(spark):
+    texts = [(f'{{"n": {n}, "a": [{n}, 0, {"null" if n % 3 else "true"}]}}', NOW) for n in range(3000)]
+    profile, _ = profile_json(spark.createDataFrame(texts, "text string, at timestamp_ntz").coalesce(2), "text", "at")
+    assert rows_of(profile) == [
+        ("$.a", "array", 3000, 3000, NOW),
+        ("$.a[]", "boolean", 1000, 1000, NOW),
+        ("$.a[]", "null", 2000, 2000, NOW),
+        ("$.a[]", "number", 6000, 3000, NOW),
+        ("$.n", "number", 3000, 3000, NOW),
+    ]
+    assert spark.read.parquet(*profile.inputFiles()).count() < len(texts) / 10
+
+
+def test_the_profile_counts_a_text_once_for_a_deep_path_however_it_is_spelled(spark):
+    nested, dotted = '"a":' + '{"a":' * 5 + '[{"b": 1}, {"b": 1}, {"b": 2}]' + "}" * 5, '"a.a.a.a.a.a[].b": 1'
+    texts = [(f"{{{members}}}", NOW) for members in [nested, dotted, f"{nested}, {dotted}"] * 50]
+    rows = spark.createDataFrame([*texts, (f"{{{nested}}}", LONG_AGO)], "text string, at timestamp_ntz")
+    profile, _ = profile_json(rows.coalesce(2), "text", "at")
+    assert rows_of(profile.where("json_type = 'number'")) == [("$.a.a.a.a.a.a[].b", "number", 403, 151, LONG_AGO)]
+
+
 def test_name_based_uuids_follow_the_standard(spark):
     names = [f"name-{number}" for number in range(40)]
     expected = {name: str(uuid.UUID(bytes=hashlib.md5(name.encode()).digest(), version=3)) for name in names}
