@@ -29,7 +29,8 @@ def sorted_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
 
 def _q_gram_buckets(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, int]:
     """Sort by as many symbols as fit into 64 bits beside a position. Returns the order, its buckets, and q."""
-    ranks = (np.cumsum(np.bincount(symbols) > 0) - 1).astype(np.uint64)
+    # Ranks begin at one. Zero fills a q-gram that reaches past the end, and must sort before every symbol.
+    ranks = np.cumsum(np.bincount(symbols) > 0).astype(np.uint64)
     symbol_bits, position_bits = max(int(ranks[-1]).bit_length(), 1), len(symbols).bit_length()
     q = min((64 - position_bits) // symbol_bits, depth, len(symbols))
     dense, keys = ranks[symbols], np.zeros(len(symbols), np.uint64)
