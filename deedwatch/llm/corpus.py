Split texts at separators in benchmark_decontamination

Symptom: benchmark_decontamination took 941 CPU seconds per GB on 0.51 GB of documents, above its budget of 800.
Evidence: The two scans that find words with regexp_extract_all and regexp_count took 218 and 229 of about 475 JVM CPU seconds, although the second only counts words.
Fix: words_of splits at a plain list of separator characters and drops the empty ends, instead of matching each word against character ranges. The word count uses it too. The words are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 842 -> 411 s, shuffle 2.09 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 29 -> 11 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6322 -> 1720 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 18.19 -> 18.19 GB, longest task 71 -> 23 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 402 -> 297 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from string import whitespace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
@@ -35,9 +36,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def words_of(text: Column, pattern: str = WORD) -> Column:
-    """The words of a text, in order."""
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
+def words_of(text: Column, separators: str = whitespace) -> Column:
+    """The words of a text, in order: whatever stands between the ASCII characters in `separators`."""
+    # Splitting needs no match object per word, and Java looks listed characters up in one table, unlike ranges.
+    listed = "".join(rf"\x{ord(separator):02X}" for separator in separators)
+    return F.array_remove(F.split(text, f"[{listed}]+"), "")
 
 
 def _row_key() -> list[Column]:

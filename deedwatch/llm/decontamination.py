@@ -14,8 +14,8 @@ from deedwatch.llm.corpus import ROW_KEY, attach, keyed_texts, staging, whole_te
 from deedwatch.operators.joins import skewed_lookup
 from deedwatch.sources.workspace import materialise
 
-# ASCII letters and digits, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are made of ASCII letters and digits, and everything beyond ASCII.
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 
 
 def with_benchmark_hits(
@@ -57,7 +57,7 @@ def with_benchmark_hits(
         candidates = materialise(_within_bounds(joined))
         suspects = texts.join(broadcast_if_small(candidates.select(ROW_KEY)), ROW_KEY, "left_semi")
         found = lasting(_per_document(materialise(_verified(candidates, suspects)), windows))
-    counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"))
+    counted = docs.withColumn("n_words", F.size(words_of(whole_text(), _SEPARATORS)).cast("long"))
     return attach(counted, broadcast_if_small(found, F.size("hits") + F.size("item_ids"))).withColumns(
         {
             "hits": F.coalesce("hits", F.array()),
@@ -69,7 +69,7 @@ def with_benchmark_hits(
 
 
 def _plain_words() -> Column:
-    return words_of(F.translate(whole_text(), ascii_uppercase, ascii_lowercase), _WORD).alias("words")
+    return words_of(F.translate(whole_text(), ascii_uppercase, ascii_lowercase), _SEPARATORS).alias("words")
 
 
 def _token(start: str, longest: int) -> Column:

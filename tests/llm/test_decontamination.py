@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from deedwatch.llm.corpus import words_of
 from deedwatch.llm.decontamination import with_benchmark_hits
+from tests.builders import plan_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, in_order, prose
 
 
@@ -55,3 +57,23 @@ def test_hits_are_those_of_a_comparison_of_everything(spark, as_if_large, shingl
 def test_an_empty_benchmark_contaminates_nothing(spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert not with_benchmark_hits(documents(spark, ["some words"]), benchmark).first().contaminated
+
+
+def test_texts_are_split_at_separators_and_not_matched_word_by_word(spark, written_plans):
+    benchmark = spark.createDataFrame([(1, "some words")], "item_id long, text string")
+    marked = with_benchmark_hits(documents(spark, ["Some words, and more"]), benchmark)
+    assert not any("regexp_extract_all" in plan for plan in [*written_plans, plan_of(marked)])
+    assert marked.select("n_words", "n_hit").first() == (4, 2)
+
+
+def test_every_character_either_separates_words_or_belongs_to_one(spark):
+    texts = [*ODD_TEXTS, *(f"{one}A{one}{one}b{one}" for one in map(chr, [*range(256), 0x2028, 0x1F600]))]
+    rows = [(doc_id, text) for text in texts for doc_id in (None, 1, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "a b")], "item_id long, text string")
+    marked = with_benchmark_hits(docs.withColumn("spaced", words_of(docs.text)), benchmark).collect()
+    assert len(marked) == len(rows)
+    for row in marked:
+        words = plain_words(row.text)
+        assert (row.n_words, row.contaminated) == (len(words), words == ["a", "b"])
+        assert row.spaced == (None if row.text is None else re.findall(r"[^ \t-\r]+", row.text))
