@@ -48,18 +48,19 @@ def known_numbers(identities: DataFrame) -> DataFrame:
     )
 
 
-def apply_identity_rule(differences: DataFrame, known: DataFrame) -> DataFrame:
+def apply_identity_rule(differences: DataFrame, known: DataFrame, *, stage: bool = True) -> DataFrame:
     """Drop the differences that are intended and add the owner's `classes` among the `known_numbers`.
 
     An owner who is not admissible is missing from the master register by design. An extra owner is always drift.
+    Differences that are stored already need no `stage`; see `skewed_lookup`.
     """
-    matched = skewed_lookup(differences, known, ["nr"], stage=True)
+    matched = skewed_lookup(differences, known, ["nr"], stage=stage)
     return matched.where((F.col("diff_type") == EXTRA) | F.col("admissible")).select(*differences.columns, "classes")
 
 
-def as_drift(differences: DataFrame, known: DataFrame) -> DataFrame:
+def as_drift(differences: DataFrame, known: DataFrame, *, stage: bool = True) -> DataFrame:
     """One row per unintended difference and class of its owner; the class is null for an unlisted number."""
-    drifting = apply_identity_rule(differences, known)
+    drifting = apply_identity_rule(differences, known, stage=stage)
     return drifting.select(*differences.columns, F.explode_outer("classes").alias("person_class"))
 
 

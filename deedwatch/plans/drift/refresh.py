@@ -58,16 +58,19 @@ def update_drift(transaction: Transaction, changed_documents: DataFrame) -> None
     A unit's drift depends on no other document, so this equals a refresh but parses only the changed payloads.
     """
     store = transaction.store
-    if store.marks.get("indexed_snapshots") == _snapshots(store):
+    if "indexed_snapshots" in transaction.marks:
+        master, known = transaction.read_bucketed("master_by_unit"), transaction.read_bucketed("known_numbers")
+    elif store.marks.get("indexed_snapshots") == _snapshots(store):
         master, known = store.read("master_by_unit"), store.read("known_numbers")
     else:
         master, known = store.read("master_snapshot"), known_numbers(store.read("identity_snapshot"))
     master, stored = (restricted(table, changed_documents, "unit_id") for table in (master, store.read("drift")))
-    differences = measured(owner_differences(reported_owners(changed_documents), master))
-    fresh = as_drift(differences, narrowed(known, differences.select("nr").distinct(), "nr"))
-    moved = materialise(presence(stored, fresh, DRIFT_COLUMNS).where("in_left != in_right"))
-    opened, closed = moved.where("in_right").select(DRIFT_COLUMNS), moved.where("in_left")
-    transaction.merge("drift", opened, DRIFT_COLUMNS, deletes=closed)
+    differences = owner_differences(reported_owners(changed_documents), master)
+    # A lookup among many known numbers reads the differences more than once, however few they are.
+    differences = measured(differences) if is_small(known) else materialise(differences)
+    fresh = as_drift(differences, narrowed(known, differences.select("nr").distinct(), "nr"), stage=False)
+    moved = presence(stored, fresh, DRIFT_COLUMNS).where("in_left != in_right")
+    transaction.merge("drift", moved.select(*DRIFT_COLUMNS, F.col("in_left").alias("closed")), DRIFT_COLUMNS, "closed")
 
 
 def current_drift(store: Store) -> DataFrame:

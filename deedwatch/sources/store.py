@@ -23,6 +23,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deedwatch.operators.sizing import is_small
 from deedwatch.session import prepare
 from deedwatch.sources.buckets import read_bucketed, write_bucketed
 from deedwatch.sources.files import Files
@@ -112,6 +113,11 @@ class Store:
         if not table.key:
             return base.unionByName(self.read_layers(table))
         changed = self._scan(table.schema, table.layers)
+        # Where the key is the whole row, a join would read and shuffle large layers twice, and the base with them.
+        if table.key == base.columns and not table.n_buckets and not is_small(changed):
+            first = base.withColumns({"_version": F.lit(0), "_deleted": F.lit(False)})
+            newest = _last_changes(first.unionByName(self._changes(table)), table.key)
+            return newest.where(~F.col("_deleted")).select(base.columns)
         # Only plain equality lets the join run within buckets, and later joins use its partitioning.
         same_key = table.key if name in NEVER_NULL_KEY else [base[key].eqNullSafe(changed[key]) for key in table.key]
         current = self.read_layers(table).where(~F.col("_deleted")).select(base.columns)
@@ -121,12 +127,8 @@ class Store:
         """What a table's layers amount to: all their rows or, with a key, the last change per key."""
         if not table.key:
             return self._scan(table.schema, table.layers)
-        changes = self._scan(f"{table.schema}, _version bigint, _deleted boolean", table.layers)
-        if len(table.layers) == 1:
-            return changes
-        # A key has at most one row per layer.
-        newest = F.max("_version").over(Window.partitionBy(*table.key))
-        return changes.withColumn("_newest", newest).where("_version = _newest").drop("_newest")
+        changes = self._changes(table)
+        return changes if len(table.layers) == 1 else _last_changes(changes, table.key)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -150,6 +152,9 @@ class Store:
     def _scan(self, schema: str, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def _changes(self, table: Table) -> DataFrame:
+        return self._scan(f"{table.schema}, _version bigint, _deleted boolean", table.layers)
+
     def _publish(self, transaction: Transaction) -> None:
         def touched() -> list:
             return [*map(self.tables.get, transaction.tables), *map(self.marks.get, transaction.marks)]
@@ -214,6 +219,12 @@ class Transaction:
         self.tables[name] = Table(_schema_of(rows), [folder], bucket_by=key, n_buckets=n_buckets)
         self._start(lambda: write_bucketed(rows, folder, key, n_buckets))
 
+    def read_bucketed(self, name: str) -> DataFrame:
+        """What `replace_bucketed` has made of a table in this transaction. Waits for the writes so far."""
+        self.wait()
+        table = self.tables[name]
+        return read_bucketed(self.store.spark, table.base[0], table.schema, table.bucket_by, table.n_buckets)
+
     def split(self, rows: DataFrame, table: Column, **columns: Sequence[str]) -> None:
         """Replace several tables in one pass. `table` names each row's, and `columns` gives each table its own."""
         folder = self._new_folder("-".join(columns))
@@ -241,16 +252,26 @@ class Transaction:
         return self.append(name, rows)
 
     def merge(
-        self, name: str, rows: DataFrame, key: Sequence[str], deletes: DataFrame | None = None
+        self, name: str, rows: DataFrame, key: Sequence[str], deletes: DataFrame | str | None = None
     ) -> Future[DataFrame]:
-        """Insert or overwrite `rows` and remove the keys of `deletes`. A key may occur once among them."""
+        """Insert or overwrite `rows` and remove the keys of `deletes`. A key may occur once among them.
+
+        If both come from one computation, pass all as `rows` and name the boolean column that marks the `deletes`.
+        """
         layer = rows.withColumn("_deleted", F.lit(False))
-        if deletes is not None:
+        if isinstance(deletes, str):
+            layer, rows = rows.withColumnRenamed(deletes, "_deleted"), rows.drop(deletes)
+        elif deletes is not None:
             tombstones = deletes.select(*key, F.lit(True).alias("_deleted"))
             layer = layer.unionByName(tombstones, allowMissingColumns=True)
         layer = layer.withColumn("_version", F.lit(self.store.version + 1).cast("bigint"))
         return self._add_layer(name, self._table(name, rows), layer, list(key))
 
+    def merge_like(self, name: str, source: str) -> None:
+        """Merge the rows just merged into `source` into `name` too. They must have its columns. No rows are copied."""
+        merged = self.tables[source]
+        self._list_layer(name, self.store.describe(name), merged.layers[-1], merged.key)
+
     def export(self, name: str, write: Callable[[str], None]) -> Future[str]:
         """Have `write` fill a new folder, in any format, that takes the place of the earlier export."""
         folder = self._new_folder(name)
@@ -272,18 +293,21 @@ class Transaction:
             write.result()
 
     def _table(self, name: str, rows: DataFrame) -> Table:
-        if name in self.tables:
-            raise ValueError(f"{name} was already changed in this transaction")
         return self.store.describe(name) if self.store.has(name) else Table(_schema_of(rows))
 
     def _add_layer(self, name: str, table: Table, layer: DataFrame, key: list[str]) -> Future[DataFrame]:
+        folder = self._new_folder(name)
+        self._list_layer(name, table, folder, key)
+        return self._write(layer, folder)
+
+    def _list_layer(self, name: str, table: Table, folder: str, key: list[str]) -> None:
+        if name in self.tables:
+            raise ValueError(f"{name} was already changed in this transaction")
         if table.layers and table.key != key:
             raise ValueError(f"{name} has changes keyed by {table.key}; compact it before keying by {key}")
         if len(table.layers) - table.n_settled >= MAX_LAYERS:
             table = self._folded(name, table)
-        folder = self._new_folder(name)
         self.tables[name] = replace(table, layers=[*table.layers, folder], key=key)
-        return self._write(layer, folder)
 
     def _folded(self, name: str, table: Table) -> Table:
         settled, recent = table.layers[: table.n_settled], table.layers[table.n_settled :]
@@ -307,5 +331,11 @@ class Transaction:
         return self._writes[-1]
 
 
+def _last_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    # A key has at most one row per layer.
+    newest = F.max("_version").over(Window.partitionBy(*key))
+    return changes.withColumn("_newest", newest).where("_version = _newest").drop("_newest")
+
+
 def _schema_of(rows: DataFrame) -> str:
     return rows.schema.toNullable().toDDL()

@@ -65,9 +65,9 @@ def _apply_payloads(transaction: Transaction, payloads: DataFrame) -> None:
     }
     changed = current.withColumns(afterwards).select(*DOCUMENT_COLUMNS, "version")
     changed = transaction.merge("unit_documents", changed, ["unit_id"]).result()
-    transaction.merge("applied_payloads", changed.select("unit_id", "version"), ["unit_id"])
-    update_drift(transaction, changed)
+    transaction.merge_like("applied_payloads", "unit_documents")
     index_snapshots(transaction)
+    update_drift(transaction, changed)
 
 
 def stream_drift_maintenance(

@@ -200,3 +200,14 @@ def test_only_the_stages_of_a_block_are_removed_with_it(spark, site):
         passing = materialise(lasting).inputFiles()
     assert passing and not any(map(site.store.files.exists, passing))
     assert rows_of(lasting) == [0]
+
+
+def test_tables_that_share_their_layers_are_folded_each_on_its_own(spark, site, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_LAYERS", 2)
+    store = site.store
+    store.create_if_missing(keys="key string")
+    for row in ("a", 1), ("b", 2), ("a", 3):
+        with store.transaction() as transaction:
+            transaction.merge("pairs", pairs(spark, row), ["key"])
+            transaction.merge_like("keys", "pairs")
+    assert (site.table("pairs"), site.table("keys")) == ([("a", 3), ("b", 2)], ["a", "b"])

@@ -30,6 +30,7 @@ from tests.builders import (
     minutes,
     owner,
     payload,
+    plan_of,
     rows_of,
     sql_engine,
 )
@@ -205,3 +206,29 @@ def test_a_batch_reads_only_its_part_of_the_stored_tables(site, as_if_large, wri
         (folder,) = site.store.describe(table).base or [f"/tables/{table}/"]
         scans = re.findall(rf"FileScan .*{re.escape(folder)}.*", "".join(written_plans))
         assert scans and all(sign in scan for scan in scans)
+
+
+def test_drift_maintenance_copies_no_intermediate_table(site, as_if_large, written_plans):
+    site.land(unit_documents=[document(1, owner("1"))], master_owners=[master(1, "2")])
+    site.land(person_identities=[identity("1"), identity("3")], unit_payloads=[fetched(2, payload(owner("3")))])
+    drift = site.run(stream_drift_maintenance, arrivals=DRAIN)
+    assert rows_of(drift, "nr") == ["2", "3"]
+    assert all("Join" in plan for plan in written_plans if "/stage-" in plan)
+    assert all("Exchange" in plan for plan in written_plans if "/tables/unit_documents/" in plan)
+    # Only the starting drift groups the identities itself; even the first batch reads the index.
+    assert sum("/tables/identity_snapshot/" in plan for plan in written_plans) == 1
+    assert plan_of(drift).count("FileScan") == 2
+
+
+def test_drift_with_nulls_and_repeats_closes_and_opens_again(site, as_if_large):
+    owners = [master(1, "2"), master(1, "2"), master(1, None), master(None, "2")]
+    site.land(unit_documents=[document(1)], master_owners=owners, person_identities=[identity(None)])
+    lasting = [(None, "2", None), (1, None, None)]
+    for seq, text, expected in [
+        (3, payload(owner("2")), lasting),
+        (2, payload(), lasting),
+        (5, None, lasting),
+        (4, payload(), [*lasting, (1, "2", None)]),
+    ]:
+        drift = site.land(unit_payloads=[fetched(seq, text)] * 2).run(stream_drift_maintenance, arrivals=DRAIN)
+        assert rows_of(drift, "unit_id", "nr", "person_class") == expected
