@@ -98,14 +98,14 @@ class HashTable:
         files.move(draft, path)
         return rows, np.bincount(row_of_key)
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The row of each key; zeros for a key that the table does not have."""
+    def find(self, keys: np.ndarray, n_columns: int | None = None) -> np.ndarray:
+        """The row of each key, or its first `n_columns`; zeros for a key that the table does not have."""
         keys, places = distinct_keys(keys)
-        result = np.zeros((len(keys), self.width), np.int64)
+        result = np.zeros((len(keys), n_columns or self.width), np.int64)
         for shard, part in shard_ranges(keys, self.n_shards):
             stored = self._shard(shard)
             found, row_numbers = stored.find(keys[part])
-            result[part][found] = stored.rows.reshape(-1, self.width).take(row_numbers, axis=0)
+            result[part][found] = stored.rows.reshape(-1, self.width).take(row_numbers, axis=0)[:, :n_columns]
         return result.take(places, axis=0)
 
     def _file(self, shard: int) -> str:

@@ -12,6 +12,7 @@ import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property, reduce
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,10 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Every worker maps a model of up to this many n-grams, about 14 GB. A larger one is asked through a shuffle.
 MAX_MAPPED_NGRAMS = 2_000_000_000
 
+# A task sums up this many blocks together, so that an n-gram which they share is shuffled once. To need no more
+# memory than the sums of one whole block would, it does so for one slice of the hash range at a time.
+BLOCKS_PER_SUM, _SLICE_BITS = 3, 4
+
 _START, _END = mix(np.array([1, 2], np.uint64))
 _SCORES = "n_tokens long, n_known long, unigram_score double, score double"
 
@@ -141,12 +146,13 @@ class _Tokens:
     """Some texts as one sequence, each between a start mark, which is no token, and an end."""
 
     def __init__(self, texts: pa.Array):
-        words = Words(pc.ascii_lower(texts))
-        n_words = np.diff(words.bounds)
+        # Finding words takes several times the memory of their codes, so it is done a part at a time.
+        parts = (Words(pc.ascii_lower(texts[rows])) for rows in text_chunks(texts, BLOCK_BYTES // BLOCKS_PER_SUM))
+        n_words, codes = map(np.concatenate, zip(*((np.diff(words.bounds), words.codes()) for words in parts)))
         bounds = offsets_of(n_words + 2)
         self.starts, self._codes = bounds[:-1], np.full(bounds[-1], _END)
         self._codes[self.starts] = _START
-        self._codes[ranges(self.starts + 1, n_words)] = words.codes()
+        self._codes[ranges(self.starts + 1, n_words)] = codes
 
     @cached_property
     def is_token(self) -> np.ndarray:
@@ -169,32 +175,63 @@ class _Tokens:
         return np.repeat(values, np.diff(self.starts, append=len(self._codes)))
 
 
-def _counted(docs: DataFrame, model: LanguageModel, n: int, mapped: bool) -> DataFrame:
-    """The runs of each shard, with the columns of every n-gram."""
-    exchange = Exchange.to(model.n_shards)
+class _Occurrences:
+    """The n-grams of a block, one per place. `above` has the counts of the (n+1)-grams, below the highest order."""
+
+    def __init__(self, keys: np.ndarray, weights: np.ndarray, above: np.ndarray | None):
+        self.keys, self._weights = keys, weights
+        self._above = None if above is None else above.astype(np.min_scalar_type(above.max()))
 
-    def columns(tokens: _Tokens, lookup: _Lookup) -> Iterator[np.ndarray]:
-        yield tokens.is_token
-        if n == model.order:
-            yield tokens.is_token
+    def columns(self, places: np.ndarray) -> Iterator[np.ndarray]:
+        """What the n-grams at these places add to each column of their table."""
+        yield (weights := self._weights[places])
+        if self._above is None:
+            yield weights
             return
-        count, adjusted = lookup(n + 1)[:, [COUNT, ADJUSTED]].T
-        yield (share := tokens.is_token / np.maximum(count, 1))
+        counts, after = self._above[:, COUNT], (places + 1) % len(self.keys)
+        yield weights / np.maximum(counts[places], 1)
+        share, adjusted = self._weights[after] / np.maximum(counts[after], 1), self._above[:, ADJUSTED][after]
         for measure in adjusted, adjusted == 1, adjusted == 2, adjusted > 2:
-            yield np.roll(share * measure, -1)
+            yield share * measure
+
+
+def _summed(blocks: Sequence[_Occurrences]) -> Iterator[Counts]:
+    """The sums over the blocks, slice by slice. A slice that one n-gram floods is summed up in small parts instead."""
+
+    def sums(some: Sequence[_Occurrences], places: Sequence[np.ndarray]) -> Counts:
+        keys = np.concatenate([block.keys[own] for block, own in zip(some, places)])
+        return Counts.summed(keys, map(np.concatenate, zip(*map(_Occurrences.columns, some, places))))
+
+    limit = max(len(block.keys) for block in blocks) // 2
+    for number in range(2**_SLICE_BITS):
+        masks = [block.keys >> (64 - _SLICE_BITS) == number for block in blocks]
+        if sum(map(np.count_nonzero, masks)) <= limit:
+            yield sums(blocks, [np.flatnonzero(mask) for mask in masks])
+        else:
+            for block, mask in zip(blocks, masks):
+                yield from (sums([block], [part]) for part in np.array_split(np.flatnonzero(mask), len(blocks)))
+
+
+def _counted(docs: DataFrame, model: LanguageModel, n: int, mapped: bool) -> DataFrame:
+    """The runs of each shard, with the columns of every n-gram."""
+    exchange = Exchange.to(model.n_shards)
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        above = model.table(n + 1)
-        for batch in batches:
-            for rows in text_chunks(batch["text"], BLOCK_BYTES):
-                yield runs(tokens := _Tokens(batch["text"][rows]), lambda order: above.find(tokens.keys(order)), 1)
+        table = model.table(n + 1)
 
-    def count_block(block: pa.RecordBatch, tokens: _Tokens, lookup: _Lookup) -> pa.Table:
-        return pa.table(runs(tokens, lookup, tokens.spread(block["count"].to_numpy())))
+        def occurrences(texts: pa.Array) -> _Occurrences:
+            tokens = _Tokens(texts)
+            above = None if n == model.order else table.find(tokens.keys(n + 1), FOLLOWERS.start)
+            return _Occurrences(tokens.keys(n), tokens.is_token, above)
 
-    def runs(tokens: _Tokens, lookup: _Lookup, n_copies: np.ndarray | int) -> pa.RecordBatch:
-        weighted = (column * n_copies for column in columns(tokens, lookup))
-        return exchange.runs(Counts.summed(tokens.keys(n), weighted))
+        blocks = (batch["text"][rows] for batch in batches for rows in text_chunks(batch["text"], BLOCK_BYTES))
+        sums = map(_summed, batched(map(occurrences, blocks), BLOCKS_PER_SUM))
+        return map(exchange.runs, chain.from_iterable(sums))
+
+    def count_block(block: pa.RecordBatch, tokens: _Tokens, lookup: _Lookup) -> pa.Table:
+        weights = tokens.is_token * tokens.spread(block["count"].to_numpy())
+        own = _Occurrences(tokens.keys(n), weights, lookup(n + 1)[:, : FOLLOWERS.start])
+        return pa.table(exchange.runs(Counts.summed(own.keys, own.columns(np.arange(len(weights))))))
 
     if mapped:
         return exchange.delivered(docs.select(whole_text().alias("text")).mapInArrow(count_texts, RUNS))

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from deedwatch.llm import exchange, language_model
+from deedwatch.llm.hash_counts import Counts
 from deedwatch.llm.language_model import FALLBACK_DISCOUNTS, LanguageModel, train_language_model, with_perplexity
 from deedwatch.llm.queries import language_model_scores
 from tests.llm.corpora import ODD_TEXTS, documents, in_order
@@ -70,6 +71,30 @@ def test_scores_are_the_textbook_ones_whether_mapped_or_exchanged(spark, small_b
         assert row.perplexity == pytest.approx(0.1 ** (score / len(own)))
 
 
+def test_an_ngram_that_neighbouring_blocks_share_is_shuffled_once(spark, monkeypatch):
+    n_sent, stored = [], language_model._stored
+
+    def count_and_store(runs, table):
+        n_sent.append(sum(len(Counts.unpacked(run).keys) for run in runs.toArrow()["run"]))
+        return stored(runs, table)
+
+    text = " ".join(f"w{number}" for number in range(2000))
+    monkeypatch.setattr(language_model, "_stored", count_and_store)
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", len(text) + 1)
+    train_language_model(documents(spark, [text] * 3).coalesce(1))
+    assert n_sent == [2002] * 3
+
+
+def test_blocks_that_are_empty_repeated_or_flooded_by_one_word_add_up_exactly(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 300)
+    texts = [*zipf_texts(4, 20), *["again " * 200] * 5, *ODD_TEXTS, *[None, ""] * 200] * 2
+    docs = spark.createDataFrame([(None, text) for text in texts], "doc_id long, text string").coalesce(1)
+    textbook = TextbookModel(texts, 3)
+    rows = with_perplexity(docs, train_language_model(docs)).collect()
+    scores = [sum(math.log10(textbook.chance(ngram)) for ngram in ngrams(text, 3)) for text in texts]
+    assert [row.score for row in rows] == pytest.approx(scores)
+
+
 def test_the_textbook_model_is_a_distribution():
     textbook = TextbookModel(zipf_texts(1, 80), 3)
     for context in (START, START), ("w1", "w1"), ("never", "w2"):
